@@ -1 +1 @@
-"""The rent model: its features, training, evaluation and scoring."""
+"""The random forest that predicts a listing's rent: its features, its training and the reports on both."""

@@ -82,6 +82,11 @@ class NameLookup:
         parts = {f"{prefix}_{part}": F.col("_nearest")[part] for part in ("distance", "id")}
         return found.withColumns(parts).drop("_name", "_nearest")
 
+    def collisions(self, max_distance: int) -> DataFrame:
+        """Each pair of different entries within ``max_distance``, once, as ``id``, ``other_id`` and ``distance``."""
+        pairs = self.match(self.entries, "candidate", max_distance, "other", "all")
+        return pairs.where(F.col("id") < F.col("other_id")).selectExpr("id", "other_id", "other_distance AS distance")
+
     def attach(self, rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
         """Left-join ``details``, which has at most one row per entry and so is small if the lookup is."""
         return rows.join(F.broadcast(details), on, "left") if self.is_small else join_summary(rows, details, on)

@@ -47,8 +47,26 @@ def count_copies(rows: DataFrame, compared: Sequence[str], *aggregates: Column)
     return rows.groupBy(*compared).agg(*aggregates, F.count("*").alias("copies"))
 
 
+def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows that have a ``key`` which ``stored`` does not. A key may be repeated any number of times on either side."""
+    known = stored.select(key).dropna().distinct()
+    return join_summary(rows.dropna(subset=key), known, key, "left_anti")
+
+
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``. A null key equals a null key."""
     taken = other.select(*(F.col(name).alias(f"_taken_{name}") for name in key)).distinct()
     same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_taken_{name}")) for name in key))
     return rows.join(taken, same_key, "left_anti")
+
+
+def newer_than_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows that are higher in ``order`` than the stored row of their key, which comes along as ``displaced``.
+
+    Both sides have one row per key. ``displaced`` is null for a new key.
+    """
+    # A left join could not broadcast its left side. This one can, so a small batch does not shuffle the stored rows.
+    rivals = stored.join(rows.select(*key), list(key), "left_semi")
+    paired = rows.join(rivals.select(*key, F.struct(*stored.columns).alias("displaced")), list(key), "left")
+    theirs = F.struct(*(F.col("displaced")[name].alias(name) for name in order))
+    return paired.where(F.col("displaced").isNull() | (F.struct(*order) > theirs))

@@ -1,19 +1,28 @@
-"""Cutting lineage in a way that survives the loss of an executor."""
+"""Computing a frame once, in ways that survive the loss of an executor."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from rentlake.session import new_shared_path
-from rentlake.sources.files import Folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a new table in the shared folder, and return that table.
+    """Compute ``rows`` into a new table in the shared folder, and return that table.
 
-    Later steps can prune its columns, and Spark knows its true size when it picks a join strategy. The table is
-    removed when the application ends.
+    This cuts the lineage. Later steps can prune its columns, and Spark knows its true size when it picks a join.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, new_shared_path(spark, "intermediate"))
-    rows.write.mode("errorifexists").parquet(folder.path)
-    folder.file_system.deleteOnExit(folder.locate())
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    path = new_shared_path(spark, "intermediate")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. The lineage stays, so lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rentlake.operators.keys import top_rows
 
+DEFAULT_SEED = 42
+
 _RESOLUTION = 2**32
 
 

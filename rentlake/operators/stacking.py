@@ -1,6 +1,6 @@
 """Putting tables underneath each other, repeats included."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,3 +16,14 @@ def stack_by_position(first: DataFrame, second: DataFrame) -> DataFrame:
 def stack_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables; a column that one of them lacks is null for its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
+def with_placeholders(rows: DataFrame, **columns: Sequence[str | int]) -> DataFrame:
+    """``rows`` and one more row per position in the given value lists, null in all other columns.
+
+    Grouping by those columns then shows every expected group, also one that has no rows.
+    """
+    placeholders = rows.sparkSession.range(1, numPartitions=1).select(
+        F.inline(F.arrays_zip(*(F.lit(list(values)).alias(name) for name, values in columns.items())))
+    )
+    return stack_by_name([rows, placeholders])

@@ -1,6 +1,6 @@
 """Batch jobs and reports.
 
 A function that takes ``(spark, data_dir)`` is a whole job: it reads the input tables in ``data_dir``, stores what it
-has to in ``zones`` and returns its result. The other functions are the DataFrame steps that jobs are made of. Each
-``*_sql`` module restates the jobs of its neighbour in DuckDB SQL, as an independent check of their results.
+has to in ``zones`` and returns its result. Each ``*_sql`` module restates the jobs of its neighbour in DuckDB SQL, as
+an independent check of their results.
 """

@@ -3,6 +3,8 @@
 A field that is not nullable is *required*. Rows that lack it are reported, never dropped.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -121,3 +123,50 @@ BUILDING_AGE = StructType(
     _required(_id=TEXT, neigh_name=TEXT, district_id=TEXT, district_name=TEXT)
     + _optional(info=ArrayType(_record(year=INT, mean_age=DOUBLE)))
 )
+
+# The columns that follow the property's _id in the two exploitation tables.
+KPI_COLUMNS = [
+    "neighborhood_id",
+    "price",
+    "date",
+    "neighborhood_name",
+    "latitude",
+    "longitude",
+    "district_name",
+    "income_year",
+    "rfd",
+    "building_year",
+    "mean_age",
+]
+MODEL_COLUMNS = [
+    "size",
+    "rooms",
+    "bathrooms",
+    "latitude",
+    "longitude",
+    "exterior",
+    "floor",
+    "has_360",
+    "has_3d_tour",
+    "has_lift",
+    "has_plan",
+    "has_staging",
+    "has_video",
+    "neighborhood_id",
+    "num_photos",
+    "price",
+    "income_year",
+    "rfd",
+    "building_year",
+    "mean_age",
+]
+
+
+def with_listing_fields(document: StructType, paths: Iterable[str]) -> StructType:
+    """A listing document's schema, narrowed to the listing fields that the dotted ``paths`` start with.
+
+    Spark reads every field of an exploded struct as soon as two are used, unless the schema leaves the others out.
+    """
+    names = {path.split(".")[0] for path in paths}
+    listing = StructType([field for field in document["value"].dataType.elementType if field.name in names])
+    return StructType([field for field in document if field.name != "value"]).add("value", ArrayType(listing))

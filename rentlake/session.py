@@ -3,10 +3,15 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from rentlake.sources.files import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -49,5 +54,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_shared_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. What is put there goes when the application ends."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
+    """Run independent Spark actions together, so that a small one does not leave the cluster idle.
+
+    All of them have ended when this returns their results, or raises the error of the first that failed.
+    """
+    with ThreadPoolExecutor(at_once) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+@cache
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    folder = Folder(spark, f"{parent}/rentlake-{uuid.uuid4().hex}")
+    folder.create_until_exit()
+    return folder.path

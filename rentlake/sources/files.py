@@ -1,45 +1,30 @@
 """Folder listings and small text files, on any file system that Spark can reach."""
 
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    name: str
-    is_folder: bool
-    modified_ms: int
-
-
 class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self.file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def locate(self, name: str = ""):
-        """The Hadoop path of ``name``, which is relative to this folder."""
-        return self._hadoop_path(f"{self.path}/{name}")
+        self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, name: str = "") -> bool:
-        return self.file_system.exists(self.locate(name))
+        return self._file_system.exists(self._locate(name))
 
-    def names(self) -> list[str]:
-        """The names of the files and folders in here; none if the folder does not exist."""
-        return [status.getPath().getName() for status in self._statuses("")] if self.exists() else []
+    def names(self, sub_folder: str = "") -> list[str]:
+        """The names of all that the folder, or one of its sub-folders, holds; none if it does not exist."""
+        return [status.getPath().getName() for status in self._statuses(sub_folder)]
 
-    def entries(self, name: str = "") -> list[Entry]:
-        """What the folder, or its sub-folder ``name``, holds."""
-        return [
-            Entry(status.getPath().getName(), status.isDirectory(), status.getModificationTime())
-            for status in self._statuses(name)
-        ]
+    def sub_folders(self) -> list[str]:
+        return [status.getPath().getName() for status in self._statuses("") if status.isDirectory()]
 
     def read_text(self, name: str) -> str:
-        stream = self.file_system.open(self.locate(name))
+        stream = self._file_system.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -47,14 +32,24 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
-        draft = self.locate(f".draft-{uuid.uuid4().hex}")
-        stream = self.file_system.create(draft, False)
+        draft = self._locate(f".draft-{uuid.uuid4().hex}")
+        stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self.file_system.rename(draft, self.locate(name)):
+        if self.exists(name) or not self._file_system.rename(draft, self._locate(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job in the meantime.")
 
+    def create_until_exit(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already.")
+        self._file_system.mkdirs(self._locate(""))
+        self._file_system.deleteOnExit(self._locate(""))
+
+    def _locate(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
     def _statuses(self, name: str):
-        return self.file_system.listStatus(self.locate(name))
+        return self._file_system.listStatus(self._locate(name)) if self.exists(name) else []

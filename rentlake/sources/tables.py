@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from itertools import groupby
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +38,10 @@ class Manifests:
 
     def publish(self, previous: Mapping, **changes) -> None:
         """Publish the successor of ``previous``. This fails if another writer got there first."""
-        version = next_version(previous)
+        version = _next_version(previous)
         self._folder.publish_text(f"{version:010d}.json", json.dumps({**previous, **changes, "version": version}))
 
 
-def next_version(manifest: Mapping) -> int:
-    return manifest.get("version", 0) + 1
-
-
 class Table:
     """A stored table with one writer at a time.
 
@@ -66,43 +63,46 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows. Other sub-folders are left over from earlier or failed writes."""
-        return [f"{self.path}/{part['folder']}" for part in self._stored()["parts"]]
+        return [self._folder(part["name"]) for part in self._stored()["parts"]]
 
-    def read(self) -> DataFrame:
-        """The rows as of this call; later writes don't change the returned frame."""
+    def read(self, schema: StructType | None = None, mark_last_write: str | None = None) -> DataFrame:
+        """The rows as of this call; later writes don't change the returned frame.
+
+        ``mark_last_write`` names an extra column that is true for the rows of the last append or upsert.
+        """
         manifest = self._stored()
-        schema = StructType.fromJson(manifest["schema"])
+        schema = schema or StructType.fromJson(manifest["schema"])
+        columns = [f"`{name}`" for name in schema.fieldNames()]
+        if mark_last_write:
+            columns.append(f"{_PART} = '{manifest['parts'][-1]['name']}' AS {mark_last_write}")
         rows = None
         for key, parts in groupby(manifest["parts"], lambda part: part["key"]):
             reader = self.spark.read.format(manifest["format"]).option("basePath", self.path)
             reader = reader.schema(StructType(list(schema)).add(_DELETED, "boolean").add(_PART, "string"))
-            added = reader.load([f"{self.path}/{part['folder']}" for part in parts])
+            added = reader.load([self._folder(part["name"]) for part in parts])
             if key:
                 rows = without_keys(rows, added, key)
                 added = latest_row(added, key, [_PART]).where(~F.col(_DELETED))
-            added = added.select(*(f"`{name}`" for name in schema.fieldNames()))
+            added = added.selectExpr(*columns)
             rows = added if rows is None else rows.unionByName(added)
         return rows
 
-    def replace(self, rows: DataFrame, progress: Mapping | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored. They may derive from this very table."""
-        previous = self._manifests.current()
-        self._write(rows, {**previous, **self._layout, "schema": rows.schema.jsonValue(), "parts": []}, None, progress)
-        return self.read()
+    def replace(self, rows: DataFrame, progress: Mapping | None = None) -> Self:
+        """Make ``rows`` the whole table. They may derive from this very table."""
+        emptied = {**self._layout, "schema": rows.schema.jsonValue(), "parts": [], "progress": {}}
+        return self._write(rows, {**self._manifests.current(), **emptied}, None, progress)
 
-    def append(self, rows: DataFrame, progress: Mapping | None = None) -> DataFrame:
-        """Add ``rows`` and return the table."""
+    def append(self, rows: DataFrame, progress: Mapping | None = None) -> Self:
         manifest = self._manifests.current()
         if not manifest:
             return self.replace(rows, progress)
         self._require_same_columns(rows, manifest)
-        self._write(rows, manifest, None, progress)
-        return self.read()
+        return self._write(rows, manifest, None, progress)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None, progress: Mapping | None = None
-    ) -> DataFrame:
-        """Insert or replace ``rows`` by ``key``, remove the keys in ``deleted``, and return the table.
+    ) -> Self:
+        """Insert or replace ``rows`` by ``key``, and remove the keys in ``deleted``.
 
         No key may occur twice among them. The cost follows the size of the change, not that of the table.
         """
@@ -110,17 +110,19 @@ class Table:
         if not manifest:
             return self.replace(rows, progress)
         self._require_same_columns(rows, manifest)
+        if sum(bool(part["key"]) for part in manifest["parts"]) >= MAX_PENDING_UPSERTS:
+            manifest = self.compact()._stored()
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted is not None:
             changes = changes.unionByName(deleted.select(*key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
-        self._write(changes, manifest, list(key), progress)
-        pending = 1 + sum(bool(part["key"]) for part in manifest["parts"])
-        return self.compact() if pending >= MAX_PENDING_UPSERTS else self.read()
+        return self._write(changes, manifest, list(key), progress)
 
-    def compact(self) -> DataFrame:
+    def compact(self) -> Self:
         """Write the current rows out as a single part, laid out as they are now."""
-        self._write(self.read(), {**self._stored(), "parts": []}, None, None)
-        return self.read()
+        return self._write(self.read(), {**self._stored(), "parts": []}, None, None)
+
+    def _folder(self, part_name: str) -> str:
+        return f"{self.path}/{_PART}={part_name}"
 
     def _stored(self) -> dict:
         manifest = self._manifests.current()
@@ -133,12 +135,20 @@ class Table:
         if different := stored ^ set(rows.dtypes):
             raise ValueError(f"The rows differ from the table at {self.path} in {sorted(different)}.")
 
-    def _write(self, rows: DataFrame, manifest: Mapping, key: list[str] | None, progress: Mapping | None) -> None:
-        folder = f"{_PART}={next_version(manifest):010d}-{uuid.uuid4().hex}"
-        writer = rows.write.format(manifest["format"]).option("ignoreNullFields", False)
-        writer.partitionBy(*manifest["partition_by"]).save(f"{self.path}/{folder}")
+    def _write(self, rows: DataFrame, manifest: Mapping, key: list[str] | None, progress: Mapping | None) -> Self:
+        name = f"{_next_version(manifest):010d}-{uuid.uuid4().hex}"
+        partition_by = manifest["partition_by"]
+        if partition_by:
+            # Gathers a small partition into one file, yet lets many tasks write a large one.
+            rows = rows.hint("rebalance", *map(F.col, partition_by))
+        rows.write.save(self._folder(name), manifest["format"], partitionBy=partition_by, ignoreNullFields=False)
         self._manifests.publish(
             manifest,
-            parts=[*manifest["parts"], {"folder": folder, "key": key}],
-            progress={**manifest.get("progress", {}), **(progress or {})},
+            parts=[*manifest["parts"], {"name": name, "key": key}],
+            progress={**manifest["progress"], **(progress or {})},
         )
+        return self
+
+
+def _next_version(manifest: Mapping) -> int:
+    return manifest.get("version", 0) + 1

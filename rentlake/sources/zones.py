@@ -1,13 +1,15 @@
 """The three zones that data moves through, each a folder of named tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rentlake.operators.casting import trim_column_names
 from rentlake.schemas import INPUT_TABLES
-from rentlake.session import new_shared_path
+from rentlake.session import new_shared_path, side_by_side
 from rentlake.sources.files import Folder
 from rentlake.sources.tables import Table
 
@@ -23,17 +25,25 @@ class Zone:
     def table(self, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.path}/{name}", file_format, partition_by)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table that a job stored under ``name``, or else one delivered as ``<name>.parquet`` or the like."""
         folder = Folder(self.spark, self.path)
         if folder.exists(name):
-            return self.table(name).read()
+            return self.table(name).read(schema)
         for file_format, options in _DELIVERY_FORMATS.items():
             if folder.exists(f"{name}.{file_format}"):
-                path = f"{self.path}/{name}.{file_format}"
-                return trim_column_names(self.spark.read.load(path, file_format, INPUT_TABLES.get(name), **options))
+                path, schema = f"{self.path}/{name}.{file_format}", schema or INPUT_TABLES.get(name)
+                return trim_column_names(self.spark.read.load(path, file_format, schema, **options))
         raise FileNotFoundError(f"There is no table {name!r} in {self.path}.")
 
+    def store(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """Make ``rows`` the whole table ``name``, and return them as stored."""
+        return self.table(name, file_format).replace(rows).read()
+
+    def store_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables side by side. Each is replaced whole or not at all."""
+        side_by_side(self.spark, (partial(self.table(name).replace, rows) for name, rows in tables.items()))
+
 
 @dataclass(frozen=True)
 class Zones:
@@ -48,6 +58,6 @@ class Zones:
         return cls(*(Zone(spark, f"{root}/{name}") for name in ("persistent", "formatted", "exploitation")))
 
 
-def zones_or_new(spark: SparkSession, zones: Zones | None) -> Zones:
-    """The caller's zones, or empty ones in the shared folder for a one-off run."""
+def zones_or_new(spark: SparkSession, zones: Zones | None = None) -> Zones:
+    """The caller's zones, or for a one-off run empty ones that last as long as the application."""
     return zones or Zones.under(spark, new_shared_path(spark, "zones"))

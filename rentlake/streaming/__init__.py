@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep zone tables current as listing files arrive."""
+"""Jobs that keep tables current while listing rows arrive.
+
+Each takes a stream of listing rows and returns a stream writer, on which the caller picks a trigger and calls
+``start()``. Started again, a job goes on from its saved progress, and a replayed batch changes nothing. Snapshots can
+be weeks late and still count, so no job uses a watermark.
+"""
