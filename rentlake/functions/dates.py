@@ -5,25 +5,26 @@ from pyspark.sql import functions as F
 
 # A snapshot folder is named by its day, as yyyy_MM_dd, and a suffix of this many characters.
 FOLDER_SUFFIX_LENGTH = 10
-_DAY = r"\A(?!0000)\d{4}_\d\d_\d\d\z"
+DAY_PATTERN = r"(?!0000)\d{4}_\d\d_\d\d"
 
 
-def parse_day(text: Column) -> Column:
-    """``yyyy_MM_dd`` as a date; null unless it is exactly that and a real date."""
-    return F.when(text.rlike(_DAY), F.replace(text, F.lit("_"), F.lit("-")).try_cast("date"))
+def parse_day(text: Column, suffix_length: int = 0) -> Column:
+    """``yyyy_MM_dd``, followed by ``suffix_length`` characters, as a date; null if it is not that or no real date."""
+    well_formed = text.rlike(rf"(?s)\A{DAY_PATTERN}.{{{suffix_length}}}\z")
+    return F.when(well_formed, F.replace(text.substr(1, 10), F.lit("_"), F.lit("-")).try_cast("date"))
 
 
-def folder_label(folder: Column | str = "folder") -> Column:
+def folder_label(folder: str = "folder") -> Column:
     """A snapshot folder's name without its suffix."""
     return F.left(folder, F.length(folder) - FOLDER_SUFFIX_LENGTH)
 
 
-def folder_day(folder: Column | str = "folder") -> Column:
+def folder_day(folder: str = "folder") -> Column:
     """The day of a snapshot folder; null if its name holds none."""
-    return parse_day(folder_label(folder))
+    return parse_day(F.col(folder), FOLDER_SUFFIX_LENGTH)
 
 
-def file_year(file_name: Column | str = "file_name") -> Column:
+def file_year(file_name: str = "file_name") -> Column:
     """The four digits that start a file name; null if there are none."""
-    digits = F.left(file_name, F.lit(4))
+    digits = F.substring(file_name, 1, 4)
     return F.when(digits.rlike(r"\d{4}"), digits.try_cast("int"))

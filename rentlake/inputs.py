@@ -1,30 +1,48 @@
 """The input tables, and the views of them that most jobs start from."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from rentlake.operators.fuzzy import NameLookup
-from rentlake.schemas import BUILDING_AGE, INCOME, with_listing_fields
+from rentlake.operators.stacking import stack_by_name
+from rentlake.schemas import with_listing_fields
 from rentlake.sources.zones import Zone
-from rentlake.steps import places, series
+from rentlake.steps import places
+from rentlake.steps.series import INCOME, STATISTICS, Statistic, model_rows, nearest_series
 from rentlake.steps.sightings import dated_sightings, latest_sighting
 
+# The two tables of listings: the flat daily feed, and its older, nested archive.
+FEED, ARCHIVE = "listing_rows", "listing_docs"
+
 
 class Inputs:
-    """The tables in ``data_dir``. Views are lazy, so a job reads only the columns that it goes on to use."""
+    """The tables in ``data_dir``, each as it was when first read.
+
+    Views are lazy, so a job scans only the columns that it goes on to use.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._zone = Zone(spark, data_dir)
+        self._tables: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        return self._zone.read(name)
+        if name not in self._tables:
+            self._tables[name] = self._zone.read(name)
+        return self._tables[name]
+
+    @property
+    def feed(self) -> DataFrame:
+        return self.read(FEED)
 
-    def archive(self, fields: Iterable[str]) -> DataFrame:
-        """The listing documents, of whose listings only the given fields are read."""
-        return self._zone.read("listing_docs", with_listing_fields(self.read("listing_docs").schema, fields))
+    def archive(self, fields: Iterable[str] | None = None) -> DataFrame:
+        """The listing documents. If ``fields`` are given, no other fields of their listings are read."""
+        whole = self.read(ARCHIVE)
+        return whole if fields is None else self._zone.read(ARCHIVE, with_listing_fields(whole.schema, fields))
+
+    def typed(self, statistic: Statistic) -> DataFrame:
+        return statistic.typed(self.read(statistic.input_table))
 
     def district_lookup(self) -> DataFrame:
         return places.merged_districts(self.read("income_lookup_district"), self.read("rent_lookup_district"))
@@ -41,37 +59,31 @@ class Inputs:
     def neighborhoods(self) -> NameLookup:
         return places.neighborhood_names(self.read("income_lookup_neighborhood"))
 
-    @cached_property
-    def income_series(self) -> DataFrame:
-        return series.income_series(self._matched_documents("income_docs", INCOME))
-
-    @cached_property
-    def building_age_series(self) -> DataFrame:
-        return series.building_age_series(self._matched_documents("building_age_docs", BUILDING_AGE))
-
     def sightings(self) -> DataFrame:
         """The feed rows that have a property code and a valid day."""
-        return dated_sightings(self.read("listing_rows"))
+        return dated_sightings(self.feed)
 
     def current_listings(self) -> DataFrame:
         """Each property's most recent sighting."""
         return latest_sighting(self.sightings())
 
+    def in_city(self, feed_rows: DataFrame) -> DataFrame:
+        """Those ``feed_rows`` that lie in a known neighbourhood of the city, with its ``neighborhood_id``."""
+        return places.in_city(feed_rows, self.neighborhoods, seen_in=self.feed)
+
     def city_listings(self) -> DataFrame:
         """The current listings that lie in a known neighbourhood of the city."""
-        return places.in_city(self.current_listings(), self.neighborhoods)
+        return self.in_city(self.current_listings())
 
-    def with_income(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the income series of their ``neighborhood_id``; nulls where there is none."""
-        return self.neighborhoods.attach(rows, self.income_series, "neighborhood_id")
+    def with_series(self, rows: DataFrame, statistics: Sequence[Statistic] = STATISTICS) -> DataFrame:
+        """``rows`` with the income and building-age series of their ``neighborhood_id``; nulls where there is none."""
+        series = stack_by_name(statistic.series(self.typed(statistic), "neigh_name") for statistic in statistics)
+        nearest = nearest_series(places.documents_by_neighborhood(series, self.neighborhoods), statistics)
+        return self.neighborhoods.attach(rows, nearest, "neighborhood_id")
 
-    def with_series(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with both the income and the building-age series of their ``neighborhood_id``."""
-        return self.neighborhoods.attach(self.with_income(rows), self.building_age_series, "neighborhood_id")
+    def with_income(self, rows: DataFrame) -> DataFrame:
+        return self.with_series(rows, [INCOME])
 
     def model_table(self, *also: str) -> DataFrame:
         """The price model's input, with the listing columns in ``also`` added."""
-        return series.model_rows(self.with_series(self.city_listings()), *also)
-
-    def _matched_documents(self, name: str, schema: StructType) -> DataFrame:
-        return places.documents_by_neighborhood(series.typed_documents(self.read(name), schema), self.neighborhoods)
+        return model_rows(self.with_series(self.city_listings()), *also)

@@ -1,13 +1,16 @@
-"""How good the trained price model is, overall and in detail. Each report trains the model anew and saves nothing."""
+"""How good the trained price model is, overall and in detail. Each job trains the model anew and saves nothing."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions.numbers import band
 from rentlake.functions.statistics import error_metrics
 from rentlake.inputs import Inputs
+from rentlake.modeling.forest import PriceModel
 from rentlake.modeling.training import split_features, train
+from rentlake.operators.stacking import small_table
+
+BIN_WIDTH = 250
 
 
 def evaluate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,30 +29,12 @@ def evaluate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by how much the forest relies on each."""
-    shares = train(split_features(Inputs(spark, data_dir).model_table())).importances()
-    ranking = sorted(shares, key=lambda feature: -shares[feature])
-    rows = [
-        {"feature": feature, "position": position, "importance": share, "rank": ranking.index(feature) + 1}
-        for position, (feature, share) in enumerate(shares.items())
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows), "feature string, position int, importance double, rank int")
+    return ranked_features(spark, train(split_features(Inputs(spark, data_dir).model_table())))
 
 
-def actual_vs_predicted_bins(spark: SparkSession, data_dir: str, bin_width: int = 250) -> DataFrame:
+def actual_vs_predicted_bins(spark: SparkSession, data_dir: str, bin_width: int = BIN_WIDTH) -> DataFrame:
     """The range of predicted rents for each band of actual rent: the data for a calibration plot."""
-    lowest, highest = F.min("test_prediction"), F.max("test_prediction")
-    # Rounding can put the mean of equal numbers just beside them.
-    mean = F.least(F.greatest(F.avg("test_prediction"), lowest), highest)
-    bins = _tested_listings(spark, data_dir).groupBy(band("price", bin_width).alias("price_bin"))
-    return bins.agg(
-        F.count("*").alias("listings"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.count_if(F.col("split") == "test").alias("test_rows"),
-        lowest.alias("min_prediction"),
-        mean.alias("mean_prediction"),
-        highest.alias("max_prediction"),
-    )
+    return calibration_bins(_tested_listings(spark, data_dir), bin_width)
 
 
 def price_error_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +51,36 @@ def price_error_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _tested_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_test_predictions(features: DataFrame, model: PriceModel) -> DataFrame:
     """The usable listings with their ``split`` and, for those that were held out, a ``test_prediction``."""
-    features = split_features(Inputs(spark, data_dir).model_table())
-    scored = train(features).score(features.dropna(subset="split"))
+    scored = model.score(features.dropna(subset="split"))
     return scored.withColumn("test_prediction", F.when(F.col("split") == "test", F.col("prediction")))
+
+
+def ranked_features(spark: SparkSession, model: PriceModel) -> DataFrame:
+    """Each feature with its ``position`` in the model's input, its ``importance`` and its ``rank``."""
+    shares = model.importances()
+    ranking = sorted(shares, key=lambda feature: -shares[feature])
+    rows = [(name, position, shares[name], ranking.index(name) + 1) for position, name in enumerate(shares)]
+    return small_table(spark, rows, "feature string, position int, importance double, rank int")
+
+
+def calibration_bins(tested: DataFrame, bin_width: int = BIN_WIDTH) -> DataFrame:
+    """Per band of actual rent, its listings and the range of the test predictions for them."""
+    lowest, highest = F.min("test_prediction"), F.max("test_prediction")
+    # In floating point, the mean of equal numbers can fall just beside them.
+    mean = F.least(F.greatest(F.avg("test_prediction"), lowest), highest)
+    return tested.groupBy(band("price", bin_width).alias("price_bin")).agg(
+        F.count("*").alias("listings"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.count_if(F.col("split") == "test").alias("test_rows"),
+        lowest.alias("min_prediction"),
+        mean.alias("mean_prediction"),
+        highest.alias("max_prediction"),
+    )
+
+
+def _tested_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = split_features(Inputs(spark, data_dir).model_table())
+    return with_test_predictions(features, train(features))

@@ -1,11 +1,12 @@
 """The price model: a category encoding and a random forest that are fitted, saved and applied together."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 from operator import and_
+from typing import NamedTuple, Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.modeling.features import FEATURES, INDEXES, NUMERIC
+from rentlake.operators.lineage import cached
 from rentlake.operators.sampling import DEFAULT_SEED
+from rentlake.session import side_by_side
 from rentlake.sources.tables import Manifests
 from rentlake.sources.zones import Zone
 
@@ -25,10 +28,12 @@ _MIN_BINS = 64
 _ROWS_PER_TASK = (20_000, 1_000_000)
 
 
-@dataclass(frozen=True, order=True)
-class ForestShape:
-    trees: int = 20
-    depth: int = 5
+class ForestShape(NamedTuple):
+    trees: int
+    depth: int
+
+
+DEFAULT_SHAPE = ForestShape(trees=20, depth=5)
 
 
 @dataclass(frozen=True)
@@ -39,30 +44,37 @@ class PriceModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, encoding: StringIndexerModel, shape: ForestShape = ForestShape(), seed: int = DEFAULT_SEED
-    ) -> "PriceModel":
-        """Learn ``price`` from usable feature ``rows``, which are read several times and so should be stored."""
-        assembler = VectorAssembler(inputCols=[*NUMERIC, *INDEXES], outputCol="features", handleInvalid="keep")
+        cls, rows: DataFrame, encoding: StringIndexerModel, shape: ForestShape = DEFAULT_SHAPE, seed: int = DEFAULT_SEED
+    ) -> Self:
+        """Learn ``price`` from usable feature ``rows``."""
+        return cls.fit_each(rows, encoding, [shape], seed)[0]
+
+    @classmethod
+    def fit_each(
+        cls, rows: DataFrame, encoding: StringIndexerModel, shapes: Sequence[ForestShape], seed: int = DEFAULT_SEED
+    ) -> list[Self]:
+        """One model per shape. The rows are encoded once, and the forests grow side by side."""
         row_count = rows.count()
         if row_count == 0:
-            return cls(PipelineModel([encoding]))
+            return [cls(PipelineModel([encoding]))] * len(shapes)
 
         encoded = encoding.transform(_in_fixed_order(rows, row_count))
         categories = {name: len(labels) + 1 for name, labels in zip(INDEXES, encoding.labelsArray)}
         # Spark refuses a category with more values than there are rows. Its index is then split as a plain number.
         for name in [name for name, values in categories.items() if values > row_count]:
             encoded = encoded.withMetadata(name, {})
-        regressor = RandomForestRegressor(
-            labelCol="price",
-            numTrees=shape.trees,
-            maxDepth=shape.depth,
-            maxBins=max(_MIN_BINS, *categories.values()),
-            seed=seed,
-        )
-        return cls(PipelineModel([encoding, assembler, regressor.fit(assembler.transform(encoded))]))
+        assembler = VectorAssembler(inputCols=[*NUMERIC, *INDEXES], outputCol="features", handleInvalid="keep")
+        bins = max(_MIN_BINS, *categories.values())
+        regressors = [
+            RandomForestRegressor(labelCol="price", numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed)
+            for trees, depth in shapes
+        ]
+        with cached(assembler.transform(encoded).select("price", "features")) as vectors:
+            forests = side_by_side(rows.sparkSession, (partial(regressor.fit, vectors) for regressor in regressors))
+        return [cls(PipelineModel([encoding, assembler, forest])) for forest in forests]
 
     @classmethod
-    def load(cls, zone: Zone) -> "PriceModel":
+    def load(cls, zone: Zone) -> Self:
         path = f"{zone.path}/{MODEL_NAME}"
         manifest = Manifests(zone.spark, path).current()
         if not manifest:

@@ -90,7 +90,7 @@ def baseline_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 def model_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every raw listing row on its way to training. The counts add up to the size of the feed."""
     inputs = Inputs(spark, data_dir)
-    matched = inputs.with_series(with_neighborhood(inputs.current_listings(), inputs.neighborhoods))
+    matched = inputs.with_series(with_neighborhood(inputs.current_listings(), inputs.neighborhoods, inputs.feed))
     late_fate = (
         F.when(~F.col("municipality").eqNullSafe(CITY), "other_municipality")
         .when(F.col("neighborhood_id").isNull(), "no_neighborhood")
@@ -104,7 +104,7 @@ def model_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Every dated row is first booked as superseded, and each property's current row is then moved to its own fate.
     # That way the superseded rows need not be carried through the choice of the current one.
-    booked = with_day(inputs.read("listing_rows")).select(early_fate.alias("reason"), F.lit(1).alias("rows"))
+    booked = with_day(inputs.feed).select(early_fate.alias("reason"), F.lit(1).alias("rows"))
     move = F.create_map(F.lit("superseded"), F.lit(-1), late_fate, F.lit(1))
     moved = with_features(model_rows(matched, "municipality")).select(F.explode(move).alias("reason", "rows"))
     step = F.array_position(F.lit(FATES), F.col("reason")).cast("int").alias("step")

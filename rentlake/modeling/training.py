@@ -2,14 +2,11 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
 from datetime import date
 from functools import partial
-from itertools import product
 from statistics import fmean
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions.statistics import error_metrics
@@ -18,17 +15,19 @@ from rentlake.modeling.features import fit_encoding, is_usable, with_features
 from rentlake.modeling.forest import ForestShape, PriceModel
 from rentlake.operators.lineage import materialize
 from rentlake.operators.sampling import DEFAULT_SEED, fold_number, train_test_split
+from rentlake.operators.stacking import small_table
 from rentlake.session import side_by_side
 from rentlake.sources.zones import Zone, Zones, zones_or_new
 
 log = logging.getLogger(__name__)
 
+PREDICTIONS = "predictions"
 TRAIN_SHARE = 0.7
 CANDIDATE_SHAPES = tuple(ForestShape(trees, depth) for trees in (20, 40) for depth in (5, 8))
 
 
 def split_features(model_table: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The stored feature rows of a model table, with ``split``: 'train', 'test', or null for a row that is not usable."""
+    """The stored feature rows of a model table, with ``split``: 'train', 'test', or null if a row is not usable."""
     split = F.when(is_usable(), train_test_split("_id", TRAIN_SHARE, seed))
     return materialize(with_features(model_table).withColumn("split", split))
 
@@ -41,18 +40,19 @@ def train(features: DataFrame, seed: int = DEFAULT_SEED) -> PriceModel:
 def train_and_save(features: DataFrame, zone: Zone, seed: int = DEFAULT_SEED) -> PriceModel:
     """Train the model, and save it with the number of rows that were dropped and its errors on the test rows."""
     model = train(features, seed)
-    test_prediction = F.when(F.col("split") == "test", F.col("prediction"))
-    figures = model.score(features).agg(
-        F.count("split").alias("usable_rows"),
-        F.count_if(F.col("split").isNull()).alias("dropped_rows"),
-        *error_metrics(F.col("price"), test_prediction),
-    )
-    report = figures.first().asDict()
+    sizes = features.selectExpr("count(split) AS usable_rows", "count_if(split IS NULL) AS dropped_rows")
+    errors = _errors(model, features.where(F.col("split") == "test"))
+    report = sizes.first().asDict() | errors.asDict()
     log.info("Trained the price model: %s.", report)
     model.save(zone, report)
     return model
 
 
+def predictions(features: DataFrame, zone: Zone) -> DataFrame:
+    """Each listing with the rent that the model saved in ``zone`` predicts; null unless the listing is ``complete``."""
+    return PriceModel.load(zone).score(features).select("_id", "neighborhood_id", "price", "complete", "prediction")
+
+
 def train_price_model(
     spark: SparkSession, data_dir: str, zones: Zones | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -73,8 +73,7 @@ def predict_prices(spark: SparkSession, data_dir: str, zones: Zones | None = Non
         train_and_save(features, zone)
     else:
         features = with_features(model_table)
-    scored = PriceModel.load(zone).score(features).select("_id", "neighborhood_id", "price", "complete", "prediction")
-    return zone.table("predictions").upsert(scored, ["_id"]).read()
+    return zone.table(PREDICTIONS).upsert(predictions(features, zone), ["_id"]).read()
 
 
 def tune_price_model(
@@ -94,26 +93,20 @@ def tune_price_model(
     usable, encoding = features.dropna(subset="fold"), fit_encoding(features)
     usable_rows, filled_folds = usable.agg(F.count("*"), F.count_distinct("fold")).first()
 
-    def held_out_rmse(shape: ForestShape, held_out: int) -> float:
-        model = PriceModel.fit(usable.where(F.col("fold") != held_out), encoding, shape, seed)
-        scored = model.score(usable.where(F.col("fold") == held_out))
-        return scored.agg(*error_metrics(F.col("price"), F.col("prediction"))).first().rmse
+    def held_out_rmse(held_out: int) -> list[float]:
+        models = PriceModel.fit_each(usable.where(F.col("fold") != held_out), encoding, shapes, seed)
+        return [_errors(model, usable.where(F.col("fold") == held_out)).rmse for model in models]
 
-    mean_rmse, best = {}, None
+    mean_rmse, best = [None] * len(shapes), None
     if filled_folds == folds:
-        trials = list(product(shapes, range(folds)))
-        rmse = dict(zip(trials, side_by_side(spark, (partial(held_out_rmse, *trial) for trial in trials))))
-        mean_rmse = {shape: fmean(rmse[shape, held_out] for held_out in range(folds)) for shape in shapes}
-        best = min(shapes, key=lambda shape: (mean_rmse[shape], shape))
-        report = {**asdict(best), "usable_rows": usable_rows, "mean_rmse": mean_rmse[best]}
+        by_fold = side_by_side(spark, (partial(held_out_rmse, held_out) for held_out in range(folds)))
+        mean_rmse = [fmean(of_shape) for of_shape in zip(*by_fold)]
+        lowest, best = min(zip(mean_rmse, shapes))
+        report = {"shape": best, "usable_rows": usable_rows, "mean_rmse": lowest}
         PriceModel.fit(usable, encoding, best, seed).save(zones_or_new(spark, zones).exploitation, report)
 
-    results = [
-        {**asdict(shape), "usable_rows": usable_rows, "mean_rmse": mean_rmse.get(shape), "chosen": shape == best}
-        for shape in shapes
-    ]
-    schema = "trees int, depth int, usable_rows bigint, mean_rmse double, chosen boolean"
-    return spark.createDataFrame(pa.Table.from_pylist(results), schema)
+    results = [(*shape, usable_rows, rmse, shape == best) for shape, rmse in zip(shapes, mean_rmse)]
+    return small_table(spark, results, "trees int, depth int, usable_rows bigint, mean_rmse double, chosen boolean")
 
 
 def backtest_price_model(
@@ -124,3 +117,7 @@ def backtest_price_model(
     earlier, later = usable.where(F.col("date") < cutoff), usable.where(F.col("date") >= cutoff)
     model = PriceModel.fit(earlier, fit_encoding(earlier), seed=seed)
     return model.score(later).select("_id", "date", "price", "known", "prediction")
+
+
+def _errors(model: PriceModel, held_out: DataFrame) -> Row:
+    return model.score(held_out).agg(*error_metrics(F.col("price"), F.col("prediction"))).first()

@@ -1,6 +1,7 @@
 """Matching freely typed names to the ids of a lookup by edit distance."""
 
 import json
+from collections.abc import Callable
 from functools import cached_property
 from math import ceil
 from typing import Literal
@@ -10,26 +11,38 @@ from pyspark.sql import functions as F
 
 from rentlake.operators.joins import join_summary
 from rentlake.operators.lineage import materialize
-from rentlake.operators.segments import close_pairs
+from rentlake.operators.segments import close_pairs, cut_into_segments
 
 # A lookup is small if it has at most this many entries, and no name or id in it is longer than this.
 SMALL_ENTRIES = 256
-SMALL_TEXT = 200
+SMALL_TEXT = 100
+# At most this many spellings, none longer than SMALL_TEXT, are matched ahead of the rows.
+COMMON_SPELLINGS = 1000
+
+type Keep = Literal["best", "all"]
 
 
 class NameLookup:
-    """Names, used as stored, under unique ids. Null names match nothing.
+    """Names under unique ids. The names are used as stored, and ``normalize`` brings a spelling into their form.
 
-    Edit distance counts insertions, deletions and substitutions of code points. The size of the lookup is checked
-    once, and decides how it is applied; the result is the same either way.
+    Edit distance counts insertions, deletions and substitutions of code points, and null matches nothing. The size of
+    the lookup is checked once and decides how it is applied; the result is the same either way.
 
-    * A small lookup travels with the plan, and each row is compared with its names of about the same length. That
-      takes no shuffle, so it does not matter how many rows share a spelling or how many spellings there are.
-    * A large one is joined to the distinct spellings by :func:`~rentlake.operators.segments.close_pairs`.
+    * A small lookup travels with the plan and the rows are matched where they are. That takes no shuffle, so it does
+      not matter how many rows share a spelling or how many spellings there are.
+    * A large one is joined to the distinct names by :func:`~rentlake.operators.segments.close_pairs`.
     """
 
-    def __init__(self, table: DataFrame, id_column: str, name: Column | str, small_entries: int = SMALL_ENTRIES):
-        self.entries = table.select(id_column, name).toDF("id", "candidate").where(F.col("candidate").isNotNull())
+    def __init__(
+        self,
+        table: DataFrame,
+        id_column: str,
+        name: Column | str,
+        normalize: Callable[[Column], Column] = lambda spelling: spelling,
+        small_entries: int = SMALL_ENTRIES,
+    ):
+        self.entries = table.select(id_column, name).toDF("id", "candidate").where("candidate IS NOT NULL")
+        self._normalize = normalize
         self._small_entries = small_entries
 
     @property
@@ -39,53 +52,56 @@ class NameLookup:
     def match(
         self,
         rows: DataFrame,
-        name: Column | str,
+        spelling: Column | str,
         max_distance: int,
         prefix: str,
-        keep: Literal["best", "all"] = "best",
+        keep: Keep = "best",
+        seen_in: DataFrame | None = None,
     ) -> DataFrame:
-        """``rows`` with the ``<prefix>_id`` and ``<prefix>_distance`` of entries within ``max_distance`` of ``name``.
+        """``rows`` with the ``<prefix>_id`` and ``<prefix>_distance`` of the entries close to their ``spelling``.
+
+        With ``keep="all"`` a row comes once per entry within ``max_distance``; with ``"best"`` once, with the nearest
+        entry and the lowest id on ties. A row without a match stays, with nulls.
 
-        With ``keep="all"`` a row comes once per match; with ``"best"`` once, with the nearest entry and the lowest id
-        on ties. A row without a match stays, with nulls.
+        ``seen_in`` only saves time. It is a table that is cheap to read and spells names as ``rows`` do. Its common
+        spellings are matched once and the answers broadcast, which leaves just the rare ones to be matched row by row.
         """
         if keep not in ("best", "all"):
             raise ValueError(f"keep must be 'best' or 'all', not {keep!r}.")
-        named = _with_name(rows, name, prefix)
-        if self.is_small:
-            matches = self._matches_in_row(max_distance, keep)
-            matched = named.select("*", F.inline_outer(matches).alias(f"{prefix}_distance", f"{prefix}_id"))
-        else:
-            matches = self._matches_by_join(named, max_distance, keep)
-            matched = named.join(matches.toDF("_name", f"{prefix}_distance", f"{prefix}_id"), "_name", "left")
-        return matched.drop("_name")
+        spelled, name = _with_spelling(rows, spelling, prefix), self._normalize(F.col("_spelling"))
+        if seen_in is None or not self.is_small:
+            return self._match_names(spelled.withColumn("_name", name).drop("_spelling"), max_distance, prefix, keep)
 
-    def nearest(self, rows: DataFrame, name: Column | str, prefix: str) -> DataFrame:
-        """Like the best :meth:`match`, at any distance.
+        matches = self._matches_in_row(max_distance, keep)
+        common = _common_spellings(seen_in.select(spelling).toDF("_spelling"))
+        answers = common.withColumn("_name", name).select("_spelling", matches.alias("_answer"))
+        answered = spelled.join(F.broadcast(answers), "_spelling", "left")
+        named = answered.withColumn("_name", F.when(F.isnull("_answer"), name))
+        return _with_matches(named, F.coalesce("_answer", matches), prefix).drop("_spelling", "_answer")
+
+    def nearest(self, rows: DataFrame, name: str, prefix: str) -> DataFrame:
+        """``rows`` with the id and distance of the entry nearest to the normalised ``name``, however far that is.
 
         With no bound on the distance no entry can be ruled out, so the work is names times entries. Apply it to
         distinct names. A large lookup is gone through in slices of bounded size.
         """
-        named = _with_name(rows, name, prefix)
+        named = _with_spelling(rows, name, prefix).withColumnRenamed("_spelling", "_name")
         if self.is_small:
-            entries = self._literal([entry.asDict() for entry in self._inlined], depth=1)
-            found = named.withColumn("_nearest", _nearest_of(entries))
-        else:
-            slices = max(1, ceil(self.entries.count() / SMALL_ENTRIES))
-            sliced = self.entries.groupBy(F.pmod(F.xxhash64("id"), F.lit(slices)).alias("slice")).agg(
-                F.collect_list(F.struct("id", "candidate")).alias("entries")
-            )
-            every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")
-            visits = named.select("_name").distinct().select("_name", every_slice)
-            nearest = join_summary(visits, sliced, "slice", "inner").groupBy("_name")
-            found = join_summary(named, nearest.agg(F.min(_nearest_of(F.col("entries"))).alias("_nearest")), "_name")
-        parts = {f"{prefix}_{part}": F.col("_nearest")[part] for part in ("distance", "id")}
-        return found.withColumns(parts).drop("_name", "_nearest")
+            return _with_matches(named, F.array(_nearest_of(self._literal(max_distance=0))), prefix)
+
+        slices = max(1, ceil(self.entries.count() / SMALL_ENTRIES))
+        sliced = self.entries.groupBy(F.pmod(F.xxhash64("id"), F.lit(slices)).alias("slice")).agg(
+            F.collect_list(F.struct("id", "candidate")).alias("entries")
+        )
+        every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")
+        visits = join_summary(named.select("_name").distinct().select("_name", every_slice), sliced, "slice", "inner")
+        nearest = visits.groupBy("_name").agg(F.min(_nearest_of(F.col("entries"))).alias("_nearest"))
+        return _with_matches(join_summary(named, nearest, "_name"), F.array("_nearest"), prefix).drop("_nearest")
 
     def collisions(self, max_distance: int) -> DataFrame:
         """Each pair of different entries within ``max_distance``, once, as ``id``, ``other_id`` and ``distance``."""
-        pairs = self.match(self.entries, "candidate", max_distance, "other", "all")
-        return pairs.where(F.col("id") < F.col("other_id")).selectExpr("id", "other_id", "other_distance AS distance")
+        pairs = self._match_names(self.entries.toDF("id", "_name"), max_distance, "other", "all")
+        return pairs.where("id < other_id").selectExpr("id", "other_id", "other_distance AS distance")
 
     def attach(self, rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
         """Left-join ``details``, which has at most one row per entry and so is small if the lookup is."""
@@ -94,37 +110,41 @@ class NameLookup:
     @cached_property
     def _inlined(self) -> list[Row] | None:
         """The entries of a small lookup, else ``None``. No more than a small lookup's worth is ever fetched."""
-        short = F.greatest(F.length("candidate"), F.length(F.col("id").cast("string"))) <= SMALL_TEXT
-        fetched = self.entries.select(F.when(short, F.struct("id", "candidate"))).take(self._small_entries + 1)
-        entries = [entry for (entry,) in fetched]
+        if_short = f"IF(greatest(length(candidate), length(string(id))) <= {SMALL_TEXT}, struct(id, candidate), NULL)"
+        entries = [entry for (entry,) in self.entries.selectExpr(if_short).take(self._small_entries + 1)]
         return sorted(entries) if len(entries) <= self._small_entries and None not in entries else None
 
-    def _literal(self, entries: list, depth: int) -> Column:
-        schema = "array<" * depth + self.entries.schema.simpleString() + ">" * depth
+    def _literal(self, max_distance: int) -> Column:
+        """The entries of a small lookup as one array, each with the ``length`` and the ``segments`` of its name."""
+        entries = [
+            {"id": key, "candidate": name, "length": len(name), "segments": cut_into_segments(name, max_distance)}
+            for key, name in self._inlined
+        ]
+        (_, id_type), _ = self.entries.dtypes
+        schema = f"array<struct<id: {id_type}, candidate: string, length: int, segments: array<string>>>"
         return F.from_json(F.lit(json.dumps(entries)), schema)
 
-    def _matches_in_row(self, max_distance: int, keep: str) -> Column:
+    def _match_names(self, named: DataFrame, max_distance: int, prefix: str, keep: Keep) -> DataFrame:
+        if self.is_small:
+            return _with_matches(named, self._matches_in_row(max_distance, keep), prefix)
+        matches = self._matches_by_join(named, max_distance, keep).toDF("_name", f"{prefix}_distance", f"{prefix}_id")
+        return named.join(matches, "_name", "left").drop("_name")
+
+    def _matches_in_row(self, max_distance: int, keep: Keep) -> Column:
+        """The (distance, id) pairs of ``_name``. Only entries of which it holds a segment can be close enough."""
         name = F.col("_name")
-        longest = max((len(entry.candidate) for entry in self._inlined), default=0)
 
-        def entries_near_length(slack: int) -> Column:
-            by_length = [
-                [entry.asDict() for entry in self._inlined if abs(len(entry.candidate) - length) <= slack]
-                for length in range(longest + slack + 1)
-            ]
-            return F.get(self._literal(by_length, depth=2), F.length(name))
+        def is_promising(entry: Column) -> Column:
+            about_as_long = F.abs(entry["length"] - F.length(name)) <= max_distance
+            return about_as_long & F.exists(entry["segments"], lambda segment: name.contains(segment))
 
-        scored = F.transform(entries_near_length(max_distance), lambda entry: _score(entry, max_distance))
-        matches = F.filter(scored, lambda match: match.distance >= 0)
-        if keep == "all":
-            return matches
-        # Most names are spelled right, and nothing beats that. Entries are in id order.
-        exact = F.get(F.filter(entries_near_length(0), lambda entry: entry.candidate == name), 0).id
-        hit = F.when(exact.isNotNull(), F.struct(F.lit(0).alias("distance"), exact.alias("id")))
-        return F.array(F.coalesce(hit, F.array_min(matches)))
-
-    def _matches_by_join(self, named: DataFrame, max_distance: int, keep: str) -> DataFrame:
-        names = materialize(named.select(F.col("_name").alias("name")).dropna().distinct())
+        promising = F.filter(self._literal(max_distance), is_promising)
+        scored = F.transform(promising, lambda entry: _score(entry, max_distance))
+        matches = F.filter(scored, lambda match: match["distance"] >= 0)
+        return matches if keep == "all" else F.array(F.array_min(matches))
+
+    def _matches_by_join(self, named: DataFrame, max_distance: int, keep: Keep) -> DataFrame:
+        names = materialize(named.selectExpr("_name AS name").dropna().distinct())
         lowest_ids = materialize(self.entries.groupBy("candidate").agg(F.min("id").alias("id")))
         pairs = close_pairs(names, lowest_ids.select("candidate"), max_distance)
         if keep == "all":
@@ -136,15 +156,27 @@ class NameLookup:
         return materialize(matches)
 
 
-def _with_name(rows: DataFrame, name: Column | str, prefix: str) -> DataFrame:
+def _with_spelling(rows: DataFrame, spelling: Column | str, prefix: str) -> DataFrame:
     if taken := {f"{prefix}_id", f"{prefix}_distance"} & set(rows.columns):
         raise ValueError(f"The rows already have {sorted(taken)}; rename or drop before matching.")
-    return rows.withColumn("_name", F.col(name) if isinstance(name, str) else name)
+    return rows.withColumn("_spelling", F.col(spelling) if isinstance(spelling, str) else spelling)
+
+
+def _common_spellings(spellings: DataFrame) -> DataFrame:
+    """The frequent spellings, from a sketch of fixed size. Which ones it reports has no bearing on any match."""
+    short = spellings.where(f"length(_spelling) <= {SMALL_TEXT}")
+    return short.freqItems(["_spelling"], 1 / COMMON_SPELLINGS).toDF("items").selectExpr("explode(items) AS _spelling")
+
+
+def _with_matches(named: DataFrame, matches: Column, prefix: str) -> DataFrame:
+    """As a generator, the matching runs once and here. A plain column would be copied into any later filter on it."""
+    return named.select("*", F.inline_outer(matches).alias(f"{prefix}_distance", f"{prefix}_id")).drop("_name")
 
 
-def _score(entry: Column, max_distance: int | None = None) -> Column:
-    return F.struct(F.levenshtein("_name", entry.candidate, max_distance).alias("distance"), entry.id.alias("id"))
+def _score(entry: Column, max_distance: int | None) -> Column:
+    distance = F.levenshtein("_name", entry["candidate"], max_distance)
+    return F.struct(distance.alias("distance"), entry["id"].alias("id"))
 
 
 def _nearest_of(entries: Column) -> Column:
-    return F.when(F.col("_name").isNotNull(), F.array_min(F.transform(entries, _score)))
+    return F.when(F.isnotnull("_name"), F.array_min(F.transform(entries, lambda entry: _score(entry, None))))

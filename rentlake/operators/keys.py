@@ -48,14 +48,14 @@ def count_copies(rows: DataFrame, compared: Sequence[str], *aggregates: Column)
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows that have a ``key`` which ``stored`` does not. A key may be repeated any number of times on either side."""
+    """The rows that have a ``key`` which ``stored`` does not. Either side may repeat a key any number of times."""
     known = stored.select(key).dropna().distinct()
     return join_summary(rows.dropna(subset=key), known, key, "left_anti")
 
 
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``. A null key equals a null key."""
-    taken = other.select(*(F.col(name).alias(f"_taken_{name}") for name in key)).distinct()
+    """The rows whose key does not occur in ``other``, which has few rows per key. A null key equals a null key."""
+    taken = other.select(*(F.col(name).alias(f"_taken_{name}") for name in key))
     same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_taken_{name}")) for name in key))
     return rows.join(taken, same_key, "left_anti")
 

@@ -9,6 +9,8 @@ everything. But once the shared segment is taken out of two close names, what re
 block is cut again, on the remainders, until a name meets only a few candidates in any block.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,12 @@ def close_pairs(
     return compared.where(F.col("distance") >= 0).distinct()
 
 
+def cut_into_segments(name: str, max_distance: int) -> list[str]:
+    """Pieces of ``name``, of which every text within ``max_distance`` holds at least one."""
+    bounds = [len(name) * cut // (max_distance + 1) for cut in range(max_distance + 2)]
+    return [name[start:end] for start, end in pairwise(bounds)]
+
+
 def _cut_entries(entries: DataFrame, max_distance: int) -> DataFrame:
     segments = entries.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
     return segments.select("candidate", *_take_segment(F.length("rest"), F.lit(0), max_distance))

@@ -1,9 +1,11 @@
-"""Putting tables underneath each other, repeats included."""
+"""Putting tables, and the few rows that a job supplies itself, underneath each other."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def stack_by_position(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -18,6 +20,12 @@ def stack_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a frame. Handed over as Arrow, they are read without starting any Python worker."""
+    columns = {str(place): values for place, values in enumerate(zip(*rows))}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def with_placeholders(rows: DataFrame, **columns: Sequence[str | int]) -> DataFrame:
     """``rows`` and one more row per position in the given value lists, null in all other columns.
 

@@ -1,31 +1,47 @@
 """Bringing the yearly building-age files into the persistent zone."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.inputs import Inputs
 from rentlake.operators.lineage import materialize
+from rentlake.session import side_by_side
 from rentlake.sources.building_csv import PLACE_COLUMNS, parse_building_lines, read_building_records
 from rentlake.sources.zones import Zone, Zones, zones_or_new
-from rentlake.steps.building_ages import NAMES_YEAR, YEARS, age_documents, extended_documents, place_names, yearly_means
+from rentlake.steps.building_ages import (
+    NAMES_YEAR,
+    YEARS,
+    age_documents,
+    extended_documents,
+    place_names,
+    tally_records,
+    yearly_means,
+)
+from rentlake.steps.series import BUILDING_AGE
 
 log = logging.getLogger(__name__)
 
+BUILDING_RECORDS = "building_records"
+REJECTED_LINES = "rejected_building_lines"
+
 
 def load_building_files(
     spark: SparkSession, folder: str, zones: Zones | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
-    """Read the yearly CSV files in ``folder`` into the typed table ``building_records``, quarantining bad lines.
+    """Read the yearly CSV files in ``folder`` into a typed table, quarantining bad lines.
 
     The year is the one that starts the file's name; the one stated in each line is not relied on.
     """
     zone = zones_or_new(spark, zones).persistent
     records = read_building_records(spark, folder, years)
-    _quarantine(zone, records)
-    return zone.store("building_records", records.where(F.col("reason").isNull()).select("year", *PLACE_COLUMNS, "age"))
+    accepted = records.where("reason IS NULL").select("year", *PLACE_COLUMNS, "age")
+    rejected = tally_records(records.where("reason IS NOT NULL"))
+    side_by_side(spark, [partial(zone.store, BUILDING_RECORDS, accepted), partial(_quarantine, rejected, zone)])
+    return zone.read(BUILDING_RECORDS)
 
 
 def prepare_building_ages(
@@ -34,38 +50,66 @@ def prepare_building_ages(
     zones: Zones | None = None,
     years: Sequence[int] = YEARS,
     names_year: int = NAMES_YEAR,
+    fill: float | None = 0.0,
 ) -> DataFrame:
     """Write one JSON document per neighbourhood with its mean building age per year, and return a row per year.
 
-    Every series has all ``years``, with 0 for a year without data. Names are spelled as in the file of ``names_year``.
+    Every series has all ``years``, with ``fill`` for a year without data. Names are spelled as in ``names_year``.
     """
-    zone = zones_or_new(spark, zones).persistent
-    lines = Inputs(spark, data_dir).read("building_lines")
-    records = parse_building_lines(lines, years)
-    _quarantine(zone, records)
-    names = place_names(parse_building_lines(lines, [names_year]))
-    documents = zone.store("building_age_docs", age_documents(yearly_means(records), names, years), "json")
-    return documents.select("_id", F.inline("info"), "neigh_name", "district_id", "district_name")
+    records_of = partial(parse_building_lines, Inputs(spark, data_dir).read("building_lines"))
+    return _prepare(records_of, zones_or_new(spark, zones).persistent, years, names_year, fill)
+
+
+def prepare_building_files(
+    spark: SparkSession,
+    folder: str,
+    zones: Zones | None = None,
+    years: Sequence[int] = YEARS,
+    names_year: int = NAMES_YEAR,
+    fill: float | None = 0.0,
+) -> DataFrame:
+    """Write the building-age documents straight from the yearly CSV files in ``folder``, and return a row per year."""
+    records_of = partial(read_building_records, spark, folder)
+    return _prepare(records_of, zones_or_new(spark, zones).persistent, years, names_year, fill)
 
 
 def extend_building_age_series(
-    spark: SparkSession, data_dir: str, zones: Zones | None = None, years: Sequence[int] = YEARS
+    spark: SparkSession,
+    data_dir: str,
+    zones: Zones | None = None,
+    years: Sequence[int] = YEARS,
+    names_year: int = NAMES_YEAR,
 ) -> DataFrame:
     """Merge newly delivered ``years`` into the building-age documents, and return each entry with its ``origin``."""
     inputs, zone = Inputs(spark, data_dir), zones_or_new(spark, zones).persistent
     lines = inputs.read("building_lines")
-    means = materialize(yearly_means(parse_building_lines(lines, years)))
-    names = place_names(parse_building_lines(lines, [NAMES_YEAR]))
+    means = materialize(yearly_means(tally_records(parse_building_lines(lines, years))))
+    names = place_names(parse_building_lines(lines, [names_year]))
 
-    table = zone.table("building_age_docs", "json")
-    stored = table.read() if table.exists() else inputs.read("building_age_docs")
+    table = zone.table(BUILDING_AGE.input_table, "json")
+    stored = table.read() if table.exists() else inputs.read(BUILDING_AGE.input_table)
     entries = table.replace(extended_documents(stored, means, names)).read().select("_id", F.inline("info"))
-    marked = entries.join(means.select("_id", "year", F.lit("new").alias("origin")), ["_id", "year"], "left")
+    marked = entries.join(means.selectExpr("_id", "year", "'new' AS origin"), ["_id", "year"], "left")
     return marked.fillna("stored", "origin")
 
 
-def _quarantine(zone: Zone, records: DataFrame) -> None:
+def _prepare(
+    records_of: Callable[[Sequence[int]], DataFrame],
+    zone: Zone,
+    years: Sequence[int],
+    names_year: int,
+    fill: float | None,
+) -> DataFrame:
+    # Both the means and the quarantine come from the tallies, so each line is parsed once.
+    tallies = materialize(tally_records(records_of(years)))
+    documents = age_documents(yearly_means(tallies), place_names(records_of([names_year])), years, fill)
+    table = zone.table(BUILDING_AGE.input_table, "json")
+    side_by_side(zone.spark, [partial(table.replace, documents), partial(_quarantine, tallies, zone)])
+    return table.read().select("_id", F.inline("info"), "neigh_name", "district_id", "district_name")
+
+
+def _quarantine(tallies: DataFrame, zone: Zone) -> None:
     """Set the rejected lines aside, and log how many there are for each reason."""
-    rejected = records.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
-    if counts := dict(zone.store("rejected_building_lines", rejected).groupBy("reason").count().collect()):
-        log.warning("Rejected building lines: %s. They are kept in %s/rejected_building_lines.", counts, zone.path)
+    rejected = tallies.where("reason IS NOT NULL").select("file_name", "line", "reason", "occurrences")
+    if counts := dict(zone.store(REJECTED_LINES, rejected).groupBy("reason").sum("occurrences").collect()):
+        log.warning("Rejected building lines: %s. They are kept in %s/%s.", counts, zone.path, REJECTED_LINES)

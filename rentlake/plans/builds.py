@@ -1,4 +1,4 @@
-"""Building whole zones, stage by stage. Each stage reads what the ones before it stored."""
+"""Building whole zones, action by action. Each action reads what the ones before it stored."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake import schemas
-from rentlake.inputs import Inputs
+from rentlake.inputs import ARCHIVE, FEED, Inputs
+from rentlake.modeling.evaluation import calibration_bins, ranked_features, with_test_predictions
+from rentlake.modeling.features import with_features
+from rentlake.modeling.training import PREDICTIONS, predictions, split_features, train_and_save
 from rentlake.operators.casting import impose_schema
 from rentlake.operators.keys import top_rows
 from rentlake.operators.stacking import stack_by_name, with_placeholders
@@ -18,19 +21,20 @@ from rentlake.plans.landing import LANDED_LISTINGS, land_snapshot_rows
 from rentlake.session import side_by_side
 from rentlake.sources.tables import Manifests
 from rentlake.sources.zones import Zone, Zones, zones_or_new
-from rentlake.steps import places, series
+from rentlake.steps import places
+from rentlake.steps.series import STATISTICS, kpi_rows, model_rows, nearest_series
 from rentlake.steps.sightings import cleaned_listings, flatten_documents, with_day
 
 log = logging.getLogger(__name__)
 
 FORMATTING_ACTIONS = ("merge-lookups", "fix-types", "drop-duplicates", "reconcile")
-ALL_ACTIONS = (*FORMATTING_ACTIONS, "publish")
+PUBLISHING_ACTIONS = (*FORMATTING_ACTIONS, "publish")
+ALL_ACTIONS = (*PUBLISHING_ACTIONS, "train-model", "predict")
 
-ARCHIVE, FEED = "listing_docs", "listing_rows"
-
-_STATISTICS = {"income": schemas.INCOME, "building_age": schemas.BUILDING_AGE}
 _LOOKUPS = [f"{side}_lookup_{level}" for side in ("income", "rent") for level in ("district", "neighborhood")]
 
+type _Tables = dict[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class ZoneBuild:
@@ -54,11 +58,11 @@ class ZoneBuild:
             written |= tables
         return list(written)
 
-    def run_to_completion(self, run_name: str) -> None:
-        """Run those of all actions that the run called ``run_name`` has not completed yet, and record each."""
+    def run_to_completion(self, run_name: str, *actions: str) -> None:
+        """Run those of the ``actions`` that the run called ``run_name`` has not completed yet, and record each."""
         formatted = self.zones.formatted
         journal = Manifests(formatted.spark, f"{formatted.path}/_runs/{run_name}")
-        for action in ALL_ACTIONS:
+        for action in actions:
             record = journal.current()
             completed = record.get("completed", [])
             if action in completed:
@@ -67,62 +71,77 @@ class ZoneBuild:
                 self.run(action)
                 journal.publish(record, completed=[*completed, action])
 
-    def _stage(self, action: str) -> tuple[Zone, Callable[[], dict[str, DataFrame]]]:
+    def _stage(self, action: str) -> tuple[Zone, Callable[[], _Tables]]:
         stages = {
             "merge-lookups": (self.zones.formatted, self._merged_lookups),
             "fix-types": (self.zones.formatted, self._typed_tables),
             "drop-duplicates": (self.zones.formatted, self._distinct_tables),
             "reconcile": (self.zones.formatted, self._reconciled_tables),
             "publish": (self.zones.exploitation, self._published_tables),
+            "train-model": (self.zones.exploitation, self._train_model),
+            "predict": (self.zones.exploitation, self._predictions),
         }
         if action not in stages:
             raise ValueError(f"Unknown action {action!r}; choose from {', '.join(stages)}.")
         return stages[action]
 
-    def _merged_lookups(self) -> dict[str, DataFrame]:
+    def _merged_lookups(self) -> _Tables:
         persistent = Inputs(self.zones.persistent.spark, self.zones.persistent.path)
         return {
             "district_lookup": impose_schema(persistent.district_lookup(), schemas.DISTRICT_LOOKUP),
             "neighborhood_lookup": impose_schema(persistent.neighborhood_lookup(), schemas.NEIGHBORHOOD_LOOKUP),
         }
 
-    def _typed_tables(self) -> dict[str, DataFrame]:
+    def _typed_tables(self) -> _Tables:
         read = self.zones.persistent.read
-        tables = {name: series.typed_documents(read(f"{name}_docs"), schema) for name, schema in _STATISTICS.items()}
+        tables = {statistic.name: statistic.typed(read(statistic.input_table)) for statistic in STATISTICS}
         if self.listings == ARCHIVE:
             return tables | {"listing_documents": impose_schema(read(ARCHIVE), schemas.LISTING_DOCUMENT)}
         return tables | {"listing_sightings": impose_schema(with_day(read(self.listings)), schemas.LISTING)}
 
-    def _distinct_tables(self) -> dict[str, DataFrame]:
+    def _distinct_tables(self) -> _Tables:
         read = self.zones.formatted.read
         if self.listings == ARCHIVE:
             sightings = flatten_documents(read("listing_documents"), keep_null_elements=True).drop("sighting_id")
         else:
             sightings = read("listing_sightings")
-        return {name: read(name).distinct() for name in _STATISTICS} | {"listings_cleaned": cleaned_listings(sightings)}
+        tables = {statistic.name: read(statistic.name).distinct() for statistic in STATISTICS}
+        return tables | {"listings_cleaned": cleaned_listings(sightings)}
 
-    def _reconciled_tables(self) -> dict[str, DataFrame]:
+    def _reconciled_tables(self) -> _Tables:
         read = self.zones.formatted.read
         lookups = places.district_names(read("district_lookup")), places.neighborhood_names(read("neighborhood_lookup"))
-        tables = {f"{name}_reconciled": places.reconciled_documents(read(name), *lookups) for name in _STATISTICS}
-        return tables | {"listings_reconciled": places.reconciled_listings(read("listings_cleaned"), *lookups, "all")}
+        tables = {each.reconciled_table: places.reconciled_documents(read(each.name), *lookups) for each in STATISTICS}
+        listings = read("listings_cleaned")
+        return tables | {"listings_reconciled": places.reconciled_listings(listings, *lookups, "all", seen_in=listings)}
 
-    def _published_tables(self) -> dict[str, DataFrame]:
+    def _published_tables(self) -> _Tables:
         read = self.zones.formatted.read
         # The reconciled table has ties and rival matches. A property is published with its last row's nearest match.
         load_order = ["doc_no", "pos"] if self.listings == ARCHIVE else ["row_id"]
-        preference = [*map(F.desc, load_order), F.asc("neighborhood_distance"), F.asc("neighborhood_id")]
-        best = top_rows(read("listings_reconciled"), ["_id"], preference, 1, "rank")
+        match = ["neighborhood_distance", "neighborhood_id"]
+        best = top_rows(read("listings_reconciled"), ["_id"], [*map(F.desc, load_order), *map(F.asc, match)], 1, "rank")
         city = best.where((F.col("municipality") == places.CITY) & F.col("neighborhood_id").isNotNull())
 
-        neighborhoods = places.neighborhood_names(read("neighborhood_lookup"))
-        enriched = city.withColumnRenamed("_id", "property_code")
-        for details in (
-            series.income_series(read("income_reconciled")),
-            series.building_age_series(read("building_age_reconciled")),
-        ):
-            enriched = neighborhoods.attach(enriched, details, "neighborhood_id")
-        return {KPI_TABLE: series.kpi_rows(enriched), MODEL_TABLE: series.model_rows(enriched)}
+        series = stack_by_name(statistic.series(read(statistic.reconciled_table), *match) for statistic in STATISTICS)
+        enriched = places.neighborhood_names(read("neighborhood_lookup")).attach(
+            city.withColumnRenamed("_id", "property_code"), nearest_series(series, STATISTICS), "neighborhood_id"
+        )
+        return {KPI_TABLE: kpi_rows(enriched), MODEL_TABLE: model_rows(enriched)}
+
+    def _train_model(self) -> _Tables:
+        """Train and save the price model. The tables are the data for its two diagnostic plots."""
+        zone = self.zones.exploitation
+        features = split_features(zone.read(MODEL_TABLE))
+        model = train_and_save(features, zone)
+        return {
+            "feature_importances": ranked_features(zone.spark, model),
+            "calibration_bins": calibration_bins(with_test_predictions(features, model)),
+        }
+
+    def _predictions(self) -> _Tables:
+        zone = self.zones.exploitation
+        return {PREDICTIONS: predictions(with_features(zone.read(MODEL_TABLE)), zone)}
 
 
 def run_formatting_actions(
@@ -153,7 +172,7 @@ def run_formatting_actions(
 def publish_from_archive(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Take the nested archive all the way through the formatted zone to both exploitation tables; return the KPI's."""
     zones = _reading_from(spark, data_dir, zones)
-    ZoneBuild(zones, ARCHIVE).run(*ALL_ACTIONS)
+    ZoneBuild(zones, ARCHIVE).run(*PUBLISHING_ACTIONS)
     return zones.exploitation.read(KPI_TABLE)
 
 
@@ -165,7 +184,7 @@ def publish_from_feed(
     A run that has completed writes nothing more. Give each new delivery a new ``run_name``, such as its date.
     """
     zones = _reading_from(spark, data_dir, zones)
-    ZoneBuild(zones, FEED).run_to_completion(run_name)
+    ZoneBuild(zones, FEED).run_to_completion(run_name, *PUBLISHING_ACTIONS)
     return zones.exploitation.read(KPI_TABLE)
 
 
@@ -173,12 +192,12 @@ def rebuild_all_zones(spark: SparkSession, data_dir: str, zones: Zones | None =
     """Rebuild all three zones from the raw snapshot rows and building lines, and return the KPI table's figures."""
     inputs, zones = Inputs(spark, data_dir), zones_or_new(spark, zones)
     loads = [
-        lambda: land_snapshot_rows(inputs.read(FEED), inputs.read("snapshot_files"), zones.persistent),
+        lambda: land_snapshot_rows(inputs.feed, inputs.read("snapshot_files"), zones.persistent),
         lambda: prepare_building_ages(spark, data_dir, zones),
         lambda: zones.persistent.store_all({name: inputs.read(name) for name in ("income_docs", *_LOOKUPS)}),
     ]
     side_by_side(spark, loads)
-    ZoneBuild(zones, LANDED_LISTINGS).run(*ALL_ACTIONS)
+    ZoneBuild(zones, LANDED_LISTINGS).run(*PUBLISHING_ACTIONS)
     published = zones.exploitation.read(KPI_TABLE)
     return published.select("_id", "date", "neighborhood_id", "price", "rfd", "building_year", "mean_age")
 

@@ -1,6 +1,6 @@
 """Reports for those who maintain the place lookups: what matches, what does not, and what is ambiguous."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions.text import fold_name, normalize_name
@@ -19,7 +19,7 @@ _LEVELS = ["district", "neighborhood"]
 
 def normalize_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every advertised spelling of a district or neighbourhood, as it is matched with and without accent folding."""
-    names = Inputs(spark, data_dir).read("listing_rows").unpivot([], _LEVELS, "level", "raw_name").dropna()
+    names = Inputs(spark, data_dir).feed.unpivot([], _LEVELS, "level", "raw_name").dropna()
     counted = names.groupBy("level", "raw_name").agg(F.count("*").alias("sightings"))
     forms = normalize_name("raw_name").alias("normalized"), fold_name("raw_name").alias("folded")
     return counted.select("level", "raw_name", *forms, "sightings")
@@ -28,7 +28,7 @@ def normalize_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciliation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and level, how many records have no name, or match no, one or several lookup entries."""
     inputs = Inputs(spark, data_dir)
-    sources = {"listings": inputs.read("listing_rows").select(*_LEVELS)} | {
+    sources = {"listings": inputs.feed.select(*_LEVELS)} | {
         source: inputs.read(f"{source}_docs").distinct().select("district_name", "neigh_name").toDF(*_LEVELS)
         for source in ("income", "building_age")
     }
@@ -36,19 +36,18 @@ def reconciliation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def coverage(level: str, lookup: NameLookup, document_distance: int) -> DataFrame:
         spellings = records.groupBy("source", level).count()
-        matched = lookup.match(spellings, normalize_name(level), max(MAX_DISTANCE, document_distance), "match", "all")
+        matched = lookup.match(spellings, level, max(MAX_DISTANCE, document_distance), "match", "all")
         limit = F.when(F.col("source") == "listings", MAX_DISTANCE).otherwise(document_distance)
         counted = matched.groupBy("source", level, "count").agg(
             F.count_if(F.col("match_distance") <= limit).alias("matches")
         )
-        classes = {
-            "records": F.lit(True),
-            "null_names": F.col(level).isNull(),
-            "unmatched": F.col(level).isNotNull() & (F.col("matches") == 0),
-            "single": F.col("matches") == 1,
-            "ambiguous": F.col("matches") > 1,
-        }
-        totals = (F.zeroifnull(F.sum(F.when(holds, F.col("count")))).alias(name) for name, holds in classes.items())
+        totals = _totals(
+            records="true",
+            null_names=f"{level} IS NULL",
+            unmatched=f"{level} IS NOT NULL AND matches = 0",
+            single="matches = 1",
+            ambiguous="matches > 1",
+        )
         every_source = with_placeholders(counted, source=list(sources))
         return every_source.groupBy("source", F.lit(level).alias("level")).agg(*totals)
 
@@ -56,10 +55,27 @@ def reconciliation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return districts.union(coverage("neighborhood", inputs.neighborhoods, MAX_DOCUMENT_DISTANCE))
 
 
+def match_rates_by_threshold(spark: SparkSession, data_dir: str, highest: int = 5) -> DataFrame:
+    """For each edit distance up to ``highest``, how many named city sightings match no, one or several neighbourhoods.
+
+    A higher threshold rescues typing errors, but also confuses short names. This shows where the two are in balance.
+    """
+    inputs, thresholds = Inputs(spark, data_dir), list(range(highest + 1))
+    named = inputs.feed.where((F.col("municipality") == CITY) & F.col("neighborhood").isNotNull())
+    matched = inputs.neighborhoods.match(named.groupBy("neighborhood").count(), "neighborhood", highest, "match", "all")
+    counted = (
+        matched.withColumn("threshold", F.explode(F.lit(thresholds)))
+        .groupBy("neighborhood", "count", "threshold")
+        .agg(F.expr("count_if(match_distance <= threshold) AS matches"))
+    )
+    totals = _totals(sightings="true", unmatched="matches = 0", single="matches = 1", ambiguous="matches > 1")
+    return with_placeholders(counted, threshold=thresholds).groupBy("threshold").agg(*totals)
+
+
 def unmatched_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's neighbourhood spellings that match nothing, with their weight and the closest lookup entry."""
     inputs = Inputs(spark, data_dir)
-    rows = inputs.read("listing_rows").where((F.col("municipality") == CITY) & F.col("neighborhood").isNotNull())
+    rows = inputs.feed.where((F.col("municipality") == CITY) & F.col("neighborhood").isNotNull())
     names = rows.groupBy(normalize_name("neighborhood").alias("name")).agg(
         F.count("*").alias("sightings"), F.count_distinct("property_code").alias("properties")
     )
@@ -95,18 +111,17 @@ def district_neighborhood_conflicts(spark: SparkSession, data_dir: str) -> DataF
     pair = ["district_id", "neighborhood_id"]
     claims = reconcile_listings_best(spark, data_dir).dropna(subset=pair).groupBy(*pair).count()
     checked = claims.join(districts.dropna(subset="members"), "district_id", "left_semi").join(homes, pair[1], "left")
-    listed = checked.select(*pair, F.col("count").alias("properties"), F.coalesce("listed_in", F.array()).alias("listed_in"))
-    return listed.where(~F.array_contains("listed_in", F.col("district_id")))
+    listed = checked.selectExpr(*pair, "count AS properties", "coalesce(listed_in, array()) AS listed_in")
+    return listed.where("NOT array_contains(listed_in, district_id)")
 
 
 def compare_lookup_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many properties would keep, change, gain or lose their neighbourhood under the rent side's lookup."""
     inputs = Inputs(spark, data_dir)
     spellings = inputs.current_listings().groupBy("neighborhood").count()
-    name = normalize_name("neighborhood")
-    rent_side = NameLookup(inputs.read("rent_lookup_neighborhood"), "_id", "ne_n")
-    by_income_side = inputs.neighborhoods.match(spellings, name, MAX_DISTANCE, "income")
-    matched = rent_side.match(by_income_side, name, MAX_DISTANCE, "rent")
+    rent_side = NameLookup(inputs.read("rent_lookup_neighborhood"), "_id", "ne_n", normalize_name)
+    by_income_side = inputs.neighborhoods.match(spellings, "neighborhood", MAX_DISTANCE, "income")
+    matched = rent_side.match(by_income_side, "neighborhood", MAX_DISTANCE, "rent")
 
     income_id, rent_id = F.col("income_id"), F.col("rent_id")
     outcome = (
@@ -124,7 +139,7 @@ def cluster_place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A family is all spellings that are connected by steps of a single edit.
     """
-    typed = Inputs(spark, data_dir).read("listing_rows").dropna(subset="neighborhood").groupBy("neighborhood").count()
+    typed = Inputs(spark, data_dir).feed.dropna(subset="neighborhood").groupBy("neighborhood").count()
     counted = typed.groupBy(normalize_name("neighborhood").alias("spelling")).agg(F.sum("count").alias("sightings"))
     # A spelling can be pages of pasted text, so the graph is built on digests.
     spellings = materialize(counted.withColumn("node", F.unhex(F.md5("spelling"))))
@@ -133,3 +148,8 @@ def cluster_place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     commonest = F.min(F.struct(-F.col("sightings"), "spelling")).spelling
     families = members.groupBy("component").agg(commonest.alias("canonical"), F.count("*").alias("cluster_size"))
     return join_summary(members, families, "component").select("spelling", "sightings", "canonical", "cluster_size")
+
+
+def _totals(**conditions: str) -> list[Column]:
+    """Under each name, the sum of ``count`` over the spellings that meet its condition."""
+    return [F.expr(f"zeroifnull(sum(count) FILTER (WHERE {holds})) AS {name}") for name, holds in conditions.items()]

@@ -1,5 +1,7 @@
 """Typing, deduplicating and flattening the stored documents."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,10 @@ from rentlake.inputs import Inputs
 from rentlake.operators.casting import impose_schema
 from rentlake.operators.keys import count_copies
 from rentlake.operators.stacking import stack_by_name
-from rentlake.schemas import BUILDING_AGE, INCOME, LISTING, LISTING_DOCUMENT, with_listing_fields
+from rentlake.schemas import LISTING, LISTING_DOCUMENT, with_listing_fields
+from rentlake.session import side_by_side
 from rentlake.sources.zones import Zones, zones_or_new
+from rentlake.steps.series import BUILDING_AGE, INCOME, STATISTICS, Statistic
 from rentlake.steps.sightings import cleaned_listings, flatten_documents
 
 # The listing fields in which the archive differs from the declared schema, by type, order or absence.
@@ -31,7 +35,7 @@ _RETYPED = [
 def fix_listing_types(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store the listing documents, still nested, with the declared types; return each listing's retyped fields."""
     table = zones_or_new(spark, zones).formatted.table("listing_documents")
-    typed = impose_schema(Inputs(spark, data_dir).read("listing_docs"), LISTING_DOCUMENT)
+    typed = impose_schema(Inputs(spark, data_dir).archive(), LISTING_DOCUMENT)
     shown = ["property_code", *_RETYPED]
     stored = table.upsert(typed, ["doc_no"]).read(with_listing_fields(typed.schema, shown))
     elements = stored.select("doc_no", "_id", F.posexplode("value").alias("pos", "listing"))
@@ -40,37 +44,37 @@ def fix_listing_types(spark: SparkSession, data_dir: str, zones: Zones | None =
 
 def fix_income_types(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store the income documents with the declared types. An unreadable value becomes null; no row is lost."""
-    typed = impose_schema(Inputs(spark, data_dir).read("income_docs"), INCOME)
-    return zones_or_new(spark, zones).formatted.store("income", typed)
+    return _fix_types(Inputs(spark, data_dir), zones_or_new(spark, zones), INCOME)
 
 
 def fix_building_age_types(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store the building-age documents with the declared types. Codes stay text, so '07' is not '7'."""
-    typed = impose_schema(Inputs(spark, data_dir).read("building_age_docs"), BUILDING_AGE)
-    return zones_or_new(spark, zones).formatted.store("building_age", typed)
+    return _fix_types(Inputs(spark, data_dir), zones_or_new(spark, zones), BUILDING_AGE)
 
 
 def drop_duplicate_documents(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
-    """Reduce the stored income and building-age tables to their distinct rows; return how often each row came.
+    """Reduce the stored income and building-age documents to their distinct rows; return how often each row came.
 
-    A table that the formatted zone does not have yet is first taken over from ``data_dir``.
+    A table that the persistent zone does not have yet is first taken over from ``data_dir``.
     """
-    inputs, zone = Inputs(spark, data_dir), zones_or_new(spark, zones).formatted
-    sources = ("income", "building_age")
-    zone.store_all({source: inputs.read(f"{source}_docs") for source in sources if not zone.table(source).exists()})
-    stored = {source: zone.read(source) for source in sources}
-    zone.store_all({source: documents.distinct() for source, documents in stored.items()})
-    return stack_by_name(
-        count_copies(documents, documents.columns).select(
-            F.lit(source).alias("source"),
-            F.col("_id").cast("string").alias("source_id"),
+    inputs, zone = Inputs(spark, data_dir), zones_or_new(spark, zones).persistent
+
+    def deduplicate(statistic: Statistic) -> DataFrame:
+        table = zone.table(statistic.input_table)
+        if not table.exists():
+            table.replace(inputs.read(statistic.input_table))
+        documents = table.read()
+        table.replace(documents.distinct())
+        return count_copies(documents, documents.columns).selectExpr(
+            f"'{statistic.name}' AS source",
+            "string(_id) AS source_id",
             "neigh_name",
             "district_name",
-            F.array_size("info").alias("entries"),
+            "array_size(info) AS entries",
             "copies",
         )
-        for source, documents in stored.items()
-    )
+
+    return stack_by_name(side_by_side(spark, (partial(deduplicate, statistic) for statistic in STATISTICS)))
 
 
 def flatten_listing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +86,11 @@ def flatten_listing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listing_documents(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store, flat and typed, the archive's sightings on each property's latest day. Ties all stay."""
-    flat = flatten_documents(Inputs(spark, data_dir).read("listing_docs"), keep_null_elements=True)
+    flat = flatten_documents(Inputs(spark, data_dir).archive(), keep_null_elements=True)
     typed = impose_schema(flat, LISTING, add_missing=True).selectExpr("doc_no", "pos", "date", *LISTING.fieldNames())
     stored = zones_or_new(spark, zones).formatted.store("listings_cleaned", cleaned_listings(typed))
     return stored.select("doc_no", "pos", "_id", "date", "price", "floor", "neighborhood", "municipality", "url")
+
+
+def _fix_types(inputs: Inputs, zones: Zones, statistic: Statistic) -> DataFrame:
+    return zones.formatted.store(statistic.name, inputs.typed(statistic)).drop("source_id")

@@ -94,7 +94,7 @@ def merge_into_kpi_table(batch: DataFrame, inputs: Inputs, zones: Zones) -> Data
     winners = latest_sighting(batch.select(*_KPI_INPUTS))
     if state.exists():
         winners = newer_than_stored(winners, state.read(), ["property_code"], RECENCY).drop("displaced")
-    winners = materialize(with_neighborhood(winners, inputs.neighborhoods))
+    winners = materialize(with_neighborhood(winners, inputs.neighborhoods, seen_in=batch))
 
     in_city = F.col("neighborhood_id").isNotNull()
     rows = kpi_rows(inputs.with_series(with_match_names(winners.where(in_city))))

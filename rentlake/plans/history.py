@@ -121,7 +121,7 @@ def link_relisted_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     Codes belong together if a chain of shared agency references or shared pictures connects them.
     """
     clues = ["external_reference", "thumbnail"]
-    rows = Inputs(spark, data_dir).read("listing_rows").selectExpr("property_code AS node", *clues)
+    rows = Inputs(spark, data_dir).feed.selectExpr("property_code AS node", *clues)
     adverts = materialize(rows.dropna(subset="node").distinct())
     values = adverts.unpivot("node", clues, "kind", "text").where(F.col("text") != "")
     links = links_by_shared_value(values.select("node", F.concat_ws(":", "text", "kind").alias("value")))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.numbers import band, finite, is_finite
 from rentlake.functions.statistics import correlation
-from rentlake.functions.text import normalize_name
 from rentlake.inputs import Inputs
 from rentlake.operators.lineage import materialize
 from rentlake.operators.sampling import DEFAULT_SEED, stratified_sample
 from rentlake.operators.stacking import stack_by_name, with_placeholders
+from rentlake.steps.map_cells import CELL, CELLS_PER_DEGREE, with_map_cell
 from rentlake.steps.places import CITY, MAX_DISTANCE
 
 
@@ -56,7 +56,7 @@ def district_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
-    matched = inputs.districts.match(spellings, normalize_name("district"), MAX_DISTANCE, "district")
+    matched = inputs.districts.match(spellings, "district", MAX_DISTANCE, "district")
 
     level = F.when(F.grouping_id() == 0, "type").when(F.grouping_id() == 1, "district").otherwise("city")
     totals = (
@@ -76,26 +76,22 @@ def district_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rent_map_grid(spark: SparkSession, data_dir: str, cells_per_degree: int = 256) -> DataFrame:
+def rent_map_grid(spark: SparkSession, data_dir: str, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """The city's listings reduced to map cells with their mean rent, mean income and main neighbourhood.
 
     Coordinates that are out of range, or the placeholder (0, 0), are not on the map.
     """
     inputs, price = Inputs(spark, data_dir), finite("price")
-    y, x = F.col("latitude"), F.col("longitude")
-    located = inputs.city_listings().where(y.between(-90, 90) & x.between(-180, 180) & ((y != 0) | (x != 0)))
-    cell = {"cell_y": F.floor(y * cells_per_degree).cast("int"), "cell_x": F.floor(x * cells_per_degree).cast("int")}
-    patches = (
-        located.withColumns(cell)
-        .groupBy(*cell, "neighborhood_id")
-        .agg(F.count("*").alias("listings"), F.count(price).alias("priced"), F.sum(price).alias("price_sum"))
+    located = with_map_cell(inputs.city_listings(), cells_per_degree).dropna(subset=CELL)
+    patches = located.groupBy(*CELL, "neighborhood_id").agg(
+        F.count("*").alias("listings"), F.count(price).alias("priced"), F.sum(price).alias("price_sum")
     )
 
     listings = F.col("listings")
     with_known_income = F.sum(F.when(is_finite("rfd"), listings))
     return (
         inputs.with_income(patches)
-        .groupBy(*cell)
+        .groupBy(*CELL)
         .agg(
             F.sum(listings).alias("listings"),
             F.try_divide(F.sum("price_sum"), F.sum("priced")).alias("mean_price"),

@@ -12,11 +12,19 @@ from rentlake.inputs import Inputs
 from rentlake.sources.snapshot_tree import list_snapshot_files, read_snapshot_files
 from rentlake.sources.tables import Table
 from rentlake.sources.zones import Zone, Zones, zones_or_new
-from rentlake.steps.snapshots import LISTINGS_PER_DOCUMENT, accepted_rows, folder_inventory, nest_snapshots
+from rentlake.steps.snapshots import (
+    LISTINGS_PER_DOCUMENT,
+    accepted_rows,
+    folder_inventory,
+    gathered_by_date,
+    nest_snapshots,
+)
 
 log = logging.getLogger(__name__)
 
 LANDED_LISTINGS = "landed_listings"
+FOLDER_REPORT = "snapshot_folders"
+SNAPSHOT_DOCUMENTS = "snapshot_documents"
 
 
 def landing_table(zone: Zone) -> Table:
@@ -26,7 +34,7 @@ def landing_table(zone: Zone) -> Table:
 def audit_snapshot_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landing folder with its Parquet files, rows, lateness in days and ``status``: 'ok' or what is wrong."""
     inputs = Inputs(spark, data_dir)
-    folders = folder_inventory(inputs.read("snapshot_files"), inputs.read("listing_rows"))
+    folders = folder_inventory(inputs.read("snapshot_files"), inputs.feed)
     status = F.coalesce("skip_reason", F.when(F.col("listings") == 0, "empty").otherwise("ok"))
     days_late = F.datediff(F.col("arrived_at").cast("date"), "snapshot_date")
     return folders.select(
@@ -39,11 +47,13 @@ def land_snapshot_tree(spark: SparkSession, root: str, zones: Zones | None = Non
 
     A folder is valid if it has exactly one Parquet file and a date in its name. The table remembers the folders that
     it holds, so a second load looks only at new folders and at those skipped before, which may have been repaired.
+    The files are apart by day already, so no row is shuffled.
     """
     zone = zones_or_new(spark, zones).persistent
     table = landing_table(zone)
     landed = table.progress().get("folders", [])
-    inventory = _report_folders(zone, folder_inventory(list_snapshot_files(spark, root, except_folders=landed)))
+    inventory = zone.store(FOLDER_REPORT, folder_inventory(list_snapshot_files(spark, root, except_folders=landed)))
+    _warn_of_skipped(inventory, zone)
     files = _valid_files(inventory)
     if files or not table.exists():
         rows = read_snapshot_files(spark, root, files.items()).withColumn("snapshot_date", folder_day())
@@ -53,18 +63,23 @@ def land_snapshot_tree(spark: SparkSession, root: str, zones: Zones | None = Non
 
 def land_snapshot_rows(rows: DataFrame, files: DataFrame, zone: Zone) -> None:
     """Replace the landing table by those ``rows`` that lie in a valid folder, given the listing of all ``files``."""
-    inventory = _report_folders(zone, folder_inventory(files, rows))
-    landing_table(zone).replace(accepted_rows(rows, inventory), progress={"folders": sorted(_valid_files(inventory))})
+    inventory = zone.store(FOLDER_REPORT, folder_inventory(files, rows))
+    _warn_of_skipped(inventory, zone)
+    accepted = gathered_by_date(accepted_rows(rows, inventory))
+    landing_table(zone).replace(accepted, progress={"folders": sorted(_valid_files(inventory))})
 
 
 def export_snapshot_documents(
     spark: SparkSession, data_dir: str, zones: Zones | None = None, per_document: int = LISTINGS_PER_DOCUMENT
 ) -> DataFrame:
-    """Export the snapshots as nested JSON documents, and return control totals per day from what was written."""
+    """Export the snapshots as nested JSON documents, and return control totals per day from what was written.
+
+    A folder is exported if it has exactly one Parquet file, whether or not its name holds a date.
+    """
     inputs, zone = Inputs(spark, data_dir), zones_or_new(spark, zones).persistent
-    rows = inputs.read("listing_rows")
-    inventory = _report_folders(zone, folder_inventory(inputs.read("snapshot_files"), rows))
-    documents = zone.store("snapshot_documents", nest_snapshots(rows, inventory, per_document), "json")
+    inventory = zone.store(FOLDER_REPORT, folder_inventory(inputs.read("snapshot_files"), inputs.feed))
+    _warn_of_skipped(inventory.where("parquet_files != 1"), zone)
+    documents = zone.store(SNAPSHOT_DOCUMENTS, nest_snapshots(inputs.feed, inventory, per_document), "json")
 
     checked_fields = F.arrays_zip("value.property_code", "value.neighborhood", "value.price")
     elements = documents.select("_id", F.explode_outer(checked_fields).alias("listing"))
@@ -76,14 +91,11 @@ def export_snapshot_documents(
     )
 
 
-def _report_folders(zone: Zone, inventory: DataFrame) -> DataFrame:
-    """Store the verdict on every folder that was looked at, and log how many are not valid."""
-    stored = zone.store("snapshot_folders", inventory)
-    if invalid := dict(stored.dropna(subset="skip_reason").groupBy("skip_reason").count().collect()):
-        log.warning("Invalid snapshot folders: %s. They are listed in %s/snapshot_folders.", invalid, zone.path)
-    return stored
+def _warn_of_skipped(inventory: DataFrame, zone: Zone) -> None:
+    if skipped := dict(inventory.dropna(subset="skip_reason").groupBy("skip_reason").count().collect()):
+        log.warning("Skipped snapshot folders: %s. They are listed in %s/%s.", skipped, zone.path, FOLDER_REPORT)
 
 
 def _valid_files(inventory: DataFrame) -> dict[str, str]:
     """The Parquet file of each valid folder: a pair of names per day."""
-    return dict(inventory.where(F.col("skip_reason").isNull()).select("folder", "file_name").collect())
+    return dict(inventory.where("skip_reason IS NULL").select("folder", "file_name").collect())

@@ -34,7 +34,7 @@ def combine_listing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         "parking_space.parking_space_price",
         "top_new_development",
     ]
-    feed = with_day(inputs.read("listing_rows")).selectExpr("'feed' AS source", "row_id AS source_id", "0 AS pos", "*")
+    feed = with_day(inputs.feed).selectExpr("'feed' AS source", "row_id AS source_id", "0 AS pos", "*")
     archive = archive_as_feed(inputs.archive(shown)).selectExpr("'archive' AS source", "doc_no AS source_id", "*")
     columns = ["source", "source_id", "pos", "date", *shown]
     return feed.select(*columns).unionByName(archive.select(*columns))
@@ -53,10 +53,10 @@ def upsert_listings_by_key(spark: SparkSession, data_dir: str, zones: Zones | No
         return last.selectExpr("property_code AS _id", "row_id", *LISTING_FIELDS).drop("property_code")
 
     if not table.exists():
-        archive = archive_as_feed(inputs.read("listing_docs")).withColumn("row_id", F.lit(None).cast("long"))
+        archive = archive_as_feed(inputs.archive()).withColumn("row_id", F.lit(None).cast("long"))
         table.replace(last_loaded(archive, ["doc_no", "pos"]))
     before = table.read().select("_id", F.lit(True).alias("was_stored"))
-    batch = last_loaded(inputs.read("listing_rows"), ["row_id"])
+    batch = last_loaded(inputs.feed, ["row_id"])
     after = table.upsert(batch, ["_id"]).read(mark_last_write="in_batch")
 
     action = F.when(~F.col("in_batch"), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
@@ -73,9 +73,9 @@ def append_unseen_listings(spark: SparkSession, data_dir: str, zones: Zones | No
     """
     inputs = Inputs(spark, data_dir)
     table = zones_or_new(spark, zones).persistent.table("listing_history")
-    feed = with_day(inputs.read("listing_rows"))
+    feed = with_day(inputs.feed)
     if not table.exists():
-        archive = archive_as_feed(inputs.read("listing_docs")).drop("doc_no", "pos")
+        archive = archive_as_feed(inputs.archive()).drop("doc_no", "pos")
         table.replace(archive.to(feed.schema))
     table.append(unseen_rows(feed, table.read(), "property_code"))
     return table.read(mark_last_write="appended").where("appended").select("row_id", "property_code", "folder", "price")

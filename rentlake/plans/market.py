@@ -9,7 +9,6 @@ from rentlake.functions.numbers import is_finite, is_finite_positive
 from rentlake.inputs import Inputs
 from rentlake.operators.keys import first_row, latest_row
 from rentlake.operators.median import exact_median
-from rentlake.steps.places import in_city
 from rentlake.steps.sightings import RECENCY, with_day
 
 # A distinct count is exact up to 2**14 values, and beyond that has a standard error of 0.8%.
@@ -24,13 +23,13 @@ def first_seen_listings_per_day(spark: SparkSession, data_dir: str) -> DataFrame
     Every neighbourhood's series has all snapshot days, so that quiet days show as 0.
     """
     inputs = Inputs(spark, data_dir)
-    debuts = in_city(first_row(inputs.sightings(), ["property_code"], RECENCY), inputs.neighborhoods)
+    debuts = inputs.in_city(first_row(inputs.sightings(), ["property_code"], RECENCY))
     per_day = debuts.groupBy("neighborhood_id", "date").count()
     # Like the list of snapshot days, this map is no longer than the calendar.
     counts = F.map_from_entries(F.collect_list(F.struct("date", "count")))
     series = per_day.groupBy("neighborhood_id").agg(counts.alias("counts"))
 
-    snapshot_days = with_day(inputs.read("listing_rows").select("folder").distinct()).agg(F.collect_set("date"))
+    snapshot_days = with_day(inputs.feed.select("folder").distinct()).agg(F.collect_set("date"))
     days = series.withColumn("days", snapshot_days.scalar()).withColumn("date", F.explode("days"))
     daily = days.select("neighborhood_id", "date", F.zeroifnull(F.col("counts")[F.col("date")]).alias("new_listings"))
     week = Window.partitionBy("neighborhood_id").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
@@ -45,7 +44,7 @@ def monthly_rent_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFram
     inputs = Inputs(spark, data_dir)
     sightings = inputs.sightings().withColumn("month", F.trunc("date", "month"))
     monthly = latest_row(sightings, ["property_code", "month"], RECENCY)
-    measured = in_city(monthly.where(is_finite_positive("price") & is_finite_positive("size")), inputs.neighborhoods)
+    measured = inputs.in_city(monthly.where(is_finite_positive("price") & is_finite_positive("size")))
     rents = measured.withColumn("rent_m2", F.col("price") / F.col("size"))
     medians = exact_median(rents, ["neighborhood_id", "month"], "rent_m2")
 
@@ -62,13 +61,13 @@ def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     depends only on the set of codes: neither repeats nor the order of rows change an estimate.
     """
     inputs = Inputs(spark, data_dir)
-    sightings = in_city(inputs.sightings(), inputs.neighborhoods)
+    sightings = inputs.in_city(inputs.sightings())
     # The sketch would ignore an empty code, but not its hash.
     codes = F.theta_sketch_agg(F.xxhash64("property_code"), _SKETCH_SIZE_LOG2)
     months = sightings.groupBy("neighborhood_id", F.trunc("date", "month").alias("month")).agg(
         F.count("*").alias("sightings"), codes.alias("codes")
     )
-    periods = months.withColumn("period", F.explode(F.array(F.left(F.col("month").cast("string"), F.lit(7)), F.lit("all"))))
+    periods = months.withColumn("period", F.expr("explode(array(left(string(month), 7), 'all'))"))
     return periods.groupBy("neighborhood_id", "period").agg(
         F.sum("sightings").alias("sightings"),
         F.theta_sketch_estimate(F.theta_union_agg("codes", _SKETCH_SIZE_LOG2)).alias("properties"),
@@ -80,8 +79,8 @@ def approx_price_quantiles(
 ) -> DataFrame:
     """The spread of asking rents in each neighbourhood over all sightings, from a quantile sketch."""
     inputs = Inputs(spark, data_dir)
-    priced = in_city(inputs.read("listing_rows").where(is_finite("price")), inputs.neighborhoods)
+    priced = inputs.in_city(inputs.feed.where(is_finite("price")))
     prices = F.percentile_approx("price", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    spreads = priced.groupBy("neighborhood_id").agg(F.count("*").alias("sightings"), prices.alias("price"))
-    quantiles = F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), "price"))
-    return spreads.select("neighborhood_id", "sightings", quantiles).select("neighborhood_id", "percent", "sightings", "price")
+    spreads = priced.groupBy("neighborhood_id").agg(F.count("*").alias("sightings"), prices.alias("prices"))
+    quantiles = F.inline(F.arrays_zip(F.lit(list(percents)), "prices")).alias("percent", "price")
+    return spreads.select("*", quantiles).select("neighborhood_id", "percent", "sightings", "price")

@@ -17,7 +17,7 @@ def required_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {
         "district_lookup": (inputs.district_lookup(), schemas.DISTRICT_LOOKUP),
         "neighborhood_lookup": (inputs.neighborhood_lookup(), schemas.NEIGHBORHOOD_LOOKUP),
-        "listing_documents": (inputs.read("listing_docs"), schemas.LISTING_DOCUMENT),
+        "listing_documents": (inputs.archive(), schemas.LISTING_DOCUMENT),
         "income": (inputs.read("income_docs"), schemas.INCOME),
         "building_age": (inputs.read("building_age_docs"), schemas.BUILDING_AGE),
     }
@@ -27,7 +27,7 @@ def required_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that typing would turn into null, with how often each occurs."""
     inputs = Inputs(spark, data_dir)
-    feed, archive, income = (inputs.read(name) for name in ("listing_rows", "listing_docs", "income_docs"))
+    feed, archive, income = inputs.feed, inputs.archive(), inputs.read("income_docs")
     checks = [
         ("listing_rows", "floor", feed.select("floor"), parse_integer),
         ("listing_docs", "floor", archive.select(F.explode("value.floor")), parse_integer),

@@ -2,35 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rentlake.functions.text import fold_name, normalize_name
 from rentlake.inputs import Inputs
 from rentlake.operators.casting import impose_schema
 from rentlake.operators.fuzzy import NameLookup
+from rentlake.operators.joins import join_summary
 from rentlake.operators.lineage import materialize
-from rentlake.schemas import BUILDING_AGE, INCOME, LISTING
+from rentlake.schemas import LISTING
 from rentlake.sources.zones import Zones, zones_or_new
-from rentlake.steps.places import MAX_DISTANCE, reconciled_documents, reconciled_listings
-from rentlake.steps.series import typed_documents
+from rentlake.steps.map_cells import CELL, CELLS_PER_DEGREE, with_map_cell
+from rentlake.steps.places import CITY, MAX_DISTANCE, reconciled_documents, reconciled_listings, with_neighborhood
+from rentlake.steps.series import BUILDING_AGE, INCOME, Statistic
 from rentlake.steps.sightings import cleaned_listings
 
 
 def reconcile_income(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store each income document with every district and neighbourhood id whose name is close to its own."""
-    return _reconcile_documents(Inputs(spark, data_dir), zones_or_new(spark, zones), "income", INCOME)
+    return _reconcile_documents(Inputs(spark, data_dir), zones_or_new(spark, zones), INCOME)
 
 
 def reconcile_building_ages(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store each building-age document with every district and neighbourhood id whose name is close to its own."""
-    return _reconcile_documents(Inputs(spark, data_dir), zones_or_new(spark, zones), "building_age", BUILDING_AGE)
+    return _reconcile_documents(Inputs(spark, data_dir), zones_or_new(spark, zones), BUILDING_AGE)
 
 
 def reconcile_listings(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store each property's latest sightings once for every pair of district and neighbourhood that they match."""
     inputs = Inputs(spark, data_dir)
     listings = impose_schema(cleaned_listings(inputs.sightings()), LISTING)
-    reconciled = reconciled_listings(listings, inputs.districts, inputs.neighborhoods, "all")
+    reconciled = reconciled_listings(listings, inputs.districts, inputs.neighborhoods, "all", inputs.feed)
     stored = zones_or_new(spark, zones).formatted.store("listings_reconciled", reconciled)
     ids = ["district_id", "neighborhood_id"]
     return stored.select("row_id", *ids, "_id", "date", "district_name", "neighborhood_name")
@@ -39,8 +40,8 @@ def reconcile_listings(spark: SparkSession, data_dir: str, zones: Zones | None =
 def reconcile_listings_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property with the one district and the one neighbourhood whose names are closest to the advertised ones."""
     inputs = Inputs(spark, data_dir)
-    reconciled = reconciled_listings(inputs.current_listings(), inputs.districts, inputs.neighborhoods, "best")
-    return reconciled.selectExpr(
+    listings = inputs.current_listings()
+    return reconciled_listings(listings, inputs.districts, inputs.neighborhoods, "best", inputs.feed).selectExpr(
         "property_code AS _id", "row_id", "district_id", "district_distance", "neighborhood_id", "neighborhood_distance"
     )
 
@@ -51,10 +52,13 @@ def reconcile_listings_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     ``default_id`` is the usual match, so the two ids differ where folding would change the outcome.
     """
     inputs = Inputs(spark, data_dir)
-    folded_names = NameLookup(inputs.read("income_lookup_neighborhood"), "_id", fold_name("neighborhood_name"))
-    folded = folded_names.match(inputs.current_listings(), fold_name("neighborhood"), MAX_DISTANCE, "neighborhood")
-    both = inputs.neighborhoods.match(folded, normalize_name("neighborhood"), MAX_DISTANCE, "default")
-    return both.selectExpr("property_code AS _id", "neighborhood_id", "neighborhood_distance AS distance", "default_id")
+    folded = NameLookup(inputs.read("income_lookup_neighborhood"), "_id", fold_name("neighborhood_name"), fold_name)
+    listings = inputs.current_listings()
+    for prefix, lookup in {"neighborhood": folded, "default": inputs.neighborhoods}.items():
+        listings = lookup.match(listings, "neighborhood", MAX_DISTANCE, prefix, seen_in=inputs.feed)
+    return listings.selectExpr(
+        "property_code AS _id", "neighborhood_id", "neighborhood_distance AS distance", "default_id"
+    )
 
 
 def reconcile_streets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +74,32 @@ def reconcile_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.selectExpr("property_code AS _id", "street_id", "street_distance AS distance")
 
 
-def _reconcile_documents(inputs: Inputs, zones: Zones, source: str, schema: StructType) -> DataFrame:
-    documents = typed_documents(inputs.read(f"{source}_docs").distinct(), schema)
+def locate_unmatched_listings(
+    spark: SparkSession, data_dir: str, cells_per_degree: int = CELLS_PER_DEGREE
+) -> DataFrame:
+    """A neighbourhood, by position, for each current city listing whose advertised name matches none.
+
+    The matched listings in the same map cell vote, and ties go to the lowest id. ``votes`` and ``vote_share`` tell how
+    far to trust the suggestion. All three are null for a listing that is not on the map or has no matched neighbour.
+    """
+    inputs = Inputs(spark, data_dir)
+    city = inputs.current_listings().where(F.col("municipality") == CITY)
+    placed = with_map_cell(with_neighborhood(city, inputs.neighborhoods, inputs.feed), cells_per_degree)
+    listings = materialize(placed.selectExpr("property_code AS _id", "neighborhood", "neighborhood_id", *CELL))
+
+    ballot = [*CELL, "neighborhood_id"]
+    votes = listings.dropna(subset=ballot).groupBy(*ballot).count()
+    winners = votes.groupBy(*CELL).agg(
+        F.min(F.struct(-F.col("count"), "neighborhood_id")).neighborhood_id.alias("suggested_id"),
+        F.max("count").alias("votes"),
+        (F.max("count") / F.sum("count")).alias("vote_share"),
+    )
+    located = join_summary(listings.where("neighborhood_id IS NULL"), winners, CELL)
+    return located.select("_id", "neighborhood", "suggested_id", "votes", "vote_share")
+
+
+def _reconcile_documents(inputs: Inputs, zones: Zones, statistic: Statistic) -> DataFrame:
+    documents = statistic.typed(inputs.read(statistic.input_table).distinct())
     reconciled = reconciled_documents(documents, inputs.districts, inputs.neighborhoods)
-    stored = zones.formatted.store(f"{source}_reconciled", reconciled)
+    stored = zones.formatted.store(statistic.reconciled_table, reconciled)
     return stored.select("source_id", "district_id", "neighborhood_id", "district_name", "neigh_name")

@@ -1,7 +1,8 @@
 """The yearly building-age CSV files, read from the files themselves or from a table of their lines.
 
-Both ways give *records*: ``file_name``, ``year``, the four place columns, a numeric ``age``, the ``line`` and, for a
-line that is of no use, the ``reason``: 'field_count' or 'bad_age'. Headers and blank lines give no record.
+Both ways give *records*: ``file_name``, a ``position`` that sorts as the file's lines do, ``year``, the four place
+columns, a numeric ``age``, the ``line`` and, for a line that is of no use, the ``reason``: 'field_count' or 'bad_age'.
+Headers and blank lines give no record.
 """
 
 from collections.abc import Iterable
@@ -30,25 +31,27 @@ def read_building_records(spark: SparkSession, folder: str, years: Iterable[int]
     # With column pruning, the parser would not notice that a line has too many or too few fields.
     reader = spark.read.options(**_OPTIONS, header=True, pathGlobFilter=pattern, columnPruning=False)
     fields = reader.csv(folder, _SCHEMA)
-    rewritten = F.to_csv(F.struct(*BUILDING_RECORD.fieldNames()), {"escape": '"'})
-    return _records(fields.select("*", "_metadata.file_name", F.coalesce(_MALFORMED, rewritten).alias("line")))
+    line = F.coalesce(_MALFORMED, F.to_csv(F.struct(*BUILDING_RECORD.fieldNames()), {"escape": '"'}))
+    # A large file is read in blocks, each by one task and in order.
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return _records(fields.select("*", "_metadata.file_name", position.alias("position"), line.alias("line")))
 
 
 def parse_building_lines(lines: DataFrame, years: Iterable[int]) -> DataFrame:
-    """The records, with their ``line_no``, in a table of (``file_name``, ``line_no``, ``line``)."""
+    """The records of ``years`` in a table of (``file_name``, ``line_no``, ``line``)."""
     in_years = reduce(or_, (F.col("file_name").startswith(f"{year:04d}") for year in years), F.lit(False))
     body = lines.where(in_years & (F.col("line_no") != 1) & (F.trim("line") != ""))
     # As a generator the parser runs once per line, rather than once for each use of a field.
     parsed = F.inline(F.array(F.from_csv("line", _SCHEMA.simpleString(), _OPTIONS)))
-    return _records(body.select("*", parsed), "line_no")
+    return _records(body.select("*", parsed).withColumnRenamed("line_no", "position"))
 
 
-def _records(fields: DataFrame, *kept: str) -> DataFrame:
+def _records(fields: DataFrame) -> DataFrame:
     age = parse_decimal(F.col("age"))
     reason = F.when(F.col(_MALFORMED).isNotNull(), "field_count").when(age.isNull(), "bad_age")
     return fields.select(
         "file_name",
-        *kept,
+        "position",
         file_year().alias("year"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in PLACE_COLUMNS),
         age.alias("age"),

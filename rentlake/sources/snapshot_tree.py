@@ -1,4 +1,7 @@
-"""The landing area: one folder per daily snapshot, each meant to hold one Parquet file."""
+"""The landing area: one folder per daily snapshot, each meant to hold one Parquet file.
+
+A day that is too large for a single file can come as Spark writes it: as a folder ``<name>.parquet`` of part files.
+"""
 
 import re
 from collections.abc import Iterable
@@ -7,9 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlake.functions.dates import DAY_PATTERN, FOLDER_SUFFIX_LENGTH
 from rentlake.schemas import LISTING_FIELDS, SNAPSHOT_FILE
 from rentlake.sources.files import Folder
 
+_FOLDER_AND_FILE = rf"({DAY_PATTERN}[^/]{{{FOLDER_SUFFIX_LENGTH}}})/([^/]*\.parquet)(/[^/]+)?\z"
+
 
 def list_snapshot_files(spark: SparkSession, root: str, except_folders: Iterable[str] = ()) -> DataFrame:
     """The ``folder`` and ``file_name`` of every file under ``root``; an empty folder has a null ``file_name``.
@@ -24,11 +30,11 @@ def list_snapshot_files(spark: SparkSession, root: str, except_folders: Iterable
 
 
 def read_snapshot_files(spark: SparkSession, root: str, files: Iterable[tuple[str, str]]) -> DataFrame:
-    """The listing rows of the given (folder, file name) pairs, read with the declared schema."""
+    """The listing rows of the given (valid folder, file name) pairs, read with the declared schema."""
     paths = [literal_path(f"{root}/{folder}/{file_name}") for folder, file_name in files]
     # The path comes percent-encoded, but with plus signs as they are.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    folder, file_name = (F.split_part(path, F.lit("/"), F.lit(place)) for place in (-2, -1))
+    path = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -3), F.lit("+"), F.lit("%2B")))
+    folder, file_name = (F.regexp_extract(path, _FOLDER_AND_FILE, group) for group in (1, 2))
     rows = spark.read.schema(SNAPSHOT_FILE).parquet(*paths)
     return rows.select("row_id", folder.alias("folder"), file_name.alias("file_name"), *LISTING_FIELDS)
 

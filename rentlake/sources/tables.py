@@ -62,9 +62,14 @@ class Table:
         return self._manifests.current().get("progress", {})
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows. Other sub-folders are left over from earlier or failed writes."""
+        """The folders that hold the current rows."""
         return [self._folder(part["name"]) for part in self._stored()["parts"]]
 
+    def unused_folders(self) -> list[str]:
+        """The folders left over from earlier or failed writes. They can go once no running job reads or writes them."""
+        names = [name for name in Folder(self.spark, self.path).names() if name.startswith(f"{_PART}=")]
+        return sorted({f"{self.path}/{name}" for name in names} - set(self.folders()))
+
     def read(self, schema: StructType | None = None, mark_last_write: str | None = None) -> DataFrame:
         """The rows as of this call; later writes don't change the returned frame.
 
@@ -79,10 +84,11 @@ class Table:
         for key, parts in groupby(manifest["parts"], lambda part: part["key"]):
             reader = self.spark.read.format(manifest["format"]).option("basePath", self.path)
             reader = reader.schema(StructType(list(schema)).add(_DELETED, "boolean").add(_PART, "string"))
-            added = reader.load([self._folder(part["name"]) for part in parts])
+            folders = [self._folder(part["name"]) for part in parts]
+            added = reader.load(folders)
             if key:
                 rows = without_keys(rows, added, key)
-                added = latest_row(added, key, [_PART]).where(~F.col(_DELETED))
+                added = (added if len(folders) == 1 else latest_row(added, key, [_PART])).where(f"NOT {_DELETED}")
             added = added.selectExpr(*columns)
             rows = added if rows is None else rows.unionByName(added)
         return rows
@@ -118,8 +124,10 @@ class Table:
         return self._write(changes, manifest, list(key), progress)
 
     def compact(self) -> Self:
-        """Write the current rows out as a single part, laid out as they are now."""
-        return self._write(self.read(), {**self._stored(), "parts": []}, None, None)
+        """Write the current rows out as a single part, in files of an even size."""
+        manifest = self._stored()
+        rows = self.read().hint("rebalance", *map(F.col, manifest["partition_by"]))
+        return self._write(rows, {**manifest, "parts": []}, None, None)
 
     def _folder(self, part_name: str) -> str:
         return f"{self.path}/{_PART}={part_name}"
@@ -137,11 +145,8 @@ class Table:
 
     def _write(self, rows: DataFrame, manifest: Mapping, key: list[str] | None, progress: Mapping | None) -> Self:
         name = f"{_next_version(manifest):010d}-{uuid.uuid4().hex}"
-        partition_by = manifest["partition_by"]
-        if partition_by:
-            # Gathers a small partition into one file, yet lets many tasks write a large one.
-            rows = rows.hint("rebalance", *map(F.col, partition_by))
-        rows.write.save(self._folder(name), manifest["format"], partitionBy=partition_by, ignoreNullFields=False)
+        writer = rows.write.format(manifest["format"]).partitionBy(manifest["partition_by"])
+        writer.option("ignoreNullFields", False).save(self._folder(name))
         self._manifests.publish(
             manifest,
             parts=[*manifest["parts"], {"name": name, "key": key}],

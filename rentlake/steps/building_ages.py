@@ -15,16 +15,23 @@ NAMES_YEAR = 2023
 _NAMES = ["neigh_name", "district_id", "district_name"]
 
 
-def yearly_means(records: DataFrame) -> DataFrame:
+def tally_records(records: DataFrame) -> DataFrame:
+    """Each file's records, counted in ``occurrences``: good ones by neighbourhood, rejected ones by their ``line``."""
+    rejected_line = F.when(F.isnotnull("reason"), F.col("line")).alias("line")
+    groups = records.groupBy("file_name", "year", "neighborhood_code", "reason", rejected_line)
+    return groups.agg(F.count("*").alias("occurrences"), F.sum("age").alias("age_sum"))
+
+
+def yearly_means(tallies: DataFrame) -> DataFrame:
     """The ``mean_age`` per neighbourhood code (``_id``) and ``year``, over the records that have an age."""
-    usable = records.where(F.col("reason").isNull())
-    return usable.groupBy(F.col("neighborhood_code").alias("_id"), "year").agg(F.avg("age").alias("mean_age"))
+    years = tallies.where("reason IS NULL").groupBy(F.col("neighborhood_code").alias("_id"), "year")
+    return years.agg((F.sum("age_sum") / F.sum("occurrences")).alias("mean_age"))
 
 
 def place_names(records: DataFrame) -> DataFrame:
     """The names of each neighbourhood code (``_id``) as its first record spells them, whatever that record's age."""
     whole = records.where(~F.col("reason").eqNullSafe("field_count"))
-    first = first_row(whole, ["neighborhood_code"], ["file_name", "line_no"])
+    first = first_row(whole, ["neighborhood_code"], ["file_name", "position"])
     return first.select("neighborhood_code", "neighborhood_name", "district_code", "district_name").toDF("_id", *_NAMES)
 
 

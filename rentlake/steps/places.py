@@ -1,12 +1,14 @@
-"""The place lookups, and the rules that give a freely typed place name its canonical id."""
+"""The place lookups, and the rules that give a freely typed place name its canonical id.
 
-from typing import Literal
+Where a function takes ``seen_in``, that is the stored table which the listings come from. Its common spellings are then
+matched once instead of once per row; see :meth:`~rentlake.operators.fuzzy.NameLookup.match`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions.text import normalize_name
-from rentlake.operators.fuzzy import NameLookup
+from rentlake.operators.fuzzy import Keep, NameLookup
 
 CITY = "Barcelona"
 
@@ -32,23 +34,25 @@ def merged_neighborhoods(income_side: DataFrame, rent_side: DataFrame) -> DataFr
 
 
 def district_names(lookup: DataFrame) -> NameLookup:
-    return NameLookup(lookup, "_id", "district_name")
+    return NameLookup(lookup, "_id", "district_name", normalize_name)
 
 
 def neighborhood_names(lookup: DataFrame) -> NameLookup:
-    return NameLookup(lookup, "_id", "neighborhood_name")
+    return NameLookup(lookup, "_id", "neighborhood_name", normalize_name)
 
 
-def with_neighborhood(listings: DataFrame, neighborhoods: NameLookup) -> DataFrame:
+def with_neighborhood(listings: DataFrame, neighborhoods: NameLookup, seen_in: DataFrame | None = None) -> DataFrame:
     """``listings`` with the best ``neighborhood_id``; null without a match and outside the city."""
-    name = F.when(F.col("municipality") == CITY, normalize_name("neighborhood"))
-    return neighborhoods.match(listings, name, MAX_DISTANCE, "neighborhood").drop("neighborhood_distance")
+    spelling = F.when(F.col("municipality") == CITY, F.col("neighborhood"))
+    matched = neighborhoods.match(listings, spelling, MAX_DISTANCE, "neighborhood", seen_in=seen_in)
+    return matched.drop("neighborhood_distance")
 
 
-def in_city(listings: DataFrame, neighborhoods: NameLookup) -> DataFrame:
+def in_city(listings: DataFrame, neighborhoods: NameLookup, seen_in: DataFrame | None = None) -> DataFrame:
     """The listings that lie in a known neighbourhood of the city, with its ``neighborhood_id``."""
-    candidates = listings.where((F.col("municipality") == CITY) & F.col("neighborhood").isNotNull())
-    return with_neighborhood(candidates, neighborhoods).where(F.col("neighborhood_id").isNotNull())
+    candidates = listings.where(F.col("municipality") == CITY)
+    matched = neighborhoods.match(candidates, "neighborhood", MAX_DISTANCE, "neighborhood", seen_in=seen_in)
+    return matched.where("neighborhood_id IS NOT NULL").drop("neighborhood_distance")
 
 
 def with_match_names(listings: DataFrame) -> DataFrame:
@@ -57,22 +61,21 @@ def with_match_names(listings: DataFrame) -> DataFrame:
 
 
 def reconciled_listings(
-    listings: DataFrame, districts: NameLookup, neighborhoods: NameLookup, keep: Literal["best", "all"]
+    listings: DataFrame, districts: NameLookup, neighborhoods: NameLookup, keep: Keep, seen_in: DataFrame | None = None
 ) -> DataFrame:
     """``listings`` with the ids and distances of their district and neighbourhood, matched independently."""
-    by_district = districts.match(with_match_names(listings), "district_name", MAX_DISTANCE, "district", keep)
-    return neighborhoods.match(by_district, "neighborhood_name", MAX_DISTANCE, "neighborhood", keep)
+    by_district = districts.match(with_match_names(listings), "district", MAX_DISTANCE, "district", keep, seen_in)
+    return neighborhoods.match(by_district, "neighborhood", MAX_DISTANCE, "neighborhood", keep, seen_in)
 
 
 def documents_by_neighborhood(documents: DataFrame, neighborhoods: NameLookup) -> DataFrame:
     """Each statistics document once per neighbourhood whose name is close to its own, or once with a null id."""
-    named = documents.withColumn("neigh_name", normalize_name("neigh_name"))
-    return neighborhoods.match(named, "neigh_name", MAX_DOCUMENT_DISTANCE, "neighborhood", "all")
+    return neighborhoods.match(documents, "neigh_name", MAX_DOCUMENT_DISTANCE, "neighborhood", "all")
 
 
 def reconciled_documents(documents: DataFrame, districts: NameLookup, neighborhoods: NameLookup) -> DataFrame:
     """Each typed statistics document with every matching pair of canonical ids. Its own codes stay as ``source_*``."""
     own_codes = documents.drop("_id").withColumnRenamed("district_id", "source_district_id")
-    named = own_codes.withColumn("district_name", normalize_name("district_name"))
-    by_district = districts.match(named, "district_name", MAX_DISTANCE, "district", "all")
-    return documents_by_neighborhood(by_district, neighborhoods)
+    by_district = districts.match(own_codes, "district_name", MAX_DISTANCE, "district", "all")
+    match_names = {name: normalize_name(name) for name in ("district_name", "neigh_name")}
+    return documents_by_neighborhood(by_district, neighborhoods).withColumns(match_names)

@@ -1,49 +1,76 @@
 """The yearly series of income and building age, and the listing tables that are enriched with them."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rentlake import schemas
 from rentlake.functions.numbers import array_mean
 from rentlake.operators.casting import impose_schema
-from rentlake.operators.keys import first_row
-from rentlake.schemas import KPI_COLUMNS, LISTING, MODEL_COLUMNS
 
 
-def typed_documents(documents: DataFrame, schema: StructType) -> DataFrame:
-    """Statistics documents with their declared types. ``source_id`` keeps the key, which typing could make null."""
-    return impose_schema(documents.withColumn("source_id", F.col("_id")), schema)
+@dataclass(frozen=True)
+class Statistic:
+    """A figure that the statistics office delivers in one document per neighbourhood, with a series in ``info``."""
+
+    name: str
+    schema: StructType
+    prefix: str
+    measure: str
+
+    @property
+    def input_table(self) -> str:
+        return f"{self.name}_docs"
+
+    @property
+    def reconciled_table(self) -> str:
+        return f"{self.name}_reconciled"
+
+    def typed(self, documents: DataFrame) -> DataFrame:
+        """The documents with their declared types. ``source_id`` keeps the key, which typing could make null."""
+        return impose_schema(documents.selectExpr("*", "_id AS source_id"), self.schema)
+
+    def series(self, documents: DataFrame, *kept: str) -> DataFrame:
+        """The key, years and values of each typed document, in one struct column with the statistic's name."""
+        packed = f"struct(source_id, info.year AS years, info.{self.measure} AS values) AS {self.name}"
+        return documents.selectExpr(*kept, packed)
+
 
+INCOME = Statistic("income", schemas.INCOME, prefix="income", measure="rfd")
+BUILDING_AGE = Statistic("building_age", schemas.BUILDING_AGE, prefix="building", measure="mean_age")
+STATISTICS = (INCOME, BUILDING_AGE)
 
-def income_series(matched_documents: DataFrame) -> DataFrame:
-    """Per ``neighborhood_id``: ``income_id``, ``income_year``, ``rfd_by_year`` and its mean ``rfd``."""
-    return _series_of_nearest_document(matched_documents, "income", "rfd")
 
+def nearest_series(matched_series: DataFrame, statistics: Sequence[Statistic]) -> DataFrame:
+    """One row per ``neighborhood_id``, so that copies and rival documents never multiply the listings it is joined to.
 
-def building_age_series(matched_documents: DataFrame) -> DataFrame:
-    """Per ``neighborhood_id``: ``building_id``, ``building_year``, ``mean_age_by_year`` and its mean ``mean_age``."""
-    return _series_of_nearest_document(matched_documents, "building", "mean_age")
+    Of each statistic it has the series with the lowest ``neighborhood_distance``, then the lowest key, in the columns
+    ``<prefix>_id``, ``<prefix>_year``, ``<measure>_by_year`` and, for its mean, ``<measure>``.
+    """
+    choices, columns = [], []
+    for statistic in statistics:
+        name, prefix, measure = statistic.name, statistic.prefix, statistic.measure
+        preference = f"IF({name} IS NULL, NULL, struct(neighborhood_distance, {name}.source_id))"
+        choices.append(F.expr(f"min_by({name}, {preference}) AS {name}"))
+        columns += [
+            F.expr(f"{name}.source_id AS {prefix}_id"),
+            F.expr(f"{name}.years AS {prefix}_year"),
+            F.expr(f"{name}.values AS {measure}_by_year"),
+            array_mean(f"{name}.values").alias(measure),
+        ]
+    nearest = matched_series.where("neighborhood_id IS NOT NULL").groupBy("neighborhood_id").agg(*choices)
+    return nearest.select("neighborhood_id", *columns)
 
 
 def kpi_rows(enriched: DataFrame) -> DataFrame:
     """The dashboard's columns of listings that have match names and both series."""
-    return enriched.selectExpr("property_code AS _id", *KPI_COLUMNS)
+    return enriched.selectExpr("property_code AS _id", *schemas.KPI_COLUMNS)
 
 
 def model_rows(enriched: DataFrame, *also: str) -> DataFrame:
     """The model's columns of listings that have both series. Here ``rfd`` and ``mean_age`` are the whole series."""
-    series = enriched.withColumns({measure: F.col(f"{measure}_by_year") for measure in ("rfd", "mean_age")})
-    return impose_schema(series.selectExpr("property_code AS _id", *MODEL_COLUMNS, *also), LISTING)
-
-
-def _series_of_nearest_document(matched_documents: DataFrame, subject: str, measure: str) -> DataFrame:
-    """One document per neighbourhood, so that copies and rivals never multiply the listings it is joined to."""
-    matches = matched_documents.where(F.col("neighborhood_id").isNotNull())
-    nearest = first_row(matches, ["neighborhood_id"], ["neighborhood_distance", "source_id"])
-    return nearest.select(
-        "neighborhood_id",
-        F.col("source_id").alias(f"{subject}_id"),
-        F.col("info.year").alias(f"{subject}_year"),
-        F.col(f"info.{measure}").alias(f"{measure}_by_year"),
-        array_mean(f"info.{measure}").alias(measure),
-    )
+    series = enriched.withColumns({each.measure: F.col(f"{each.measure}_by_year") for each in STATISTICS})
+    return impose_schema(series.selectExpr("property_code AS _id", *schemas.MODEL_COLUMNS, *also), schemas.LISTING)

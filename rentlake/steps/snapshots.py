@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.dates import folder_day, folder_label
 from rentlake.operators.casting import impose_schema
+from rentlake.operators.nesting import nest_in_place
 from rentlake.operators.stacking import stack_by_name
 from rentlake.schemas import LISTING_FIELDS, SNAPSHOT_FILES
 
@@ -46,6 +47,11 @@ def accepted_rows(rows: DataFrame, inventory: DataFrame) -> DataFrame:
     return rows.join(valid.select("folder", "file_name", "snapshot_date"), ["folder", "file_name"])
 
 
+def gathered_by_date(rows: DataFrame) -> DataFrame:
+    """``rows`` arranged for the landing table: a small day goes to one file, while many tasks share a large one."""
+    return rows.hint("rebalance", F.col("snapshot_date"))
+
+
 def with_arrival(rows: DataFrame, files: DataFrame, before: date) -> DataFrame:
     """``rows`` with ``arrived``: whether their file is known to have come ``before`` the start of a day."""
     early = files.where(F.col("arrived_at").cast("date") < before).selectExpr("folder", "file_name", "true AS arrived")
@@ -55,16 +61,11 @@ def with_arrival(rows: DataFrame, files: DataFrame, before: date) -> DataFrame:
 def nest_snapshots(rows: DataFrame, inventory: DataFrame, per_document: int = LISTINGS_PER_DOCUMENT) -> DataFrame:
     """Documents (``_id``, ``value``) with the listings of each folder that has exactly one Parquet file.
 
-    A day does not fit into one row. So a folder's listings are dealt out over as many documents, all with the same
-    ``_id``, as it takes to keep each near ``per_document``. A file without rows gives one empty document.
+    A day does not fit into one row. So a folder's listings are spread over documents of at most ``per_document``, all
+    with the same ``_id``. A file without rows gives one empty document.
     """
-    exported = inventory.where(F.col("parquet_files") == 1)
-    sizes = exported.select("folder", "file_name", F.ceil(F.col("file_listings") / per_document).alias("documents"))
-    in_load_order = F.sort_array(F.collect_list(F.struct("row_id", F.struct(*LISTING_FIELDS).alias("listing"))))
-    filled = (
-        rows.join(sizes, ["folder", "file_name"])
-        .groupBy("folder", F.pmod(F.xxhash64("row_id"), "documents"))
-        .agg(in_load_order.listing.alias("value"))
-    )
-    empty = exported.where(F.col("file_listings") == 0).select("folder", F.array().alias("value"))
-    return filled.select("folder", "value").union(empty).select(folder_label().alias("_id"), "value")
+    exported = inventory.where("parquet_files = 1")
+    listings = rows.join(exported, ["folder", "file_name"], "left_semi")
+    filled = nest_in_place(listings, "folder", F.struct(*LISTING_FIELDS), per_document)
+    empty = exported.where("file_listings = 0").select("folder", F.array())
+    return filled.union(empty).select(folder_label().alias("_id"), "value")

@@ -51,7 +51,8 @@ def keep_price_income_kpi(stream: DataFrame, inputs: Inputs, zone: Zone) -> Data
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(shares, batch_id):
             return
-        latest = with_neighborhood(latest_sighting(batch), inputs.neighborhoods).drop("municipality", "neighborhood")
+        matched = with_neighborhood(latest_sighting(batch), inputs.neighborhoods, seen_in=batch)
+        latest = matched.drop("municipality", "neighborhood")
         stored = shares.read() if shares.exists() else latest.where(F.lit(False))
         with cached(newer_than_stored(latest, stored, ["property_code"], RECENCY)) as changes:
             if lacks_batch(figures, batch_id):

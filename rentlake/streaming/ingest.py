@@ -1,5 +1,7 @@
 """Landing, deduplicating and cleaning listing rows as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,11 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from rentlake.functions.dates import folder_day
 from rentlake.operators.casting import impose_schema
 from rentlake.operators.keys import first_row
+from rentlake.operators.lineage import materialize
 from rentlake.plans.landing import landing_table
 from rentlake.schemas import LISTING, LISTING_FIELDS
+from rentlake.session import side_by_side
 from rentlake.sources.zones import Zone
 from rentlake.steps.sightings import RECENCY, dated_sightings
-from rentlake.steps.snapshots import folder_inventory
+from rentlake.steps.snapshots import folder_inventory, gathered_by_date
 from rentlake.streaming.batches import batch_progress, for_each_batch, lacks_batch
 
 QUARANTINE = "quarantined_listings"
@@ -26,16 +30,18 @@ def land_snapshots(stream: DataFrame, snapshot_files: DataFrame, zone: Zone) ->
     """
     landing, quarantine = landing_table(zone), zone.table(QUARANTINE)
     only_files = folder_inventory(snapshot_files).where(F.col("parquet_files") == 1)
-    good_files = only_files.selectExpr("folder", "file_name", "true AS good_file")
+    good_files = materialize(only_files.selectExpr("folder", "file_name", "true AS good_file"))
     reason = F.when(F.isnull("good_file"), "bad_file").when(F.isnull("snapshot_date"), "bad_date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("snapshot_date", folder_day())
         judged = dated.join(good_files, ["folder", "file_name"], "left").withColumn("reason", reason).drop("good_file")
-        if lacks_batch(landing, batch_id):
-            landing.append(judged.where(F.isnull("reason")).drop("reason"), batch_progress(batch_id))
-        if lacks_batch(quarantine, batch_id):
-            quarantine.append(judged.dropna(subset="reason"), batch_progress(batch_id))
+        outputs = {
+            landing: gathered_by_date(judged.where("reason IS NULL").drop("reason")),
+            quarantine: judged.where("reason IS NOT NULL"),
+        }
+        pending = [table for table in outputs if lacks_batch(table, batch_id)]
+        side_by_side(zone.spark, (partial(table.append, outputs[table], batch_progress(batch_id)) for table in pending))
 
     return for_each_batch(stream, landing, apply)
 

@@ -21,7 +21,7 @@ def score_listings(stream: DataFrame, inputs: Inputs, zone: Zone) -> DataStreamW
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(table, batch_id):
-            enriched = inputs.with_series(in_city(batch, inputs.neighborhoods))
+            enriched = inputs.with_series(in_city(batch, inputs.neighborhoods, seen_in=batch))
             scored = model.score(with_features(model_rows(enriched, "row_id")))
             rows = scored.select("row_id", "_id", "neighborhood_id", "price", "complete", "prediction")
             table.append(rows, batch_progress(batch_id))
