@@ -24,6 +24,8 @@ from rentlake.sources.zones import Zone
 MODEL_NAME = "price_model"
 
 _MIN_BINS = 64
+# With fewer rows, a tree's bootstrap sample can come out empty, and that tree would predict a rent of 0.
+_MIN_BOOTSTRAP_ROWS = 30
 # Every task sends a full set of histograms per tree level, so training is best done in few, large tasks.
 _ROWS_PER_TASK = (20_000, 1_000_000)
 
@@ -64,9 +66,9 @@ class PriceModel:
         for name in [name for name, values in categories.items() if values > row_count]:
             encoded = encoded.withMetadata(name, {})
         assembler = VectorAssembler(inputCols=[*NUMERIC, *INDEXES], outputCol="features", handleInvalid="keep")
-        bins = max(_MIN_BINS, *categories.values())
+        fixed = {"maxBins": max(_MIN_BINS, *categories.values()), "bootstrap": row_count >= _MIN_BOOTSTRAP_ROWS}
         regressors = [
-            RandomForestRegressor(labelCol="price", numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed)
+            RandomForestRegressor(labelCol="price", numTrees=trees, maxDepth=depth, seed=seed, **fixed)
             for trees, depth in shapes
         ]
         with cached(assembler.transform(encoded).select("price", "features")) as vectors:

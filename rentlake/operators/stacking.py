@@ -6,6 +6,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack_by_position(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -22,8 +23,8 @@ def stack_by_name(tables: Iterable[DataFrame]) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a frame. Handed over as Arrow, they are read without starting any Python worker."""
-    columns = {str(place): values for place, values in enumerate(zip(*rows))}
-    return spark.createDataFrame(pa.table(columns), schema)
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(dict(zip(fields.names, zip(*rows)))), fields)
 
 
 def with_placeholders(rows: DataFrame, **columns: Sequence[str | int]) -> DataFrame:

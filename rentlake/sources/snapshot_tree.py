@@ -23,6 +23,8 @@ def list_snapshot_files(spark: SparkSession, root: str, except_folders: Iterable
     Spark's own listing would not do, as it hides empty folders and files without rows. Only names are fetched.
     """
     tree = Folder(spark, root)
+    if not tree.exists():
+        raise FileNotFoundError(f"There is no landing area at {root}.")
     folders = sorted(set(tree.sub_folders()) - set(except_folders))
     files = [{"folder": folder, "file_name": name} for folder in folders for name in tree.names(folder) or [None]]
     schema = pa.schema({"folder": pa.string(), "file_name": pa.string()})
@@ -35,7 +37,8 @@ def read_snapshot_files(spark: SparkSession, root: str, files: Iterable[tuple[st
     # The path comes percent-encoded, but with plus signs as they are.
     path = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -3), F.lit("+"), F.lit("%2B")))
     folder, file_name = (F.regexp_extract(path, _FOLDER_AND_FILE, group) for group in (1, 2))
-    rows = spark.read.schema(SNAPSHOT_FILE).parquet(*paths)
+    # Deliveries come with .crc files of their own, which a vectored read would mistake for Hadoop's checksums.
+    rows = spark.read.schema(SNAPSHOT_FILE).option("parquet.hadoop.vectored.io.enabled", False).parquet(*paths)
     return rows.select("row_id", folder.alias("folder"), file_name.alias("file_name"), *LISTING_FIELDS)
 
 

@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from rentlake.session import side_by_side
+from rentlake.sources.files import Folder
 from tests.awkward import SCHEMAS
 
 
@@ -79,6 +81,26 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    pass
+
+
+@contextmanager
+def stopping_at(table, published=False):
+    """Let a job die once it has written the rows of ``table``: just before they are published, or just after."""
+    publish_text = Folder.publish_text
+
+    def publish_or_stop(folder, name, text):
+        is_fatal = f"/{table}/" in folder.path
+        if published or not is_fatal:
+            publish_text(folder, name, text)
+        if is_fatal:
+            raise Stopped(table)
+
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        yield
+
+
 def files_under(folder):
     return sorted(path for path in Path(folder).rglob("*") if path.is_file())
 
