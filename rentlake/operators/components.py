@@ -1,67 +1,69 @@
 """Grouping things that are connected by chains of links."""
 
-from itertools import count
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlake.operators.joins import join_summary
+from rentlake.operators.joins import MIN_HOT_ROWS, hot_keys, salted_join, splittable
 from rentlake.operators.lineage import materialize
 
 
 def links_by_shared_value(values: DataFrame) -> DataFrame:
-    """Links (``node``, ``other``) that connect the nodes of each ``value`` in a frame of (``node``, ``value``).
+    """Links (``node``, ``other``) that connect the nodes of each ``value`` in a stored frame of (``node``, ``value``).
 
     Each node is linked to the lowest node of its value only, so n nodes give n - 1 links rather than all pairs.
     """
     hubs = values.groupBy("value").agg(F.min("node").alias("other"), F.max("node").alias("last"))
-    shared = hubs.where(F.col("other") < F.col("last")).drop("last")
-    linked = join_summary(values, shared, "value", "inner").where(F.col("node") != F.col("other"))
-    return linked.select("node", "other")
+    shared = splittable(hubs.where("other < last").drop("last"))
+    return salted_join(values, shared, ["value"], "inner", ["node"]).where("node != other").select("node", "other")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``nodes`` with a ``component``, which is equal exactly for the nodes that ``links`` connect.
+def connected_components(nodes: DataFrame, links: DataFrame, *summaries: Column) -> DataFrame:
+    """``nodes`` with a ``component``, which is equal exactly for those that ``links`` connect, and its ``summaries``.
 
     This is local contraction (Łącki, Mirrokni and Włodarczyk, 2018). In each phase the nodes are put in a new random
     order, and those that see the same first node within two links merge. A star of any size merges at once and a
     chain shrinks to about a third, so the number of phases is logarithmic. Finished components drop out as it goes.
     """
-    merges = []
-    links = _distinct_links(links)
-    for phase in count():
-        if links.isEmpty():
-            break
-        merges.append(materialize(_first_within_two_links(links, phase)))
-        links = _distinct_links(_contract(links, merges[-1]))
-
-    if not merges:
-        return nodes.withColumn("component", F.col("node"))
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        later = labels.toDF("component", "merged")
-        labels = earlier.join(later, "component", "left").select(
-            "node", F.coalesce("merged", "component").alias("component")
-        )
-    return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-
-def _distinct_links(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    return materialize(ordered.where(F.col("node") != F.col("other")).distinct())
-
-
-def _first_within_two_links(links: DataFrame, phase: int) -> DataFrame:
-    def placed(name: str):
-        return F.struct(F.xxhash64(F.lit(phase), name).alias("position"), F.col(name).alias("node"))
+    labels = _label_linked_nodes(links, phase=0)
+    labelled = nodes.withColumn("component", F.lit(None)) if labels is None else nodes.join(labels, "node", "left")
+    members = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    components = splittable(members.groupBy("component").agg(*summaries))
+    return salted_join(members, components, ["component"], "left", ["node"])
 
-    both_ways = links.union(links.select("other", "node"))
-    nearby = both_ways.groupBy(F.col("node").alias("other")).agg(
-        F.min(F.least(placed("node"), placed("other"))).alias("first")
-    )
-    return join_summary(both_ways, nearby, "other", "inner").groupBy("node").agg(F.min("first").node.alias("component"))
 
+def _label_linked_nodes(links: DataFrame, phase: int) -> DataFrame | None:
+    """The ``component`` of each ``node`` that has a link, or ``None`` if there are no links."""
+    ordered = links.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+    links = materialize(ordered.where("node != other").distinct())
+    size = links.count()
+    if size == 0:
+        return None
+
+    both_ways = links.union(links.select("other", "node"))
+    can_be_hot = size > MIN_HOT_ROWS
+    hubs = hot_keys(both_ways, ["node"]) if can_be_hot else []
+    join_on_node = partial(salted_join, on=["node"], how="inner", spread_by=["other"], hot=hubs)
+    merges = materialize(_first_within_two_links(both_ways, phase, join_on_node))
+    halfway = join_on_node(links, merges).selectExpr("other AS node", "component AS other").distinct()
+    contracted = join_on_node(halfway, merges).selectExpr("component AS node", "other")
+
+    later = _label_linked_nodes(contracted, phase + 1)
+    if later is None:
+        return merges
+    merged = later.toDF("component", "merged")
+    relabelled = salted_join(merges, merged, ["component"], "left", ["node"], hot=None if can_be_hot else [])
+    return relabelled.selectExpr("node", "coalesce(merged, component) AS component")
+
+
+def _first_within_two_links(
+    both_ways: DataFrame, phase: int, join_on_node: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    def placed(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(phase), name).alias("position"), F.col(name).alias("node"))
 
-def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
-    halfway = links.join(merge, "node").select(F.col("other").alias("node"), F.col("component").alias("other"))
-    return halfway.join(merge, "node").select(F.col("component").alias("node"), "other")
+    nearby = both_ways.groupBy("node").agg(F.min(F.least(placed("node"), placed("other"))).alias("first"))
+    passed_on = join_on_node(both_ways, splittable(nearby)).groupBy(F.col("other").alias("node"))
+    return passed_on.agg(F.min("first").node.alias("component"))

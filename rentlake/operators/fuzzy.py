@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rentlake.operators.joins import join_summary
+from rentlake.operators.joins import salted_join, splittable
 from rentlake.operators.lineage import materialize
 from rentlake.operators.segments import close_pairs, cut_into_segments
 
@@ -94,9 +94,10 @@ class NameLookup:
             F.collect_list(F.struct("id", "candidate")).alias("entries")
         )
         every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")
-        visits = join_summary(named.select("_name").distinct().select("_name", every_slice), sliced, "slice", "inner")
+        visits = named.select("_name").distinct().select("_name", every_slice).join(splittable(sliced), "slice")
         nearest = visits.groupBy("_name").agg(F.min(_nearest_of(F.col("entries"))).alias("_nearest"))
-        return _with_matches(join_summary(named, nearest, "_name"), F.array("_nearest"), prefix).drop("_nearest")
+        found = named.join(splittable(nearest), "_name", "left")
+        return _with_matches(found, F.array("_nearest"), prefix).drop("_nearest")
 
     def collisions(self, max_distance: int) -> DataFrame:
         """Each pair of different entries within ``max_distance``, once, as ``id``, ``other_id`` and ``distance``."""
@@ -105,7 +106,7 @@ class NameLookup:
 
     def attach(self, rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
         """Left-join ``details``, which has at most one row per entry and so is small if the lookup is."""
-        return rows.join(F.broadcast(details), on, "left") if self.is_small else join_summary(rows, details, on)
+        return rows.join(F.broadcast(details) if self.is_small else splittable(details), on, "left")
 
     @cached_property
     def _inlined(self) -> list[Row] | None:
@@ -128,7 +129,7 @@ class NameLookup:
         if self.is_small:
             return _with_matches(named, self._matches_in_row(max_distance, keep), prefix)
         matches = self._matches_by_join(named, max_distance, keep).toDF("_name", f"{prefix}_distance", f"{prefix}_id")
-        return named.join(matches, "_name", "left").drop("_name")
+        return salted_join(named, matches, ["_name"], "left", spread_by=named.columns).drop("_name")
 
     def _matches_in_row(self, max_distance: int, keep: Keep) -> Column:
         """The (distance, id) pairs of ``_name``. Only entries of which it holds a segment can be close enough."""
@@ -152,7 +153,7 @@ class NameLookup:
         else:
             best = F.min(F.struct("distance", "id")).alias("best")
             matches = pairs.join(lowest_ids, "candidate").groupBy("name").agg(best).select("name", "best.*")
-        # Stored, the matches are broadcast if they turn out small; if not, the join splits the rows of a hot name.
+        # Once they are stored Spark knows their size, and broadcasts them only if that is small.
         return materialize(matches)
 
 

@@ -1,15 +1,62 @@
-"""Joins whose large side may have a hot key."""
+"""Joins whose large side may have a hot key.
+
+Spark broadcasts the other side if it finds it small enough. Otherwise all rows of a key meet in one task, and two
+things prevent that. Adaptive execution splits a partition that it measures as oversized, and the few keys that hold a
+large share of all rows are salted beforehand, so that they don't depend on its thresholds.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot if it has more than one in MAX_HOT_KEYS of all rows, and more than MIN_HOT_ROWS.
+MAX_HOT_KEYS = 100
+MIN_HOT_ROWS = 5000
+SALTS = 1024
+
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """A ``summary`` that was just aggregated by the join key, without that partitioning.
+
+    Adaptive execution splits a join only if each side has a shuffle of its own, and the summary would not get one.
+    """
+    return summary.hint("rebalance")
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys, from one pass with a sketch of fixed size. A null key can be hot like any other."""
+    hashes = rows.select(F.xxhash64(*key).alias("hash"))
+    commonest, total = hashes.selectExpr(f"approx_top_k(hash, {MAX_HOT_KEYS}, {20 * MAX_HOT_KEYS})", "count(*)").first()
+    return [value for value, count in commonest if count > max(total / MAX_HOT_KEYS, MIN_HOT_ROWS)]
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``summary`` that was just aggregated by the join key.
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
+    """An inner, left, left semi or left anti join in which the ``rows`` of a hot key are shared among many tasks.
 
-    Spark broadcasts the summary if it finds it small enough. Otherwise adaptive execution splits the partitions of hot
-    keys over many tasks, but only when each side has a shuffle of its own. A summary that is still partitioned by the
-    key would get none, so that partitioning is discarded first.
+    They are dealt out by the ``spread_by`` columns, which must tell them apart, and that key's rows of ``other`` are
+    copied to each share. ``hot`` is the result of :func:`hot_keys`, if known; it has no bearing on the joined rows.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join cannot be salted.")
+    if rows.select(*on).dtypes != other.select(*on).dtypes:
+        raise ValueError(f"Both sides must have the same types in {list(on)}, or equal keys would hash differently.")
+    hot = hot_keys(rows, on) if hot is None else hot
+    if not hot:
+        return rows.join(other, list(on), how)
+    is_hot, own_salt = F.xxhash64(*on).isin(hot), _salt(on)
+    dealt = rows.withColumn("_salt", F.when(is_hot, _salt(spread_by)).otherwise(own_salt))
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(own_salt))
+    copied = other.withColumn("_salt", F.explode(salts))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _salt(columns: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*columns), F.lit(SALTS))

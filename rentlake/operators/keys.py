@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.operators.joins import join_summary
+from rentlake.operators.joins import salted_join, splittable
 
 
 def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column], limit: int, rank_as: str) -> DataFrame:
@@ -30,13 +30,13 @@ def latest_row(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     return top_rows(rows, key, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
 
 
-def rows_at_max(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+def rows_at_max(rows: DataFrame, key: Sequence[str], column: str, row_key: Sequence[str]) -> DataFrame:
     """All rows that hold their key's highest ``column``; rows where either is null are dropped.
 
-    Ties are unbounded, so this is an aggregate and a semi join, which can be split, rather than a window.
+    Ties are unbounded, so this is not a window but an aggregate and a semi join, which deals them out by ``row_key``.
     """
-    highest = rows.groupBy(*key).agg(F.max(column).alias(column))
-    return join_summary(rows, highest, [*key, column], "left_semi").select(*rows.columns)
+    highest = splittable(rows.groupBy(*key).agg(F.max(column).alias(column)))
+    return salted_join(rows, highest, [*key, column], "left_semi", row_key).select(*rows.columns)
 
 
 def count_copies(rows: DataFrame, compared: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -47,10 +47,10 @@ def count_copies(rows: DataFrame, compared: Sequence[str], *aggregates: Column)
     return rows.groupBy(*compared).agg(*aggregates, F.count("*").alias("copies"))
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def unseen_rows(rows: DataFrame, stored: DataFrame, key: str, row_key: Sequence[str]) -> DataFrame:
     """The rows that have a ``key`` which ``stored`` does not. Either side may repeat a key any number of times."""
-    known = stored.select(key).dropna().distinct()
-    return join_summary(rows.dropna(subset=key), known, key, "left_anti")
+    known = splittable(stored.select(key).dropna().distinct())
+    return salted_join(rows.dropna(subset=key), known, [key], "left_anti", row_key)
 
 
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

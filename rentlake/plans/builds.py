@@ -23,7 +23,7 @@ from rentlake.sources.tables import Manifests
 from rentlake.sources.zones import Zone, Zones, zones_or_new
 from rentlake.steps import places
 from rentlake.steps.series import STATISTICS, kpi_rows, model_rows, nearest_series
-from rentlake.steps.sightings import cleaned_listings, flatten_documents, with_day
+from rentlake.steps.sightings import cleaned_listings, flatten_documents, load_order, with_day
 
 log = logging.getLogger(__name__)
 
@@ -118,9 +118,8 @@ class ZoneBuild:
     def _published_tables(self) -> _Tables:
         read = self.zones.formatted.read
         # The reconciled table has ties and rival matches. A property is published with its last row's nearest match.
-        load_order = ["doc_no", "pos"] if self.listings == ARCHIVE else ["row_id"]
-        match = ["neighborhood_distance", "neighborhood_id"]
-        best = top_rows(read("listings_reconciled"), ["_id"], [*map(F.desc, load_order), *map(F.asc, match)], 1, "rank")
+        listings, match = read("listings_reconciled"), ["neighborhood_distance", "neighborhood_id"]
+        best = top_rows(listings, ["_id"], [*map(F.desc, load_order(listings)), *map(F.asc, match)], 1, "rank")
         city = best.where((F.col("municipality") == places.CITY) & F.col("neighborhood_id").isNotNull())
 
         series = stack_by_name(statistic.series(read(statistic.reconciled_table), *match) for statistic in STATISTICS)

@@ -7,7 +7,6 @@ from rentlake.functions.text import fold_name, normalize_name
 from rentlake.inputs import Inputs
 from rentlake.operators.components import connected_components, links_by_shared_value
 from rentlake.operators.fuzzy import NameLookup
-from rentlake.operators.joins import join_summary
 from rentlake.operators.lineage import materialize
 from rentlake.operators.one_edit import one_edit_patterns
 from rentlake.operators.stacking import stack_by_name, with_placeholders
@@ -143,11 +142,13 @@ def cluster_place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = typed.groupBy(normalize_name("neighborhood").alias("spelling")).agg(F.sum("count").alias("sightings"))
     # A spelling can be pages of pasted text, so the graph is built on digests.
     spellings = materialize(counted.withColumn("node", F.unhex(F.md5("spelling"))))
-    members = connected_components(spellings, links_by_shared_value(one_edit_patterns(spellings, "node", "spelling")))
+    # Each character becomes two patterns, so the spellings get more tasks than their size in bytes would suggest.
+    spread = spellings.repartition(spark.sparkContext.defaultParallelism, "node")
+    links = links_by_shared_value(materialize(one_edit_patterns(spread, "node", "spelling")))
 
-    commonest = F.min(F.struct(-F.col("sightings"), "spelling")).spelling
-    families = members.groupBy("component").agg(commonest.alias("canonical"), F.count("*").alias("cluster_size"))
-    return join_summary(members, families, "component").select("spelling", "sightings", "canonical", "cluster_size")
+    canonical = F.min(F.struct(-F.col("sightings"), "spelling")).spelling.alias("canonical")
+    members = connected_components(spellings, links, canonical, F.count("*").alias("cluster_size"))
+    return members.select("spelling", "sightings", "canonical", "cluster_size")
 
 
 def _totals(**conditions: str) -> list[Column]:

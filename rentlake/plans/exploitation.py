@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlake.inputs import Inputs
 from rentlake.operators.keys import newer_than_stored
-from rentlake.operators.lineage import materialize
+from rentlake.operators.lineage import cached, materialize
 from rentlake.sources.database import Database
 from rentlake.sources.zones import Zones, zones_or_new
 from rentlake.steps.places import with_match_names, with_neighborhood
@@ -91,10 +91,9 @@ def merge_into_kpi_table(batch: DataFrame, inputs: Inputs, zones: Zones) -> Data
     go first: if the job stops in between, the same sightings win again and are applied again to the same effect.
     """
     state, table = zones.formatted.table(_LATEST_SIGHTINGS), zones.exploitation.table(KPI_TABLE)
-    winners = latest_sighting(batch.select(*_KPI_INPUTS))
-    if state.exists():
-        winners = newer_than_stored(winners, state.read(), ["property_code"], RECENCY).drop("displaced")
-    winners = materialize(with_neighborhood(winners, inputs.neighborhoods, seen_in=batch))
+    with cached(latest_sighting(batch.select(*_KPI_INPUTS))) as latest:
+        newer = newer_than_stored(latest, state.read(), ["property_code"], RECENCY) if state.exists() else latest
+        winners = materialize(with_neighborhood(newer.drop("displaced"), inputs.neighborhoods, seen_in=latest))
 
     in_city = F.col("neighborhood_id").isNotNull()
     rows = kpi_rows(inputs.with_series(with_match_names(winners.where(in_city))))

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from rentlake.functions.numbers import finite, is_finite
 from rentlake.inputs import Inputs
 from rentlake.operators.components import connected_components, links_by_shared_value
-from rentlake.operators.joins import join_summary
 from rentlake.operators.lineage import materialize
-from rentlake.steps.sightings import RECENCY, daily_prices
+from rentlake.steps.sightings import RECENCY, daily_prices, with_day
 from rentlake.steps.snapshots import with_arrival
 
 
@@ -95,16 +94,16 @@ def snapshot_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_on_market(spark: SparkSession, data_dir: str, max_gap_days: int = 14) -> DataFrame:
     """Each property's spells on the market. A spell ends when it goes unseen for more than ``max_gap_days``."""
-    sightings = Inputs(spark, data_dir).sightings()
-    by_day = Window.partitionBy("_id").orderBy("date")
-    days = sightings.selectExpr("property_code AS _id", "date").distinct()
+    inputs, by_day = Inputs(spark, data_dir), Window.partitionBy("_id").orderBy("date")
+    days = inputs.sightings().selectExpr("property_code AS _id", "date").distinct()
     gaps = days.withColumn("gap", F.datediff("date", F.lag("date").over(by_day)))
     spells = (
         gaps.withColumn("spell", F.count_if(F.col("gap") > max_gap_days).over(by_day))
         .groupBy("_id", "spell")
         .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count("*").alias("days_seen"))
     )
-    final_day = sightings.agg(F.max("date")).scalar()
+    folders = inputs.feed.dropna(subset="property_code").select("folder").distinct()
+    final_day = with_day(folders).agg(F.max("date")).scalar()
     return spells.select(
         "_id",
         "first_day",
@@ -126,6 +125,6 @@ def link_relisted_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     values = adverts.unpivot("node", clues, "kind", "text").where(F.col("text") != "")
     links = links_by_shared_value(values.select("node", F.concat_ws(":", "text", "kind").alias("value")))
 
-    members = connected_components(adverts.select("node").distinct(), links)
-    groups = members.groupBy("component").agg(F.min("node").alias("group_code"), F.count("*").alias("group_size"))
-    return join_summary(members, groups, "component").selectExpr("node AS property_code", "group_code", "group_size")
+    group = F.min("node").alias("group_code"), F.count("*").alias("group_size")
+    members = connected_components(adverts.select("node").distinct(), links, *group)
+    return members.selectExpr("node AS property_code", "group_code", "group_size")

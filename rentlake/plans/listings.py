@@ -7,7 +7,7 @@ from rentlake.inputs import Inputs
 from rentlake.operators.keys import count_copies, latest_row, unseen_rows
 from rentlake.schemas import LISTING_FIELDS
 from rentlake.sources.zones import Zones, zones_or_new
-from rentlake.steps.sightings import archive_as_feed, cleaned_listings, with_day
+from rentlake.steps.sightings import archive_as_feed, cleaned_listings, load_order, with_day
 
 
 def latest_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def latest_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing that a folder delivered, with its first ``row_id`` and its number of exact ``copies``."""
-    rows = Inputs(spark, data_dir).read("listing_rows")
+    rows = Inputs(spark, data_dir).feed
     distinct = count_copies(rows, ["folder", *LISTING_FIELDS], F.min("row_id").alias("row_id"))
     return distinct.select("row_id", "folder", "property_code", "price", "copies")
 
@@ -48,16 +48,15 @@ def upsert_listings_by_key(spark: SparkSession, data_dir: str, zones: Zones | No
     inputs = Inputs(spark, data_dir)
     table = zones_or_new(spark, zones).formatted.table("listings_by_property")
 
-    def last_loaded(listings: DataFrame, load_order: list[str]) -> DataFrame:
-        last = latest_row(listings.dropna(subset="property_code"), ["property_code"], load_order)
+    def last_loaded(listings: DataFrame) -> DataFrame:
+        last = latest_row(listings.dropna(subset="property_code"), ["property_code"], load_order(listings))
         return last.selectExpr("property_code AS _id", "row_id", *LISTING_FIELDS).drop("property_code")
 
     if not table.exists():
         archive = archive_as_feed(inputs.archive()).withColumn("row_id", F.lit(None).cast("long"))
-        table.replace(last_loaded(archive, ["doc_no", "pos"]))
+        table.replace(last_loaded(archive))
     before = table.read().select("_id", F.lit(True).alias("was_stored"))
-    batch = last_loaded(inputs.feed, ["row_id"])
-    after = table.upsert(batch, ["_id"]).read(mark_last_write="in_batch")
+    after = table.upsert(last_loaded(inputs.feed), ["_id"]).read(mark_last_write="in_batch")
 
     action = F.when(~F.col("in_batch"), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
     row_id = F.when(F.col("in_batch"), F.col("row_id"))
@@ -77,5 +76,5 @@ def append_unseen_listings(spark: SparkSession, data_dir: str, zones: Zones | No
     if not table.exists():
         archive = archive_as_feed(inputs.archive()).drop("doc_no", "pos")
         table.replace(archive.to(feed.schema))
-    table.append(unseen_rows(feed, table.read(), "property_code"))
+    table.append(unseen_rows(feed, table.read(), "property_code", load_order(feed)))
     return table.read(mark_last_write="appended").where("appended").select("row_id", "property_code", "folder", "price")

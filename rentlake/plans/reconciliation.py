@@ -7,7 +7,7 @@ from rentlake.functions.text import fold_name, normalize_name
 from rentlake.inputs import Inputs
 from rentlake.operators.casting import impose_schema
 from rentlake.operators.fuzzy import NameLookup
-from rentlake.operators.joins import join_summary
+from rentlake.operators.joins import salted_join, splittable
 from rentlake.operators.lineage import materialize
 from rentlake.schemas import LISTING
 from rentlake.sources.zones import Zones, zones_or_new
@@ -94,7 +94,7 @@ def locate_unmatched_listings(
         F.max("count").alias("votes"),
         (F.max("count") / F.sum("count")).alias("vote_share"),
     )
-    located = join_summary(listings.where("neighborhood_id IS NULL"), winners, CELL)
+    located = salted_join(listings.where("neighborhood_id IS NULL"), splittable(winners), CELL, "left", ["_id"])
     return located.select("_id", "neighborhood", "suggested_id", "votes", "vote_share")
 
 

@@ -12,6 +12,11 @@ from rentlake.schemas import FEED_LISTING
 RECENCY = ["date", "row_id"]
 
 
+def load_order(sightings: DataFrame) -> list[str]:
+    """The columns that tell sightings apart and order them as they were loaded, in the archive or in the feed."""
+    return ["doc_no", "pos"] if "doc_no" in sightings.columns else ["row_id"]
+
+
 def with_day(rows: DataFrame) -> DataFrame:
     """Feed rows with the ``date`` of their folder; null if its name holds none."""
     return rows.withColumn("date", folder_day())
@@ -29,7 +34,7 @@ def latest_sighting(sightings: DataFrame) -> DataFrame:
 
 def cleaned_listings(sightings: DataFrame) -> DataFrame:
     """All sightings on each property's latest day, with the property code as the first column, ``_id``."""
-    latest = rows_at_max(sightings, ["property_code"], "date")
+    latest = rows_at_max(sightings, ["property_code"], "date", load_order(sightings))
     return latest.select(F.col("property_code").alias("_id"), "*").drop("property_code")
 
 

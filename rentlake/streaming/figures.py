@@ -48,13 +48,15 @@ def keep_price_income_kpi(stream: DataFrame, inputs: Inputs, zone: Zone) -> Data
     """
     figures, shares = zone.table(LIVE_PRICE_INCOME), zone.table(PROPERTY_SHARES)
 
+    def changed_shares(latest: DataFrame) -> DataFrame:
+        offered = with_neighborhood(latest, inputs.neighborhoods, seen_in=latest).drop("municipality", "neighborhood")
+        stored = shares.read() if shares.exists() else offered.where(F.lit(False))
+        return newer_than_stored(offered, stored, ["property_code"], RECENCY)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(shares, batch_id):
             return
-        matched = with_neighborhood(latest_sighting(batch), inputs.neighborhoods, seen_in=batch)
-        latest = matched.drop("municipality", "neighborhood")
-        stored = shares.read() if shares.exists() else latest.where(F.lit(False))
-        with cached(newer_than_stored(latest, stored, ["property_code"], RECENCY)) as changes:
+        with cached(latest_sighting(batch)) as latest, cached(changed_shares(latest)) as changes:
             if lacks_batch(figures, batch_id):
                 tallies = [_tallies(changes, 1), _tallies(changes.select("displaced.*"), -1)]
                 if figures.exists():

@@ -23,7 +23,7 @@ def sightings(spark):
 
 
 def test_all_ties_on_the_highest_value_stay_and_nulls_go(sightings):
-    assert rows_of(rows_at_max(sightings, ["code"], "day")) == [("a", 2, 1), ("a", 2, 2)]
+    assert rows_of(rows_at_max(sightings, ["code"], "day", ["row"])) == [("a", 2, 1), ("a", 2, 2)]
 
 
 def test_the_latest_row_breaks_ties_by_the_next_column(sightings):
@@ -32,7 +32,7 @@ def test_the_latest_row_breaks_ties_by_the_next_column(sightings):
 
 def test_a_stored_null_key_excludes_nothing(spark, sightings):
     stored = small_table(spark, [("a",), ("a",), (None,)], "code string")
-    assert rows_of(unseen_rows(sightings, stored, "code")) == [("b", None, 4)]
+    assert rows_of(unseen_rows(sightings, stored, "code", ["row"])) == [("b", None, 4)]
 
 
 def test_only_newer_rows_displace_stored_ones(spark):
@@ -68,10 +68,10 @@ def test_components_are_the_chains_stars_and_single_nodes_that_went_in(spark):
     chain, star, pairs, singles = nodes[:300], nodes[300:600], nodes[600:690], nodes[690:]
     couples = list(zip(pairs[::2], pairs[1::2]))
     links = [*zip(chain, chain[1:]), *((node, star[0]) for node in star), *couples, *couples]
-    labelled = connected_components(spark.range(700).toDF("node"), small_table(spark, links, "node long, other long"))
-    found = [members for (members,) in labelled.groupBy("component").agg(F.collect_list("node")).drop("component").collect()]
-    expected = [chain, star, *couples, *([node] for node in singles)]
-    assert sorted(map(sorted, found)) == sorted(map(sorted, expected))
+    members = F.sort_array(F.collect_list("node")).alias("members")
+    found = connected_components(spark.range(700).toDF("node"), small_table(spark, links, "node long, other long"), members)
+    groups = [chain, star, *couples, *([node] for node in singles)]
+    assert rows_of(found, "node", "members") == sorted((node, sorted(group)) for group in groups for node in group)
 
 
 def test_a_shared_value_gives_a_star_rather_than_all_pairs(spark):
