@@ -80,7 +80,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("source", help="the folder that the job reads")
     run.add_argument("--zones", help="the folder of the three zones; without it, a job's tables are not kept")
     run.add_argument("--output", help="a new folder for the result, as Parquet; without it, the first rows are shown")
-    run.add_argument("--database", type=Path, help="a JSON file with the JDBC 'url' and 'properties' to publish to")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.set_defaults(command=_run_job)
 
@@ -91,6 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--listings", default=ARCHIVE, help="the persistent table of listings (default: %(default)s)")
     build.add_argument("--run-name", help="record completed actions under this name, and skip them when run again")
     build.set_defaults(command=_build_zones)
+
+    for command in (run, build):
+        command.add_argument("--database", type=_database, help="a JSON file with a JDBC 'url' and its 'properties'")
     return parser
 
 
@@ -111,7 +113,7 @@ def _run_job(options: argparse.Namespace) -> None:
     if options.zones:
         settings["zones"] = Zones.under(spark, options.zones)
     if options.database:
-        settings["database"] = Database(**json.loads(options.database.read_text()))
+        settings["database"] = options.database
     result = job(spark, options.source, **settings)
     if options.output:
         result.write.parquet(options.output)
@@ -124,7 +126,7 @@ def _build_zones(options: argparse.Namespace) -> None:
     zones = Zones.under(spark, options.zones)
     if options.persistent:
         zones = replace(zones, persistent=Zone(spark, options.persistent))
-    build = builds.ZoneBuild(zones, options.listings)
+    build = builds.ZoneBuild(zones, options.listings, options.database)
     if options.run_name:
         build.run_to_completion(options.run_name, *options.actions)
     else:
@@ -136,6 +138,10 @@ def _takes_session_and_folder(function: Callable) -> bool:
     return len(parameters) >= 2 and parameters[0].name == "spark" and parameters[1].annotation is str
 
 
+def _database(settings_file: str) -> Database:
+    return Database(**json.loads(Path(settings_file).read_text()))
+
+
 def _parse_value(text: str, default: object) -> object:
     """A date or text where the parameter's default is one; numbers and lists are given as JSON."""
     if isinstance(default, date):

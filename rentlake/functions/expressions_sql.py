@@ -38,7 +38,7 @@ def folded(name: str) -> str:
 
 
 def edit_distance(text: str, name: str) -> str:
-    """DuckDB counts bytes. So beyond ASCII, each character becomes one byte: its place in ``name``, if that is short."""
+    """DuckDB counts bytes. So beyond ASCII, each character becomes one byte: its place in the short ``name``."""
     recoded = ", ".join(_each_character(side, f"chr(1 + instr({name}, c)::INT)") for side in (text, name))
     is_ascii = f"strlen({text} || {name}) = length({text} || {name})"
     return f"IF({is_ascii}, levenshtein({text}, {name}), levenshtein({recoded}))::INT"

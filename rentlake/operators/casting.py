@@ -1,7 +1,8 @@
 """Imposing a declared schema on data whose shape and types drift.
 
 A plain cast matches struct fields by position, so it swaps the values of reordered fields without a word, and it
-stops the job at the first bad value. Here fields match by name at every depth, and bad values become null.
+stops the job at the first bad value. Here fields match by name at every depth, and bad values become null. A nested
+field may also come in camel case, such as ``numPhotos`` for ``num_photos``.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
     FractionalType,
     IntegralType,
     StringType,
+    StructField,
     StructType,
 )
 
@@ -51,9 +53,7 @@ def convert(value: Column, source: DataType | None, target: DataType) -> Column:
     if source == target:
         return value
     if isinstance(source, StructType) and isinstance(target, StructType):
-        present = {field.name: field.dataType for field in source}
-        fields = [convert(value[f.name], present.get(f.name), f.dataType).alias(f.name) for f in target]
-        return F.when(value.isNotNull(), F.struct(*fields))
+        return F.when(value.isNotNull(), F.struct(*(_convert_field(value, source, field) for field in target)))
     if isinstance(source, ArrayType) and isinstance(target, ArrayType):
         return F.transform(value, lambda element: convert(element, source.elementType, target.elementType))
     if source is None or any(isinstance(kind, (StructType, ArrayType)) for kind in (source, target)):
@@ -75,3 +75,11 @@ def leaf_types(kind: DataType, path: tuple[str, ...] = ()) -> Iterator[tuple[tup
             yield from leaf_types(field.dataType, (*path, field.name))
     else:
         yield path, kind
+
+
+def _convert_field(record: Column, source: StructType, target: StructField) -> Column:
+    exact = [field for field in source if field.name == target.name]
+    camel_case = [field for field in source if field.name.lower() == target.name.replace("_", "")]
+    found = next(iter(exact + camel_case), None)
+    value, kind = (F.lit(None), None) if found is None else (record[found.name], found.dataType)
+    return convert(value, kind, target.dataType).alias(target.name)

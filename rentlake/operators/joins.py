@@ -15,6 +15,8 @@ MAX_HOT_KEYS = 100
 MIN_HOT_ROWS = 5000
 SALTS = 1024
 
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 
 def splittable(summary: DataFrame) -> DataFrame:
     """A ``summary`` that was just aggregated by the join key, without that partitioning.
@@ -58,5 +60,15 @@ def salted_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def join_dimension(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Join a table that is likely to be small: by broadcast if it measures so, else by :func:`salted_join`."""
+    (size,) = dimension.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(dimension), list(on), how)
+    return salted_join(rows, dimension, on, how, spread_by)
+
+
 def _salt(columns: Sequence[str]) -> Column:
     return F.pmod(F.hash(*columns), F.lit(SALTS))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlake.operators.joins import join_dimension
 from rentlake.operators.lineage import materialize
 
 
@@ -23,7 +24,7 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str, accuracy: int
 
     clamped = F.least(F.greatest("value", F.col("bracket")[0]), F.col("bracket")[1])
     tallies = (
-        values.join(brackets, list(key))
+        join_dimension(values, brackets, key, "inner", spread_by=["value"])
         .groupBy(F.struct(*key, "count").alias("group"), clamped.alias("value"))
         .agg(F.count("*").alias("tally"))
     )

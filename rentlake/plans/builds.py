@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from rentlake.plans.building_ages import prepare_building_ages
 from rentlake.plans.exploitation import KPI_TABLE, MODEL_TABLE
 from rentlake.plans.landing import LANDED_LISTINGS, land_snapshot_rows
 from rentlake.session import side_by_side
+from rentlake.sources.database import Database
 from rentlake.sources.tables import Manifests
 from rentlake.sources.zones import Zone, Zones, zones_or_new
 from rentlake.steps import places
 from rentlake.steps.series import STATISTICS, kpi_rows, model_rows, nearest_series
-from rentlake.steps.sightings import cleaned_listings, flatten_documents, load_order, with_day
+from rentlake.steps.sightings import cleaned_listings, flatten_documents, load_order, numbered, with_day
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +42,14 @@ type _Tables = dict[str, DataFrame]
 class ZoneBuild:
     """The actions that lead from the persistent zone to the exploitation zone.
 
-    ``listings`` names the persistent table to take the listings from: the nested archive, or a flat table of feed rows.
-    An action replaces its tables whole, so running it again is always safe. Any failure is raised.
+    ``listings`` names the persistent table to take the listings from: one of nested documents, or of flat feed rows.
+    If a ``database`` is given, the KPI table is published there as well. An action replaces its tables whole, so
+    running it again is always safe. Any failure is raised.
     """
 
     zones: Zones
     listings: str = ARCHIVE
+    database: Database | None = None
 
     def run(self, *actions: str) -> list[str]:
         """Run the named actions in the given order, and return the names of the tables that they wrote."""
@@ -54,6 +58,8 @@ class ZoneBuild:
         for action, zone, tables_of in stages:
             tables = tables_of()
             zone.store_all(tables)
+            if self.database and KPI_TABLE in tables:
+                self.database.overwrite(KPI_TABLE, zone.read(KPI_TABLE))
             log.info("Action %s wrote %s to %s.", action, ", ".join(tables), zone.path)
             written |= tables
         return list(written)
@@ -71,6 +77,10 @@ class ZoneBuild:
                 self.run(action)
                 journal.publish(record, completed=[*completed, action])
 
+    @cached_property
+    def _is_nested(self) -> bool:
+        return "value" in self.zones.persistent.read(self.listings).columns
+
     def _stage(self, action: str) -> tuple[Zone, Callable[[], _Tables]]:
         stages = {
             "merge-lookups": (self.zones.formatted, self._merged_lookups),
@@ -95,13 +105,14 @@ class ZoneBuild:
     def _typed_tables(self) -> _Tables:
         read = self.zones.persistent.read
         tables = {statistic.name: statistic.typed(read(statistic.input_table)) for statistic in STATISTICS}
-        if self.listings == ARCHIVE:
-            return tables | {"listing_documents": impose_schema(read(ARCHIVE), schemas.LISTING_DOCUMENT)}
-        return tables | {"listing_sightings": impose_schema(with_day(read(self.listings)), schemas.LISTING)}
+        listings = read(self.listings)
+        if self._is_nested:
+            return tables | {"listing_documents": impose_schema(numbered(listings), schemas.LISTING_DOCUMENT)}
+        return tables | {"listing_sightings": impose_schema(with_day(listings), schemas.LISTING)}
 
     def _distinct_tables(self) -> _Tables:
         read = self.zones.formatted.read
-        if self.listings == ARCHIVE:
+        if self._is_nested:
             sightings = flatten_documents(read("listing_documents"), keep_null_elements=True).drop("sighting_id")
         else:
             sightings = read("listing_sightings")

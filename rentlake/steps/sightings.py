@@ -43,6 +43,11 @@ def daily_prices(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("property_code", "date").agg(F.max_by("price", "row_id").alias("price"))
 
 
+def numbered(documents: DataFrame) -> DataFrame:
+    """The listing documents with a ``doc_no``. Those of a JSON export have none, and get a hash of their content."""
+    return documents if "doc_no" in documents.columns else documents.withColumn("doc_no", F.xxhash64("_id", "value"))
+
+
 def flatten_documents(documents: DataFrame, keep_null_elements: bool = False) -> DataFrame:
     """One row per listing in the nested documents, with ``doc_no``, ``pos``, ``sighting_id`` and ``date``."""
     dated = documents.withColumn("date", parse_day(F.col("_id")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.dates import folder_day, folder_label
 from rentlake.operators.casting import impose_schema
+from rentlake.operators.joins import join_dimension
 from rentlake.operators.nesting import nest_in_place
 from rentlake.operators.stacking import stack_by_name
 from rentlake.schemas import LISTING_FIELDS, SNAPSHOT_FILES
@@ -41,10 +42,15 @@ def folder_inventory(files: DataFrame, rows: DataFrame | None = None) -> DataFra
     return per_folder.withColumn("snapshot_date", folder_day()).withColumn("skip_reason", skip_reason)
 
 
+def join_by_file(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Join feed rows to a table with at most one row per ``folder`` and ``file_name``."""
+    return join_dimension(rows, files, ["folder", "file_name"], how, spread_by=["row_id"])
+
+
 def accepted_rows(rows: DataFrame, inventory: DataFrame) -> DataFrame:
     """The rows that lie in the Parquet file of a valid folder, with their ``snapshot_date``."""
     valid = inventory.where(F.col("skip_reason").isNull())
-    return rows.join(valid.select("folder", "file_name", "snapshot_date"), ["folder", "file_name"])
+    return join_by_file(rows, valid.select("folder", "file_name", "snapshot_date"), "inner")
 
 
 def gathered_by_date(rows: DataFrame) -> DataFrame:
@@ -55,7 +61,7 @@ def gathered_by_date(rows: DataFrame) -> DataFrame:
 def with_arrival(rows: DataFrame, files: DataFrame, before: date) -> DataFrame:
     """``rows`` with ``arrived``: whether their file is known to have come ``before`` the start of a day."""
     early = files.where(F.col("arrived_at").cast("date") < before).selectExpr("folder", "file_name", "true AS arrived")
-    return rows.join(early, ["folder", "file_name"], "left").fillna(False, "arrived")
+    return join_by_file(rows, early, "left").fillna(False, "arrived")
 
 
 def nest_snapshots(rows: DataFrame, inventory: DataFrame, per_document: int = LISTINGS_PER_DOCUMENT) -> DataFrame:
@@ -65,7 +71,7 @@ def nest_snapshots(rows: DataFrame, inventory: DataFrame, per_document: int = LI
     with the same ``_id``. A file without rows gives one empty document.
     """
     exported = inventory.where("parquet_files = 1")
-    listings = rows.join(exported, ["folder", "file_name"], "left_semi")
+    listings = join_by_file(rows, exported.select("folder", "file_name"), "left_semi")
     filled = nest_in_place(listings, "folder", F.struct(*LISTING_FIELDS), per_document)
     empty = exported.where("file_listings = 0").select("folder", F.array())
     return filled.union(empty).select(folder_label().alias("_id"), "value")

@@ -73,7 +73,7 @@ def _tallies(shares: DataFrame, sign: int) -> DataFrame:
     """What ``shares`` add to their neighbourhoods, or with a negative ``sign`` take from them.
 
     Prices are summed apart by their ``magnitude``, in steps of a thousand. In a single running sum, one absurd price
-    would round the real ones away, and withdrawing it would not bring them back.
+    would swallow the real ones, and withdrawing it would not bring them back.
     """
     return shares.dropna(subset="neighborhood_id").select(
         "neighborhood_id",

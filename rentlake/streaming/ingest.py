@@ -15,7 +15,7 @@ from rentlake.schemas import LISTING, LISTING_FIELDS
 from rentlake.session import side_by_side
 from rentlake.sources.zones import Zone
 from rentlake.steps.sightings import RECENCY, dated_sightings
-from rentlake.steps.snapshots import folder_inventory, gathered_by_date
+from rentlake.steps.snapshots import folder_inventory, gathered_by_date, join_by_file
 from rentlake.streaming.batches import batch_progress, for_each_batch, lacks_batch
 
 QUARANTINE = "quarantined_listings"
@@ -35,7 +35,7 @@ def land_snapshots(stream: DataFrame, snapshot_files: DataFrame, zone: Zone) ->
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("snapshot_date", folder_day())
-        judged = dated.join(good_files, ["folder", "file_name"], "left").withColumn("reason", reason).drop("good_file")
+        judged = join_by_file(dated, good_files, "left").withColumn("reason", reason).drop("good_file")
         outputs = {
             landing: gathered_by_date(judged.where("reason IS NULL").drop("reason")),
             quarantine: judged.where("reason IS NOT NULL"),

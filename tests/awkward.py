@@ -57,6 +57,7 @@ _INTEGERS = ["1", "2", "3", "-1", "+4", " 5", "6\n", "\x0b7", "007", "", "bj", "
 _DECIMALS = ["900", "1250.5", " 7e2\t", ".5", "800.", "-0", "1e999", "NaN", "Infinity", "1d", "0x1p3", "1,5", "", None]
 _DAYS = ["2022_11_30", "2022_12_01", "2022_12_15", "2022_12_30", "2022_12_31", "2023_02_01", "2023_03_01", "2024_02_29"]
 _NO_DAYS = ["2023_02_29", "2023-01-05", "2023_1_5__", "0000_01_01", "٢٠٢٣_01_05", "2023_01_055", " 2023_01_05", ""]
+_CODES = [None, "", " ", "7", "07", "a", "A", "é"]
 _COUNTS = [0, 1, 2, 3, 4, 1, 2, 3, -1, 2**31, None]
 _FLAGS = [True, False] * 12 + [None]
 _ARRIVALS = [datetime(2022, 12, 31, 23, 59, 59), datetime(2023, 1, 1), datetime(2023, 3, 1), None]
@@ -73,7 +74,7 @@ def awkward_tables(seed=1):
 
     def listing():
         return {field.name: pick(_FLAGS) for field in FEED_LISTING if field.dataType == FLAG} | {
-            "property_code": pick(["hot", pick([None, "", " ", "7", "07", "a", "A", "é"]), *[f"p{pick(range(150))}"] * 2]),
+            "property_code": pick(["hot", pick(_CODES), *[f"p{pick(range(150))}"] * 2]),
             "external_reference": pick([None, "", None, f"x{pick(range(150))}"]),
             "thumbnail": pick([None, "", None, f"x{pick(range(150))}"]),
             "address": pick([None, pick(streets), pick(streets).upper() + "a, 4, b", ", 5"]),

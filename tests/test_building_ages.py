@@ -15,7 +15,7 @@ from tests.support import rows_of, settings, write_tables
 
 HEADER = "\ufeffyear,district_code,district_name,neighborhood_code,neighborhood_name,census_block,age"
 FILES = {
-    "2018_ages.csv": ["1999,1,Centre,7,Ribera,1,10", "1999,1,Centre,7,Ribera,1,20", "", '2018,,"a, ""b""",07, x ,1, 5 '],
+    "2018_ages.csv": [*(f"1999,1,Centre,7,Ribera,1,{age}" for age in (10, 20)), "", '2018,,"a, ""b""",07, x ,1, 5 '],
     "2020_ages.csv": ["2020,1,Centre,7,Ribera,1,n/d"] * 2 + ["2020,1,Centre,7", "2020,1,Centre,7,Ribera,1,30,extra"],
     "2023_ages.csv": ["2023,1,short,7", "2023,2,Gràcia,7,la Riberà,1,n/d", "2023,3,Other,7,Other,1,1"],
     "draft_ages.csv": ["2018,1,Centre,7,Ribera,1,999"],
@@ -66,7 +66,8 @@ def test_each_code_gets_one_document_with_every_year_and_its_first_names(spark,
 
 
 def test_the_first_name_wins_also_when_a_file_is_read_in_many_blocks(spark, tmp_path, zones):
-    files = {"2018.csv": FILES["2018_ages.csv"][:1], "2023.csv": [f"2023,1,Centre,7,name {n},1,1" for n in range(300, 0, -1)]}
+    names = [f"2023,1,Centre,7,name {number},1,1" for number in range(300, 0, -1)]
+    files = {"2018.csv": FILES["2018_ages.csv"][:1], "2023.csv": names}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         series = prepare_building_files(spark, write_files(tmp_path / "csv", files), zones, years=[2018])
     assert rows_of(series, "neigh_name") == [("name 300",)]

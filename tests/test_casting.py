@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from rentlake.operators.casting import impose_schema, trim_column_names
+from rentlake.schemas import LISTING_DOCUMENT
 
 DECLARED = "floor int, info array<struct<year: int, rfd: double, source: struct<office: string, table: string>>>"
 
@@ -18,6 +19,12 @@ def test_nested_fields_match_by_name_at_every_depth(spark):
     ]
 
 
+def test_a_nested_field_may_come_in_camel_case(spark):
+    documents = spark.sql("SELECT array(struct(true AS has3DTour, 7L AS numPhotos, 'a' AS propertyCode)) AS value")
+    (listing,) = impose_schema(documents, LISTING_DOCUMENT).first().value
+    assert (listing.has_3d_tour, listing.num_photos, listing.property_code, listing.price) == (True, 7, "a", None)
+
+
 def test_null_and_empty_lists_and_null_elements_stay(spark):
     rows = imposed(spark, [(None,), ([],), ([None],)], "info array<struct<year: bigint>>")
     assert [row["info"] for row in rows] == [None, [], [None]]

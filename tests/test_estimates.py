@@ -15,8 +15,9 @@ from tests.support import assert_same_table, rows_of, run_sql, sighting, write_t
 @pytest.fixture(scope="module")
 def crowded_data(tmp_path_factory):
     """One neighbourhood with more properties and prices than the sketches can hold."""
+    days = ["2023_01_01", "2023_02_01"]
     rows = [
-        sighting(n, f"p{n % 50_000}", f"2023_0{1 + n // 45_000}_01", neighborhood="Ribera", price=float(n * 7919 % 90_001))
+        sighting(n, f"p{n % 50_000}", days[n // 45_000], neighborhood="Ribera", price=float(n * 7919 % 90_001))
         for n in range(90_000)
     ]
     lookup = [{"_id": "N1", "neighborhood_name": "ribera"}]

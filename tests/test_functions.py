@@ -77,7 +77,8 @@ def test_a_band_is_the_multiple_below(spark):
     ],
 )
 def test_correlation_uses_finite_pairs_and_needs_both_sides_to_vary(spark, pairs, expected):
-    assert spark.createDataFrame(pairs, "x double, y double").agg(correlation(F.col("x"), F.col("y"))).first()[0] == expected
+    rows = spark.createDataFrame(pairs, "x double, y double")
+    assert rows.agg(correlation(F.col("x"), F.col("y"))).first()[0] == expected
 
 
 def test_error_metrics_skip_rows_without_a_prediction(spark):

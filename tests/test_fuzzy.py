@@ -85,7 +85,8 @@ def test_matching_never_overwrites_a_column(spark):
 
 def test_texts_share_a_pattern_exactly_if_they_are_one_edit_apart(spark):
     long = "".join(random.Random(6).choices("ab", k=140))
-    edited = [long[:at] + new + long[at + gone :] for at in (0, 63, 64, 65, 128, 139) for new, gone in [("x", 1), ("x", 0), ("", 1)]]
+    edits = [("x", 1), ("x", 0), ("", 1)]
+    edited = [long[:at] + new + long[at + gone :] for at in (0, 63, 64, 65, 128, 139) for new, gone in edits]
     texts = sorted({long, *edited, *random_names(7, 80, longest=4), "1:", ":1", "1"})
     patterns = one_edit_patterns(small_table(spark, [(text,) for text in texts], "text string"), "text", "text")
     sharing = patterns.join(patterns.toDF("other", "value"), "value").where("node < other").drop("value").distinct()

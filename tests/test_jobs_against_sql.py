@@ -21,7 +21,8 @@ def test_job_gives_the_rows_of_its_sql(spark, all_data, job):
 
 def test_only_jobs_with_tests_of_their_own_lack_sql():
     on_raw_files = {"land_snapshot_tree", "load_building_files", "prepare_building_files", "listing_schema_drift"}
-    estimates = {"approx_distinct_properties", "approx_price_quantiles", "sample_listings_for_plots", "split_train_test"}
+    estimates = {"approx_distinct_properties", "approx_price_quantiles"}
+    draws = {"sample_listings_for_plots", "split_train_test"}
     with_a_forest = {name for name, job in jobs().items() if job.__module__.endswith(("training", "evaluation"))}
     lacking = {name for name, job in jobs().items() if not sql_of(job)}
-    assert lacking == on_raw_files | estimates | with_a_forest | {"publish_from_feed"}
+    assert lacking == on_raw_files | estimates | draws | with_a_forest | {"publish_from_feed"}

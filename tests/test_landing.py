@@ -38,9 +38,8 @@ def test_only_folders_with_one_parquet_file_and_a_date_land(spark, tree, zones,
 
     landed = land_snapshot_tree(spark, str(tree), zones)
 
-    assert rows_of(landed, "row_id", "snapshot_date", "file_name", "floor") == [
-        (row_id, date(2023, 1, 1), name, "bj") for row_id, name in [(1, "a.parquet"), (2, "a.parquet"), (4, "b c.parquet")]
-    ]
+    assert rows_of(landed, "row_id", "file_name") == [(1, "a.parquet"), (2, "a.parquet"), (4, "b c.parquet")]
+    assert rows_of(landed, "snapshot_date", "floor") == [(date(2023, 1, 1), "bj")] * 3
     assert set(LISTING_FIELDS) < set(landed.columns)
     assert all("/snapshot_date=2023-01-01/" in file for file in landed.inputFiles())
     assert rows_of(zones.persistent.read(FOLDER_REPORT).dropna(subset="skip_reason"), "folder", "skip_reason") == [

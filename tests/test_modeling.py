@@ -1,6 +1,6 @@
 """The price model, judged on held-out listings, and its reports, recomputed from the predictions."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rentlake.inputs import FEED, Inputs
 from rentlake.inputs_sql import CURRENT_LISTINGS
 from rentlake.modeling import evaluation, training
-from rentlake.modeling.features import FEATURES, FLAGS, NUMERIC, fit_encoding, with_features
+from rentlake.modeling.features import CATEGORICAL, FEATURES, FLAGS, NUMERIC, fit_encoding, with_features
 from rentlake.modeling.forest import MODEL_NAME, ForestShape, PriceModel
 from rentlake.modeling.preparation_sql import FEATURE_ROWS
 from rentlake.plans.builds import ALL_ACTIONS, ZoneBuild
@@ -24,16 +24,27 @@ from tests.support import assert_same_table, rows_of, run_sql
 USABLE = f"(FROM {FEATURE_ROWS} WHERE complete AND isfinite(price))"
 
 
-@pytest.fixture(scope="module")
-def trained_zones(spark, tmp_path_factory):
-    return Zones.under(spark, str(tmp_path_factory.mktemp("trained")))
+@dataclass
+class Trained:
+    """A model saved in ``zones``, and the usable ``rows`` of ``data`` with their split, prediction and error."""
 
+    data: str
+    zones: Zones
+    rows: pd.DataFrame
+    # The awkward rows have random prices, so accuracy can only be asked of the sample data.
+    can_learn: bool
 
-@pytest.fixture(scope="module")
-def scored(spark, sample_data, trained_zones):
-    listings = training.train_price_model(spark, sample_data, trained_zones).toPandas()
-    places = run_sql(f"SELECT _id, neighborhood_id FROM {USABLE}", sample_data).to_pandas()
-    return listings.merge(places, how="outer").assign(error=lambda rows: rows.prediction - rows.price)
+    def split(self, name):
+        return self.rows[self.rows.split == name]
+
+
+@pytest.fixture(scope="module", params=["sample_data", "awkward_data"])
+def trained(spark, tmp_path_factory, request):
+    data, zones = request.getfixturevalue(request.param), Zones.under(spark, str(tmp_path_factory.mktemp("trained")))
+    listings = training.train_price_model(spark, data, zones).toPandas()
+    places = run_sql(f"SELECT _id, neighborhood_id FROM {USABLE}", data).to_pandas()
+    rows = listings.merge(places, how="outer").assign(error=lambda rows: rows.prediction - rows.price)
+    return Trained(data, zones, rows, can_learn=request.param == "sample_data")
 
 
 def r_squared(rows):
@@ -48,102 +59,113 @@ def made_up_features(spark, rows, neighborhoods):
     return spark.range(rows).selectExpr(*varying, *constants)
 
 
-def test_the_forest_learns_from_seven_tenths_of_the_usable_listings(sample_data, scored):
-    usable = run_sql(f"SELECT _id, price FROM {USABLE} ORDER BY _id", sample_data).to_pandas()
-    pd.testing.assert_frame_equal(scored[["_id", "price"]].sort_values("_id", ignore_index=True), usable)
-    train, test = scored[scored.split == "train"], scored[scored.split == "test"]
-    assert len(train) + len(test) == len(scored)
-    assert abs(len(train) / len(scored) - 0.7) <= 2 / len(scored) ** 0.5
-    assert scored.prediction.between(train.price.min(), train.price.max()).all()
-    assert r_squared(test) >= 0.6
+def test_the_forest_learns_from_seven_tenths_of_the_usable_listings(trained):
+    rows, train, test = trained.rows, trained.split("train"), trained.split("test")
+    usable = run_sql(f"SELECT _id, price FROM {USABLE} ORDER BY _id", trained.data).to_pandas()
+    pd.testing.assert_frame_equal(rows[["_id", "price"]].sort_values("_id", ignore_index=True), usable)
+    assert len(train) + len(test) == len(rows)
+    assert abs(len(train) / len(rows) - 0.7) <= 2 / len(rows) ** 0.5
+    assert rows.prediction.between(train.price.min(), train.price.max()).all()
+    if trained.can_learn:
+        assert r_squared(test) >= 0.6
 
 
-def test_the_saved_model_has_its_shape_and_its_report(spark, sample_data, scored, trained_zones):
-    zone = trained_zones.exploitation
+def test_the_saved_model_has_its_shape_and_its_report(spark, trained):
+    zone = trained.zones.exploitation
     forest = PriceModel.load(zone).forest
     report = Manifests(spark, f"{zone.path}/{MODEL_NAME}").current()["report"]
     assert (forest.getNumTrees, forest.getMaxDepth()) == (20, 5)
-    assert report["dropped_rows"] == run_sql(f"FROM {FEATURE_ROWS}", sample_data).num_rows - len(scored)
-    assert report["r2"] == pytest.approx(r_squared(scored[scored.split == "test"]))
+    assert report["dropped_rows"] == run_sql(f"FROM {FEATURE_ROWS}", trained.data).num_rows - len(trained.rows)
+    assert report["r2"] == pytest.approx(r_squared(trained.split("test")))
 
 
-def test_the_loaded_model_scores_every_complete_listing_as_it_did_before_saving(spark, sample_data, scored, trained_zones):
+def test_the_loaded_model_scores_every_complete_listing_as_it_did_before_saving(spark, trained):
     for _ in range(2):
-        predicted = training.predict_prices(spark, sample_data, trained_zones)
-    expected = run_sql(f"SELECT _id, neighborhood_id, price, complete FROM {FEATURE_ROWS}", sample_data)
+        predicted = training.predict_prices(spark, trained.data, trained.zones)
+    expected = run_sql(f"SELECT _id, neighborhood_id, price, complete FROM {FEATURE_ROWS}", trained.data)
     assert_same_table(predicted.drop("prediction").toArrow(), expected)
     rows = predicted.toPandas().set_index("_id")
     assert (rows.prediction.notna() == rows.complete).all()
-    assert list(rows.prediction[scored["_id"]]) == list(scored.prediction)
-
-
-def test_predicting_without_a_saved_model_fails_clearly(spark, sample_data, zones):
-    with pytest.raises(FileNotFoundError, match="Train one first"):
-        training.predict_prices(spark, sample_data, zones)
+    assert list(rows.prediction[trained.rows["_id"]]) == list(trained.rows.prediction)
 
 
-def test_the_evaluation_covers_the_test_rows_only(spark, sample_data, scored):
-    train, test = scored[scored.split == "train"], scored[scored.split == "test"]
+def test_the_evaluation_covers_the_test_rows_only(spark, trained):
+    train, test = trained.split("train"), trained.split("test")
     mse, baseline = (test.error**2).mean(), ((test.price - train.price.mean()) ** 2).mean() ** 0.5
-    expected = (len(scored), len(train), len(test), mse**0.5, test.error.abs().mean(), mse, r_squared(test), baseline)
-    assert rows_of(evaluation.evaluate_price_model(spark, sample_data)) == [pytest.approx(expected)]
-    assert mse**0.5 < baseline
+    sizes = len(trained.rows), len(train), len(test)
+    expected = (*sizes, mse**0.5, test.error.abs().mean(), mse, r_squared(test), baseline)
+    assert rows_of(evaluation.evaluate_price_model(spark, trained.data)) == [pytest.approx(expected)]
+    if trained.can_learn:
+        assert mse**0.5 < baseline
 
 
-def test_predictions_rise_with_the_price_bin(spark, sample_data, scored):
-    bins = evaluation.actual_vs_predicted_bins(spark, sample_data).toPandas().set_index("price_bin").sort_index()
-    tested = scored.assign(prediction=scored.prediction.where(scored.split == "test"))
+def test_predictions_rise_with_the_price_bin(spark, trained):
+    bins = evaluation.actual_vs_predicted_bins(spark, trained.data).toPandas().set_index("price_bin").sort_index()
+    tested = trained.rows.assign(prediction=trained.split("test").prediction)
     summaries = {"price": ["count", "min", "max"], "prediction": ["count", "min", "mean", "max"]}
     expected = tested.groupby(tested.price // 250 * 250).agg(summaries)
     np.testing.assert_allclose(bins.reset_index(), expected.reset_index(names="price_bin"))
-    filled = bins[bins.test_rows >= 20]
-    assert np.corrcoef(filled.index, filled.mean_prediction)[0, 1] >= 0.9
+    if trained.can_learn:
+        filled = bins[bins.test_rows >= 20]
+        assert np.corrcoef(filled.index, filled.mean_prediction)[0, 1] >= 0.9
 
 
-def test_errors_by_neighborhood_add_up_from_the_predictions(spark, sample_data, scored):
-    errors = evaluation.price_error_by_neighborhood(spark, sample_data).toPandas().set_index("neighborhood_id")
-    error = scored.error.where(scored.split == "test")
-    rows = scored.assign(error=error, absolute=error.abs(), squared=error**2)
+def test_errors_by_neighborhood_add_up_from_the_predictions(spark, trained):
+    errors = evaluation.price_error_by_neighborhood(spark, trained.data).toPandas().set_index("neighborhood_id")
+    error = trained.split("test").error
+    rows = trained.rows.assign(error=error, absolute=error.abs(), squared=error**2)
     summaries = {"price": ["count", "mean"], "error": ["count", "mean"], "absolute": "mean", "squared": "mean"}
     expected = rows.groupby("neighborhood_id").agg(summaries)
     np.testing.assert_allclose(errors.sort_index().assign(rmse=errors.rmse**2), expected)
-    assert error.abs().mean() < scored.price.mean() / 4
+    if trained.can_learn:
+        assert error.abs().mean() < rows.price.mean() / 4
 
 
-def test_size_is_among_the_most_important_features(spark, sample_data):
-    ranked = evaluation.feature_importances(spark, sample_data).toPandas().set_index("feature")
+def test_size_is_among_the_most_important_features(spark, trained):
+    ranked = evaluation.feature_importances(spark, trained.data).toPandas().set_index("feature")
     assert list(ranked.sort_values("position").index) == FEATURES
     assert list(ranked.sort_values(["importance", "position"], ascending=[False, True])["rank"]) == list(range(1, 18))
     assert ranked.importance.sum() == pytest.approx(1)
-    assert ranked["rank"]["size"] <= 3 and ranked["rank"]["size"] < ranked["rank"][FLAGS].min()
+    if trained.can_learn:
+        assert ranked["rank"]["size"] <= 3 and ranked["rank"]["size"] < ranked["rank"][FLAGS].min()
 
 
-def test_tuning_saves_the_shape_with_the_lowest_error(spark, sample_data, scored, zones):
-    results = training.tune_price_model(spark, sample_data, zones).toPandas()
+def test_tuning_saves_the_shape_with_the_lowest_error(spark, trained, zones):
+    results = training.tune_price_model(spark, trained.data, zones).toPandas()
     (chosen,) = results[results.chosen].itertuples()
     forest = PriceModel.load(zones.exploitation).forest
     assert sorted(zip(results.trees, results.depth)) == [(20, 5), (20, 8), (40, 5), (40, 8)]
-    assert set(results.usable_rows) == {len(scored)}
+    assert set(results.usable_rows) == {len(trained.rows)}
     assert chosen.mean_rmse == results.mean_rmse.min()
-    assert results.mean_rmse.max() < 0.65 * scored.price.std()
     assert (forest.getNumTrees, forest.getMaxDepth()) == (chosen.trees, chosen.depth)
+    if trained.can_learn:
+        assert results.mean_rmse.max() < 0.65 * trained.rows.price.std()
 
 
-def test_a_model_of_earlier_listings_predicts_later_ones(spark, sample_data):
-    later = training.backtest_price_model(spark, sample_data, cutoff=date(2023, 2, 1))
-    dates = f"(SELECT property_code AS _id, date FROM {CURRENT_LISTINGS} WHERE date >= '2023-02-01')"
-    expected = run_sql(f"SELECT _id, date, price FROM {USABLE} JOIN {dates} USING (_id)", sample_data)
-    assert_same_table(later.select("_id", "date", "price").toArrow(), expected)
-    rows = later.toPandas()
+def test_a_model_of_earlier_listings_predicts_the_later_ones_whose_categories_it_knows(spark, trained):
+    cutoff = date(2023, 2, 1)
+    dated = f"FROM {USABLE} JOIN (SELECT property_code AS _id, date FROM {CURRENT_LISTINGS}) USING (_id)"
+    usable = run_sql(dated, trained.data).to_pandas().set_index("_id").sort_index()
+    earlier, later = usable[usable.date < cutoff], usable[usable.date >= cutoff]
+    known = later[CATEGORICAL].isin(earlier[CATEGORICAL].to_dict("list")).all(axis=1)
+
+    rows = training.backtest_price_model(spark, trained.data, cutoff).toPandas().set_index("_id").sort_index()
+    pd.testing.assert_frame_equal(rows.drop(columns="prediction"), later[["date", "price"]].assign(known=known))
     assert (rows.prediction.notna() == rows.known).all()
-    assert r_squared(rows[rows.known]) >= 0.6
+    if trained.can_learn:
+        assert r_squared(rows[rows.known]) >= 0.6
 
 
-def test_neither_test_prices_nor_the_order_of_rows_influence_the_model(spark, sample_data, scored):
-    features = training.split_features(Inputs(spark, sample_data).model_table())
+def test_neither_test_prices_nor_the_order_of_rows_influence_the_model(spark, trained):
+    features = training.split_features(Inputs(spark, trained.data).model_table())
     spoiled = features.withColumn("price", F.expr("IF(split = 'test', 1e9, price)")).repartition(7)
     predicted = training.train(spoiled).score(features.dropna(subset="split"))
-    assert dict(rows_of(predicted, "_id", "prediction")) == dict(zip(scored["_id"], scored.prediction))
+    assert dict(rows_of(predicted, "_id", "prediction")) == dict(zip(trained.rows["_id"], trained.rows.prediction))
+
+
+def test_predicting_without_a_saved_model_fails_clearly(spark, sample_data, zones):
+    with pytest.raises(FileNotFoundError, match="Train one first"):
+        training.predict_prices(spark, sample_data, zones)
 
 
 @pytest.mark.parametrize(("rows", "neighborhoods"), [(3000, 150), (1, 1), (3, 3)])

@@ -43,7 +43,8 @@ def test_only_newer_rows_displace_stored_ones(spark):
 
 
 def test_copies_agree_in_nulls_and_nan_but_a_null_struct_is_not_an_empty_one(spark):
-    rows = spark.createDataFrame([(None,), (None,), ((None,),), *[((float("nan"),),)] * 3], "parking struct<price: double>")
+    spaces = [None, None, {"price": None}, *[{"price": float("nan")}] * 3]
+    rows = spark.createDataFrame([(space,) for space in spaces], "parking struct<price: double>")
     assert rows_of(count_copies(rows, ["parking"]), "copies") == [(1,), (2,), (3,)]
 
 
@@ -55,7 +56,8 @@ def test_stacking_by_position_takes_the_first_names_and_refuses_another_width(sp
 
 
 def test_stacking_by_name_fills_missing_columns(spark):
-    assert rows_of(stack_by_name([spark.sql("SELECT 1 AS a, 2 AS b"), spark.sql("SELECT 3 AS b")])) == [(None, 3), (1, 2)]
+    stacked = stack_by_name([spark.sql("SELECT 1 AS a, 2 AS b"), spark.sql("SELECT 3 AS b")])
+    assert rows_of(stacked) == [(None, 3), (1, 2)]
 
 
 def test_placeholders_give_an_empty_group_its_row(sightings):
@@ -69,7 +71,8 @@ def test_components_are_the_chains_stars_and_single_nodes_that_went_in(spark):
     couples = list(zip(pairs[::2], pairs[1::2]))
     links = [*zip(chain, chain[1:]), *((node, star[0]) for node in star), *couples, *couples]
     members = F.sort_array(F.collect_list("node")).alias("members")
-    found = connected_components(spark.range(700).toDF("node"), small_table(spark, links, "node long, other long"), members)
+    graph = spark.range(700).toDF("node"), small_table(spark, links, "node long, other long")
+    found = connected_components(*graph, members)
     groups = [chain, star, *couples, *([node] for node in singles)]
     assert rows_of(found, "node", "members") == sorted((node, sorted(group)) for group in groups for node in group)
 
@@ -95,7 +98,8 @@ def test_the_median_is_exact_however_coarse_the_sketch(spark, accuracy):
 
 
 def test_nesting_keeps_every_row_and_bounds_every_list(spark):
-    rows = spark.range(0, 1000, 1, 3).selectExpr("CASE id % 7 WHEN 0 THEN 'é' WHEN 1 THEN NULL ELSE 'hot' END AS key", "id")
+    key = "CASE id % 7 WHEN 0 THEN 'é' WHEN 1 THEN NULL ELSE 'hot' END AS key"
+    rows = spark.range(0, 1000, 1, 3).selectExpr(key, "id")
     nested = nest_in_place(rows, "key", F.struct("id"), max_length=50)
     assert nested.agg(F.max(F.size("value"))).first()[0] == 50
     assert rows_of(nested.select("key", F.inline("value"))) == rows_of(rows)
@@ -117,5 +121,6 @@ def test_random_choices_follow_from_key_and_seed_alone(spark):
 def test_the_weights_of_a_sample_restore_the_size_of_each_stratum(spark):
     rows = spark.range(1003).selectExpr("id", "IF(id < 3, 'small', 'large') AS stratum")
     sample = stratified_sample(rows, "stratum", "id", size=50, seed=1)
-    totals = sample.groupBy("stratum").agg(F.count_distinct("id"), F.count_distinct("slot"), F.max("slot"), F.sum("weight"))
+    slots = F.count_distinct("slot"), F.max("slot")
+    totals = sample.groupBy("stratum").agg(F.count_distinct("id"), *slots, F.sum("weight"))
     assert rows_of(totals) == [("large", 50, 50, 50, 1000.0), ("small", 3, 3, 3, 3.0)]

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from rentlake.inputs import Inputs
-from rentlake.plans import builds, documents, exploitation, listings, lookups, reconciliation
+from rentlake.plans import builds, documents, exploitation, landing, listings, lookups, reconciliation
 from rentlake.plans.builds_sql import RUN_FORMATTING_ACTIONS
 from rentlake.plans.exploitation import KPI_TABLE, MODEL_TABLE
 from rentlake.plans.exploitation_sql import BUILD_MODEL_TABLE, PUBLISH_KPI_TABLE
@@ -56,7 +56,8 @@ def test_typed_listings_are_stored_with_every_declared_field(spark, awkward_data
 
 
 def test_typing_keeps_undeclared_columns_and_accepts_padded_names(spark, tmp_path, zones):
-    spark.sql("SELECT 1L AS _id, 'Ribera' AS `neigh_name `, 'census' AS origin").write.parquet(f"{tmp_path}/income_docs.parquet")
+    delivered = spark.sql("SELECT 1L AS _id, 'Ribera' AS `neigh_name `, 'census' AS origin")
+    delivered.write.parquet(f"{tmp_path}/income_docs.parquet")
     documents.fix_income_types(spark, str(tmp_path), zones)
     assert rows_of(zones.formatted.read("income"), "_id", "neigh_name", "origin") == [(1, "Ribera", "census")]
 
@@ -68,6 +69,18 @@ def test_the_formatting_actions_can_run_one_by_one_and_then_again(spark, awkward
     assert_same_table(sizes.toArrow(), run_sql(RUN_FORMATTING_ACTIONS, awkward_data))
 
 
+def test_exported_documents_lead_to_the_same_cleaned_listings_as_the_landed_rows(spark, awkward_data, zones):
+    def cleaned():
+        return zones.formatted.read("listings_cleaned").select("_id", "date", *OTHER_LISTING_FIELDS).toArrow()
+
+    builds.rebuild_all_zones(spark, awkward_data, zones)
+    from_rows = cleaned()
+    landing.export_snapshot_documents(spark, awkward_data, zones, per_document=7)
+    builds.ZoneBuild(zones, landing.SNAPSHOT_DOCUMENTS).run("fix-types", "drop-duplicates")
+    assert "doc_no" in zones.formatted.read("listings_cleaned").columns
+    assert_same_table(cleaned(), from_rows)
+
+
 def test_an_unknown_action_is_refused_before_anything_is_written(spark, awkward_data, zones):
     with pytest.raises(ValueError, match="Unknown action 'polish'"):
         builds.ZoneBuild(replace(zones, persistent=Zone(spark, awkward_data))).run("merge-lookups", "polish")

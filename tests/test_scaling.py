@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentlake.inputs import Inputs
 from rentlake.operators.components import connected_components, links_by_shared_value
 from rentlake.operators.fuzzy import NameLookup
-from rentlake.operators.joins import hot_keys, salted_join, splittable
+from rentlake.operators.joins import hot_keys, join_dimension, salted_join, splittable
 from rentlake.operators.keys import rows_at_max, unseen_rows
 from rentlake.plans import curation, documents, history, kpis, market
 from rentlake.steps.snapshots import folder_inventory, nest_snapshots
@@ -71,6 +71,16 @@ def test_a_join_that_salting_would_change_is_refused(lopsided):
         salted_join(lopsided, lopsided.selectExpr("bigint(day) AS day"), ["day"], "inner", ["id"])
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (1000, False)])
+def test_a_dimension_is_broadcast_only_below_the_limit(spark, lopsided, plan_of, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr("rentlake.operators.joins.MAX_BROADCAST_BYTES", limit)
+    dimension = spark.range(100).selectExpr("IF(id = 0, 'hot', string(id)) AS code", "id AS partner")
+    joined = join_dimension(lopsided, dimension, ["code"], "left", ["id"])
+    assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
+    assert joined.where("partner = 0").count() == ROWS // 3
+    assert largest_task_share(joined) <= 1 / 8
+
+
 def test_ties_and_unseen_rows_of_a_hot_key_are_shared_among_tasks(spark, lopsided):
     stored = spark.sql("SELECT 'elsewhere' AS code")
     for kept in (rows_at_max(lopsided, ["code"], "day", ["id"]), unseen_rows(lopsided, stored, "code", ["id"])):

@@ -1,18 +1,15 @@
-"""Tables, zones, the shared folder and the database sink."""
+"""Tables, zones and the shared folder."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrameWriter
 
 from rentlake.operators.lineage import materialize
 from rentlake.operators.stacking import small_table
-from rentlake.plans.exploitation import KPI_TABLE, publish_kpi_table
 from rentlake.session import shared_folder, side_by_side
 from rentlake.sources import tables
-from rentlake.sources.database import Database
 from rentlake.sources.tables import Manifests
 from rentlake.sources.zones import Zone
 from tests.support import files_under, rows_of
@@ -38,7 +35,8 @@ def test_a_table_can_be_replaced_by_its_own_rows_while_a_reader_keeps_the_old_on
 
 @pytest.mark.parametrize("write", ["replace", "append", "upsert"])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
-    failing = spark.range(0, 8, 1, 4).selectExpr("string(id) AS code", "int(IF(id = 7, raise_error('lost'), id)) AS price")
+    price = "int(IF(id = 7, raise_error('the last task fails'), id)) AS price"
+    failing = spark.range(0, 8, 1, 4).selectExpr("string(id) AS code", price)
     with pytest.raises(PySparkException):
         getattr(table, write)(failing, *([["code"]] if write == "upsert" else []), progress={"batch": 1})
     assert rows_of(table.read()) == [(None, 3), ("a", 1), ("b", 2)]
@@ -81,7 +79,8 @@ def test_of_two_writers_that_start_from_the_same_version_the_second_fails(spark,
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_a_zone_reads_delivered_tables_and_trims_their_column_names(spark, tmp_path, file_format):
-    spark.sql("SELECT 'Gràcia' AS `neigh_name `").write.save(f"{tmp_path}/income.{file_format}", file_format, header=True)
+    delivered = spark.sql("SELECT 'Gràcia' AS `neigh_name `")
+    delivered.write.save(f"{tmp_path}/income.{file_format}", file_format, header=True)
     assert rows_of(Zone(spark, str(tmp_path)).read("income"), "neigh_name") == [("Gràcia",)]
 
 
@@ -107,19 +106,3 @@ def test_a_failure_is_raised_only_once_its_sibling_actions_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, [lambda: 1 / 0, lambda: counts.append(spark.range(3).count())])
     assert counts == [3]
-
-
-@pytest.mark.parametrize(("dialect", "years_type"), [("postgresql", "array<int>"), ("mysql", "string")])
-def test_the_kpi_table_goes_to_the_database_instead_of_the_zone(spark, awkward_data, zones, monkeypatch, dialect, years_type):
-    writes = []
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *place, **how: writes.append((writer._df, place, how)))
-    # The address and the credentials are made up for the test; no connection is opened.
-    database = Database(f"jdbc:{dialect}://db.example/kpis", {"user": "tester", "password": "not-a-secret"})
-    published = publish_kpi_table(spark, awkward_data, zones, database)
-
-    ((rows, place, how),) = writes
-    assert (place, how["mode"], how["properties"]["user"]) == ((database.url, KPI_TABLE), "overwrite", "tester")
-    assert dict(rows.dtypes)["income_year"] == years_type
-    assert rows.count() == published.count() > 0
-    assert not zones.exploitation.table(KPI_TABLE).exists()
-    assert "not-a-secret" not in repr(database)

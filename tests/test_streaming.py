@@ -3,6 +3,8 @@
 What it has stored in the end must be what a single pass over all rows gives.
 """
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -55,7 +57,8 @@ def test_every_row_is_landed_or_quarantined_exactly_once(deliver, inputs, zone,
     files = inputs.read("snapshot_files")
     run_with_a_crash(deliver, lambda stream: ingest.land_snapshots(stream, files, zone), ingest.QUARANTINE, False)
     judged = f"""(
-        SELECT row_id, date AS snapshot_date, CASE WHEN NOT alone THEN 'bad_file' WHEN date IS NULL THEN 'bad_date' END reason
+        SELECT row_id, date AS snapshot_date,
+               CASE WHEN NOT alone THEN 'bad_file' WHEN date IS NULL THEN 'bad_date' END AS reason
         FROM (
             SELECT *, [file_name] = ARRAY(
                 SELECT file_name FROM snapshot_files WHERE folder = feed.folder AND file_name LIKE '%.parquet'
@@ -71,7 +74,7 @@ def test_every_row_is_landed_or_quarantined_exactly_once(deliver, inputs, zone,
 
 @pytest.mark.parametrize("published", [False, True])
 def test_one_real_sighting_per_property_and_day_is_passed_on(deliver, zone, awkward_data, published):
-    run_with_a_crash(deliver, lambda stream: ingest.pass_first_sightings(stream, zone), ingest.DISTINCT_SIGHTINGS, published)
+    run_with_a_crash(deliver, partial(ingest.pass_first_sightings, zone=zone), ingest.DISTINCT_SIGHTINGS, published)
     passed = zone.read(ingest.DISTINCT_SIGHTINGS).select("property_code", "date", "row_id", "price").toArrow()
     every = run_sql(f"SELECT property_code, date, row_id, price FROM {SIGHTINGS}", awkward_data)
     assert_same_table(passed.select([0, 1]), every.group_by(["property_code", "date"]).aggregate([]))
@@ -87,7 +90,8 @@ def test_the_current_listings_count_every_sighting_once(deliver, zone, awkward_d
 
 
 def test_a_replayed_batch_is_not_counted_twice(deliver, inputs, zone, awkward_data):
-    run_with_a_crash(deliver, lambda stream: figures.keep_daily_counts(stream, inputs.neighborhoods, zone), figures.DAILY_COUNTS)
+    job = partial(figures.keep_daily_counts, neighborhoods=inputs.neighborhoods, zone=zone)
+    run_with_a_crash(deliver, job, figures.DAILY_COUNTS)
     counts = f"""
         SELECT id AS neighborhood_id, date, count(*) AS sightings, avg({finite('price')}) AS mean_price
         FROM {FEED} LEFT JOIN {BEST_NEIGHBORHOOD} ON spelling = neighborhood
