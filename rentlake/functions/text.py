@@ -5,8 +5,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode block from U+0300 to U+036F.
-_COMBINING_MARKS = r"\p{InCombiningDiacriticalMarks}"
+# The accents that follow their letter as a character of their own.
+_COMBINING_MARKS = r"[\u0300-\u036F]"
 
 # The accented Latin letters from U+00C0 to U+017F, each with the plain letter it decomposes to.
 _PLAIN_LETTERS = {

@@ -26,14 +26,17 @@ MODEL_NAME = "price_model"
 _MIN_BINS = 64
 # With fewer rows, a tree's bootstrap sample can come out empty, and that tree would predict a rent of 0.
 _MIN_BOOTSTRAP_ROWS = 30
-# Every task sends a full set of histograms per tree level, so training is best done in few, large tasks.
-_ROWS_PER_TASK = (20_000, 1_000_000)
+_MAX_ROWS_PER_TASK = 1_000_000
 
 
 class ForestShape(NamedTuple):
     trees: int
     depth: int
 
+    @property
+    def nodes(self) -> int:
+        return self.trees * (2 ** (self.depth + 1) - 1)
+
 
 DEFAULT_SHAPE = ForestShape(trees=20, depth=5)
 
@@ -60,7 +63,7 @@ class PriceModel:
         if row_count == 0:
             return [cls(PipelineModel([encoding]))] * len(shapes)
 
-        encoded = encoding.transform(_in_fixed_order(rows, row_count))
+        encoded = encoding.transform(_in_fixed_order(rows, row_count, max(shape.nodes for shape in shapes)))
         categories = {name: len(labels) + 1 for name, labels in zip(INDEXES, encoding.labelsArray)}
         # Spark refuses a category with more values than there are rows. Its index is then split as a plain number.
         for name in [name for name, values in categories.items() if values > row_count]:
@@ -112,8 +115,10 @@ class PriceModel:
         return dict(zip(FEATURES, shares))
 
 
-def _in_fixed_order(rows: DataFrame, row_count: int) -> DataFrame:
-    """The forest draws its bootstrap samples by position, so a rerun or a retried task must find the same order."""
-    fewest, most = (ceil(row_count / size) for size in reversed(_ROWS_PER_TASK))
-    tasks = min(max(rows.sparkSession.sparkContext.defaultParallelism, fewest), most)
-    return rows.repartition(tasks, "_id").sortWithinPartitions("_id")
+def _in_fixed_order(rows: DataFrame, row_count: int, nodes: int) -> DataFrame:
+    """The forest draws its bootstrap samples by position, so a rerun or a retried task must find the same order.
+
+    Every task sends histograms for all ``nodes`` of the forest, which does not pay for fewer rows than that.
+    """
+    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(row_count / _MAX_ROWS_PER_TASK))
+    return rows.repartition(min(wanted, ceil(row_count / nodes)), "_id").sortWithinPartitions("_id")

@@ -40,9 +40,10 @@ def train(features: DataFrame, seed: int = DEFAULT_SEED) -> PriceModel:
 def train_and_save(features: DataFrame, zone: Zone, seed: int = DEFAULT_SEED) -> PriceModel:
     """Train the model, and save it with the number of rows that were dropped and its errors on the test rows."""
     model = train(features, seed)
-    sizes = features.selectExpr("count(split) AS usable_rows", "count_if(split IS NULL) AS dropped_rows")
-    errors = _errors(model, features.where(F.col("split") == "test"))
-    report = sizes.first().asDict() | errors.asDict()
+    counted = features.selectExpr("count(split) AS usable_rows", "count_if(split IS NULL) AS dropped_rows")
+    held_out = features.where(F.col("split") == "test")
+    sizes, errors = side_by_side(zone.spark, [counted.first, partial(_errors, model, held_out)])
+    report = sizes.asDict() | errors.asDict()
     log.info("Trained the price model: %s.", report)
     model.save(zone, report)
     return model
@@ -80,14 +81,16 @@ def tune_price_model(
     spark: SparkSession,
     data_dir: str,
     zones: Zones | None = None,
-    shapes: Sequence[ForestShape] = CANDIDATE_SHAPES,
+    shapes: Sequence[tuple[int, int]] = CANDIDATE_SHAPES,
     folds: int = 3,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cross-validate each forest shape, and save the best, refitted on all usable rows. Ties go to the smaller forest.
 
-    With too few rows to fill every fold, nothing is chosen and the saved model stays as it is.
+    A shape is a number of trees and their depth. With too few rows to fill every fold, nothing is chosen and the saved
+    model stays as it is.
     """
+    shapes = [ForestShape(*shape) for shape in shapes]
     fold = F.when(is_usable(), fold_number("_id", folds, seed))
     features = materialize(with_features(Inputs(spark, data_dir).model_table()).withColumn("fold", fold))
     usable, encoding = features.dropna(subset="fold"), fit_encoding(features)

@@ -17,7 +17,7 @@ from rentlake.operators.segments import close_pairs, cut_into_segments
 SMALL_ENTRIES = 256
 SMALL_TEXT = 100
 # At most this many spellings, none longer than SMALL_TEXT, are matched ahead of the rows.
-COMMON_SPELLINGS = 1000
+COMMON_SPELLINGS = 50_000
 
 type Keep = Literal["best", "all"]
 
@@ -73,9 +73,10 @@ class NameLookup:
             return self._match_names(spelled.withColumn("_name", name).drop("_spelling"), max_distance, prefix, keep)
 
         matches = self._matches_in_row(max_distance, keep)
-        common = _common_spellings(seen_in.select(spelling).toDF("_spelling"))
-        answers = common.withColumn("_name", name).select("_spelling", matches.alias("_answer"))
-        answered = spelled.join(F.broadcast(answers), "_spelling", "left")
+        short = seen_in.select(spelling).toDF("_spelling").where(f"octet_length(_spelling) <= {SMALL_TEXT}")
+        answers = short.groupBy("_spelling").count().withColumn("_name", name).withColumn("_answer", matches)
+        commonest = answers.orderBy(F.desc("count")).limit(COMMON_SPELLINGS).select("_spelling", "_answer")
+        answered = spelled.join(F.broadcast(commonest), "_spelling", "left")
         named = answered.withColumn("_name", F.when(F.isnull("_answer"), name))
         return _with_matches(named, F.coalesce("_answer", matches), prefix).drop("_spelling", "_answer")
 
@@ -145,12 +146,11 @@ class NameLookup:
         return matches if keep == "all" else F.array(F.array_min(matches))
 
     def _matches_by_join(self, named: DataFrame, max_distance: int, keep: Keep) -> DataFrame:
-        names = materialize(named.selectExpr("_name AS name").dropna().distinct())
-        lowest_ids = materialize(self.entries.groupBy("candidate").agg(F.min("id").alias("id")))
-        pairs = close_pairs(names, lowest_ids.select("candidate"), max_distance)
+        pairs = close_pairs(named.selectExpr("_name AS name"), self.entries, max_distance)
         if keep == "all":
             matches = pairs.join(self.entries, "candidate").select("name", "distance", "id")
         else:
+            lowest_ids = splittable(self.entries.groupBy("candidate").agg(F.min("id").alias("id")))
             best = F.min(F.struct("distance", "id")).alias("best")
             matches = pairs.join(lowest_ids, "candidate").groupBy("name").agg(best).select("name", "best.*")
         # Once they are stored Spark knows their size, and broadcasts them only if that is small.
@@ -163,12 +163,6 @@ def _with_spelling(rows: DataFrame, spelling: Column | str, prefix: str) -> Data
     return rows.withColumn("_spelling", F.col(spelling) if isinstance(spelling, str) else spelling)
 
 
-def _common_spellings(spellings: DataFrame) -> DataFrame:
-    """The frequent spellings, from a sketch of fixed size. Which ones it reports has no bearing on any match."""
-    short = spellings.where(f"length(_spelling) <= {SMALL_TEXT}")
-    return short.freqItems(["_spelling"], 1 / COMMON_SPELLINGS).toDF("items").selectExpr("explode(items) AS _spelling")
-
-
 def _with_matches(named: DataFrame, matches: Column, prefix: str) -> DataFrame:
     """As a generator, the matching runs once and here. A plain column would be copied into any later filter on it."""
     return named.select("*", F.inline_outer(matches).alias(f"{prefix}_distance", f"{prefix}_id")).drop("_name")

@@ -33,10 +33,12 @@ def latest_row(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
 def rows_at_max(rows: DataFrame, key: Sequence[str], column: str, row_key: Sequence[str]) -> DataFrame:
     """All rows that hold their key's highest ``column``; rows where either is null are dropped.
 
-    Ties are unbounded, so this is not a window but an aggregate and a semi join, which deals them out by ``row_key``.
+    Ties are unbounded, so this is not a window but an aggregate and a join, which deals them out by ``row_key``.
     """
-    highest = splittable(rows.groupBy(*key).agg(F.max(column).alias(column)))
-    return salted_join(rows, highest, [*key, column], "left_semi", row_key).select(*rows.columns)
+    highest = rows.groupBy(*key).agg(F.max(column).alias("_highest")).dropna(subset="_highest")
+    paired = salted_join(rows, splittable(highest), key, "inner", row_key)
+    # For a plain equality Spark would add a null check below the join, and so compute a derived column twice.
+    return paired.where(F.col(column).eqNullSafe(F.col("_highest"))).select(*rows.columns)
 
 
 def count_copies(rows: DataFrame, compared: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -53,6 +55,11 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, key: str, row_key: Sequence[
     return salted_join(rows.dropna(subset=key), known, [key], "left_anti", row_key)
 
 
+def with_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``. If Spark measures those keys as few, the rows are not shuffled."""
+    return rows.join(other.select(*key).distinct(), list(key), "left_semi").select(*rows.columns)
+
+
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``, which has few rows per key. A null key equals a null key."""
     taken = other.select(*(F.col(name).alias(f"_taken_{name}") for name in key))
@@ -65,8 +72,6 @@ def newer_than_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str], or
 
     Both sides have one row per key. ``displaced`` is null for a new key.
     """
-    # A left join could not broadcast its left side. This one can, so a small batch does not shuffle the stored rows.
-    rivals = stored.join(rows.select(*key), list(key), "left_semi")
-    paired = rows.join(rivals.select(*key, F.struct(*stored.columns).alias("displaced")), list(key), "left")
+    paired = rows.join(stored.select(*key, F.struct(*stored.columns).alias("displaced")), list(key), "left")
     theirs = F.struct(*(F.col("displaced")[name].alias(name) for name in order))
     return paired.where(F.col("displaced").isNull() | (F.struct(*order) > theirs))

@@ -1,30 +1,19 @@
-"""Nesting rows into lists without moving them."""
+"""Nesting rows into lists of bounded length."""
 
-from collections.abc import Iterator
-from itertools import pairwise
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def nest_in_place(rows: DataFrame, key: str, element: Column, max_length: int) -> DataFrame:
+def nest_in_pages(rows: DataFrame, key: str, element: Column, position: str, max_length: int) -> DataFrame:
     """Rows (``key``, ``value``) whose lists, none longer than ``max_length``, hold the ``element`` of every row once.
 
-    ``collect_list`` would shuffle the whole table just to bring rows together that may as well stay apart. Here each
-    task cuts its own Arrow batches into lists, so a key of any size simply gets more of them.
+    ``position`` is a column of unique integers, and each stretch of ``max_length`` positions is a page. A list holds
+    one key's rows on one page, so a large key gets more lists rather than longer ones, and many tasks share it.
     """
     if max_length < 1:
         raise ValueError(f"A list needs room for at least one element, not {max_length}.")
-
-    def nest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            keys, elements = batch.sort_by(key).columns
-            runs = pairwise([0, *pc.run_end_encode(keys).run_ends.to_pylist()])
-            starts = [start for first, end in runs for start in range(first, end, max_length)]
-            lists = pa.ListArray.from_arrays([*starts, len(batch)], elements)
-            yield pa.record_batch({key: keys.take(starts), "value": lists})
-
-    flat = rows.select(key, element.alias("value"))
-    return flat.mapInArrow(nest, flat.withColumn("value", F.array("value")).schema.toNullable())
+    page = F.try_subtract(position, F.pmod(position, F.lit(max_length)))
+    paged = rows.select(key, page.alias("page"), element.alias("element"))
+    # Collecting does not shrink the data, so a partial aggregation ahead of the shuffle would only copy it once more.
+    pages = paged.repartition(key, "page").groupBy(key, "page")
+    return pages.agg(F.collect_list("element").alias("value")).drop("page")

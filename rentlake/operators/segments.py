@@ -6,16 +6,19 @@ compared within *blocks* that share a segment.
 
 Names often share whole words, and a block such as that of 'carrer de' would again compare nearly everything with
 everything. But once the shared segment is taken out of two close names, what remains is just as close. So a crowded
-block is cut again, on the remainders, until a name meets only a few candidates in any block.
+block is cut again, on the remainders, until a name meets only a few candidates in any block. Most of those are then
+ruled out by the letters that they hold, before any distance is computed.
 """
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlake.functions.fingerprints import letter_parities
 from rentlake.operators.lineage import materialize
-from rentlake.operators.stacking import stack_by_name
+from rentlake.session import side_by_side
 
 MAX_BLOCK_SIZE = 48
 
@@ -25,29 +28,23 @@ def close_pairs(
 ) -> DataFrame:
     """Every (``name``, ``candidate``, ``distance``) within ``max_distance``, once.
 
-    The inputs hold distinct values in a column ``name`` and ``candidate``. ``max_block_size`` trades comparisons for
-    further cuts; it has no bearing on the result.
+    The inputs have a column ``name`` and ``candidate``. ``max_block_size`` trades comparisons for further cuts; it has
+    no bearing on the result.
     """
-    whole = F.lit(0).cast("long").alias("block")
-    surplus = F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance))).alias("surplus")
-    probes = names.select("name", whole, F.col("name").alias("rest"), surplus)
-    entries = candidates.select("candidate", whole, F.col("candidate").alias("rest"))
-
-    settled_probes, settled_entries = [], []
+    sides = partial(_in_one_block, names, "name"), partial(_in_one_block, candidates, "candidate")
+    probes, entries = side_by_side(names.sparkSession, sides)
+    probes = probes.withColumn("surplus", F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance))))
     while True:
         probes, entries = _cut_probes(probes, max_distance), _cut_entries(entries, max_distance)
         # A remainder of at most k characters cannot be cut further; its block holds little but true matches.
-        sizes = entries.where(F.length("rest") > max_distance).groupBy("block").count()
-        crowded = materialize(sizes.where(F.col("count") > max_block_size).select("block"))
+        sizes = entries.where(F.col("is_crowded") & (F.length("rest") > max_distance)).groupBy("block").count()
+        crowded = materialize(sizes.where(F.col("count") > max_block_size).selectExpr("block", "true AS is_crowded"))
         if crowded.isEmpty():
             break
-        settled_probes.append(probes.join(crowded, "block", "left_anti"))
-        settled_entries.append(entries.join(crowded, "block", "left_anti"))
-        probes, entries = probes.join(crowded, "block", "left_semi"), entries.join(crowded, "block", "left_semi")
+        probes, entries = (side.drop("is_crowded").join(crowded, "block", "left") for side in (probes, entries))
 
-    probes = stack_by_name([*settled_probes, probes]).select("block", "name")
-    entries = stack_by_name([*settled_entries, entries]).select("block", "candidate")
-    distance = F.levenshtein("name", "candidate", max_distance).alias("distance")
+    similar_letters = F.expr("bit_count(name_letters ^ candidate_letters)") <= 2 * max_distance
+    distance = F.when(similar_letters, F.levenshtein("name", "candidate", max_distance)).alias("distance")
     # Spark's size estimate does not see how cutting multiplies rows, so it must not pick a broadcast here.
     compared = probes.join(entries.hint("merge"), "block").select("name", "candidate", distance)
     return compared.where(F.col("distance") >= 0).distinct()
@@ -59,13 +56,20 @@ def cut_into_segments(name: str, max_distance: int) -> list[str]:
     return [name[start:end] for start, end in pairwise(bounds)]
 
 
+def _in_one_block(texts: DataFrame, column: str) -> DataFrame:
+    distinct = texts.select(column).dropna().distinct()
+    lettered = materialize(distinct.withColumn(f"{column}_letters", letter_parities(column)))
+    return lettered.selectExpr("*", "0L AS block", f"{column} AS rest", "true AS is_crowded")
+
+
 def _cut_entries(entries: DataFrame, max_distance: int) -> DataFrame:
-    segments = entries.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
-    return segments.select("candidate", *_take_segment(F.length("rest"), F.lit(0), max_distance))
+    """Each candidate of a crowded block, once per segment."""
+    segments = entries.withColumn("segment", _segment_numbers(max_distance))
+    return _take_segment(segments, F.length("rest"), F.lit(0), max_distance)
 
 
 def _cut_probes(probes: DataFrame, max_distance: int) -> DataFrame:
-    """Each place in a name where a segment of a candidate that is ``surplus`` characters shorter can be.
+    """Each name of a crowded block, once per place where it can hold a segment of a candidate ``surplus`` shorter.
 
     Some unchanged segment has at most one edit for each segment before it, and likewise for those after it. That
     bounds its shift from both ends.
@@ -73,26 +77,31 @@ def _cut_probes(probes: DataFrame, max_distance: int) -> DataFrame:
     segment, surplus = F.col("segment"), F.col("surplus")
     segments_after = max_distance - segment
     shifts = F.sequence(F.greatest(-segment, surplus - segments_after), F.least(segment, surplus + segments_after))
-    length = F.length("rest") - surplus
     places = (
-        probes.where(length >= 0)
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
-        .withColumn("shift", F.explode(shifts))
+        probes.withColumn("length", F.length("rest") - surplus)
+        .where("length >= 0")
+        .withColumn("segment", _segment_numbers(max_distance))
+        .withColumn("shift", F.explode_outer(F.when(F.col("is_crowded"), shifts)))
     )
-    start, end = _segment_bounds(length, F.col("shift"), max_distance)
-    inside = places.where((start >= 0) & (end <= F.length("rest")))
-    return inside.select("name", "surplus", *_take_segment(length, F.col("shift"), max_distance))
+    return _take_segment(places, F.col("length"), F.col("shift"), max_distance)
 
 
-def _segment_bounds(length: Column, shift: Column, max_distance: int) -> tuple[Column, Column]:
-    start, end = ((F.col("segment") + step) * length / (max_distance + 1) for step in (0, 1))
-    return start.cast("int") + shift, end.cast("int") + shift
+def _segment_numbers(max_distance: int) -> Column:
+    """0 to k in a crowded block. A row of any other block passes once, with null."""
+    return F.explode_outer(F.when(F.col("is_crowded"), F.sequence(F.lit(0), F.lit(max_distance))))
 
 
-def _take_segment(length: Column, shift: Column, max_distance: int) -> list[Column]:
-    """The ``block`` that a segment leads to, and the ``rest`` without it. A hash collision only adds comparisons."""
-    start, end = _segment_bounds(length, shift, max_distance)
-    return [
-        F.xxhash64("block", length, "segment", F.substr("rest", start + 1, end - start)).alias("block"),
-        F.concat(F.left("rest", start), F.substr("rest", end + 1)).alias("rest"),
-    ]
+def _take_segment(rows: DataFrame, length: Column, shift: Column, max_distance: int) -> DataFrame:
+    """Move each row that has a ``segment`` to that segment's ``block``, and take the segment out of its ``rest``.
+
+    ``length`` is that of the candidate's rest. Blocks are named by hashes, whose collisions only add comparisons.
+    """
+    start, end = (((F.col("segment") + step) * length / (max_distance + 1)).cast("int") + shift for step in (0, 1))
+    stays = F.col("segment").isNull()
+    block = F.xxhash64("block", length, "segment", F.substr("rest", start + 1, end - start))
+    return rows.where(stays | ((start >= 0) & (end <= F.length("rest")))).withColumns(
+        {
+            "block": F.when(stays, F.col("block")).otherwise(block),
+            "rest": F.when(stays, F.col("rest")).otherwise(F.overlay("rest", F.lit(""), start + 1, end - start)),
+        }
+    )

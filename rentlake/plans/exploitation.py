@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.inputs import Inputs
-from rentlake.operators.keys import newer_than_stored
-from rentlake.operators.lineage import cached, materialize
+from rentlake.operators.keys import newer_than_stored, with_keys
+from rentlake.operators.lineage import materialize
 from rentlake.sources.database import Database
 from rentlake.sources.zones import Zones, zones_or_new
 from rentlake.steps.places import with_match_names, with_neighborhood
@@ -91,9 +91,11 @@ def merge_into_kpi_table(batch: DataFrame, inputs: Inputs, zones: Zones) -> Data
     go first: if the job stops in between, the same sightings win again and are applied again to the same effect.
     """
     state, table = zones.formatted.table(_LATEST_SIGHTINGS), zones.exploitation.table(KPI_TABLE)
-    with cached(latest_sighting(batch.select(*_KPI_INPUTS))) as latest:
-        newer = newer_than_stored(latest, state.read(), ["property_code"], RECENCY) if state.exists() else latest
-        winners = materialize(with_neighborhood(newer.drop("displaced"), inputs.neighborhoods, seen_in=latest))
+    key, latest = ["property_code"], latest_sighting(batch.select(*_KPI_INPUTS))
+    if state.exists():
+        batch = materialize(latest)
+        latest = newer_than_stored(batch, with_keys(state.read(), batch, key), key, RECENCY).drop("displaced")
+    winners = materialize(with_neighborhood(latest, inputs.neighborhoods, seen_in=batch))
 
     in_city = F.col("neighborhood_id").isNotNull()
     rows = kpi_rows(inputs.with_series(with_match_names(winners.where(in_city))))
@@ -101,5 +103,5 @@ def merge_into_kpi_table(batch: DataFrame, inputs: Inputs, zones: Zones) -> Data
         table.upsert(rows, ["_id"], deleted=winners.where(~in_city).selectExpr("property_code AS _id"))
     else:
         table.replace(rows)
-    state.upsert(winners.select(*_KPI_INPUTS), ["property_code"])
+    state.upsert(winners.select(*_KPI_INPUTS), key)
     return winners

@@ -9,6 +9,7 @@ from rentlake.functions.dates import folder_day
 from rentlake.functions.numbers import finite
 from rentlake.functions.text import has_non_ascii
 from rentlake.inputs import Inputs
+from rentlake.schemas import with_listing_fields
 from rentlake.sources.snapshot_tree import list_snapshot_files, read_snapshot_files
 from rentlake.sources.tables import Table
 from rentlake.sources.zones import Zone, Zones, zones_or_new
@@ -79,10 +80,11 @@ def export_snapshot_documents(
     inputs, zone = Inputs(spark, data_dir), zones_or_new(spark, zones).persistent
     inventory = zone.store(FOLDER_REPORT, folder_inventory(inputs.read("snapshot_files"), inputs.feed))
     _warn_of_skipped(inventory.where("parquet_files != 1"), zone)
-    documents = zone.store(SNAPSHOT_DOCUMENTS, nest_snapshots(inputs.feed, inventory, per_document), "json")
+    documents = nest_snapshots(inputs.feed, inventory, per_document)
+    table = zone.table(SNAPSHOT_DOCUMENTS, "json").replace(documents)
 
-    checked_fields = F.arrays_zip("value.property_code", "value.neighborhood", "value.price")
-    elements = documents.select("_id", F.explode_outer(checked_fields).alias("listing"))
+    written = table.read(with_listing_fields(documents.schema, ["property_code", "neighborhood", "price"]))
+    elements = written.select("_id", F.explode_outer("value").alias("listing"))
     return elements.groupBy("_id").agg(
         F.count("listing").alias("listings"),
         F.count_distinct("listing.property_code").alias("properties"),

@@ -3,24 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlake.functions.fingerprints import fingerprint
 from rentlake.inputs import Inputs
 from rentlake.operators.keys import count_copies, latest_row, unseen_rows
-from rentlake.schemas import LISTING_FIELDS
+from rentlake.schemas import FEED_LISTING, LISTING_FIELDS
 from rentlake.sources.zones import Zones, zones_or_new
 from rentlake.steps.sightings import archive_as_feed, cleaned_listings, load_order, with_day
 
 
 def latest_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's sightings on its latest day, whatever the order of loading. Ties all stay."""
-    latest = cleaned_listings(Inputs(spark, data_dir).sightings())
+    latest = cleaned_listings(with_day(Inputs(spark, data_dir).feed))
     return latest.select("row_id", "_id", "date", "price", "neighborhood", "url")
 
 
 def distinct_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listing that a folder delivered, with its first ``row_id`` and its number of exact ``copies``."""
-    rows = Inputs(spark, data_dir).feed
-    distinct = count_copies(rows, ["folder", *LISTING_FIELDS], F.min("row_id").alias("row_id"))
-    return distinct.select("row_id", "folder", "property_code", "price", "copies")
+    """One row per listing that a folder delivered, with its first ``row_id`` and its number of exact ``copies``.
+
+    The 37 fields are compared by their fingerprint, so the shuffle carries a fraction of each row.
+    """
+    shown = ["folder", "property_code", "price"]
+    rows = Inputs(spark, data_dir).feed.withColumn("listing", fingerprint(FEED_LISTING))
+    distinct = count_copies(rows, [*shown, "listing"], F.min("row_id").alias("row_id"))
+    return distinct.select("row_id", *shown, "copies")
 
 
 def combine_listing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +61,11 @@ def upsert_listings_by_key(spark: SparkSession, data_dir: str, zones: Zones | No
         archive = archive_as_feed(inputs.archive()).withColumn("row_id", F.lit(None).cast("long"))
         table.replace(last_loaded(archive))
     before = table.read().select("_id", F.lit(True).alias("was_stored"))
-    after = table.upsert(last_loaded(inputs.feed), ["_id"]).read(mark_last_write="in_batch")
+    batch = table.upsert(last_loaded(inputs.feed), ["_id"]).last_written().select("_id", "row_id")
 
-    action = F.when(~F.col("in_batch"), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
-    row_id = F.when(F.col("in_batch"), F.col("row_id"))
-    return after.join(before, "_id", "left").select(
-        "_id", action.alias("action"), row_id.alias("row_id"), "neighborhood", "size", "num_photos"
-    )
+    after = table.read().drop("row_id").join(before, "_id", "left").join(batch, "_id", "left")
+    action = F.when(F.isnull("row_id"), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
+    return after.select("_id", action.alias("action"), "row_id", "neighborhood", "size", "num_photos")
 
 
 def append_unseen_listings(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
@@ -77,4 +80,4 @@ def append_unseen_listings(spark: SparkSession, data_dir: str, zones: Zones | No
         archive = archive_as_feed(inputs.archive()).drop("doc_no", "pos")
         table.replace(archive.to(feed.schema))
     table.append(unseen_rows(feed, table.read(), "property_code", load_order(feed)))
-    return table.read(mark_last_write="appended").where("appended").select("row_id", "property_code", "folder", "price")
+    return table.last_written().select("row_id", "property_code", "folder", "price")

@@ -14,7 +14,7 @@ from rentlake.sources.zones import Zones, zones_or_new
 from rentlake.steps.map_cells import CELL, CELLS_PER_DEGREE, with_map_cell
 from rentlake.steps.places import CITY, MAX_DISTANCE, reconciled_documents, reconciled_listings, with_neighborhood
 from rentlake.steps.series import BUILDING_AGE, INCOME, Statistic
-from rentlake.steps.sightings import cleaned_listings
+from rentlake.steps.sightings import cleaned_listings, with_day
 
 
 def reconcile_income(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def reconcile_building_ages(spark: SparkSession, data_dir: str, zones: Zones | N
 def reconcile_listings(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store each property's latest sightings once for every pair of district and neighbourhood that they match."""
     inputs = Inputs(spark, data_dir)
-    listings = impose_schema(cleaned_listings(inputs.sightings()), LISTING)
+    listings = impose_schema(cleaned_listings(with_day(inputs.feed)), LISTING)
     reconciled = reconciled_listings(listings, inputs.districts, inputs.neighborhoods, "all", inputs.feed)
     stored = zones_or_new(spark, zones).formatted.store("listings_reconciled", reconciled)
     ids = ["district_id", "neighborhood_id"]

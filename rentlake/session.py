@@ -27,6 +27,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A build generates several hundred classes. Kept, they stay compiled from one action or batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -32,13 +32,17 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
-        draft = self._locate(f".draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._file_system.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._file_system.rename(draft, self._locate(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished ``draft`` the ``name`` under which readers look for it, which must be free."""
+        if self.exists(name) or not self._file_system.rename(self._locate(draft), self._locate(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job in the meantime.")
 
     def create_until_exit(self) -> None:

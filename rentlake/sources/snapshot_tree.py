@@ -7,15 +7,13 @@ import re
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.functions.dates import DAY_PATTERN, FOLDER_SUFFIX_LENGTH
+from rentlake.functions.dates import DAY_PATTERN
 from rentlake.schemas import LISTING_FIELDS, SNAPSHOT_FILE
 from rentlake.sources.files import Folder
 
-_FOLDER_AND_FILE = rf"({DAY_PATTERN}[^/]{{{FOLDER_SUFFIX_LENGTH}}})/([^/]*\.parquet)(/[^/]+)?\z"
-
 
 def list_snapshot_files(spark: SparkSession, root: str, except_folders: Iterable[str] = ()) -> DataFrame:
     """The ``folder`` and ``file_name`` of every file under ``root``; an empty folder has a null ``file_name``.
@@ -34,9 +32,7 @@ def list_snapshot_files(spark: SparkSession, root: str, except_folders: Iterable
 def read_snapshot_files(spark: SparkSession, root: str, files: Iterable[tuple[str, str]]) -> DataFrame:
     """The listing rows of the given (valid folder, file name) pairs, read with the declared schema."""
     paths = [literal_path(f"{root}/{folder}/{file_name}") for folder, file_name in files]
-    # The path comes percent-encoded, but with plus signs as they are.
-    path = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -3), F.lit("+"), F.lit("%2B")))
-    folder, file_name = (F.regexp_extract(path, _FOLDER_AND_FILE, group) for group in (1, 2))
+    folder, file_name = _folder_and_file(F.col("_metadata.file_path"))
     # Deliveries come with .crc files of their own, which a vectored read would mistake for Hadoop's checksums.
     rows = spark.read.schema(SNAPSHOT_FILE).option("parquet.hadoop.vectored.io.enabled", False).parquet(*paths)
     return rows.select("row_id", folder.alias("folder"), file_name.alias("file_name"), *LISTING_FIELDS)
@@ -45,3 +41,16 @@ def read_snapshot_files(spark: SparkSession, root: str, files: Iterable[tuple[st
 def literal_path(path: str) -> str:
     """``path`` with the characters escaped that Spark would read as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _folder_and_file(path: Column) -> tuple[Column, Column]:
+    """The last two names in a file's path, or for a part file the two before its own."""
+    third_last, second_last, last = (F.substring_index(F.substring_index(path, "/", -up), "/", 1) for up in (3, 2, 1))
+    is_part = second_last.endswith(".parquet") & third_last.rlike(f"^{DAY_PATTERN}")
+    folder, file_name = F.when(is_part, third_last).otherwise(second_last), F.when(is_part, second_last).otherwise(last)
+    return _decoded(folder), _decoded(file_name)
+
+
+def _decoded(name: Column) -> Column:
+    """Paths come percent-encoded, but with plus signs as they are."""
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

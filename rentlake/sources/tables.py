@@ -70,29 +70,25 @@ class Table:
         names = [name for name in Folder(self.spark, self.path).names() if name.startswith(f"{_PART}=")]
         return sorted({f"{self.path}/{name}" for name in names} - set(self.folders()))
 
-    def read(self, schema: StructType | None = None, mark_last_write: str | None = None) -> DataFrame:
-        """The rows as of this call; later writes don't change the returned frame.
-
-        ``mark_last_write`` names an extra column that is true for the rows of the last append or upsert.
-        """
-        manifest = self._stored()
-        schema = schema or StructType.fromJson(manifest["schema"])
-        columns = [f"`{name}`" for name in schema.fieldNames()]
-        if mark_last_write:
-            columns.append(f"{_PART} = '{manifest['parts'][-1]['name']}' AS {mark_last_write}")
-        rows = None
-        for key, parts in groupby(manifest["parts"], lambda part: part["key"]):
-            reader = self.spark.read.format(manifest["format"]).option("basePath", self.path)
-            reader = reader.schema(StructType(list(schema)).add(_DELETED, "boolean").add(_PART, "string"))
-            folders = [self._folder(part["name"]) for part in parts]
-            added = reader.load(folders)
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The rows as of this call; later writes don't change the returned frame."""
+        manifest, rows = self._stored(), None
+        for key, run in groupby(manifest["parts"], lambda part: part["key"]):
+            parts = list(run)
+            added = self._read_parts(manifest, parts, schema)
             if key:
                 rows = without_keys(rows, added, key)
-                added = (added if len(folders) == 1 else latest_row(added, key, [_PART])).where(f"NOT {_DELETED}")
-            added = added.selectExpr(*columns)
+                added = (added if len(parts) == 1 else latest_row(added, key, [_PART])).where(f"NOT {_DELETED}")
+            added = added.drop(_PART, _DELETED)
             rows = added if rows is None else rows.unionByName(added)
         return rows
 
+    def last_written(self) -> DataFrame:
+        """The rows that the most recent write brought, without reading any others."""
+        manifest = self._stored()
+        rows = self._read_parts(manifest, manifest["parts"][-1:])
+        return rows.where(f"{_DELETED} IS NOT TRUE").drop(_PART, _DELETED)
+
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> Self:
         """Make ``rows`` the whole table. They may derive from this very table."""
         emptied = {**self._layout, "schema": rows.schema.jsonValue(), "parts": [], "progress": {}}
@@ -138,6 +134,14 @@ class Table:
             raise FileNotFoundError(f"No table is stored at {self.path}.")
         return manifest
 
+    def _read_parts(self, manifest: Mapping, parts: Sequence[Mapping], schema: StructType | None = None) -> DataFrame:
+        fields = schema or StructType.fromJson(manifest["schema"])
+        marked = StructType(list(fields)).add(_DELETED, "boolean").add(_PART, "string")
+        folders = [self._folder(part["name"]) for part in parts]
+        rows = self.spark.read.load(folders, manifest["format"], marked, basePath=self.path)
+        # Spark would put the columns that the table is partitioned by last.
+        return rows.selectExpr(*(f"`{name}`" for name in marked.fieldNames()))
+
     def _require_same_columns(self, rows: DataFrame, manifest: Mapping) -> None:
         stored = {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(manifest["schema"])}
         if different := stored ^ set(rows.dtypes):

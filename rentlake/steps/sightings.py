@@ -24,7 +24,9 @@ def with_day(rows: DataFrame) -> DataFrame:
 
 def dated_sightings(rows: DataFrame) -> DataFrame:
     """The feed rows that can be placed in a property's history, as they have a code and a ``date``."""
-    return with_day(rows).where("property_code IS NOT NULL AND date IS NOT NULL")
+    # As a generator the day is parsed once. A plain column would be parsed again in every filter and join on it.
+    dated = rows.withColumn("date", F.explode(F.array(folder_day())))
+    return dated.where("property_code IS NOT NULL AND date IS NOT NULL")
 
 
 def latest_sighting(sightings: DataFrame) -> DataFrame:
@@ -33,7 +35,10 @@ def latest_sighting(sightings: DataFrame) -> DataFrame:
 
 
 def cleaned_listings(sightings: DataFrame) -> DataFrame:
-    """All sightings on each property's latest day, with the property code as the first column, ``_id``."""
+    """All sightings on each property's latest day, with the property code as the first column, ``_id``.
+
+    Rows without a property code or a ``date`` are dropped.
+    """
     latest = rows_at_max(sightings, ["property_code"], "date", load_order(sightings))
     return latest.select(F.col("property_code").alias("_id"), "*").drop("property_code")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentlake.functions.dates import folder_day, folder_label
 from rentlake.operators.casting import impose_schema
 from rentlake.operators.joins import join_dimension
-from rentlake.operators.nesting import nest_in_place
+from rentlake.operators.nesting import nest_in_pages
 from rentlake.operators.stacking import stack_by_name
 from rentlake.schemas import LISTING_FIELDS, SNAPSHOT_FILES
 
@@ -55,7 +55,7 @@ def accepted_rows(rows: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def gathered_by_date(rows: DataFrame) -> DataFrame:
     """``rows`` arranged for the landing table: a small day goes to one file, while many tasks share a large one."""
-    return rows.hint("rebalance", F.col("snapshot_date"))
+    return rows.repartitionByRange("snapshot_date", "row_id")
 
 
 def with_arrival(rows: DataFrame, files: DataFrame, before: date) -> DataFrame:
@@ -72,6 +72,6 @@ def nest_snapshots(rows: DataFrame, inventory: DataFrame, per_document: int = LI
     """
     exported = inventory.where("parquet_files = 1")
     listings = join_by_file(rows, exported.select("folder", "file_name"), "left_semi")
-    filled = nest_in_place(listings, "folder", F.struct(*LISTING_FIELDS), per_document)
+    filled = nest_in_pages(listings, "folder", F.struct(*LISTING_FIELDS), "row_id", per_document)
     empty = exported.where("file_listings = 0").select("folder", F.array())
     return filled.union(empty).select(folder_label().alias("_id"), "value")

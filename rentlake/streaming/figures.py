@@ -7,8 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rentlake.functions.numbers import finite
 from rentlake.inputs import Inputs
 from rentlake.operators.fuzzy import NameLookup
-from rentlake.operators.keys import newer_than_stored
-from rentlake.operators.lineage import cached
+from rentlake.operators.keys import newer_than_stored, with_keys
 from rentlake.operators.stacking import stack_by_name
 from rentlake.sources.zones import Zone
 from rentlake.steps.places import CITY, with_neighborhood
@@ -31,7 +30,9 @@ def keep_daily_counts(stream: DataFrame, neighborhoods: NameLookup, zone: Zone)
         spellings = batch.groupBy("municipality", "neighborhood", "date").agg(
             F.count("*").alias("sightings"), F.count("price").alias("priced"), F.sum("price").alias("price_sum")
         )
-        parts = [with_neighborhood(spellings, neighborhoods), *([table.read()] if table.exists() else [])]
+        parts = [with_neighborhood(spellings, neighborhoods, seen_in=batch)]
+        if table.exists():
+            parts.append(table.read())
         days = stack_by_name(parts).groupBy(*key).agg(*(F.sum(name).alias(name) for name in totals))
         table.replace(days.withColumn("mean_price", F.try_divide("price_sum", "priced")), batch_progress(batch_id))
 
@@ -42,28 +43,30 @@ def keep_daily_counts(stream: DataFrame, neighborhoods: NameLookup, zone: Zone)
 def keep_price_income_kpi(stream: DataFrame, inputs: Inputs, zone: Zone) -> DataStreamWriter:
     """Keep KPI 1 live: each neighbourhood's current listings and their mean rent, beside its family income.
 
-    A second table holds the share that each property has in those figures. A newer sighting withdraws the earlier
-    share and adds its own. The figures are written before the shares, so a batch that is stopped in between finds the
-    same changes again.
+    A second table holds the share that each property has in those figures, beside the share that it displaced. A batch
+    is written there first. The figures then move by just the rows of that write: each withdraws the earlier share and
+    adds its own. A batch that is stopped in between finds those rows again.
     """
     figures, shares = zone.table(LIVE_PRICE_INCOME), zone.table(PROPERTY_SHARES)
 
-    def changed_shares(latest: DataFrame) -> DataFrame:
-        offered = with_neighborhood(latest, inputs.neighborhoods, seen_in=latest).drop("municipality", "neighborhood")
-        stored = shares.read() if shares.exists() else offered.where(F.lit(False))
-        return newer_than_stored(offered, stored, ["property_code"], RECENCY)
+    def changed_shares(batch: DataFrame) -> DataFrame:
+        latest = with_neighborhood(latest_sighting(batch), inputs.neighborhoods, seen_in=batch)
+        offered = latest.drop("municipality", "neighborhood")
+        stored = shares.read().drop("displaced") if shares.exists() else offered.where(F.lit(False))
+        return newer_than_stored(offered, with_keys(stored, batch, ["property_code"]), ["property_code"], RECENCY)
+
+    def moved_figures(changes: DataFrame) -> DataFrame:
+        tallies = [_tallies(changes, 1), _tallies(changes.select("displaced.*"), -1)]
+        if figures.exists():
+            tallies.append(figures.read().select("neighborhood_id", F.inline("tallies")))
+        rents = _rents(stack_by_name(tallies))
+        return inputs.with_income(rents).select(*rents.columns, "rfd")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not lacks_batch(shares, batch_id):
-            return
-        with cached(latest_sighting(batch)) as latest, cached(changed_shares(latest)) as changes:
-            if lacks_batch(figures, batch_id):
-                tallies = [_tallies(changes, 1), _tallies(changes.select("displaced.*"), -1)]
-                if figures.exists():
-                    tallies.append(figures.read().select("neighborhood_id", F.inline("tallies")))
-                rents = _rents(stack_by_name(tallies))
-                figures.replace(inputs.with_income(rents).select(*rents.columns, "rfd"), batch_progress(batch_id))
-            shares.upsert(changes.drop("displaced"), ["property_code"], progress=batch_progress(batch_id))
+        if lacks_batch(shares, batch_id):
+            shares.upsert(changed_shares(batch), ["property_code"], progress=batch_progress(batch_id))
+        if lacks_batch(figures, batch_id):
+            figures.replace(moved_figures(shares.last_written()), batch_progress(batch_id))
 
     columns = ["property_code", *RECENCY, "municipality", "neighborhood", finite("price").alias("price")]
     return for_each_batch(dated_sightings(stream).select(*columns), figures, apply)

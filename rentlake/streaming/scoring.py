@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rentlake.inputs import Inputs
 from rentlake.modeling.features import with_features
 from rentlake.modeling.forest import PriceModel
-from rentlake.schemas import MODEL_COLUMNS
+from rentlake.schemas import LISTING_FIELDS, MODEL_COLUMNS
 from rentlake.sources.zones import Zone
 from rentlake.steps.places import in_city
 from rentlake.steps.series import model_rows
@@ -14,6 +14,10 @@ from rentlake.streaming.batches import batch_progress, for_each_batch, lacks_bat
 
 SCORED_SIGHTINGS = "scored_sightings"
 
+# The columns of the feed that scoring reads.
+SCORED_COLUMNS = ["row_id", "property_code", "municipality", "neighborhood"]
+SCORED_COLUMNS += [name for name in MODEL_COLUMNS if name in LISTING_FIELDS]
+
 
 def score_listings(stream: DataFrame, inputs: Inputs, zone: Zone) -> DataStreamWriter:
     """Append every sighting in a known city neighbourhood with the rent that the model saved in ``zone`` predicts."""
@@ -27,5 +31,4 @@ def score_listings(stream: DataFrame, inputs: Inputs, zone: Zone) -> DataStreamW
             table.append(rows, batch_progress(batch_id))
 
     # Spark does not prune columns across the start of a batch function.
-    used = {"row_id", "property_code", "municipality", "neighborhood", *MODEL_COLUMNS}
-    return for_each_batch(stream.select(*(name for name in stream.columns if name in used)), table, apply)
+    return for_each_batch(stream.select(*SCORED_COLUMNS), table, apply)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentlake.operators.components import connected_components, links_by_shared_value
 from rentlake.operators.keys import count_copies, latest_row, newer_than_stored, rows_at_max, unseen_rows
 from rentlake.operators.median import exact_median
-from rentlake.operators.nesting import nest_in_place
+from rentlake.operators.nesting import nest_in_pages
 from rentlake.operators.sampling import fold_number, stratified_sample, train_test_split
 from rentlake.operators.stacking import small_table, stack_by_name, stack_by_position, with_placeholders
 from tests.support import rows_of
@@ -98,9 +98,9 @@ def test_the_median_is_exact_however_coarse_the_sketch(spark, accuracy):
 
 
 def test_nesting_keeps_every_row_and_bounds_every_list(spark):
-    key = "CASE id % 7 WHEN 0 THEN 'é' WHEN 1 THEN NULL ELSE 'hot' END AS key"
-    rows = spark.range(0, 1000, 1, 3).selectExpr(key, "id")
-    nested = nest_in_place(rows, "key", F.struct("id"), max_length=50)
+    key = "CASE WHEN id < 300 OR id % 7 > 1 THEN 'hot' WHEN id % 7 = 0 THEN 'é' END AS key"
+    rows = spark.range(-500, 1000, 1, 3).selectExpr(key, "id")
+    nested = nest_in_pages(rows, "key", F.struct("id"), "id", max_length=50)
     assert nested.agg(F.max(F.size("value"))).first()[0] == 50
     assert rows_of(nested.select("key", F.inline("value"))) == rows_of(rows)
 

@@ -10,8 +10,8 @@ from rentlake.operators.components import connected_components, links_by_shared_
 from rentlake.operators.fuzzy import NameLookup
 from rentlake.operators.joins import hot_keys, join_dimension, salted_join, splittable
 from rentlake.operators.keys import rows_at_max, unseen_rows
+from rentlake.operators.nesting import nest_in_pages
 from rentlake.plans import curation, documents, history, kpis, market
-from rentlake.steps.snapshots import folder_inventory, nest_snapshots
 from tests.support import assert_same_table, rows_of, settings
 
 ROWS = 60_000
@@ -129,10 +129,10 @@ def test_only_the_used_fields_of_the_nested_archive_are_read(spark, sample_data,
     assert "thumbnail" not in plan_of(documents.flatten_listing_documents(spark, sample_data))
 
 
-def test_nesting_the_snapshots_shuffles_no_listing(spark, sample_data, zones, plan_of):
-    inputs = Inputs(spark, sample_data)
-    inventory = zones.persistent.store("folders", folder_inventory(inputs.read("snapshot_files"), inputs.feed))
-    assert "partitioning" not in plan_of(nest_snapshots(inputs.feed, inventory))
+def test_a_hot_key_is_nested_by_many_tasks_even_if_one_task_reads_it(lopsided, plan_of):
+    nested = nest_in_pages(lopsided.where("code = 'hot'").coalesce(1), "code", F.col("id"), "id", max_length=30)
+    assert largest_task_share(nested.select(F.explode("value"))) < 0.1
+    assert len(re.findall("hashpartitioning", plan_of(nested))) == 1
 
 
 def test_distances_without_a_bound_are_computed_per_spelling_not_per_row(spark, sample_data, plan_of):

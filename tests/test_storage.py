@@ -51,9 +51,9 @@ def test_an_upsert_replaces_whole_rows_inserts_and_deletes_and_can_be_repeated(t
 
 def test_writes_take_effect_in_their_order(table, prices):
     table.upsert(prices(("c", 4)), ["code"], deleted=prices(("a", 0))).upsert(prices(("a", 5)), ["code"])
-    table.append(prices(("b", 6), ("c", 7))).upsert(prices(("c", 8)), ["code"])
-    rows = rows_of(table.read(mark_last_write="is_new"))
-    assert rows == [(None, 3, False), ("a", 5, False), ("b", 2, False), ("b", 6, False), ("c", 8, True)]
+    table.append(prices(("b", 6), ("c", 7))).upsert(prices(("c", 8)), ["code"], deleted=prices(("unknown", 0)))
+    assert rows_of(table.read()) == [(None, 3), ("a", 5), ("b", 2), ("b", 6), ("c", 8)]
+    assert rows_of(table.last_written()) == [("c", 8)]
 
 
 def test_many_upserts_are_folded_into_one_part(table, prices, monkeypatch):
