@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one of them, or build zones action by action."""
+"""The command line: list the jobs, run one of them, build zones action by action, or look after a stored table."""
 
 import argparse
 import inspect
@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from rentlake.inputs import ARCHIVE
+from rentlake.inputs import ARCHIVE, Inputs
 from rentlake.modeling import evaluation, preparation, training
 from rentlake.plans import (
     building_ages,
@@ -30,7 +30,10 @@ from rentlake.plans import (
 )
 from rentlake.session import build_session
 from rentlake.sources.database import Database
+from rentlake.sources.tables import Table
 from rentlake.sources.zones import Zone, Zones
+from rentlake.streaming import figures, ingest, scoring
+from rentlake.streaming.batches import catch_up, listing_stream
 
 _JOB_MODULES = [
     landing,
@@ -51,6 +54,16 @@ _JOB_MODULES = [
     evaluation,
 ]
 
+# Each streaming job, the zone that it writes to, and what it takes of the input tables beside its stream.
+STREAMS = {
+    "land_snapshots": (ingest.land_snapshots, "persistent", lambda inputs: inputs.read("snapshot_files")),
+    "pass_first_sightings": (ingest.pass_first_sightings, "formatted", None),
+    "keep_current_listings": (ingest.keep_current_listings, "formatted", None),
+    "keep_daily_counts": (figures.keep_daily_counts, "exploitation", lambda inputs: inputs.neighborhoods),
+    "keep_price_income_kpi": (figures.keep_price_income_kpi, "exploitation", lambda inputs: inputs),
+    "score_listings": (scoring.score_listings, "exploitation", lambda inputs: inputs),
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take a session and the folder to read, by name."""
@@ -93,12 +106,28 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, build):
         command.add_argument("--database", type=_database, help="a JSON file with a JDBC 'url' and its 'properties'")
+
+    stream = commands.add_parser("stream", help="run a streaming job, from where it last stopped")
+    stream.add_argument("job", choices=STREAMS, metavar="job")
+    stream.add_argument("inbox", help="the folder in which feed rows arrive as Parquet files")
+    stream.add_argument("--zones", required=True, help="the folder of the three zones")
+    stream.add_argument("--inputs", help="the folder of the other input tables (default: the persistent zone)")
+    stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
+    stream.add_argument("--every", help="keep running at an interval such as '5 minutes', rather than just catch up")
+    stream.set_defaults(command=_run_stream)
+
+    table = commands.add_parser("table", help="show or compact a stored table, or list the folders it no longer uses")
+    table.add_argument("action", choices=["show", "compact", "unused"])
+    table.add_argument("path", help="the table's folder, such as <zones>/exploitation/kpi1_2")
+    table.set_defaults(command=_tend_table)
     return parser
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name:34} {inspect.getdoc(job).splitlines()[0]}")
+    streams = {name: job for name, (job, *_) in STREAMS.items()}
+    for command, named_jobs in {"run": jobs(), "stream": streams}.items():
+        for name, job in named_jobs.items():
+            print(f"{command:6} {name:34} {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_job(options: argparse.Namespace) -> None:
@@ -133,6 +162,31 @@ def _build_zones(options: argparse.Namespace) -> None:
         build.run(*options.actions)
 
 
+def _run_stream(options: argparse.Namespace) -> None:
+    job, zone_name, static_input = STREAMS[options.job]
+    spark = build_session()
+    zones = Zones.under(spark, options.zones)
+    sources = [listing_stream(spark, options.inbox, options.files_per_batch)]
+    if static_input:
+        sources.append(static_input(Inputs(spark, options.inputs or zones.persistent.path)))
+    writer = job(*sources, getattr(zones, zone_name))
+    if options.every:
+        writer.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
+def _tend_table(options: argparse.Namespace) -> None:
+    table = Table(build_session(), options.path)
+    if options.action == "show":
+        table.read().show()
+    elif options.action == "compact":
+        table.compact()
+    else:
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _takes_session_and_folder(function: Callable) -> bool:
     parameters = list(inspect.signature(function).parameters.values())
     return len(parameters) >= 2 and parameters[0].name == "spark" and parameters[1].annotation is str

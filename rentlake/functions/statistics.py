@@ -11,6 +11,11 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
+def commonest(value: str, by: str) -> Column:
+    """The ``value`` of the row with the highest count in ``by``; the lowest such value on ties."""
+    return F.min(F.struct(-F.col(by), value))[value]
+
+
 def correlation(x: Column, y: Column) -> Column:
     """Pearson's coefficient over the rows where both values are finite; null if either side is constant."""
     paired = is_finite(x) & is_finite(y)

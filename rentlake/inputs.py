@@ -13,8 +13,8 @@ from rentlake.steps import places
 from rentlake.steps.series import INCOME, STATISTICS, Statistic, model_rows, nearest_series
 from rentlake.steps.sightings import dated_sightings, latest_sighting
 
-# The two tables of listings: the flat daily feed, and its older, nested archive.
-FEED, ARCHIVE = "listing_rows", "listing_docs"
+# The tables of listings: the flat daily feed, the same as loaded from snapshot folders, and its older, nested archive.
+FEED, LANDED_LISTINGS, ARCHIVE = "listing_rows", "landed_listings", "listing_docs"
 
 
 class Inputs:
@@ -32,9 +32,11 @@ class Inputs:
             self._tables[name] = self._zone.read(name)
         return self._tables[name]
 
-    @property
+    @cached_property
     def feed(self) -> DataFrame:
-        return self.read(FEED)
+        """The feed rows: as delivered, or in a persistent zone without that table as they were landed."""
+        is_landed = not self._zone.has(FEED) and self._zone.has(LANDED_LISTINGS)
+        return self.read(LANDED_LISTINGS if is_landed else FEED)
 
     def archive(self, fields: Iterable[str] | None = None) -> DataFrame:
         """The listing documents. If ``fields`` are given, no other fields of their listings are read."""

@@ -1,15 +1,24 @@
 """The model's input before any forest is fitted: its encoding, its split, its ranges and the rows lost on the way."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.numbers import finite, is_finite, is_finite_positive
-from rentlake.functions.statistics import correlation, error_metrics
+from rentlake.functions.statistics import correlation, error_metrics, varies
 from rentlake.inputs import Inputs
-from rentlake.modeling.features import CATEGORICAL, INDEXES, NUMERIC, categories_as_text, fit_encoding, with_features
-from rentlake.modeling.training import TRAIN_SHARE
+from rentlake.modeling.features import (
+    CATEGORICAL,
+    FLAGS,
+    INDEXES,
+    NUMERIC,
+    categories_as_text,
+    fit_encoding,
+    with_features,
+)
+from rentlake.modeling.training import BACKTEST_CUTOFF, TRAIN_SHARE
 from rentlake.operators.lineage import materialize
 from rentlake.operators.sampling import DEFAULT_SEED, train_test_split
 from rentlake.operators.stacking import with_placeholders
@@ -76,6 +85,27 @@ def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_drift(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
+    """How far the price and the features of the listings since ``cutoff`` have moved from those before it.
+
+    ``shift`` is the change of the mean in standard deviations of the earlier values, and null if those are constant.
+    A flag counts as 0 or 1. Large shifts mean that a model trained up to ``cutoff`` is due to be trained again.
+    """
+    names = ["price", *NUMERIC, *FLAGS]
+    features = with_features(Inputs(spark, data_dir).model_table("date"))
+    numbers = features.withColumns({name: (F.col(name) == "true").cast("double") for name in FLAGS})
+    values = with_placeholders(numbers.unpivot("date", names, "feature", "value"), feature=names)
+    earlier, later = F.when(F.col("date") < cutoff, finite("value")), F.when(F.col("date") >= cutoff, finite("value"))
+    shift = F.when(varies(earlier), F.try_divide(F.avg(later) - F.avg(earlier), F.stddev_pop(earlier)))
+    return values.groupBy("feature").agg(
+        F.count(earlier).alias("earlier_rows"),
+        F.count(later).alias("later_rows"),
+        F.avg(earlier).alias("earlier_mean"),
+        F.avg(later).alias("later_mean"),
+        shift.alias("shift"),
+    )
+
+
 def baseline_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the estimate that a model has to beat: size times the neighbourhood's rent per square metre."""
     inputs = Inputs(spark, data_dir)

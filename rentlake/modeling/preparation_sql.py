@@ -2,7 +2,7 @@
 
 from rentlake.functions.expressions_sql import correlation, finite, list_mean
 from rentlake.inputs_sql import CITY_LISTINGS, CURRENT_LISTINGS, FEED, MODEL_TABLE
-from rentlake.modeling.features import CATEGORICAL, NUMERIC
+from rentlake.modeling.features import CATEGORICAL, FLAGS, NUMERIC
 
 _COMPLETE = " AND ".join(
     [*(f"isfinite({name}::DOUBLE) IS TRUE" for name in NUMERIC), *(f"{name} IS NOT NULL" for name in CATEGORICAL)]
@@ -43,6 +43,24 @@ FEATURE_RANGES = f"WITH features AS MATERIALIZED {FEATURE_ROWS}" + " UNION ALL "
     for name in ["price", *NUMERIC]
 )
 
+_DATED_FEATURES = f"""(
+    SELECT features.*, date < DATE '2023-02-01' AS is_earlier
+    FROM {FEATURE_ROWS} features JOIN {CURRENT_LISTINGS} ON property_code = _id
+)"""
+
+FEATURE_DRIFT = f"WITH dated AS MATERIALIZED {_DATED_FEATURES}" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS feature, count(earlier) AS earlier_rows, count(later) AS later_rows,
+           avg(earlier) AS earlier_mean, avg(later) AS later_mean,
+           IF(count(DISTINCT earlier) > 1, (later_mean - earlier_mean) / stddev_pop(earlier), NULL) AS shift
+    FROM (
+        SELECT {finite(f'{name}::DOUBLE')} AS x, IF(is_earlier, x, NULL) AS earlier, IF(is_earlier, NULL, x) AS later
+        FROM dated
+    )
+    """
+    for name in ["price", *NUMERIC, *FLAGS]
+)
+
 BASELINE_REGRESSION_METRICS = f"""
 SELECT count(*) AS listings, sqrt(avg(miss ** 2)) AS rmse, avg(abs(miss)) AS mae, avg(miss ** 2) AS mse,
        CASE WHEN count(DISTINCT price) > 1 THEN 1 - mse / var_pop(price) END AS r2

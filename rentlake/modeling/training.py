@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 PREDICTIONS = "predictions"
 TRAIN_SHARE = 0.7
+BACKTEST_CUTOFF = date(2023, 2, 1)
 CANDIDATE_SHAPES = tuple(ForestShape(trees, depth) for trees in (20, 40) for depth in (5, 8))
 
 
@@ -113,7 +114,7 @@ def tune_price_model(
 
 
 def backtest_price_model(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 2, 1), seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Fit both encoding and forest on the listings dated before ``cutoff`` alone, and predict the later ones."""
     usable = materialize(with_features(Inputs(spark, data_dir).model_table("date"))).where(is_usable())

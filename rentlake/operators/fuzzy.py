@@ -9,14 +9,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rentlake.operators.joins import salted_join, splittable
+from rentlake.operators.joins import join_dimension, splittable
 from rentlake.operators.lineage import materialize
 from rentlake.operators.segments import close_pairs, cut_into_segments
 
 # A lookup is small if it has at most this many entries, and no name or id in it is longer than this.
 SMALL_ENTRIES = 256
 SMALL_TEXT = 100
-# At most this many spellings, none longer than SMALL_TEXT, are matched ahead of the rows.
+# The matches of at most this many spellings, none longer than SMALL_TEXT, are broadcast to the rows.
 COMMON_SPELLINGS = 50_000
 
 type Keep = Literal["best", "all"]
@@ -74,7 +74,8 @@ class NameLookup:
 
         matches = self._matches_in_row(max_distance, keep)
         short = seen_in.select(spelling).toDF("_spelling").where(f"octet_length(_spelling) <= {SMALL_TEXT}")
-        answers = short.groupBy("_spelling").count().withColumn("_name", name).withColumn("_answer", matches)
+        repeated = short.groupBy("_spelling").count().where("count > 1")
+        answers = repeated.withColumn("_name", name).withColumn("_answer", matches)
         commonest = answers.orderBy(F.desc("count")).limit(COMMON_SPELLINGS).select("_spelling", "_answer")
         answered = spelled.join(F.broadcast(commonest), "_spelling", "left")
         named = answered.withColumn("_name", F.when(F.isnull("_answer"), name))
@@ -130,7 +131,7 @@ class NameLookup:
         if self.is_small:
             return _with_matches(named, self._matches_in_row(max_distance, keep), prefix)
         matches = self._matches_by_join(named, max_distance, keep).toDF("_name", f"{prefix}_distance", f"{prefix}_id")
-        return salted_join(named, matches, ["_name"], "left", spread_by=named.columns).drop("_name")
+        return join_dimension(named, matches, ["_name"], "left", spread_by=named.columns).drop("_name")
 
     def _matches_in_row(self, max_distance: int, keep: Keep) -> Column:
         """The (distance, id) pairs of ``_name``. Only entries of which it holds a segment can be close enough."""
@@ -153,7 +154,6 @@ class NameLookup:
             lowest_ids = splittable(self.entries.groupBy("candidate").agg(F.min("id").alias("id")))
             best = F.min(F.struct("distance", "id")).alias("best")
             matches = pairs.join(lowest_ids, "candidate").groupBy("name").agg(best).select("name", "best.*")
-        # Once they are stored Spark knows their size, and broadcasts them only if that is small.
         return materialize(matches)
 
 

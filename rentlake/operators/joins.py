@@ -5,6 +5,7 @@ things prevent that. Adaptive execution splits a partition that it measures as o
 large share of all rows are salted beforehand, so that they don't depend on its thresholds.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 100
 MIN_HOT_ROWS = 5000
 SALTS = 1024
+SKETCHES_PER_MERGE = 1000
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
@@ -27,10 +29,18 @@ def splittable(summary: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The hashes of the hot keys, from one pass with a sketch of fixed size. A null key can be hot like any other."""
-    hashes = rows.select(F.xxhash64(*key).alias("hash"))
-    commonest, total = hashes.selectExpr(f"approx_top_k(hash, {MAX_HOT_KEYS}, {20 * MAX_HOT_KEYS})", "count(*)").first()
-    return [value for value, count in commonest if count > max(total / MAX_HOT_KEYS, MIN_HOT_ROWS)]
+    """The hashes of the hot keys, from one pass with sketches of fixed size. A null key can be hot like any other.
+
+    The tasks' sketches are merged in groups, since those of a very large table would be too many for a single task.
+    """
+    group = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("group")
+    hashes = rows.select(F.xxhash64(*key).alias("hash")).select("hash", group)
+    sketch = F.expr(f"approx_top_k(hash, {MAX_HOT_KEYS}, {20 * MAX_HOT_KEYS})")
+    counts, total = Counter(), 0
+    for _, commonest, size in hashes.groupBy("group").agg(sketch, F.count("*")).collect():
+        counts.update(dict(commonest))
+        total += size
+    return [value for value, count in counts.items() if count > max(total / MAX_HOT_KEYS, MIN_HOT_ROWS)]
 
 
 def salted_join(

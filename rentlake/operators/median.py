@@ -10,13 +10,13 @@ from rentlake.operators.lineage import materialize
 
 
 def exact_median(rows: DataFrame, key: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
-    """Each key's ``count`` and exact ``median`` of ``value``. Neither keys nor values may be null.
+    """Each key's ``count`` and exact ``median`` of ``value``, from two passes over stored ``rows`` without nulls.
 
     Spark's ``median`` gathers all distinct values of a group in the memory of one task. Here a quantile sketch first
     brackets the middle of each group. Clamping the values to that bracket leaves the median as it is, while all but
     some ``6 / accuracy`` of them collapse onto its two ends and are counted away before the shuffle.
     """
-    values = materialize(rows.select(*key, F.col(value).alias("value")))
+    values = rows.select(*key, F.col(value).alias("value"))
     # The sketch's rank error is at most 1 / accuracy, so this margin is sure to enclose the middle.
     margin = min(0.5, 3 / accuracy)
     bracket = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy)

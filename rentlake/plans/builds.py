@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake import schemas
-from rentlake.inputs import ARCHIVE, FEED, Inputs
+from rentlake.inputs import ARCHIVE, FEED, LANDED_LISTINGS, Inputs
 from rentlake.modeling.evaluation import calibration_bins, ranked_features, with_test_predictions
 from rentlake.modeling.features import with_features
 from rentlake.modeling.training import PREDICTIONS, predictions, split_features, train_and_save
@@ -18,12 +18,12 @@ from rentlake.operators.keys import top_rows
 from rentlake.operators.stacking import stack_by_name, with_placeholders
 from rentlake.plans.building_ages import prepare_building_ages
 from rentlake.plans.exploitation import KPI_TABLE, MODEL_TABLE
-from rentlake.plans.landing import LANDED_LISTINGS, land_snapshot_rows
+from rentlake.plans.landing import land_snapshot_rows
 from rentlake.session import side_by_side
 from rentlake.sources.database import Database
 from rentlake.sources.tables import Manifests
 from rentlake.sources.zones import Zone, Zones, zones_or_new
-from rentlake.steps import places
+from rentlake.steps import dashboard, places
 from rentlake.steps.series import STATISTICS, kpi_rows, model_rows, nearest_series
 from rentlake.steps.sightings import cleaned_listings, flatten_documents, load_order, numbered, with_day
 
@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 
 FORMATTING_ACTIONS = ("merge-lookups", "fix-types", "drop-duplicates", "reconcile")
 PUBLISHING_ACTIONS = (*FORMATTING_ACTIONS, "publish")
-ALL_ACTIONS = (*PUBLISHING_ACTIONS, "train-model", "predict")
+ALL_ACTIONS = (*PUBLISHING_ACTIONS, "summarize", "train-model", "predict")
 
 _LOOKUPS = [f"{side}_lookup_{level}" for side in ("income", "rent") for level in ("district", "neighborhood")]
 
@@ -88,6 +88,7 @@ class ZoneBuild:
             "drop-duplicates": (self.zones.formatted, self._distinct_tables),
             "reconcile": (self.zones.formatted, self._reconciled_tables),
             "publish": (self.zones.exploitation, self._published_tables),
+            "summarize": (self.zones.exploitation, self._dashboard_figures),
             "train-model": (self.zones.exploitation, self._train_model),
             "predict": (self.zones.exploitation, self._predictions),
         }
@@ -139,6 +140,16 @@ class ZoneBuild:
         )
         return {KPI_TABLE: kpi_rows(enriched), MODEL_TABLE: model_rows(enriched)}
 
+    def _dashboard_figures(self) -> _Tables:
+        listings = self.zones.exploitation.read(KPI_TABLE)
+        return {
+            "kpi_price_income_by_neighborhood": dashboard.price_and_income(listings),
+            "kpi_price_income_correlation": dashboard.price_income_correlation(listings),
+            "kpi_new_listings_per_day": dashboard.listings_per_day(listings),
+            "rent_map_grid": dashboard.map_grid(listings),
+            "rent_by_income_and_building_age": dashboard.rent_by_bands(listings),
+        }
+
     def _train_model(self) -> _Tables:
         """Train and save the price model. The tables are the data for its two diagnostic plots."""
         zone = self.zones.exploitation

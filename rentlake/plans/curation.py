@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlake.functions.statistics import commonest
 from rentlake.functions.text import fold_name, normalize_name
 from rentlake.inputs import Inputs
 from rentlake.operators.components import connected_components, links_by_shared_value
@@ -11,7 +12,7 @@ from rentlake.operators.lineage import materialize
 from rentlake.operators.one_edit import one_edit_patterns
 from rentlake.operators.stacking import stack_by_name, with_placeholders
 from rentlake.plans.reconciliation import reconcile_listings_best
-from rentlake.steps.places import CITY, MAX_DISTANCE, MAX_DOCUMENT_DISTANCE, with_neighborhood
+from rentlake.steps.places import CITY, MAX_DISTANCE, MAX_DOCUMENT_DISTANCE
 
 _LEVELS = ["district", "neighborhood"]
 
@@ -75,12 +76,12 @@ def unmatched_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's neighbourhood spellings that match nothing, with their weight and the closest lookup entry."""
     inputs = Inputs(spark, data_dir)
     rows = inputs.feed.where((F.col("municipality") == CITY) & F.col("neighborhood").isNotNull())
-    unmatched = with_neighborhood(rows, inputs.neighborhoods, seen_in=rows).where("neighborhood_id IS NULL")
-    names = unmatched.groupBy(normalize_name("neighborhood").alias("name")).agg(
+    names = rows.groupBy(normalize_name("neighborhood").alias("name")).agg(
         F.count("*").alias("sightings"), F.count_distinct("property_code").alias("properties")
     )
-    nearest = inputs.neighborhoods.nearest(names, "name", "nearest")
-    return nearest.selectExpr("name", "sightings", "properties", "nearest_id", "nearest_distance AS distance")
+    nearest = inputs.neighborhoods.nearest(names, "name", "nearest").withColumnRenamed("nearest_distance", "distance")
+    unmatched = nearest.where(F.col("distance").isNull() | (F.col("distance") > MAX_DISTANCE))
+    return unmatched.select("name", "sightings", "properties", "nearest_id", "distance")
 
 
 def lookup_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +147,7 @@ def cluster_place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     spread = spellings.repartition(spark.sparkContext.defaultParallelism, "node")
     links = links_by_shared_value(materialize(one_edit_patterns(spread, "node", "spelling")))
 
-    canonical = F.min(F.struct(-F.col("sightings"), "spelling")).spelling.alias("canonical")
+    canonical = commonest("spelling", by="sightings").alias("canonical")
     members = connected_components(spellings, links, canonical, F.count("*").alias("cluster_size"))
     return members.select("spelling", "sightings", "canonical", "cluster_size")
 

@@ -16,6 +16,9 @@ from rentlake.operators.lineage import materialize
 from rentlake.steps.sightings import RECENCY, daily_prices, with_day
 from rentlake.steps.snapshots import with_arrival
 
+# An advert that goes unseen for more days than this has left the market.
+MAX_GAP_DAYS = 14
+
 
 def listings_as_of_date(spark: SparkSession, data_dir: str, day: date = date(2022, 12, 31)) -> DataFrame:
     """Each property's latest sighting as it was known at the end of ``day``.
@@ -92,7 +95,7 @@ def snapshot_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def time_on_market(spark: SparkSession, data_dir: str, max_gap_days: int = 14) -> DataFrame:
+def time_on_market(spark: SparkSession, data_dir: str, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """Each property's spells on the market. A spell ends when it goes unseen for more than ``max_gap_days``."""
     inputs, by_day = Inputs(spark, data_dir), Window.partitionBy("_id").orderBy("date")
     days = inputs.sightings().selectExpr("property_code AS _id", "date").distinct()
@@ -114,6 +117,24 @@ def time_on_market(spark: SparkSession, data_dir: str, max_gap_days: int = 14) -
     )
 
 
+def listing_survival(spark: SparkSession, data_dir: str, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+    """Per neighbourhood, the share of adverts that is ``still_listed`` after each number of days on the market.
+
+    The mean length of the finished spells is too short, since the long ones are those still open. This is the
+    Kaplan-Meier estimate, in which an open spell is ``at_risk`` for as long as it has lasted but never ``ended``.
+    A spell belongs to its property's current neighbourhood.
+    """
+    homes = Inputs(spark, data_dir).city_listings().selectExpr("property_code AS _id", "neighborhood_id")
+    spells = time_on_market(spark, data_dir, max_gap_days).join(homes, "_id")
+    lengths = spells.groupBy("neighborhood_id", "days_listed").agg(
+        F.count("*").alias("spells"), F.count_if(~F.col("still_open")).alias("ended")
+    )
+    neighborhood = Window.partitionBy("neighborhood_id")
+    risks = lengths.withColumn("at_risk", F.sum("spells").over(neighborhood.orderBy(F.desc("days_listed"))))
+    still_listed = F.product(1 - F.col("ended") / F.col("at_risk")).over(neighborhood.orderBy("days_listed"))
+    return risks.select("neighborhood_id", "days_listed", "at_risk", "ended", still_listed.alias("still_listed"))
+
+
 def link_relisted_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property codes under which one home was advertised, grouped under the lowest of them.
 

@@ -1,7 +1,7 @@
 """The property histories restated in DuckDB SQL."""
 
 from rentlake.functions.expressions_sql import finite
-from rentlake.inputs_sql import SIGHTINGS, latest
+from rentlake.inputs_sql import CITY_LISTINGS, SIGHTINGS, latest
 
 LISTINGS_AS_OF_DATE = f"""
 WITH by_then AS (FROM {SIGHTINGS} WHERE date <= DATE '2022-12-31'),
@@ -57,6 +57,21 @@ FROM seen ASOF JOIN starts ON seen.property_code = starts.property_code AND date
 GROUP BY seen.property_code, first_day
 """
 
+LISTING_SURVIVAL = f"""
+WITH spells AS (
+    SELECT neighborhood_id, days_listed, still_open FROM ({TIME_ON_MARKET}) JOIN {CITY_LISTINGS} ON property_code = _id
+),
+steps AS (
+    SELECT neighborhood_id, step.days_listed, count(*) AS at_risk,
+           count(*) FILTER (spells.days_listed = step.days_listed AND NOT still_open) AS ended
+    FROM (SELECT DISTINCT neighborhood_id, days_listed FROM spells) step JOIN spells USING (neighborhood_id)
+    WHERE spells.days_listed >= step.days_listed
+    GROUP BY ALL
+)
+SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY neighborhood_id ORDER BY days_listed) AS still_listed
+FROM steps
+"""
+
 LINK_RELISTED_PROPERTIES = """
 WITH RECURSIVE adverts AS (
     SELECT DISTINCT property_code AS code, external_reference, thumbnail FROM listing_rows WHERE code IS NOT NULL

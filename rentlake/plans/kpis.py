@@ -1,49 +1,36 @@
-"""The dashboard's figures on the current city listings."""
+"""The dashboard's figures on the current city listings, each straight from the input tables.
+
+A zone build gets most of them from its stored KPI table instead, with the action 'summarize'.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.functions.numbers import band, finite, is_finite
-from rentlake.functions.statistics import correlation
+from rentlake.functions.numbers import is_finite
 from rentlake.inputs import Inputs
 from rentlake.operators.lineage import materialize
 from rentlake.operators.sampling import DEFAULT_SEED, stratified_sample
-from rentlake.operators.stacking import stack_by_name, with_placeholders
-from rentlake.steps.map_cells import CELL, CELLS_PER_DEGREE, with_map_cell
+from rentlake.operators.stacking import with_placeholders
+from rentlake.steps import dashboard
+from rentlake.steps.map_cells import CELLS_PER_DEGREE
 from rentlake.steps.places import CITY, MAX_DISTANCE
 
 
 def kpi_price_income_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI 1: each neighbourhood's mean rent beside its family income index ``rfd``."""
-    inputs, price = Inputs(spark, data_dir), finite("price")
-    rents = (
-        inputs.city_listings()
-        .groupBy("neighborhood_id")
-        .agg(F.count("*").alias("listings"), F.count(price).alias("priced"), F.avg(price).alias("mean_price"))
-    )
-    return inputs.with_income(rents).select(*rents.columns, "rfd")
+    inputs = Inputs(spark, data_dir)
+    return dashboard.price_and_income(inputs.with_income(inputs.city_listings()))
 
 
 def kpi_price_income_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI 1: how strongly rent follows family income, across single listings and across neighbourhood means."""
     inputs = Inputs(spark, data_dir)
-    listings = inputs.with_income(inputs.city_listings()).where(is_finite("price") & is_finite("rfd"))
-    neighborhoods = listings.groupBy("neighborhood_id", "rfd").agg(F.avg("price").alias("price"))
-    figures = F.count("*").alias("pairs"), correlation(F.col("price"), F.col("rfd")).alias("correlation")
-    levels = {"listing": listings, "neighborhood": neighborhoods}
-    return stack_by_name(pairs.agg(F.lit(level).alias("level"), *figures) for level, pairs in levels.items())
+    return dashboard.price_income_correlation(inputs.with_income(inputs.city_listings()))
 
 
 def kpi_new_listings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI 2: each neighbourhood's listings per day, over the days that have any, and its busiest day."""
-    days = Inputs(spark, data_dir).city_listings().groupBy("neighborhood_id", "date").count()
-    return days.groupBy("neighborhood_id").agg(
-        F.sum("count").alias("listings"),
-        F.count("*").alias("active_days"),
-        F.avg("count").alias("mean_per_day"),
-        F.min(F.struct(-F.col("count"), "date")).date.alias("peak_day"),
-        F.max("count").alias("peak_listings"),
-    )
+    return dashboard.listings_per_day(Inputs(spark, data_dir).city_listings())
 
 
 def district_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,39 +68,16 @@ def rent_map_grid(spark: SparkSession, data_dir: str, cells_per_degree: int = CE
 
     Coordinates that are out of range, or the placeholder (0, 0), are not on the map.
     """
-    inputs, price = Inputs(spark, data_dir), finite("price")
-    located = with_map_cell(inputs.city_listings(), cells_per_degree).dropna(subset=CELL)
-    patches = located.groupBy(*CELL, "neighborhood_id").agg(
-        F.count("*").alias("listings"), F.count(price).alias("priced"), F.sum(price).alias("price_sum")
-    )
-
-    listings = F.col("listings")
-    with_known_income = F.sum(F.when(is_finite("rfd"), listings))
-    return (
-        inputs.with_income(patches)
-        .groupBy(*CELL)
-        .agg(
-            F.sum(listings).alias("listings"),
-            F.try_divide(F.sum("price_sum"), F.sum("priced")).alias("mean_price"),
-            (F.sum(finite("rfd") * listings) / with_known_income).alias("mean_rfd"),
-            F.min(F.struct(-listings, "neighborhood_id")).neighborhood_id.alias("main_neighborhood_id"),
-        )
-    )
+    inputs = Inputs(spark, data_dir)
+    return dashboard.map_grid(inputs.with_income(inputs.city_listings()), cells_per_degree)
 
 
 def rent_by_income_and_building_age(
-    spark: SparkSession, data_dir: str, income_step: int = 25, age_step: int = 20
+    spark: SparkSession, data_dir: str, income_step: int = dashboard.INCOME_STEP, age_step: int = dashboard.AGE_STEP
 ) -> DataFrame:
     """Mean rent by band of neighbourhood income and band of building age. An unknown value is a band of its own."""
     inputs = Inputs(spark, data_dir)
-    priced = inputs.with_series(inputs.city_listings().where(is_finite("price")))
-    bands = band("rfd", income_step).alias("income_band"), band("mean_age", age_step).alias("age_band")
-    return priced.groupBy(*bands).agg(
-        F.count("*").alias("listings"),
-        F.count_distinct("neighborhood_id").alias("neighborhoods"),
-        F.avg("price").alias("mean_price"),
-        F.stddev_samp("price").alias("price_stddev"),
-    )
+    return dashboard.rent_by_bands(inputs.with_series(inputs.city_listings()), income_step, age_step)
 
 
 def sample_listings_for_plots(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentlake.functions.dates import folder_day
 from rentlake.functions.numbers import finite
 from rentlake.functions.text import has_non_ascii
-from rentlake.inputs import Inputs
+from rentlake.inputs import LANDED_LISTINGS, Inputs
 from rentlake.schemas import with_listing_fields
 from rentlake.sources.snapshot_tree import list_snapshot_files, read_snapshot_files
 from rentlake.sources.tables import Table
@@ -23,7 +23,6 @@ from rentlake.steps.snapshots import (
 
 log = logging.getLogger(__name__)
 
-LANDED_LISTINGS = "landed_listings"
 FOLDER_REPORT = "snapshot_folders"
 SNAPSHOT_DOCUMENTS = "snapshot_documents"
 
@@ -53,7 +52,10 @@ def land_snapshot_tree(spark: SparkSession, root: str, zones: Zones | None = Non
     zone = zones_or_new(spark, zones).persistent
     table = landing_table(zone)
     landed = table.progress().get("folders", [])
-    inventory = zone.store(FOLDER_REPORT, folder_inventory(list_snapshot_files(spark, root, except_folders=landed)))
+    folders = folder_inventory(list_snapshot_files(spark, root, except_folders=landed))
+    # Spark reads a file whose name starts with a dot or an underscore as empty, which would lose its day unnoticed.
+    skip_reason = F.coalesce("skip_reason", F.when(F.col("file_name").rlike("^[._]"), "hidden_file"))
+    inventory = zone.store(FOLDER_REPORT, folders.withColumn("skip_reason", skip_reason))
     _warn_of_skipped(inventory, zone)
     files = _valid_files(inventory)
     if files or not table.exists():

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.numbers import is_finite, is_finite_positive
 from rentlake.inputs import Inputs
-from rentlake.operators.keys import first_row, latest_row
+from rentlake.operators.keys import first_row
+from rentlake.operators.lineage import materialize
 from rentlake.operators.median import exact_median
-from rentlake.steps.sightings import RECENCY, with_day
+from rentlake.steps.sightings import RECENCY, monthly_sightings, with_day
 
 # A distinct count is exact up to 2**14 values, and beyond that has a standard error of 0.8%.
 _SKETCH_SIZE_LOG2 = 14
@@ -42,10 +43,9 @@ def monthly_rent_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFram
     A property counts once a month, with its last sighting in that month.
     """
     inputs = Inputs(spark, data_dir)
-    sightings = inputs.sightings().withColumn("month", F.trunc("date", "month"))
-    monthly = latest_row(sightings, ["property_code", "month"], RECENCY)
+    monthly = monthly_sightings(inputs.sightings())
     measured = inputs.in_city(monthly.where(is_finite_positive("price") & is_finite_positive("size")))
-    rents = measured.withColumn("rent_m2", F.col("price") / F.col("size"))
+    rents = materialize(measured.selectExpr("neighborhood_id", "month", "price / size AS rent_m2"))
     medians = exact_median(rents, ["neighborhood_id", "month"], "rent_m2")
 
     by_month = Window.partitionBy("neighborhood_id").orderBy("month")
@@ -54,6 +54,27 @@ def monthly_rent_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFram
     return ratios.withColumnsRenamed({"count": "listings", "median": "median_rent_m2"})
 
 
+def like_for_like_rent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By neighbourhood and month, how the rents moved of the properties that were on offer the month before as well.
+
+    A median also moves when other kinds of homes come on the market. Here each property is compared with itself, by
+    its last sighting in either month, and ``month_ratio`` is the geometric mean of new over old rent.
+    """
+    inputs, by_month = Inputs(spark, data_dir), Window.partitionBy("property_code").orderBy("month")
+    priced = monthly_sightings(inputs.sightings()).where(is_finite_positive("price"))
+    follows_on = F.lag("month").over(by_month) == F.add_months("month", -1)
+    paired = priced.withColumn("price_before", F.when(follows_on, F.lag("price").over(by_month)))
+
+    price, price_before = F.col("price"), F.col("price_before")
+    months = inputs.in_city(paired.dropna(subset="price_before")).groupBy("neighborhood_id", "month")
+    return months.agg(
+        F.count("*").alias("properties"),
+        F.count_if(price < price_before).alias("cheaper"),
+        F.count_if(price > price_before).alias("dearer"),
+        F.exp(F.avg(F.log(price) - F.log(price_before))).alias("month_ratio"),
+    )
+
+
 def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different properties each neighbourhood had on offer, per month and in 'all' of the history.
 

@@ -23,3 +23,16 @@ FROM medians this
 LEFT JOIN medians earlier
     ON earlier.neighborhood_id = this.neighborhood_id AND earlier.month + INTERVAL 1 MONTH = this.month
 """
+
+LIKE_FOR_LIKE_RENT_CHANGES = f"""
+WITH monthly AS (
+    SELECT property_code, date_trunc('month', date)::DATE AS month, municipality, neighborhood, price
+    FROM {latest(SIGHTINGS, per='property_code, year(date), month(date)')}
+    WHERE isfinite(price) AND price > 0
+)
+SELECT neighborhood_id, this.month, count(*) AS properties, count(*) FILTER (this.price < earlier.price) AS cheaper,
+       count(*) FILTER (this.price > earlier.price) AS dearer, exp(avg(ln(this.price / earlier.price))) AS month_ratio
+FROM {in_city('monthly')} this
+JOIN monthly earlier ON earlier.property_code = this.property_code AND earlier.month + INTERVAL 1 MONTH = this.month
+GROUP BY ALL
+"""

@@ -1,14 +1,17 @@
-"""Checks of the data against the declared schemas, for what typing would otherwise hide."""
+"""Checks for what the published tables would otherwise hide: missing, unreadable and implausible values."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from rentlake import schemas
-from rentlake.functions.numbers import parse_decimal, parse_integer
+from rentlake.functions.numbers import is_finite, is_finite_positive, parse_decimal, parse_integer
 from rentlake.inputs import Inputs
 from rentlake.operators.casting import convert, impose_schema, leaf_types
+from rentlake.operators.lineage import materialize
+from rentlake.operators.median import exact_median
 from rentlake.operators.stacking import stack_by_name
+from rentlake.steps.sightings import with_day
 
 
 def required_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +48,42 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.groupBy(*failures.columns).agg(F.count("*").alias("occurrences"))
 
 
+def feed_completeness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot day and listing field, the ``share`` of rows that have a value, beside that of the week before.
+
+    When the feed renames a field or stops sending it, no job fails: the field just reads as null. That shows here as a
+    share far below the ``usual_share``, which is null if the seven days before had no snapshot.
+    """
+    counts = ["listings", *schemas.LISTING_FIELDS]
+    filled = (F.count(name).alias(name) for name in schemas.LISTING_FIELDS)
+    folders = Inputs(spark, data_dir).feed.groupBy("folder").agg(F.count("*").alias("listings"), *filled)
+    days = with_day(folders).groupBy("date").sum(*counts).toDF("date", *counts)
+    fields = days.unpivot(["date", "listings"], schemas.LISTING_FIELDS, "field", "filled")
+
+    week_before = Window.partitionBy("field").orderBy(F.unix_date("date")).rangeBetween(-7, -1)
+    share = (F.col("filled") / F.col("listings")).alias("share")
+    usual_share = (F.sum("filled").over(week_before) / F.sum("listings").over(week_before)).alias("usual_share")
+    return fields.select("date", "field", "listings", "filled", share, usual_share).dropna(subset="date")
+
+
+def implausible_rents(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """The current city listings whose rent per square metre is off their neighbourhood's median by over ``factor``.
+
+    These are likely typing errors, sale prices or placeholders, which weigh on the dashboard's means and on the model.
+    The median is the yardstick because they hardly move it.
+    """
+    inputs = Inputs(spark, data_dir)
+    measured = inputs.city_listings().where(is_finite("price") & is_finite_positive("size"))
+    columns = ["property_code AS _id", "neighborhood_id", "price", "size", "price / size AS rent_m2"]
+    listings = materialize(measured.selectExpr(*columns))
+    medians = exact_median(listings, ["neighborhood_id"], "rent_m2")
+
+    rent, median = F.col("rent_m2"), F.col("median")
+    compared = inputs.neighborhoods.attach(listings, medians, "neighborhood_id")
+    far_off = compared.where((rent > median * factor) | (rent < median / factor))
+    return far_off.select(*listings.columns, median.alias("median_rent_m2"))
+
+
 def listing_schema_drift(spark: SparkSession, json_path: str) -> DataFrame:
     """Infer the schema of the JSON listing documents at ``json_path`` and hold it against the declared one.
 

@@ -1,9 +1,10 @@
 """The data quality checks restated in DuckDB SQL."""
 
 from rentlake.functions.expressions_sql import decimal, integer
-from rentlake.inputs_sql import ARCHIVE
+from rentlake.inputs_sql import ARCHIVE, CITY_LISTINGS, FEED
 from rentlake.plans.documents_sql import FIX_BUILDING_AGE_TYPES, FIX_INCOME_TYPES
 from rentlake.plans.lookups_sql import MERGE_DISTRICT_LOOKUP, MERGE_NEIGHBORHOOD_LOOKUP
+from rentlake.schemas import LISTING_FIELDS
 
 _REQUIRED = [
     ("district_lookup", MERGE_DISTRICT_LOOKUP, "_id district district_name district_reconciled neighborhood_id"),
@@ -38,3 +39,22 @@ CAST_FAILURE_REPORT = " UNION ALL ".join(
         ("income_docs", "(SELECT unnest(info).pop AS pop FROM income_docs)", "pop", integer),
     ]
 )
+
+FEED_COMPLETENESS_BY_DAY = f"""
+WITH days AS (
+    SELECT date, count(*) AS listings, count(COLUMNS({LISTING_FIELDS})) FROM {FEED} WHERE date IS NOT NULL GROUP BY date
+),
+fields AS (UNPIVOT days ON COLUMNS({LISTING_FIELDS}) INTO NAME field VALUE filled)
+SELECT this.date, this.field, this.listings, this.filled, this.filled / this.listings AS share,
+       sum(earlier.filled) / sum(earlier.listings) AS usual_share
+FROM fields this LEFT JOIN fields earlier ON earlier.field = this.field AND this.date - earlier.date BETWEEN 1 AND 7
+GROUP BY ALL
+"""
+
+IMPLAUSIBLE_RENTS = f"""
+SELECT property_code AS _id, neighborhood_id, price, size, price / size AS rent_m2,
+       median(price / size) OVER (PARTITION BY neighborhood_id) AS median_rent_m2
+FROM {CITY_LISTINGS}
+WHERE isfinite(price) AND isfinite(size) AND size > 0
+QUALIFY rent_m2 NOT BETWEEN median_rent_m2 / 2 AND median_rent_m2 * 2
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlake.functions.statistics import commonest
 from rentlake.functions.text import fold_name, normalize_name
 from rentlake.inputs import Inputs
 from rentlake.operators.casting import impose_schema
@@ -90,7 +91,7 @@ def locate_unmatched_listings(
     ballot = [*CELL, "neighborhood_id"]
     votes = listings.dropna(subset=ballot).groupBy(*ballot).count()
     winners = votes.groupBy(*CELL).agg(
-        F.min(F.struct(-F.col("count"), "neighborhood_id")).neighborhood_id.alias("suggested_id"),
+        commonest("neighborhood_id", by="count").alias("suggested_id"),
         F.max("count").alias("votes"),
         (F.max("count") / F.sum("count")).alias("vote_share"),
     )

@@ -13,8 +13,10 @@ from rentlake.session import new_shared_path, side_by_side
 from rentlake.sources.files import Folder
 from rentlake.sources.tables import Table
 
+# CSV columns are read by position, so a header that contradicts the declared order must be an error.
+_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 # Formats in which another system may deliver a table as <name>.<format>, with their read options.
-_DELIVERY_FORMATS = {"parquet": {}, "orc": {}, "json": {}, "csv": {"header": True, "escape": '"'}}
+_DELIVERY_FORMATS = {"parquet": {}, "orc": {}, "json": {}, "csv": _CSV_OPTIONS}
 
 
 @dataclass(frozen=True)
@@ -25,16 +27,19 @@ class Zone:
     def table(self, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.path}/{name}", file_format, partition_by)
 
+    def has(self, name: str) -> bool:
+        return self._delivery_format(name) is not None or self.table(name).exists()
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table that a job stored under ``name``, or else one delivered as ``<name>.parquet`` or the like."""
-        folder = Folder(self.spark, self.path)
-        if folder.exists(name):
-            return self.table(name).read(schema)
-        for file_format, options in _DELIVERY_FORMATS.items():
-            if folder.exists(f"{name}.{file_format}"):
-                path, schema = f"{self.path}/{name}.{file_format}", schema or INPUT_TABLES.get(name)
-                return trim_column_names(self.spark.read.load(path, file_format, schema, **options))
-        raise FileNotFoundError(f"There is no table {name!r} in {self.path}.")
+        table = self.table(name)
+        if table.exists():
+            return table.read(schema)
+        file_format = self._delivery_format(name)
+        if file_format is None:
+            raise FileNotFoundError(f"There is no table {name!r} in {self.path}.")
+        path, schema = f"{self.path}/{name}.{file_format}", schema or INPUT_TABLES.get(name)
+        return trim_column_names(self.spark.read.load(path, file_format, schema, **_DELIVERY_FORMATS[file_format]))
 
     def store(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make ``rows`` the whole table ``name``, and return them as stored."""
@@ -44,6 +49,10 @@ class Zone:
         """Replace several tables side by side. Each is replaced whole or not at all."""
         side_by_side(self.spark, (partial(self.table(name).replace, rows) for name, rows in tables.items()))
 
+    def _delivery_format(self, name: str) -> str | None:
+        folder = Folder(self.spark, self.path)
+        return next((suffix for suffix in _DELIVERY_FORMATS if folder.exists(f"{name}.{suffix}")), None)
+
 
 @dataclass(frozen=True)
 class Zones:

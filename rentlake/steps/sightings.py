@@ -18,14 +18,17 @@ def load_order(sightings: DataFrame) -> list[str]:
 
 
 def with_day(rows: DataFrame) -> DataFrame:
-    """Feed rows with the ``date`` of their folder; null if its name holds none."""
-    return rows.withColumn("date", folder_day())
+    """Feed rows with the ``date`` of their folder; null if its name holds none.
+
+    Landed rows are partitioned by that day already, so a filter on their ``date`` skips whole partitions.
+    """
+    return rows.withColumn("date", F.col("snapshot_date") if _is_landed(rows) else folder_day())
 
 
 def dated_sightings(rows: DataFrame) -> DataFrame:
     """The feed rows that can be placed in a property's history, as they have a code and a ``date``."""
     # As a generator the day is parsed once. A plain column would be parsed again in every filter and join on it.
-    dated = rows.withColumn("date", F.explode(F.array(folder_day())))
+    dated = with_day(rows) if _is_landed(rows) else rows.withColumn("date", F.explode(F.array(folder_day())))
     return dated.where("property_code IS NOT NULL AND date IS NOT NULL")
 
 
@@ -34,6 +37,11 @@ def latest_sighting(sightings: DataFrame) -> DataFrame:
     return latest_row(sightings, ["property_code"], RECENCY)
 
 
+def monthly_sightings(sightings: DataFrame) -> DataFrame:
+    """Each property's last sighting in every ``month`` in which it was seen. A month is given by its first day."""
+    return latest_row(sightings.withColumn("month", F.trunc("date", "month")), ["property_code", "month"], RECENCY)
+
+
 def cleaned_listings(sightings: DataFrame) -> DataFrame:
     """All sightings on each property's latest day, with the property code as the first column, ``_id``.
 
@@ -67,3 +75,7 @@ def archive_as_feed(documents: DataFrame) -> DataFrame:
     """The archived listings, flat and with the fields and types of the feed. Fields that they lack are null."""
     flat = impose_schema(flatten_documents(documents), FEED_LISTING, add_missing=True)
     return flat.selectExpr("doc_no", "pos", "date", *FEED_LISTING.fieldNames())
+
+
+def _is_landed(rows: DataFrame) -> bool:
+    return "snapshot_date" in rows.columns

@@ -3,17 +3,20 @@ from datetime import date
 
 import pytest
 
-from rentlake.cli import jobs, main
+from rentlake.cli import STREAMS, jobs, main
 from rentlake.plans.history import listings_as_of_date, time_on_market
+from rentlake.sources.tables import Table
 from rentlake.sources.zones import Zones
 from tests.support import assert_same_table, files_under
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
     main(["jobs"])
-    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    lines = [line.split(maxsplit=2) for line in capsys.readouterr().out.splitlines()]
+    listed = {name: summary for command, name, summary in lines if command == "run"}
     assert listed == {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
     assert {"land_snapshot_tree", "publish_kpi_table", "train_price_model"} < set(listed)
+    assert [name for command, name, _ in lines if command == "stream"] == list(STREAMS)
 
 
 @pytest.mark.parametrize(
@@ -45,3 +48,34 @@ def test_a_named_build_skips_the_actions_that_it_has_completed(awkward_data, tmp
     written = files_under(tmp_path)
     main(command)
     assert written and files_under(tmp_path) == written
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("land_snapshots", "persistent/landed_listings"),
+        ("pass_first_sightings", "formatted/distinct_sightings"),
+        ("keep_current_listings", "formatted/current_listings"),
+        ("keep_daily_counts", "exploitation/daily_counts"),
+        ("keep_price_income_kpi", "exploitation/live_price_income"),
+        ("score_listings", "exploitation/scored_sightings"),
+    ],
+)
+def test_a_stream_catches_up_and_then_finds_nothing_new(spark, awkward_data, tmp_path, job, table):
+    zones = ["--zones", str(tmp_path)]
+    if job == "score_listings":
+        main(["run", "train_price_model", awkward_data, *zones])
+    for _ in range(2):
+        main(["stream", job, f"{awkward_data}/listing_rows.parquet", "--inputs", awkward_data, *zones])
+    stored = Table(spark, f"{tmp_path}/{table}")
+    assert stored.progress() == {"batch": 0} and stored.read().count() > 0
+
+
+def test_a_table_is_shown_and_compacted_and_names_the_folders_that_can_go(spark, tmp_path, capsys):
+    table = Table(spark, str(tmp_path)).append(spark.range(70, 71)).append(spark.range(71, 72))
+    before = table.folders()
+    main(["table", "compact", table.path])
+    main(["table", "unused", table.path])
+    assert capsys.readouterr().out.splitlines() == before
+    main(["table", "show", table.path])
+    assert {"70|", "71|"} < set(capsys.readouterr().out.split())

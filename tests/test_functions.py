@@ -1,12 +1,14 @@
 """Column expressions. The malformed values here are made up for the tests."""
 
 from datetime import date
+from itertools import product
 from math import inf, nan
 
 import pytest
 from pyspark.sql import functions as F
 
 from rentlake.functions.dates import file_year, folder_day, folder_label
+from rentlake.functions.fingerprints import fingerprint, letter_parities
 from rentlake.functions.numbers import array_mean, band, is_finite, parse_decimal, parse_integer
 from rentlake.functions.statistics import correlation, error_metrics
 from rentlake.functions.text import fold_name, normalize_name
@@ -85,3 +87,17 @@ def test_error_metrics_skip_rows_without_a_prediction(spark):
     rows = spark.createDataFrame([(1.0, 2.0), (5.0, 2.0), (99.0, None)], "actual double, predicted double")
     metrics = rows.agg(*error_metrics(F.col("actual"), F.col("predicted"))).first().asDict()
     assert metrics == pytest.approx({"rmse": 5**0.5, "mae": 2, "mse": 5, "r2": -0.25})
+
+
+def test_fingerprints_are_equal_exactly_where_the_rows_are(spark):
+    texts, numbers = [None, "", "a", "b", "ab"], [None, 0.0, -0.0, nan, 1.0]
+    spaces = [None, *product([None, False, True], repeat=2)]
+    schema = "first string, second string, price double, parking struct<exists: boolean, included: boolean>"
+    rows = spark.createDataFrame([*product(texts, texts, numbers, spaces)] * 2, schema)
+    marked = rows.withColumn("fingerprint", fingerprint(rows.schema))
+    assert rows.distinct().count() == marked.distinct().count() == marked.select("fingerprint").distinct().count()
+
+
+def test_letter_parities_have_a_bit_for_each_letter_that_occurs_an_odd_number_of_times(spark):
+    cases = [("", 0), ("abba", 0), ("cab b", 0b101), ("Aé🏠z", 1 << 25), (None, None)]
+    assert_maps(spark, lambda _: letter_parities("value"), "string", cases)

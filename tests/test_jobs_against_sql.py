@@ -6,7 +6,9 @@ from importlib.util import find_spec
 import pytest
 
 from rentlake.cli import jobs
-from tests.support import assert_job_matches_sql
+from rentlake.operators.fuzzy import SMALL_ENTRIES
+from tests.awkward import awkward_tables
+from tests.support import assert_job_matches_sql, write_tables
 
 
 def sql_of(job):
@@ -19,6 +21,24 @@ def test_job_gives_the_rows_of_its_sql(spark, all_data, job):
     assert_job_matches_sql(spark, job, sql_of(job), all_data)
 
 
+@pytest.fixture(scope="module")
+def data_with_large_lookups(tmp_path_factory):
+    tables = awkward_tables()
+    names = {f"X{number}": f"{number**5} {number}" for number in range(SMALL_ENTRIES + 1)}
+    more = {
+        "income_lookup_neighborhood": [{"_id": key, "neighborhood_name": name} for key, name in names.items()],
+        "income_lookup_district": [{"_id": key} for key in names],
+        "rent_lookup_district": [{"_id": key, "di_n": name} for key, name in names.items()],
+    }
+    grown = {name: [*rows, *more.get(name, [])] for name, rows in tables.items()}
+    return write_tables(tmp_path_factory.mktemp("large_lookups"), **grown)
+
+
+@pytest.mark.parametrize("name", ["publish_kpi_table", "reconcile_listings", "unmatched_place_names"])
+def test_a_job_gives_the_same_rows_if_the_lookups_are_too_large_for_the_plan(spark, data_with_large_lookups, name):
+    assert_job_matches_sql(spark, jobs()[name], sql_of(jobs()[name]), [data_with_large_lookups])
+
+
 def test_only_jobs_with_tests_of_their_own_lack_sql():
     on_raw_files = {"land_snapshot_tree", "load_building_files", "prepare_building_files", "listing_schema_drift"}
     estimates = {"approx_distinct_properties", "approx_price_quantiles"}

@@ -33,6 +33,7 @@ def test_only_folders_with_one_parquet_file_and_a_date_land(spark, tree, zones,
     deliver(tree, "2023_01_02_homesfeed/without_rows.parquet")
     deliver(tree, "2023_01_03_homesfeed/A.PARQUET", 6)
     deliver(tree, "2023_02_30_homesfeed/a.parquet", 7)
+    deliver(tree, "2023_01_05_homesfeed/_a.parquet", 8)
     (tree / "2023_01_04_homesfeed").mkdir()
     (tree / "2023_01_01_homesfeed/.a.parquet.crc").write_text("a checksum made up for the test")
 
@@ -40,12 +41,14 @@ def test_only_folders_with_one_parquet_file_and_a_date_land(spark, tree, zones,
 
     assert rows_of(landed, "row_id", "file_name") == [(1, "a.parquet"), (2, "a.parquet"), (4, "b c.parquet")]
     assert rows_of(landed, "snapshot_date", "floor") == [(date(2023, 1, 1), "bj")] * 3
+    assert rows_of(landed.where("row_id = 4"), "folder") == [("2023_01_01_5%+ [é]*🏠",)]
     assert set(LISTING_FIELDS) < set(landed.columns)
     assert all("/snapshot_date=2023-01-01/" in file for file in landed.inputFiles())
     assert rows_of(zones.persistent.read(FOLDER_REPORT).dropna(subset="skip_reason"), "folder", "skip_reason") == [
         ("2023_01_02_homesfeed", "several_files"),
         ("2023_01_03_homesfeed", "no_file"),
         ("2023_01_04_homesfeed", "no_file"),
+        ("2023_01_05_homesfeed", "hidden_file"),
         ("2023_02_30_homesfeed", "bad_date"),
     ]
     assert "Skipped snapshot folders" in caplog.text

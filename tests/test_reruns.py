@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from rentlake.inputs import Inputs
-from rentlake.plans import builds, documents, exploitation, landing, listings, lookups, reconciliation
+from rentlake.plans import builds, documents, exploitation, kpis, landing, listings, lookups, reconciliation
 from rentlake.plans.builds_sql import RUN_FORMATTING_ACTIONS
 from rentlake.plans.exploitation import KPI_TABLE, MODEL_TABLE
 from rentlake.plans.exploitation_sql import BUILD_MODEL_TABLE, PUBLISH_KPI_TABLE
@@ -81,6 +81,16 @@ def test_exported_documents_lead_to_the_same_cleaned_listings_as_the_landed_rows
     assert_same_table(cleaned(), from_rows)
 
 
+def test_the_figures_of_a_build_equal_those_of_the_single_jobs_on_its_landed_rows(spark, awkward_data, zones):
+    builds.rebuild_all_zones(spark, awkward_data, zones)
+    names = builds.ZoneBuild(zones).run("summarize")
+    assert len(names) == 5
+    for name in names:
+        stored = zones.exploitation.read(name).toArrow()
+        assert stored.num_rows > 0
+        assert_same_table(stored, getattr(kpis, name)(spark, zones.persistent.path).toArrow(), name)
+
+
 def test_an_unknown_action_is_refused_before_anything_is_written(spark, awkward_data, zones):
     with pytest.raises(ValueError, match="Unknown action 'polish'"):
         builds.ZoneBuild(replace(zones, persistent=Zone(spark, awkward_data))).run("merge-lookups", "polish")

@@ -11,7 +11,8 @@ from rentlake.operators.fuzzy import NameLookup
 from rentlake.operators.joins import hot_keys, join_dimension, salted_join, splittable
 from rentlake.operators.keys import rows_at_max, unseen_rows
 from rentlake.operators.nesting import nest_in_pages
-from rentlake.plans import curation, documents, history, kpis, market
+from rentlake.plans import curation, documents, history, kpis, landing, listings, market
+from rentlake.steps.snapshots import gathered_by_date
 from tests.support import assert_same_table, rows_of, settings
 
 ROWS = 60_000
@@ -51,11 +52,22 @@ def plan_of(capsys):
     return explain
 
 
+def shuffled_columns(plan):
+    """The names of the columns that each shuffle of a formatted plan carries."""
+    return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
 def test_only_keys_with_a_large_share_are_hot(lopsided):
     assert len(hot_keys(lopsided, ["code"])) == 2
     assert hot_keys(lopsided, ["id"]) == hot_keys(lopsided.where("id < 0"), ["code"]) == []
 
 
+def test_a_hot_key_is_found_also_if_no_merged_sketch_has_many_of_its_rows(lopsided, monkeypatch):
+    expected = set(hot_keys(lopsided, ["code"]))
+    monkeypatch.setattr("rentlake.operators.joins.SKETCHES_PER_MERGE", 1)
+    assert set(hot_keys(lopsided, ["code"])) == expected
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_same_rows_evenly_spread(spark, lopsided, how):
     other = spark.range(ROWS).selectExpr("IF(id < 2, 'hot', nullif(string(id * 2), '4')) AS code", "id AS partner")
@@ -88,7 +100,8 @@ def test_ties_and_unseen_rows_of_a_hot_key_are_shared_among_tasks(spark, lopside
         assert largest_task_share(kept) < 0.1
 
 
-def test_the_rows_of_a_hot_name_are_shared_among_tasks_for_a_large_lookup(spark, lopsided):
+def test_the_rows_of_a_hot_name_are_shared_among_tasks_for_a_large_lookup(spark, lopsided, monkeypatch):
+    monkeypatch.setattr("rentlake.operators.joins.MAX_BROADCAST_BYTES", 0)
     lookup = NameLookup(spark.sql("SELECT 1 AS key, 'hut' AS name"), "key", "name", small_entries=0)
     matched = lookup.match(lopsided, "code", 1, "match")
     assert rows_of(matched.groupBy("match_id").count()) == [(None, ROWS * 2 // 3), (1, ROWS // 3)]
@@ -119,7 +132,10 @@ def test_adaptive_execution_can_split_a_join_with_a_fresh_summary(spark, lopside
 
 def test_the_current_listings_take_one_reduced_shuffle_and_read_only_their_columns(spark, sample_data, plan_of):
     plan = plan_of(Inputs(spark, sample_data).city_listings().select("neighborhood_id", "price"))
-    assert len(re.findall("hashpartitioning", plan)) == 1
+    assert shuffled_columns(plan) == [
+        ["row_id", "municipality", "neighborhood", "price", "property_code", "date"],
+        ["_spelling", "count"],
+    ]
     assert re.search(r"row_number\(\), 1, Partial", plan)
     assert "PushedFilters: [IsNotNull(property_code)]" in plan
     assert "thumbnail" not in plan
@@ -135,6 +151,28 @@ def test_a_hot_key_is_nested_by_many_tasks_even_if_one_task_reads_it(lopsided, p
     assert len(re.findall("hashpartitioning", plan_of(nested))) == 1
 
 
+def test_a_large_day_is_landed_by_many_tasks_and_a_small_one_by_few(spark, as_on_a_cluster):
+    rows = spark.range(ROWS).selectExpr("id AS row_id", "IF(id % 3 = 0, -1, id % 100) AS snapshot_date")
+    gathered = gathered_by_date(rows)
+    tasks = dict(gathered.select("snapshot_date", F.spark_partition_id()).distinct().groupBy(1).count().collect())
+    assert largest_task_share(gathered) < 0.1
+    assert tasks.pop(-1) > 4 and max(tasks.values()) <= 2
+
+
+def test_copies_are_found_without_shuffling_whole_listings(spark, sample_data, plan_of):
+    plan = plan_of(listings.distinct_listing_rows(spark, sample_data))
+    (shuffled,) = shuffled_columns(plan)
+    assert "thumbnail" in plan and "thumbnail" not in shuffled
+
+
+def test_a_report_on_past_days_skips_the_later_partitions_of_the_landing_table(spark, awkward_data, zones, plan_of):
+    inputs = Inputs(spark, awkward_data)
+    files = zones.persistent.store("snapshot_files", inputs.read("snapshot_files"))
+    landing.land_snapshot_rows(inputs.feed, files, zones.persistent)
+    plan = plan_of(history.listings_as_of_date(spark, zones.persistent.path))
+    assert re.search(r"PartitionFilters: .*snapshot_date#\d+ <= 2022-12-31", plan)
+
+
 def test_distances_without_a_bound_are_computed_per_spelling_not_per_row(spark, sample_data, plan_of):
     plan = plan_of(curation.unmatched_place_names(spark, sample_data))
     assert plan.index("levenshtein") > plan.rindex("hashpartitioning")

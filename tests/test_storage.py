@@ -12,7 +12,7 @@ from rentlake.session import shared_folder, side_by_side
 from rentlake.sources import tables
 from rentlake.sources.tables import Manifests
 from rentlake.sources.zones import Zone
-from tests.support import files_under, rows_of
+from tests.support import Stopped, files_under, rows_of, stopping_at
 
 
 @pytest.fixture
@@ -84,6 +84,19 @@ def test_a_zone_reads_delivered_tables_and_trims_their_column_names(spark, tmp_p
     assert rows_of(Zone(spark, str(tmp_path)).read("income"), "neigh_name") == [("Gràcia",)]
 
 
+def test_a_delivered_table_stays_readable_if_the_first_write_under_its_name_fails(spark, zones, prices):
+    prices(("a", 1)).write.parquet(f"{zones.persistent.path}/prices.parquet")
+    with stopping_at("prices"), pytest.raises(Stopped):
+        zones.persistent.store("prices", prices(("b", 2)))
+    assert rows_of(zones.persistent.read("prices")) == [("a", 1)]
+
+
+def test_a_csv_delivery_with_swapped_columns_is_refused(spark, tmp_path):
+    (tmp_path / "street_lookup.csv").write_text("street_id,street_name,street\n1,carrer nou,Carrer Nou\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        Zone(spark, str(tmp_path)).read("street_lookup").collect()
+
+
 def test_a_missing_table_is_an_error(zones):
     with pytest.raises(FileNotFoundError, match="income"):
         zones.formatted.read("income")

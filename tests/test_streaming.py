@@ -9,11 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rentlake.functions.expressions_sql import finite
-from rentlake.inputs import Inputs
+from rentlake.inputs import LANDED_LISTINGS, Inputs
 from rentlake.inputs_sql import CURRENT_LISTINGS, FEED, SIGHTINGS, in_city
 from rentlake.modeling.training import predict_prices, train_price_model
 from rentlake.plans.kpis_sql import KPI_PRICE_INCOME_BY_NEIGHBORHOOD
-from rentlake.plans.landing import LANDED_LISTINGS
 from rentlake.plans.reconciliation_sql import BEST_NEIGHBORHOOD
 from rentlake.schemas import LISTING_ROWS
 from rentlake.streaming import figures, ingest, scoring
