@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import ceil
+from itertools import pairwise
 from operator import and_
 from typing import NamedTuple, Self
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rentlake.modeling.features import FEATURES, INDEXES, NUMERIC
 from rentlake.operators.lineage import cached
 from rentlake.operators.sampling import DEFAULT_SEED
-from rentlake.session import side_by_side
+from rentlake.session import side_by_side, tasks_for
 from rentlake.sources.tables import Manifests
 from rentlake.sources.zones import Zone
 
@@ -26,7 +26,6 @@ MODEL_NAME = "price_model"
 _MIN_BINS = 64
 # With fewer rows, a tree's bootstrap sample can come out empty, and that tree would predict a rent of 0.
 _MIN_BOOTSTRAP_ROWS = 30
-_MAX_ROWS_PER_TASK = 1_000_000
 
 
 class ForestShape(NamedTuple):
@@ -52,31 +51,7 @@ class PriceModel:
         cls, rows: DataFrame, encoding: StringIndexerModel, shape: ForestShape = DEFAULT_SHAPE, seed: int = DEFAULT_SEED
     ) -> Self:
         """Learn ``price`` from usable feature ``rows``."""
-        return cls.fit_each(rows, encoding, [shape], seed)[0]
-
-    @classmethod
-    def fit_each(
-        cls, rows: DataFrame, encoding: StringIndexerModel, shapes: Sequence[ForestShape], seed: int = DEFAULT_SEED
-    ) -> list[Self]:
-        """One model per shape. The rows are encoded once, and the forests grow side by side."""
-        row_count = rows.count()
-        if row_count == 0:
-            return [cls(PipelineModel([encoding]))] * len(shapes)
-
-        encoded = encoding.transform(_in_fixed_order(rows, row_count, max(shape.nodes for shape in shapes)))
-        categories = {name: len(labels) + 1 for name, labels in zip(INDEXES, encoding.labelsArray)}
-        # Spark refuses a category with more values than there are rows. Its index is then split as a plain number.
-        for name in [name for name, values in categories.items() if values > row_count]:
-            encoded = encoded.withMetadata(name, {})
-        assembler = VectorAssembler(inputCols=[*NUMERIC, *INDEXES], outputCol="features", handleInvalid="keep")
-        fixed = {"maxBins": max(_MIN_BINS, *categories.values()), "bootstrap": row_count >= _MIN_BOOTSTRAP_ROWS}
-        regressors = [
-            RandomForestRegressor(labelCol="price", numTrees=trees, maxDepth=depth, seed=seed, **fixed)
-            for trees, depth in shapes
-        ]
-        with cached(assembler.transform(encoded).select("price", "features")) as vectors:
-            forests = side_by_side(rows.sparkSession, (partial(regressor.fit, vectors) for regressor in regressors))
-        return [cls(PipelineModel([encoding, assembler, forest])) for forest in forests]
+        return cls(_fit_pipeline(rows, encoding, {"prediction": shape}, seed))
 
     @classmethod
     def load(cls, zone: Zone) -> Self:
@@ -115,10 +90,55 @@ class PriceModel:
         return dict(zip(FEATURES, shares))
 
 
-def _in_fixed_order(rows: DataFrame, row_count: int, nodes: int) -> DataFrame:
-    """The forest draws its bootstrap samples by position, so a rerun or a retried task must find the same order.
+def held_out_rmse(
+    rows: DataFrame, held_out: DataFrame, encoding: StringIndexerModel, shapes: Sequence[ForestShape], seed: int
+) -> list[float]:
+    """For each shape, the RMSE on ``held_out`` of a forest that has learned from ``rows``.
 
-    Every task sends histograms for all ``nodes`` of the forest, which does not pay for fewer rows than that.
+    The trees of a random forest are independent. So a forest with more trees takes over those of the next smaller one
+    of its depth, and only its further trees are grown.
     """
-    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(row_count / _MAX_ROWS_PER_TASK))
-    return rows.repartition(min(wanted, ceil(row_count / nodes)), "_id").sortWithinPartitions("_id")
+    further, predictions = {}, {}
+    for depth in sorted({shape.depth for shape in shapes}):
+        votes = F.lit(0.0)
+        for fewer, trees in pairwise([0, *sorted({shape.trees for shape in shapes if shape.depth == depth})]):
+            name = f"trees_to_{trees}_of_depth_{depth}"
+            further[name] = ForestShape(trees - fewer, depth)
+            votes += F.col(name) * (trees - fewer)
+            predictions[trees, depth] = votes / trees
+    scored = _fit_pipeline(rows, encoding, further, seed).transform(held_out)
+    return list(scored.agg(*(F.sqrt(F.avg((predictions[shape] - F.col("price")) ** 2)) for shape in shapes)).first())
+
+
+def _fit_pipeline(
+    rows: DataFrame, encoding: StringIndexerModel, shapes: Mapping[str, ForestShape], seed: int
+) -> PipelineModel:
+    """A pipeline with one forest per shape, which predicts into the column of that name. They grow side by side."""
+    spark, row_count = rows.sparkSession, rows.count()
+    if row_count == 0:
+        return PipelineModel([encoding])
+
+    # Every task sends histograms for all nodes of the forest, which does not pay for fewer rows than that.
+    tasks = tasks_for(spark, row_count, min_rows=max(shape.nodes for shape in shapes.values()))
+    # Bootstrap samples are drawn by position, so a rerun or a retried task must find the same order.
+    encoded = encoding.transform(rows.repartition(tasks, "_id").sortWithinPartitions("_id"))
+    categories = {name: len(labels) + 1 for name, labels in zip(INDEXES, encoding.labelsArray)}
+    # Spark refuses a category with more values than there are rows. Its index is then split as a plain number.
+    for name in [name for name, values in categories.items() if values > row_count]:
+        encoded = encoded.withMetadata(name, {})
+
+    assembler = VectorAssembler(inputCols=[*NUMERIC, *INDEXES], outputCol="features", handleInvalid="keep")
+    regressor = partial(
+        RandomForestRegressor,
+        labelCol="price",
+        featureSubsetStrategy="onethird",
+        maxBins=max(_MIN_BINS, *categories.values()),
+        bootstrap=row_count >= _MIN_BOOTSTRAP_ROWS,
+    )
+    regressors = [
+        regressor(predictionCol=name, numTrees=shape.trees, maxDepth=shape.depth, seed=own_seed)
+        for own_seed, (name, shape) in enumerate(shapes.items(), start=seed)
+    ]
+    with cached(assembler.transform(encoded).select("price", "features")) as vectors:
+        forests = side_by_side(spark, (partial(each.fit, vectors) for each in regressors))
+    return PipelineModel([encoding, assembler, *forests])

@@ -6,13 +6,13 @@ from datetime import date
 from functools import partial
 from statistics import fmean
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions.statistics import error_metrics
 from rentlake.inputs import Inputs
 from rentlake.modeling.features import fit_encoding, is_usable, with_features
-from rentlake.modeling.forest import ForestShape, PriceModel
+from rentlake.modeling.forest import ForestShape, PriceModel, held_out_rmse
 from rentlake.operators.lineage import materialize
 from rentlake.operators.sampling import DEFAULT_SEED, fold_number, train_test_split
 from rentlake.operators.stacking import small_table
@@ -41,10 +41,10 @@ def train(features: DataFrame, seed: int = DEFAULT_SEED) -> PriceModel:
 def train_and_save(features: DataFrame, zone: Zone, seed: int = DEFAULT_SEED) -> PriceModel:
     """Train the model, and save it with the number of rows that were dropped and its errors on the test rows."""
     model = train(features, seed)
-    counted = features.selectExpr("count(split) AS usable_rows", "count_if(split IS NULL) AS dropped_rows")
-    held_out = features.where(F.col("split") == "test")
-    sizes, errors = side_by_side(zone.spark, [counted.first, partial(_errors, model, held_out)])
-    report = sizes.asDict() | errors.asDict()
+    sizes = features.selectExpr("count(split) AS usable_rows", "count_if(split IS NULL) AS dropped_rows")
+    tested = model.score(features.where(F.col("split") == "test"))
+    errors = tested.agg(*error_metrics(F.col("price"), F.col("prediction")))
+    report = sizes.first().asDict() | errors.first().asDict()
     log.info("Trained the price model: %s.", report)
     model.save(zone, report)
     return model
@@ -97,13 +97,13 @@ def tune_price_model(
     usable, encoding = features.dropna(subset="fold"), fit_encoding(features)
     usable_rows, filled_folds = usable.agg(F.count("*"), F.count_distinct("fold")).first()
 
-    def held_out_rmse(held_out: int) -> list[float]:
-        models = PriceModel.fit_each(usable.where(F.col("fold") != held_out), encoding, shapes, seed)
-        return [_errors(model, usable.where(F.col("fold") == held_out)).rmse for model in models]
+    def rmse_on(number: int) -> list[float]:
+        in_fold = F.col("fold") == number
+        return held_out_rmse(usable.where(~in_fold), usable.where(in_fold), encoding, shapes, seed)
 
     mean_rmse, best = [None] * len(shapes), None
     if filled_folds == folds:
-        by_fold = side_by_side(spark, (partial(held_out_rmse, held_out) for held_out in range(folds)))
+        by_fold = side_by_side(spark, (partial(rmse_on, number) for number in range(folds)))
         mean_rmse = [fmean(of_shape) for of_shape in zip(*by_fold)]
         lowest, best = min(zip(mean_rmse, shapes))
         report = {"shape": best, "usable_rows": usable_rows, "mean_rmse": lowest}
@@ -121,7 +121,3 @@ def backtest_price_model(
     earlier, later = usable.where(F.col("date") < cutoff), usable.where(F.col("date") >= cutoff)
     model = PriceModel.fit(earlier, fit_encoding(earlier), seed=seed)
     return model.score(later).select("_id", "date", "price", "known", "prediction")
-
-
-def _errors(model: PriceModel, held_out: DataFrame) -> Row:
-    return model.score(held_out).agg(*error_metrics(F.col("price"), F.col("prediction"))).first()

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.operators.joins import salted_join, splittable
+from rentlake.operators.joins import hot_keys, salted_join, splittable
 
 
 def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column], limit: int, rank_as: str) -> DataFrame:
@@ -30,13 +30,17 @@ def latest_row(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     return top_rows(rows, key, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
 
 
-def rows_at_max(rows: DataFrame, key: Sequence[str], column: str, row_key: Sequence[str]) -> DataFrame:
+def rows_at_max(
+    rows: DataFrame, key: Sequence[str], column: str, row_key: Sequence[str], narrow: DataFrame | None = None
+) -> DataFrame:
     """All rows that hold their key's highest ``column``; rows where either is null are dropped.
 
     Ties are unbounded, so this is not a window but an aggregate and a join, which deals them out by ``row_key``.
+    Where Spark cannot prune ``rows`` to the ``key`` and ``column`` by itself, pass them so pruned as ``narrow``.
     """
-    highest = rows.groupBy(*key).agg(F.max(column).alias("_highest")).dropna(subset="_highest")
-    paired = salted_join(rows, splittable(highest), key, "inner", row_key)
+    narrow = rows if narrow is None else narrow
+    highest = narrow.groupBy(*key).agg(F.max(column).alias("_highest")).dropna(subset="_highest")
+    paired = salted_join(rows, splittable(highest), key, "inner", row_key, hot_keys(narrow, key))
     # For a plain equality Spark would add a null check below the join, and so compute a derived column twice.
     return paired.where(F.col(column).eqNullSafe(F.col("_highest"))).select(*rows.columns)
 

@@ -25,7 +25,7 @@ from rentlake.sources.tables import Manifests
 from rentlake.sources.zones import Zone, Zones, zones_or_new
 from rentlake.steps import dashboard, places
 from rentlake.steps.series import STATISTICS, kpi_rows, model_rows, nearest_series
-from rentlake.steps.sightings import cleaned_listings, flatten_documents, load_order, numbered, with_day
+from rentlake.steps.sightings import cleaned_documents, cleaned_listings, load_order, numbered, with_day
 
 log = logging.getLogger(__name__)
 
@@ -113,12 +113,10 @@ class ZoneBuild:
 
     def _distinct_tables(self) -> _Tables:
         read = self.zones.formatted.read
-        if self._is_nested:
-            sightings = flatten_documents(read("listing_documents"), keep_null_elements=True).drop("sighting_id")
-        else:
-            sightings = read("listing_sightings")
         tables = {statistic.name: read(statistic.name).distinct() for statistic in STATISTICS}
-        return tables | {"listings_cleaned": cleaned_listings(sightings)}
+        if self._is_nested:
+            return tables | {"listings_cleaned": cleaned_documents(read("listing_documents"))}
+        return tables | {"listings_cleaned": cleaned_listings(read("listing_sightings"))}
 
     def _reconciled_tables(self) -> _Tables:
         read = self.zones.formatted.read

@@ -13,7 +13,7 @@ from rentlake.schemas import LISTING, LISTING_DOCUMENT, with_listing_fields
 from rentlake.session import side_by_side
 from rentlake.sources.zones import Zones, zones_or_new
 from rentlake.steps.series import BUILDING_AGE, INCOME, STATISTICS, Statistic
-from rentlake.steps.sightings import cleaned_listings, flatten_documents
+from rentlake.steps.sightings import cleaned_documents, flatten_documents
 
 # The listing fields in which the archive differs from the declared schema, by type, order or absence.
 _RETYPED = [
@@ -86,9 +86,9 @@ def flatten_listing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listing_documents(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store, flat and typed, the archive's sightings on each property's latest day. Ties all stay."""
-    flat = flatten_documents(Inputs(spark, data_dir).archive(), keep_null_elements=True)
-    typed = impose_schema(flat, LISTING, add_missing=True).selectExpr("doc_no", "pos", "date", *LISTING.fieldNames())
-    stored = zones_or_new(spark, zones).formatted.store("listings_cleaned", cleaned_listings(typed))
+    typed = impose_schema(cleaned_documents(Inputs(spark, data_dir).archive()), LISTING, add_missing=True)
+    declared = typed.selectExpr("_id", "doc_no", "pos", "date", *LISTING.fieldNames()).drop("property_code")
+    stored = zones_or_new(spark, zones).formatted.store("listings_cleaned", declared)
     return stored.select("doc_no", "pos", "_id", "date", "price", "floor", "neighborhood", "municipality", "url")
 
 

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 from rentlake.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_ROWS_PER_TASK = 1_000_000
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -60,6 +62,12 @@ def new_shared_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
+def tasks_for(spark: SparkSession, row_count: int, min_rows: int) -> int:
+    """A number of tasks that keeps all cores busy, for work that follows the number of rows rather than their bytes."""
+    wanted = max(spark.sparkContext.defaultParallelism, ceil(row_count / MAX_ROWS_PER_TASK))
+    return max(1, min(wanted, ceil(row_count / min_rows)))
+
+
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark actions together, so that a small one does not leave the cluster idle.
 

@@ -47,8 +47,15 @@ def cleaned_listings(sightings: DataFrame) -> DataFrame:
 
     Rows without a property code or a ``date`` are dropped.
     """
-    latest = rows_at_max(sightings, ["property_code"], "date", load_order(sightings))
-    return latest.select(F.col("property_code").alias("_id"), "*").drop("property_code")
+    return _keyed_by_property(rows_at_max(sightings, ["property_code"], "date", load_order(sightings)))
+
+
+def cleaned_documents(documents: DataFrame) -> DataFrame:
+    """Like :func:`cleaned_listings`, for the listings in nested documents."""
+    flat = flatten_documents(documents, keep_null_elements=True).drop("sighting_id")
+    codes = documents.select(parse_day(F.col("_id")).alias("date"), "value.property_code")
+    days = codes.withColumn("property_code", F.explode("property_code"))
+    return _keyed_by_property(rows_at_max(flat, ["property_code"], "date", load_order(flat), narrow=days))
 
 
 def daily_prices(sightings: DataFrame) -> DataFrame:
@@ -77,5 +84,9 @@ def archive_as_feed(documents: DataFrame) -> DataFrame:
     return flat.selectExpr("doc_no", "pos", "date", *FEED_LISTING.fieldNames())
 
 
+def _keyed_by_property(listings: DataFrame) -> DataFrame:
+    return listings.select(F.col("property_code").alias("_id"), "*").drop("property_code")
+
+
 def _is_landed(rows: DataFrame) -> bool:
     return "snapshot_date" in rows.columns

@@ -11,9 +11,12 @@ from rentlake.operators.joins import join_dimension
 from rentlake.operators.nesting import nest_in_pages
 from rentlake.operators.stacking import stack_by_name
 from rentlake.schemas import LISTING_FIELDS, SNAPSHOT_FILES
+from rentlake.session import tasks_for
 
 LISTINGS_PER_DOCUMENT = 1000
 
+_MIN_LANDED_ROWS_PER_TASK = 500
+
 
 def folder_inventory(files: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """One row per folder that the listing of ``files`` or the listing ``rows`` name.
@@ -53,9 +56,14 @@ def accepted_rows(rows: DataFrame, inventory: DataFrame) -> DataFrame:
     return join_by_file(rows, valid.select("folder", "file_name", "snapshot_date"), "inner")
 
 
-def gathered_by_date(rows: DataFrame) -> DataFrame:
-    """``rows`` arranged for the landing table: a small day goes to one file, while many tasks share a large one."""
-    return rows.repartitionByRange("snapshot_date", "row_id")
+def gathered_by_date(rows: DataFrame, row_count: int) -> DataFrame:
+    """``rows`` arranged for the landing table: a small day goes to one file or two, while many tasks share a large one.
+
+    The tasks follow from the approximate ``row_count``. Left to itself Spark would go by shuffled bytes, and copies of
+    one listing compress so well that it would give them all to one task.
+    """
+    tasks = tasks_for(rows.sparkSession, row_count, _MIN_LANDED_ROWS_PER_TASK)
+    return rows.repartitionByRange(tasks, "snapshot_date", "row_id")
 
 
 def with_arrival(rows: DataFrame, files: DataFrame, before: date) -> DataFrame:

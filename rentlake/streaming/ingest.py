@@ -37,7 +37,7 @@ def land_snapshots(stream: DataFrame, snapshot_files: DataFrame, zone: Zone) ->
         dated = batch.withColumn("snapshot_date", folder_day())
         judged = join_by_file(dated, good_files, "left").withColumn("reason", reason).drop("good_file")
         outputs = {
-            landing: gathered_by_date(judged.where("reason IS NULL").drop("reason")),
+            landing: gathered_by_date(judged.where("reason IS NULL").drop("reason"), batch.count()),
             quarantine: judged.where("reason IS NOT NULL"),
         }
         pending = [table for table in outputs if lacks_batch(table, batch_id)]

@@ -12,6 +12,7 @@ from rentlake.operators.joins import hot_keys, join_dimension, salted_join, spli
 from rentlake.operators.keys import rows_at_max, unseen_rows
 from rentlake.operators.nesting import nest_in_pages
 from rentlake.plans import curation, documents, history, kpis, landing, listings, market
+from rentlake.steps.sightings import cleaned_documents
 from rentlake.steps.snapshots import gathered_by_date
 from tests.support import assert_same_table, rows_of, settings
 
@@ -145,15 +146,21 @@ def test_only_the_used_fields_of_the_nested_archive_are_read(spark, sample_data,
     assert "thumbnail" not in plan_of(documents.flatten_listing_documents(spark, sample_data))
 
 
+def test_the_latest_days_of_the_archive_are_found_without_reading_whole_listings(spark, sample_data, plan_of):
+    scans = re.findall("ReadSchema: .*", plan_of(cleaned_documents(Inputs(spark, sample_data).archive())))
+    assert ["thumbnail" in scan for scan in scans] == [True, False]
+
+
 def test_a_hot_key_is_nested_by_many_tasks_even_if_one_task_reads_it(lopsided, plan_of):
     nested = nest_in_pages(lopsided.where("code = 'hot'").coalesce(1), "code", F.col("id"), "id", max_length=30)
     assert largest_task_share(nested.select(F.explode("value"))) < 0.1
     assert len(re.findall("hashpartitioning", plan_of(nested))) == 1
 
 
-def test_a_large_day_is_landed_by_many_tasks_and_a_small_one_by_few(spark, as_on_a_cluster):
+def test_a_large_day_is_landed_by_many_tasks_and_a_small_one_by_few(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 16)
     rows = spark.range(ROWS).selectExpr("id AS row_id", "IF(id % 3 = 0, -1, id % 100) AS snapshot_date")
-    gathered = gathered_by_date(rows)
+    gathered = gathered_by_date(rows, ROWS)
     tasks = dict(gathered.select("snapshot_date", F.spark_partition_id()).distinct().groupBy(1).count().collect())
     assert largest_task_share(gathered) < 0.1
     assert tasks.pop(-1) > 4 and max(tasks.values()) <= 2
