@@ -75,7 +75,7 @@ def predict_prices(spark: SparkSession, data_dir: str, zones: Zones | None = Non
         train_and_save(features, zone)
     else:
         features = with_features(model_table)
-    return zone.table(PREDICTIONS).upsert(predictions(features, zone), ["_id"]).read()
+    return zone.table(PREDICTIONS).upsert_most(predictions(features, zone), ["_id"]).read()
 
 
 def tune_price_model(

@@ -68,6 +68,16 @@ def convert(value: Column, source: DataType | None, target: DataType) -> Column:
     return value.try_cast(target.simpleString())
 
 
+def in_camel_case(schema: StructType) -> StructType:
+    """``schema`` with names such as ``numPhotos`` for ``num_photos``, at any depth of structs."""
+    renamed = StructType()
+    for field in schema:
+        first, *others = field.name.split("_")
+        kind = in_camel_case(field.dataType) if isinstance(field.dataType, StructType) else field.dataType
+        renamed.add(first + "".join(word.title() for word in others), kind)
+    return renamed
+
+
 def leaf_types(kind: DataType, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], DataType]]:
     """The path and type of every field that is no struct, at any depth of structs."""
     if isinstance(kind, StructType):

@@ -37,7 +37,7 @@ def fix_listing_types(spark: SparkSession, data_dir: str, zones: Zones | None =
     table = zones_or_new(spark, zones).formatted.table("listing_documents")
     typed = impose_schema(Inputs(spark, data_dir).archive(), LISTING_DOCUMENT)
     shown = ["property_code", *_RETYPED]
-    stored = table.upsert(typed, ["doc_no"]).read(with_listing_fields(typed.schema, shown))
+    stored = table.upsert_most(typed, ["doc_no"]).read(with_listing_fields(typed.schema, shown))
     elements = stored.select("doc_no", "_id", F.posexplode("value").alias("pos", "listing"))
     return elements.selectExpr("doc_no", "pos", "_id", *(f"listing.{path}" for path in shown))
 

@@ -51,7 +51,7 @@ def publish_kpi_table(
 def build_model_table(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store each current city listing's attributes with its neighbourhood's yearly income and building age."""
     table = zones_or_new(spark, zones).exploitation.table(MODEL_TABLE)
-    return table.upsert(Inputs(spark, data_dir).model_table(), ["_id"]).read()
+    return table.upsert_most(Inputs(spark, data_dir).model_table(), ["_id"]).read()
 
 
 def refresh_kpi_table(

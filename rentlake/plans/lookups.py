@@ -10,13 +10,13 @@ from rentlake.sources.zones import Zones, zones_or_new
 def merge_district_lookup(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store the districts that both sides know, each with the neighbourhoods that either side lists for it."""
     table = zones_or_new(spark, zones).formatted.table("district_lookup")
-    return table.upsert(Inputs(spark, data_dir).district_lookup(), ["_id"]).read()
+    return table.upsert_most(Inputs(spark, data_dir).district_lookup(), ["_id"]).read()
 
 
 def merge_neighborhood_lookup(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store every neighbourhood of the income side, with the rent side's names where it has any."""
     table = zones_or_new(spark, zones).formatted.table("neighborhood_lookup")
-    return table.upsert(Inputs(spark, data_dir).neighborhood_lookup(), ["_id"]).read()
+    return table.upsert_most(Inputs(spark, data_dir).neighborhood_lookup(), ["_id"]).read()
 
 
 def stack_lookups_by_position(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions.dates import DAY_PATTERN
-from rentlake.schemas import LISTING_FIELDS, SNAPSHOT_FILE
+from rentlake.operators.casting import in_camel_case
+from rentlake.schemas import LISTING_ROWS, SNAPSHOT_FILE
 from rentlake.sources.files import Folder
 
 
@@ -30,12 +31,22 @@ def list_snapshot_files(spark: SparkSession, root: str, except_folders: Iterable
 
 
 def read_snapshot_files(spark: SparkSession, root: str, files: Iterable[tuple[str, str]]) -> DataFrame:
-    """The listing rows of the given (valid folder, file name) pairs, read with the declared schema."""
+    """The listing rows of the given (valid folder, file name) pairs, read with the declared schema.
+
+    The files may all spell its names in camel case instead. Rows without a ``row_id`` are numbered in file order, from
+    a start that follows from the file's path.
+    """
     paths = [literal_path(f"{root}/{folder}/{file_name}") for folder, file_name in files]
-    folder, file_name = _folder_and_file(F.col("_metadata.file_path"))
     # Deliveries come with .crc files of their own, which a vectored read would mistake for Hadoop's checksums.
-    rows = spark.read.schema(SNAPSHOT_FILE).option("parquet.hadoop.vectored.io.enabled", False).parquet(*paths)
-    return rows.select("row_id", folder.alias("folder"), file_name.alias("file_name"), *LISTING_FIELDS)
+    reader = spark.read.option("parquet.hadoop.vectored.io.enabled", False)
+    is_camel_case = bool(paths) and "propertyCode" in reader.parquet(paths[0]).columns
+    rows = reader.schema(in_camel_case(SNAPSHOT_FILE) if is_camel_case else SNAPSHOT_FILE).parquet(*paths)
+
+    path = F.col("_metadata.file_path")
+    folder, file_name = _folder_and_file(path)
+    position = F.shiftleft(F.shiftrightunsigned(F.xxhash64(path), 33), 32) + F.col("_metadata.row_index")
+    row_id, *fields = (F.col(name).cast(field.dataType) for name, field in zip(rows.columns, SNAPSHOT_FILE))
+    return rows.select(F.coalesce(row_id, position), folder, file_name, *fields).toDF(*LISTING_ROWS.fieldNames())
 
 
 def literal_path(path: str) -> str:

@@ -7,6 +7,7 @@ A reader sees the table before or after a write, never in between, and nothing i
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from itertools import groupby
 from typing import Self
@@ -33,13 +34,20 @@ class Manifests:
 
     def current(self) -> dict:
         """The current manifest; empty if nothing was published yet."""
-        names = [name for name in self._folder.names() if name.endswith(".json")]
-        return json.loads(self._folder.read_text(max(names))) if names else {}
+        # A stream adds one with every batch, so they are not listed. Their numbers have no gaps and can be bisected.
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free) - 1
+        return json.loads(self._folder.read_text(_file_name(version))) if version else {}
 
     def publish(self, previous: Mapping, **changes) -> None:
         """Publish the successor of ``previous``. This fails if another writer got there first."""
         version = _next_version(previous)
-        self._folder.publish_text(f"{version:010d}.json", json.dumps({**previous, **changes, "version": version}))
+        self._folder.publish_text(_file_name(version), json.dumps({**previous, **changes, "version": version}))
+
+    def _is_free(self, version: int) -> bool:
+        return not self._folder.exists(_file_name(version))
 
 
 class Table:
@@ -119,6 +127,10 @@ class Table:
             changes = changes.unionByName(deleted.select(*key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
         return self._write(changes, manifest, list(key), progress)
 
+    def upsert_most(self, rows: DataFrame, key: Sequence[str]) -> Self:
+        """Like :meth:`upsert`, for ``rows`` that replace most of the table. It is compacted for its readers' sake."""
+        return self.upsert(rows, key).compact() if self.exists() else self.replace(rows)
+
     def compact(self) -> Self:
         """Write the current rows out as a single part, in files of an even size."""
         manifest = self._stored()
@@ -161,3 +173,7 @@ class Table:
 
 def _next_version(manifest: Mapping) -> int:
     return manifest.get("version", 0) + 1
+
+
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
+        # Some tests take shuffle outputs away far more often than any cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }

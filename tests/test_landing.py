@@ -2,6 +2,8 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rentlake.plans.landing import (
@@ -73,6 +75,17 @@ def test_a_large_snapshot_may_be_a_folder_of_part_files(spark, tree, zones):
     assert rows_of(landed, "folder", "file_name") == [("2023_01_01_homesfeed", "listings.parquet")] * 2
 
 
+def test_files_in_camel_case_and_without_row_ids_land_under_the_declared_names_in_order(spark, tree, zones):
+    listing = {"has3DTour": True, "has360": False, "detailedType": {"typology": "flat", "subTypology": "attic"}}
+    file = tree / "2023_01_01_homesfeed/a.parquet"
+    file.parent.mkdir(parents=True)
+    pq.write_table(pa.Table.from_pylist([{"propertyCode": code, **listing} for code in "cab"]), file)
+
+    landed = land_snapshot_tree(spark, str(tree), zones)
+    assert [code for _, code in rows_of(landed, "row_id", "property_code")] == list("cab")
+    assert set(rows_of(landed, "has_3d_tour", "has_360", "detailed_type.sub_typology")) == {(True, False, "attic")}
+
+
 def test_a_missing_landing_area_is_an_error(spark, tree, zones):
     with pytest.raises(FileNotFoundError):
         land_snapshot_tree(spark, str(tree), zones)

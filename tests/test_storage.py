@@ -64,6 +64,20 @@ def test_many_upserts_are_folded_into_one_part(table, prices, monkeypatch):
     assert (len(table.folders()), len(table.unused_folders()), table.progress()) == (2, 3, {"batch": 2})
 
 
+def test_an_upsert_of_most_rows_keeps_the_others_and_leaves_readers_nothing_to_merge(table, prices):
+    table.upsert_most(prices(("a", 4), (None, 5)), ["code"])
+    assert rows_of(table.read()) == [(None, 5), ("a", 4), ("b", 2)]
+    assert len(table.folders()) == 1
+
+
+def test_the_latest_manifest_is_current_however_many_there_are(spark, tmp_path):
+    manifests = Manifests(spark, str(tmp_path))
+    assert manifests.current() == {}
+    for batch in range(18):
+        manifests.publish(manifests.current(), batch=batch)
+        assert manifests.current() == {"batch": batch, "version": batch + 1}
+
+
 def test_rows_of_another_shape_are_refused(spark, table):
     with pytest.raises(ValueError, match="price"):
         table.append(spark.sql("SELECT 'a' AS code, 'dear' AS price"))
