@@ -9,6 +9,7 @@ from rentlake.functions.dates import folder_day
 from rentlake.functions.numbers import finite
 from rentlake.functions.text import has_non_ascii
 from rentlake.inputs import LANDED_LISTINGS, Inputs
+from rentlake.operators.keys import without_keys
 from rentlake.schemas import with_listing_fields
 from rentlake.sources.snapshot_tree import list_snapshot_files, read_snapshot_files
 from rentlake.sources.tables import Table
@@ -47,15 +48,16 @@ def land_snapshot_tree(spark: SparkSession, root: str, zones: Zones | None = Non
 
     A folder is valid if it has exactly one Parquet file and a date in its name. The table remembers the folders that
     it holds, so a second load looks only at new folders and at those skipped before, which may have been repaired.
-    The files are apart by day already, so no row is shuffled.
+    The files are apart by day already, so no row is shuffled. When they arrived is kept in ``snapshot_files``.
     """
     zone = zones_or_new(spark, zones).persistent
     table = landing_table(zone)
     landed = table.progress().get("folders", [])
-    folders = folder_inventory(list_snapshot_files(spark, root, except_folders=landed))
+    listing = list_snapshot_files(spark, root, except_folders=landed)
+    _record_arrivals(listing, zone)
     # Spark reads a file whose name starts with a dot or an underscore as empty, which would lose its day unnoticed.
     skip_reason = F.coalesce("skip_reason", F.when(F.col("file_name").rlike("^[._]"), "hidden_file"))
-    inventory = zone.store(FOLDER_REPORT, folders.withColumn("skip_reason", skip_reason))
+    inventory = zone.store(FOLDER_REPORT, folder_inventory(listing).withColumn("skip_reason", skip_reason))
     _warn_of_skipped(inventory, zone)
     files = _valid_files(inventory)
     if files or not table.exists():
@@ -95,6 +97,14 @@ def export_snapshot_documents(
     )
 
 
+def _record_arrivals(listing: DataFrame, zone: Zone) -> None:
+    """Replace what is known of the files in each of the listed folders."""
+    table = zone.table("snapshot_files")
+    if table.exists():
+        listing = without_keys(table.read(), listing, ["folder"]).unionByName(listing)
+    table.replace(listing.hint("rebalance"))
+
+
 def _warn_of_skipped(inventory: DataFrame, zone: Zone) -> None:
     if skipped := dict(inventory.dropna(subset="skip_reason").groupBy("skip_reason").count().collect()):
         log.warning("Skipped snapshot folders: %s. They are listed in %s/%s.", skipped, zone.path, FOLDER_REPORT)

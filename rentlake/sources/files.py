@@ -1,6 +1,7 @@
 """Folder listings and small text files, on any file system that Spark can reach."""
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -16,11 +17,15 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._locate(name))
 
-    def names(self, sub_folder: str = "") -> list[str]:
-        """The names of all that the folder, or one of its sub-folders, holds; none if it does not exist."""
-        return [status.getPath().getName() for status in self._statuses(sub_folder)]
+    def modification_times(self, sub_folder: str) -> dict[str, datetime]:
+        """The names of all that a sub-folder holds, each with the time of its last change."""
+        return {
+            status.getPath().getName(): datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+            for status in self._statuses(sub_folder)
+        }
 
     def sub_folders(self) -> list[str]:
+        """The names of the folder's sub-folders; none if it does not exist."""
         return [status.getPath().getName() for status in self._statuses("") if status.isDirectory()]
 
     def read_text(self, name: str) -> str:

@@ -12,22 +12,26 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.dates import DAY_PATTERN
 from rentlake.operators.casting import in_camel_case
-from rentlake.schemas import LISTING_ROWS, SNAPSHOT_FILE
+from rentlake.schemas import LISTING_ROWS, SNAPSHOT_FILE, SNAPSHOT_FILES
 from rentlake.sources.files import Folder
 
 
 def list_snapshot_files(spark: SparkSession, root: str, except_folders: Iterable[str] = ()) -> DataFrame:
-    """The ``folder`` and ``file_name`` of every file under ``root``; an empty folder has a null ``file_name``.
+    """Every file under ``root`` as ``folder``, ``file_name`` and ``arrived_at``, its time of last change in UTC.
 
-    Spark's own listing would not do, as it hides empty folders and files without rows. Only names are fetched.
+    An empty folder has one row with a null ``file_name``. Spark's own listing would not do, as it hides such folders
+    and files without rows. No file is opened.
     """
     tree = Folder(spark, root)
     if not tree.exists():
         raise FileNotFoundError(f"There is no landing area at {root}.")
-    folders = sorted(set(tree.sub_folders()) - set(except_folders))
-    files = [{"folder": folder, "file_name": name} for folder in folders for name in tree.names(folder) or [None]]
-    schema = pa.schema({"folder": pa.string(), "file_name": pa.string()})
-    return spark.createDataFrame(pa.Table.from_pylist(files, schema))
+    files = [
+        {"folder": folder, "file_name": name, "arrived_at": time}
+        for folder in sorted(set(tree.sub_folders()) - set(except_folders))
+        for name, time in (tree.modification_times(folder) or {None: None}).items()
+    ]
+    schema = pa.schema({"folder": pa.string(), "file_name": pa.string(), "arrived_at": pa.timestamp("us")})
+    return spark.createDataFrame(pa.Table.from_pylist(files, schema), SNAPSHOT_FILES)
 
 
 def read_snapshot_files(spark: SparkSession, root: str, files: Iterable[tuple[str, str]]) -> DataFrame:

@@ -75,7 +75,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders left over from earlier or failed writes. They can go once no running job reads or writes them."""
-        names = [name for name in Folder(self.spark, self.path).names() if name.startswith(f"{_PART}=")]
+        names = [name for name in Folder(self.spark, self.path).sub_folders() if name.startswith(f"{_PART}=")]
         return sorted({f"{self.path}/{name}" for name in names} - set(self.folders()))
 
     def read(self, schema: StructType | None = None) -> DataFrame:

@@ -1,14 +1,18 @@
 import json
-from datetime import date
+import os
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rentlake.inputs import Inputs
+from rentlake.plans.exploitation import refresh_kpi_table
 from rentlake.plans.landing import (
     FOLDER_REPORT,
     SNAPSHOT_DOCUMENTS,
+    audit_snapshot_folders,
     export_snapshot_documents,
     land_snapshot_tree,
     landing_table,
@@ -68,6 +72,27 @@ def test_a_later_load_adds_only_new_and_repaired_folders(spark, tree, zones):
     assert rows_of(land_snapshot_tree(spark, str(tree), zones), "row_id") == [(1,), (2,), (3,)]
 
 
+def test_landing_records_the_arrivals_that_the_audit_and_the_refresh_go_by(spark, tree, zones, awkward_data):
+    def land(day, row_id, code, arrived_at):
+        file = tree / f"{day}_homesfeed/a.parquet"
+        write_parquet(file, [sighting(row_id, code, day, neighborhood="Ribera")], SNAPSHOT_FILE)
+        os.utime(file, (arrived_at.timestamp(),) * 2)
+        land_snapshot_tree(spark, str(tree), zones)
+        refreshed = refresh_kpi_table(spark, zones.persistent.path, zones, since=arrived_at.date())
+        return rows_of(refreshed, "_id", "change")
+
+    inputs, lookup = Inputs(spark, awkward_data), spark.sql("SELECT 'N1' AS _id, 'ribera' AS neighborhood_name")
+    documents = {name: inputs.read(name) for name in ("income_docs", "building_age_docs")}
+    zones.persistent.store_all({**documents, "income_lookup_neighborhood": lookup})
+    (tree / "2023_01_01_homesfeed").mkdir(parents=True)
+
+    assert land("2023_01_02", 1, "a", datetime(2023, 1, 2, 23, 30, tzinfo=UTC)) == [("a", "added")]
+    assert land("2023_01_01", 2, "b", datetime(2023, 1, 5, 0, 30, tzinfo=UTC)) == [("a", "kept"), ("b", "added")]
+    audit = audit_snapshot_folders(spark, zones.persistent.path)
+    assert rows_of(audit, "status", "days_late") == [("ok", 0), ("ok", 4)]
+    assert zones.persistent.read("snapshot_files").count() == 2
+
+
 def test_a_large_snapshot_may_be_a_folder_of_part_files(spark, tree, zones):
     for part in (1, 2):
         deliver(tree, f"2023_01_01_homesfeed/listings.parquet/part-{part}.parquet", part)
