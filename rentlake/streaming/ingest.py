@@ -60,7 +60,8 @@ def pass_first_sightings(stream: DataFrame, zone: Zone) -> DataStreamWriter:
             return
         fresh = first_row(batch, key, ["row_id"])
         if table.exists():
-            first_day, last_day = batch.agg(F.min("date"), F.max("date")).first()
+            # As text, since PySpark cannot make a literal of a date before the year 1000.
+            first_day, last_day = batch.selectExpr("string(min(date))", "string(max(date))").first()
             fresh = fresh.join(table.read().where(F.col("date").between(first_day, last_day)), key, "left_anti")
         # In day order, the statistics of the files let later batches skip the days that they don't need.
         table.append(fresh.sortWithinPartitions("date"), batch_progress(batch_id))

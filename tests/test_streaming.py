@@ -80,6 +80,12 @@ def test_one_real_sighting_per_property_and_day_is_passed_on(deliver, zone, awkw
     assert_same_table(passed, every.join(passed.select(["row_id"]), "row_id", join_type="left semi"))
 
 
+def test_neither_an_absurdly_old_day_nor_a_batch_without_any_stops_the_stream(deliver, zone):
+    for row_id, day in enumerate(["0001_01_01", "0001_01_01", "not_a_date"]):
+        deliver(partial(ingest.pass_first_sightings, zone=zone), [sighting(row_id, "a", day)])
+    assert rows_of(zone.read(ingest.DISTINCT_SIGHTINGS), "row_id") == [(0,)]
+
+
 def test_the_current_listings_count_every_sighting_once(deliver, zone, awkward_data):
     run_with_a_crash(deliver, lambda stream: ingest.keep_current_listings(stream, zone), ingest.CURRENT_LISTINGS)
     totals = f"(SELECT property_code, min(date) AS first_seen, count(*) AS sightings FROM {SIGHTINGS} GROUP BY ALL)"
