@@ -28,7 +28,7 @@ class NameLookup:
     Edit distance counts insertions, deletions and substitutions of code points, and null matches nothing. The size of
     the lookup is checked once and decides how it is applied; the result is the same either way.
 
-    * A small lookup travels with the plan and the rows are matched where they are. That takes no shuffle, so it does
+    * A small lookup travels with the plan and the rows are matched where they are. None is shuffled, so it does
       not matter how many rows share a spelling or how many spellings there are.
     * A large one is joined to the distinct names by :func:`~rentlake.operators.segments.close_pairs`.
     """

@@ -52,7 +52,7 @@ def keep_price_income_kpi(stream: DataFrame, inputs: Inputs, zone: Zone) -> Data
     def changed_shares(batch: DataFrame) -> DataFrame:
         latest = with_neighborhood(latest_sighting(batch), inputs.neighborhoods, seen_in=batch)
         offered = latest.drop("municipality", "neighborhood")
-        stored = shares.read().drop("displaced") if shares.exists() else offered.where(F.lit(False))
+        stored = shares.read().drop("displaced", "batch") if shares.exists() else offered.where(F.lit(False))
         return newer_than_stored(offered, with_keys(stored, batch, ["property_code"]), ["property_code"], RECENCY)
 
     def moved_figures(changes: DataFrame) -> DataFrame:
@@ -64,9 +64,12 @@ def keep_price_income_kpi(stream: DataFrame, inputs: Inputs, zone: Zone) -> Data
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(shares, batch_id):
-            shares.upsert(changed_shares(batch), ["property_code"], progress=batch_progress(batch_id))
+            changed = changed_shares(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+            shares.upsert(changed, ["property_code"], progress=batch_progress(batch_id))
         if lacks_batch(figures, batch_id):
-            figures.replace(moved_figures(shares.last_written()), batch_progress(batch_id))
+            # If the table has been compacted since, its last write holds the other shares too.
+            changes = shares.last_written().where(F.col("batch") == batch_id)
+            figures.replace(moved_figures(changes), batch_progress(batch_id))
 
     columns = ["property_code", *RECENCY, "municipality", "neighborhood", finite("price").alias("price")]
     return for_each_batch(dated_sightings(stream).select(*columns), figures, apply)

@@ -13,7 +13,7 @@ from rentlake.inputs import FEED, Inputs
 from rentlake.inputs_sql import CURRENT_LISTINGS
 from rentlake.modeling import evaluation, training
 from rentlake.modeling.features import CATEGORICAL, FEATURES, FLAGS, NUMERIC, fit_encoding, with_features
-from rentlake.modeling.forest import MODEL_NAME, ForestShape, PriceModel
+from rentlake.modeling.forest import MODEL_NAME, ForestShape, PriceModel, held_out_rmse
 from rentlake.modeling.preparation_sql import FEATURE_ROWS
 from rentlake.plans.builds import ALL_ACTIONS, ZoneBuild
 from rentlake.session import side_by_side
@@ -182,9 +182,22 @@ def test_an_unseen_category_keeps_its_row_but_gets_no_prediction(spark):
     assert rows_of(predicted, "known", F.isnull("prediction")) == [(False, True), (True, False), (True, False)]
 
 
+def test_a_larger_forest_is_scored_as_the_smaller_one_and_its_further_trees(spark):
+    features, small = made_up_features(spark, 200, 3), ForestShape(2, 2)
+    encoding = fit_encoding(features)
+    first, further = (
+        PriceModel.fit(features, encoding, small, seed).score(features).toPandas().set_index("_id") for seed in (7, 8)
+    )
+    predictions = [(first.prediction + further.prediction) / 2, first.prediction]
+    expected = [((predicted - first.price) ** 2).mean() ** 0.5 for predicted in predictions]
+    assert expected[0] != expected[1]
+    assert held_out_rmse(features, features, encoding, [ForestShape(4, 2), small], 7) == pytest.approx(expected)
+
+
 def test_a_newly_saved_model_replaces_the_earlier_one(spark, zones):
     features = made_up_features(spark, 20, 2)
-    for model in PriceModel.fit_each(features, fit_encoding(features), [ForestShape(2, 1), ForestShape(3, 1)]):
+    for trees in (2, 3):
+        model = PriceModel.fit(features, fit_encoding(features), ForestShape(trees, 1))
         model.save(zones.exploitation, {})
     assert PriceModel.load(zones.exploitation).forest.getNumTrees == 3
 

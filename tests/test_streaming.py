@@ -114,6 +114,17 @@ def test_the_live_kpi_equals_the_batch_one(deliver, inputs, zone, awkward_data,
     assert_same_table(zone.read(figures.LIVE_PRICE_INCOME).select(*expected.column_names).toArrow(), expected)
 
 
+def test_the_shares_may_be_compacted_while_a_batch_is_half_applied(deliver, inputs, zone, awkward_data):
+    job, rows = partial(figures.keep_price_income_kpi, inputs=inputs, zone=zone), awkward_tables()["listing_rows"]
+    deliver(job, rows[::2])
+    with stopping_at(figures.LIVE_PRICE_INCOME), pytest.raises(StreamingQueryException, match="Stopped"):
+        deliver(job, rows[1::2])
+    zone.table(figures.PROPERTY_SHARES).compact()
+    deliver(job)
+    expected = run_sql(KPI_PRICE_INCOME_BY_NEIGHBORHOOD, awkward_data)
+    assert_same_table(zone.read(figures.LIVE_PRICE_INCOME).select(*expected.column_names).toArrow(), expected)
+
+
 def test_a_withdrawn_share_leaves_no_trace(spark, tmp_path, deliver, zone):
     lookup = [{"_id": name, "neighborhood_name": name} for name in ("ribera", "vallcarca")]
     inputs = Inputs(spark, write_tables(tmp_path / "data", income_lookup_neighborhood=lookup))
