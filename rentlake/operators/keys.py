@@ -39,8 +39,10 @@ def rows_at_max(
     Where Spark cannot prune ``rows`` to the ``key`` and ``column`` by itself, pass them so pruned as ``narrow``.
     """
     narrow = rows if narrow is None else narrow
-    highest = narrow.groupBy(*key).agg(F.max(column).alias("_highest")).dropna(subset="_highest")
-    paired = salted_join(rows, splittable(highest), key, "inner", row_key, hot_keys(narrow, key))
+    highest = splittable(narrow.groupBy(*key).agg(F.max(column).alias("_highest")).dropna(subset="_highest"))
+    hot = hot_keys(narrow, key)
+    # Copies compress so well that one task may read them all, and a broadcast join would leave them there.
+    paired = salted_join(rows, highest.hint("merge") if hot else highest, key, "inner", row_key, hot)
     # For a plain equality Spark would add a null check below the join, and so compute a derived column twice.
     return paired.where(F.col(column).eqNullSafe(F.col("_highest"))).select(*rows.columns)
 

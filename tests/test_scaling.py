@@ -101,6 +101,11 @@ def test_ties_and_unseen_rows_of_a_hot_key_are_shared_among_tasks(spark, lopside
         assert largest_task_share(kept) < 0.1
 
 
+def test_hot_ties_that_one_task_reads_are_shared_even_where_spark_would_broadcast(spark, lopsided):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100m"}):
+        assert largest_task_share(rows_at_max(lopsided.repartition(2, "day"), ["code"], "day", ["id"])) < 0.1
+
+
 def test_the_rows_of_a_hot_name_are_shared_among_tasks_for_a_large_lookup(spark, lopsided, monkeypatch):
     monkeypatch.setattr("rentlake.operators.joins.MAX_BROADCAST_BYTES", 0)
     lookup = NameLookup(spark.sql("SELECT 1 AS key, 'hut' AS name"), "key", "name", small_entries=0)
