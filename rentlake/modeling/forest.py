@@ -5,27 +5,26 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
+from math import ceil, sqrt
 from operator import and_
 from typing import NamedTuple, Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.modeling.features import FEATURES, INDEXES, NUMERIC
 from rentlake.operators.lineage import cached
 from rentlake.operators.sampling import DEFAULT_SEED
-from rentlake.session import side_by_side, tasks_for
+from rentlake.session import MAX_ROWS_PER_TASK, side_by_side
 from rentlake.sources.tables import Manifests
 from rentlake.sources.zones import Zone
 
 MODEL_NAME = "price_model"
 
 _MIN_BINS = 64
-# With fewer rows, a tree's bootstrap sample can come out empty, and that tree would predict a rent of 0.
-_MIN_BOOTSTRAP_ROWS = 30
 
 
 class ForestShape(NamedTuple):
@@ -40,18 +39,30 @@ class ForestShape(NamedTuple):
 DEFAULT_SHAPE = ForestShape(trees=20, depth=5)
 
 
+class PriceRange(NamedTuple):
+    """The lowest and the highest price that was learned from."""
+
+    lowest: float | None = None
+    highest: float | None = None
+
+    def clamp(self, prediction: Column) -> Column:
+        """A mean of trees can leave the range by rounding, or through a tree whose bootstrap sample was empty."""
+        return F.least(F.greatest(prediction, F.lit(self.lowest)), F.lit(self.highest))
+
+
 @dataclass(frozen=True)
 class PriceModel:
     """A fitted pipeline from feature rows to a rent. If there was nothing to learn from it has no forest."""
 
     pipeline: PipelineModel
+    prices: PriceRange
 
     @classmethod
     def fit(
         cls, rows: DataFrame, encoding: StringIndexerModel, shape: ForestShape = DEFAULT_SHAPE, seed: int = DEFAULT_SEED
     ) -> Self:
         """Learn ``price`` from usable feature ``rows``."""
-        return cls(_fit_pipeline(rows, encoding, {"prediction": shape}, seed))
+        return cls(*_fit_pipeline(rows, encoding, {"prediction": shape}, seed))
 
     @classmethod
     def load(cls, zone: Zone) -> Self:
@@ -59,14 +70,14 @@ class PriceModel:
         manifest = Manifests(zone.spark, path).current()
         if not manifest:
             raise FileNotFoundError(f"No price model is saved at {path}. Train one first.")
-        return cls(PipelineModel.load(f"{path}/{manifest['folder']}"))
+        return cls(PipelineModel.load(f"{path}/{manifest['folder']}"), PriceRange(*manifest.get("prices", ())))
 
     def save(self, zone: Zone, report: Mapping) -> None:
         """Make this the saved model, with the ``report`` on its training. Until that is done, the earlier one loads."""
         path, folder = f"{zone.path}/{MODEL_NAME}", uuid.uuid4().hex
         self.pipeline.save(f"{path}/{folder}")
         manifests = Manifests(zone.spark, path)
-        manifests.publish(manifests.current(), folder=folder, report=dict(report))
+        manifests.publish(manifests.current(), folder=folder, prices=self.prices, report=dict(report))
 
     @property
     def forest(self) -> RandomForestRegressionModel | None:
@@ -80,7 +91,7 @@ class PriceModel:
         """
         labels = self.pipeline.stages[0].labelsArray
         known = reduce(and_, (F.col(name) < len(values) for name, values in zip(INDEXES, labels)))
-        raw = F.lit(None).cast("double") if self.forest is None else F.col("prediction")
+        raw = F.lit(None).cast("double") if self.forest is None else self.prices.clamp(F.col("prediction"))
         prediction = F.when(F.col("complete") & known, raw)
         return self.pipeline.transform(rows).select(*rows.columns, known.alias("known"), prediction.alias("prediction"))
 
@@ -106,39 +117,42 @@ def held_out_rmse(
             further[name] = ForestShape(trees - fewer, depth)
             votes += F.col(name) * (trees - fewer)
             predictions[trees, depth] = votes / trees
-    scored = _fit_pipeline(rows, encoding, further, seed).transform(held_out)
-    return list(scored.agg(*(F.sqrt(F.avg((predictions[shape] - F.col("price")) ** 2)) for shape in shapes)).first())
+    pipeline, prices = _fit_pipeline(rows, encoding, further, seed)
+    errors = (prices.clamp(predictions[shape]) - F.col("price") for shape in shapes)
+    return list(pipeline.transform(held_out).agg(*(F.sqrt(F.avg(error**2)) for error in errors)).first())
 
 
 def _fit_pipeline(
     rows: DataFrame, encoding: StringIndexerModel, shapes: Mapping[str, ForestShape], seed: int
-) -> PipelineModel:
+) -> tuple[PipelineModel, PriceRange]:
     """A pipeline with one forest per shape, which predicts into the column of that name. They grow side by side."""
-    spark, row_count = rows.sparkSession, rows.count()
+    spark, (row_count, *prices) = rows.sparkSession, rows.agg(F.count("*"), F.min("price"), F.max("price")).first()
     if row_count == 0:
-        return PipelineModel([encoding])
+        return PipelineModel([encoding]), PriceRange()
 
-    # Every task sends histograms for all nodes of the forest, which does not pay for fewer rows than that.
-    tasks = tasks_for(spark, row_count, min_rows=max(shape.nodes for shape in shapes.values()))
-    # Bootstrap samples are drawn by position, so a rerun or a retried task must find the same order.
+    # Bootstrap samples are drawn by task and position, so both follow from the rows alone and not from the cluster.
+    # Every task sends histograms for all nodes of the forest; the root balances that against its share of the rows.
+    nodes = max(shape.nodes for shape in shapes.values())
+    tasks = ceil(max(sqrt(row_count / nodes), row_count / MAX_ROWS_PER_TASK))
     encoded = encoding.transform(rows.repartition(tasks, "_id").sortWithinPartitions("_id"))
-    categories = {name: len(labels) + 1 for name, labels in zip(INDEXES, encoding.labelsArray)}
-    # Spark refuses a category with more values than there are rows. Its index is then split as a plain number.
-    for name in [name for name, values in categories.items() if values > row_count]:
-        encoded = encoded.withMetadata(name, {})
+    # Spark wants as many rows as there are bins. Rows without weight see to that, and teach the forest nothing.
+    bins, inputs = max(_MIN_BINS, *(len(labels) + 1 for labels in encoding.labelsArray)), ["price", *NUMERIC, *INDEXES]
+    padding = spark.range(bins, numPartitions=1).selectExpr(*(f"0D AS {name}" for name in [*inputs, "weight"]))
+    weighted = encoded.select(*inputs, F.lit(1.0).alias("weight")).union(padding)
 
     assembler = VectorAssembler(inputCols=[*NUMERIC, *INDEXES], outputCol="features", handleInvalid="keep")
     regressor = partial(
         RandomForestRegressor,
         labelCol="price",
         featureSubsetStrategy="onethird",
-        maxBins=max(_MIN_BINS, *categories.values()),
-        bootstrap=row_count >= _MIN_BOOTSTRAP_ROWS,
+        maxBins=bins,
+        weightCol="weight",
+        minWeightFractionPerNode=0.25 / row_count,
     )
     regressors = [
         regressor(predictionCol=name, numTrees=shape.trees, maxDepth=shape.depth, seed=own_seed)
         for own_seed, (name, shape) in enumerate(shapes.items(), start=seed)
     ]
-    with cached(assembler.transform(encoded).select("price", "features")) as vectors:
+    with cached(assembler.transform(weighted).select("price", "weight", "features")) as vectors:
         forests = side_by_side(spark, (partial(each.fit, vectors) for each in regressors))
-    return PipelineModel([encoding, assembler, *forests])
+    return PipelineModel([encoding, assembler, *forests]), PriceRange(*prices)

@@ -176,6 +176,29 @@ def test_any_number_of_categories_and_rows_can_be_learned_from(spark, rows, neig
     assert rows < 10 or r_squared(predicted) > 0.3
 
 
+@pytest.mark.parametrize("rows", [1, 29, 30, 3000])
+def test_the_learner_is_the_same_at_every_size_and_stays_within_the_prices(spark, zones, rows):
+    features = made_up_features(spark, rows, 40).withColumn("price", F.lit(1234.56))
+    model = PriceModel.fit(features, fit_encoding(made_up_features(spark, 40, 40)))
+    model.save(zones.exploitation, {})
+    assert model.forest.getBootstrap()
+    assert set(rows_of(PriceModel.load(zones.exploitation).score(features), "prediction")) == {(1234.56,)}
+
+
+def test_a_category_with_more_values_than_there_are_rows_is_still_a_category(spark):
+    model = PriceModel.fit(made_up_features(spark, 8, 4), fit_encoding(made_up_features(spark, 100, 100)))
+    assert f"feature {FEATURES.index('neighborhood_id')} in {{" in model.forest.toDebugString
+
+
+def test_the_model_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    features = made_up_features(spark, 3000, 7).withColumn("price", F.expr("double(hash(_id) % 100)"))
+    encoding, forests = fit_encoding(features), set()
+    for cores in (1, 64):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
+        forests.add(PriceModel.fit(features, encoding).forest.toDebugString.partition("\n")[2])
+    assert len(forests) == 1
+
+
 def test_an_unseen_category_keeps_its_row_but_gets_no_prediction(spark):
     seen = made_up_features(spark, 20, 2)
     predicted = PriceModel.fit(seen, fit_encoding(seen)).score(made_up_features(spark, 3, 3))
