@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from rentlake.functions.dates import file_year
 from rentlake.functions.numbers import parse_decimal
+from rentlake.operators.joins import join_dimension
+from rentlake.operators.lineage import materialize
 from rentlake.schemas import BUILDING_RECORD
 
 PLACE_COLUMNS = ["district_code", "district_name", "neighborhood_code", "neighborhood_name"]
@@ -23,30 +25,38 @@ _MALFORMED = "malformed_line"
 _SCHEMA = StructType(list(BUILDING_RECORD)).add(_MALFORMED, "string")
 # RFC 4180 doubles a quote to escape it.
 _OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED}
+_FIELD = '(?>(?:"[^"]*+")++|[^,"][^,]*+|)'
+_WELL_FORMED = rf"\A{','.join([_FIELD] * len(BUILDING_RECORD))}\z"
 
 
 def read_building_records(spark: SparkSession, folder: str, years: Iterable[int]) -> DataFrame:
-    """The records of the files in ``folder`` whose names start with one of ``years``."""
+    """The records of the files in ``folder`` whose names start with one of ``years``.
+
+    The files are read as text. Spark's CSV reader would take the first line that is not blank for the header.
+    """
     pattern = "{" + ",".join(f"{year:04d}" for year in years) + "}*"
-    # With column pruning, the parser would not notice that a line has too many or too few fields.
-    reader = spark.read.options(**_OPTIONS, header=True, pathGlobFilter=pattern, columnPruning=False)
-    fields = reader.csv(folder, _SCHEMA)
-    line = F.coalesce(_MALFORMED, F.to_csv(F.struct(*BUILDING_RECORD.fieldNames()), {"escape": '"'}))
     # A large file is read in blocks, each by one task and in order.
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    return _records(fields.select("*", "_metadata.file_name", position.alias("position"), line.alias("line")))
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position")
+    text = spark.read.text(folder, pathGlobFilter=pattern)
+    lines = materialize(text.select("_metadata.file_name", position, F.col("value").alias("line")))
+    headers = materialize(lines.groupBy("file_name").agg(F.min("position").alias("position")))
+    return _records(join_dimension(lines, headers, ["file_name", "position"], "left_anti", ["position"]))
 
 
 def parse_building_lines(lines: DataFrame, years: Iterable[int]) -> DataFrame:
     """The records of ``years`` in a table of (``file_name``, ``line_no``, ``line``)."""
     in_years = reduce(or_, (F.col("file_name").startswith(f"{year:04d}") for year in years), F.lit(False))
-    body = lines.where(in_years & (F.col("line_no") != 1) & (F.trim("line") != ""))
-    # As a generator the parser runs once per line, rather than once for each use of a field.
-    parsed = F.inline(F.array(F.from_csv("line", _SCHEMA.simpleString(), _OPTIONS)))
-    return _records(body.select("*", parsed).withColumnRenamed("line_no", "position"))
+    return _records(lines.where(in_years & (F.col("line_no") != 1)).withColumnRenamed("line_no", "position"))
 
 
-def _records(fields: DataFrame) -> DataFrame:
+def _records(body: DataFrame) -> DataFrame:
+    # The parser fails on a line with very many fields, so one with surplus commas must show that they are quoted.
+    line = F.col("line")
+    has_surplus = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) >= len(BUILDING_RECORD)
+    parsable = F.when(has_surplus & ~line.rlike(_WELL_FORMED), "too many fields").otherwise(line)
+    # As a generator the parser runs once per line, rather than once for each use of a field.
+    parsed = F.inline(F.array(F.from_csv(parsable, _SCHEMA.simpleString(), _OPTIONS)))
+    fields = body.where(F.trim(line) != "").select("*", parsed)
     age = parse_decimal(F.col("age"))
     reason = F.when(F.col(_MALFORMED).isNotNull(), "field_count").when(age.isNull(), "bad_age")
     return fields.select(

@@ -9,6 +9,7 @@ from rentlake.plans.building_ages import (
     REJECTED_LINES,
     extend_building_age_series,
     load_building_files,
+    prepare_building_ages,
     prepare_building_files,
 )
 from tests.support import rows_of, settings, write_tables
@@ -49,6 +50,19 @@ def test_good_lines_are_typed_and_bad_ones_quarantined(spark, tmp_path, zones, c
     assert "'bad_age': 2" in caplog.text
 
 
+def test_endless_commas_are_quarantined_and_a_blank_first_line_costs_no_record(spark, tmp_path, zones):
+    commas = "," * 30_000
+    lines = ["", "2018,1,a,7,b,1,10", commas, f'x"{commas}"', f'2018,1,"{commas}",7,b,1,20']
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv/2018.csv").write_text("\n".join(lines))
+    numbered = [{"file_name": "2018.csv", "line_no": line_no, "line": line} for line_no, line in enumerate(lines, 1)]
+    data = write_tables(tmp_path / "data", building_lines=numbered)
+    for job, source in ((prepare_building_files, f"{tmp_path}/csv"), (prepare_building_ages, data)):
+        assert rows_of(job(spark, source, zones, years=[2018]), "_id", "mean_age") == [("7", 15.0)]
+        rejected = rows_of(zones.persistent.read(REJECTED_LINES), "line", "reason")
+        assert rejected == [(line, "field_count") for line in lines[2:4]]
+
+
 def test_the_years_to_read_are_a_parameter(spark, tmp_path, zones):
     accepted = load_building_files(spark, write_files(tmp_path / "csv", FILES), zones, years=[2023])
     assert rows_of(accepted, "year", "age") == [(2023, 1.0)]
