@@ -6,8 +6,10 @@ compared within *blocks* that share a segment.
 
 Names often share whole words, and a block such as that of 'carrer de' would again compare nearly everything with
 everything. But once the shared segment is taken out of two close names, what remains is just as close. So a crowded
-block is cut again, on the remainders, until a name meets only a few candidates in any block. Most of those are then
-ruled out by the letters that they hold, before any distance is computed.
+block is cut again, on the remainders. Any k + 1 segments will do, and these are chosen so that each holds a share of the
+places where the block's names differ; a segment within what they all share would multiply rows and separate nothing.
+In the end a name meets only a few candidates in any block. Most of those are then ruled out by the letters that they
+hold, before any distance is computed.
 """
 
 from functools import partial
@@ -17,37 +19,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions.fingerprints import letter_parities
+from rentlake.operators.joins import join_dimension, salted_join
 from rentlake.operators.lineage import materialize
+from rentlake.operators.stacking import stack_by_name
 from rentlake.session import side_by_side
 
 MAX_BLOCK_SIZE = 48
 
+# The names of a crowded block that are compared to see where they differ.
+_SAMPLE_SIZE = 8
+
 
 def close_pairs(
-    names: DataFrame, candidates: DataFrame, max_distance: int, max_block_size: int = MAX_BLOCK_SIZE
+    names: DataFrame, candidates: DataFrame, max_distance: int, max_block_size: int = MAX_BLOCK_SIZE, once: bool = False
 ) -> DataFrame:
     """Every (``name``, ``candidate``, ``distance``) within ``max_distance``, once.
 
     The inputs have a column ``name`` and ``candidate``. ``max_block_size`` trades comparisons for further cuts; it has
-    no bearing on the result.
+    no bearing on the result. Where both hold the same names, ``once`` compares each pair in one direction only: with
+    the longer as the name, or of equally long ones the later.
     """
+    probes, entries = blocked(names, candidates, max_distance, max_block_size, once)
+    may_be_close = F.expr("bit_count(name_letters ^ candidate_letters)") <= 2 * max_distance
+    if once:
+        may_be_close &= F.expr("surplus > 0 OR name >= candidate")
+    distance = F.when(may_be_close, F.levenshtein("name", "candidate", max_distance)).alias("distance")
+    # Spark's size estimate does not see how cutting multiplies rows, so it must not pick a broadcast here.
+    compared = salted_join(probes, entries.hint("merge"), ["block"], "inner", ["name"])
+    return compared.select("name", "candidate", distance).where(F.col("distance") >= 0).distinct()
+
+
+def blocked(
+    names: DataFrame, candidates: DataFrame, max_distance: int, max_block_size: int = MAX_BLOCK_SIZE, once: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The names and the candidates, each once for every ``block`` in which they have to be compared."""
     sides = partial(_in_one_block, names, "name"), partial(_in_one_block, candidates, "candidate")
     probes, entries = side_by_side(names.sparkSession, sides)
-    probes = probes.withColumn("surplus", F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance))))
-    while True:
-        probes, entries = _cut_probes(probes, max_distance), _cut_entries(entries, max_distance)
-        # A remainder of at most k characters cannot be cut further; its block holds little but true matches.
-        sizes = entries.where(F.col("is_crowded") & (F.length("rest") > max_distance)).groupBy("block").count()
-        crowded = materialize(sizes.where(F.col("count") > max_block_size).selectExpr("block", "true AS is_crowded"))
-        if crowded.isEmpty():
-            break
-        probes, entries = (side.drop("is_crowded").join(crowded, "block", "left") for side in (probes, entries))
-
-    similar_letters = F.expr("bit_count(name_letters ^ candidate_letters)") <= 2 * max_distance
-    distance = F.when(similar_letters, F.levenshtein("name", "candidate", max_distance)).alias("distance")
-    # Spark's size estimate does not see how cutting multiplies rows, so it must not pick a broadcast here.
-    compared = probes.join(entries.hint("merge"), "block").select("name", "candidate", distance)
-    return compared.where(F.col("distance") >= 0).distinct()
+    surplus = F.explode(F.sequence(F.lit(0 if once else -max_distance), F.lit(max_distance)))
+    probes = probes.withColumn("surplus", surplus).where("length(rest) >= surplus")
+    probes = _cut_probes(probes.withColumn("cuts", _even_cuts("length(rest) - surplus", max_distance)), max_distance)
+    entries = _cut_entries(entries.withColumn("cuts", _even_cuts("length(rest)", max_distance)), max_distance)
+
+    finished = []
+    while not (cuts := materialize(_further_cuts(entries, max_distance, max_block_size))).isEmpty():
+        with_cuts = partial(join_dimension, dimension=cuts, on=["block"], how="left", spread_by=["rest"])
+        sides = partial(with_cuts, probes), lambda: materialize(with_cuts(entries))
+        probes, entries = side_by_side(names.sparkSession, sides)
+        finished.append(entries.where("cuts IS NULL"))
+        probes, entries = _cut_probes(probes, max_distance), _cut_entries(entries.dropna(subset="cuts"), max_distance)
+    return probes, stack_by_name([*finished, entries]).select("block", "candidate", "candidate_letters")
 
 
 def cut_into_segments(name: str, max_distance: int) -> list[str]:
@@ -59,17 +79,41 @@ def cut_into_segments(name: str, max_distance: int) -> list[str]:
 def _in_one_block(texts: DataFrame, column: str) -> DataFrame:
     distinct = texts.select(column).dropna().distinct()
     lettered = materialize(distinct.withColumn(f"{column}_letters", letter_parities(column)))
-    return lettered.selectExpr("*", "0L AS block", f"{column} AS rest", "true AS is_crowded")
+    return lettered.selectExpr("*", "0L AS block", f"{column} AS rest")
+
+
+def _even_cuts(length: str, max_distance: int) -> Column:
+    return F.array(*(F.expr(f"int(({length}) * {cut} DIV {max_distance + 1})") for cut in range(max_distance + 2)))
+
+
+def _further_cuts(entries: DataFrame, max_distance: int, max_block_size: int) -> DataFrame:
+    """For each crowded ``block`` the ``cuts`` that share the places where its names differ among k + 1 segments.
+
+    Places where just one odd name differs count only if there are too few others. A block whose names differ in at most
+    k places is not cut: it holds little but true matches.
+    """
+    drawn = (F.min_by("rest", F.xxhash64(F.lit(draw), "block", "rest")) for draw in range(_SAMPLE_SIZE))
+    blocks = entries.groupBy("block").agg(F.count("*").alias("size"), F.array(*drawn).alias("sample"))
+    crowded = blocks.where(F.col("size") > max_block_size).selectExpr("*", "length(sample[0]) AS length")
+
+    letters = "transform(sample, rest -> substr(rest, place + 1, 1))"
+    changes = f"size(filter(letters, (letter, at) -> letter != letters[(at + 1) % {_SAMPLE_SIZE}]))"
+    by_place = f"transform(transform(sequence(0, length), place -> {letters}), letters -> {changes})"
+    usual, every = (f"filter(sequence(0, length), place -> changes[place] > {fewest})" for fewest in (2, 0))
+    varied = crowded.withColumn("changes", F.expr(f"explode(array({by_place}))"))
+    placed = varied.withColumn("places", F.expr(f"IF(size({usual}) > {max_distance}, {usual}, {every})"))
+    inner = (F.expr(f"places[size(places) * {cut} DIV {max_distance + 1}]") for cut in range(1, max_distance + 1))
+    cuts = F.array(F.lit(0), *inner, "length").alias("cuts")
+    return placed.where(F.size("places") > max_distance).select("block", cuts)
 
 
 def _cut_entries(entries: DataFrame, max_distance: int) -> DataFrame:
-    """Each candidate of a crowded block, once per segment."""
-    segments = entries.withColumn("segment", _segment_numbers(max_distance))
-    return _take_segment(segments, F.length("rest"), F.lit(0), max_distance)
+    """Each candidate, once per segment between its ``cuts``."""
+    return _take_segment(entries.withColumn("segment", _segment_numbers(max_distance)), F.lit(0))
 
 
 def _cut_probes(probes: DataFrame, max_distance: int) -> DataFrame:
-    """Each name of a crowded block, once per place where it can hold a segment of a candidate ``surplus`` shorter.
+    """Each name that has ``cuts``, once per place where it can hold a segment of a candidate ``surplus`` shorter.
 
     Some unchanged segment has at most one edit for each segment before it, and likewise for those after it. That
     bounds its shift from both ends.
@@ -77,31 +121,26 @@ def _cut_probes(probes: DataFrame, max_distance: int) -> DataFrame:
     segment, surplus = F.col("segment"), F.col("surplus")
     segments_after = max_distance - segment
     shifts = F.sequence(F.greatest(-segment, surplus - segments_after), F.least(segment, surplus + segments_after))
-    places = (
-        probes.withColumn("length", F.length("rest") - surplus)
-        .where("length >= 0")
-        .withColumn("segment", _segment_numbers(max_distance))
-        .withColumn("shift", F.explode_outer(F.when(F.col("is_crowded"), shifts)))
-    )
-    return _take_segment(places, F.col("length"), F.col("shift"), max_distance)
+    segments = probes.withColumn("segment", _segment_numbers(max_distance))
+    places = segments.withColumn("shift", F.explode_outer(F.when(F.isnotnull("cuts"), shifts)))
+    return _take_segment(places, F.col("shift"))
 
 
 def _segment_numbers(max_distance: int) -> Column:
-    """0 to k in a crowded block. A row of any other block passes once, with null."""
-    return F.explode_outer(F.when(F.col("is_crowded"), F.sequence(F.lit(0), F.lit(max_distance))))
+    """0 to k in a block that is cut. A row of any other block passes once, with null."""
+    return F.explode_outer(F.when(F.isnotnull("cuts"), F.sequence(F.lit(0), F.lit(max_distance))))
 
 
-def _take_segment(rows: DataFrame, length: Column, shift: Column, max_distance: int) -> DataFrame:
+def _take_segment(rows: DataFrame, shift: Column) -> DataFrame:
     """Move each row that has a ``segment`` to that segment's ``block``, and take the segment out of its ``rest``.
 
-    ``length`` is that of the candidate's rest. Blocks are named by hashes, whose collisions only add comparisons.
+    Blocks are named by hashes, whose collisions only add comparisons.
     """
-    start, end = (((F.col("segment") + step) * length / (max_distance + 1)).cast("int") + shift for step in (0, 1))
+    start, end = (F.get("cuts", F.col("segment") + step) + shift for step in (0, 1))
     stays = F.col("segment").isNull()
-    block = F.xxhash64("block", length, "segment", F.substr("rest", start + 1, end - start))
-    return rows.where(stays | ((start >= 0) & (end <= F.length("rest")))).withColumns(
-        {
-            "block": F.when(stays, F.col("block")).otherwise(block),
-            "rest": F.when(stays, F.col("rest")).otherwise(F.overlay("rest", F.lit(""), start + 1, end - start)),
-        }
-    )
+    block = F.xxhash64("block", "cuts", "segment", F.substr("rest", start + 1, end - start))
+    moved = {
+        "block": F.when(stays, F.col("block")).otherwise(block),
+        "rest": F.when(stays, F.col("rest")).otherwise(F.overlay("rest", F.lit(""), start + 1, end - start)),
+    }
+    return rows.where(stays | ((start >= 0) & (end <= F.length("rest")))).withColumns(moved).drop("cuts")
