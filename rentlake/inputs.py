@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlake.operators.fuzzy import NameLookup
 from rentlake.operators.stacking import stack_by_name
 from rentlake.schemas import with_listing_fields
+from rentlake.sources.tables import PARQUET, Format, Table
 from rentlake.sources.zones import Zone
 from rentlake.steps import places
 from rentlake.steps.series import INCOME, STATISTICS, Statistic, model_rows, nearest_series
@@ -23,25 +24,30 @@ class Inputs:
     Views are lazy, so a job scans only the columns that it goes on to use.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._zone = Zone(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, storage: Format = PARQUET):
+        self.zone = Zone(spark, data_dir, storage)
         self._tables: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self._zone.read(name)
+            self._tables[name] = self.zone.read(name)
         return self._tables[name]
 
+    @cached_property
+    def landing_table(self) -> Table | None:
+        """The table of landed rows, if this is a persistent zone to which no feed was delivered."""
+        table = self.zone.table(LANDED_LISTINGS)
+        return table if not self.zone.has(FEED) and table.exists() else None
+
     @cached_property
     def feed(self) -> DataFrame:
-        """The feed rows: as delivered, or in a persistent zone without that table as they were landed."""
-        is_landed = not self._zone.has(FEED) and self._zone.has(LANDED_LISTINGS)
-        return self.read(LANDED_LISTINGS if is_landed else FEED)
+        """The feed rows, as delivered or else as they were landed."""
+        return self.read(LANDED_LISTINGS if self.landing_table else FEED)
 
     def archive(self, fields: Iterable[str] | None = None) -> DataFrame:
         """The listing documents. If ``fields`` are given, no other fields of their listings are read."""
         whole = self.read(ARCHIVE)
-        return whole if fields is None else self._zone.read(ARCHIVE, with_listing_fields(whole.schema, fields))
+        return whole if fields is None else self.zone.read(ARCHIVE, with_listing_fields(whole.schema, fields))
 
     def typed(self, statistic: Statistic) -> DataFrame:
         return statistic.typed(self.read(statistic.input_table))
@@ -81,7 +87,7 @@ class Inputs:
         """``rows`` with the income and building-age series of their ``neighborhood_id``; nulls where there is none."""
         series = stack_by_name(statistic.series(self.typed(statistic), "neigh_name") for statistic in statistics)
         nearest = nearest_series(places.documents_by_neighborhood(series, self.neighborhoods), statistics)
-        return self.neighborhoods.attach(rows, nearest, "neighborhood_id")
+        return self.neighborhoods.attach(rows, nearest, "neighborhood_id", made_of=series)
 
     def with_income(self, rows: DataFrame) -> DataFrame:
         return self.with_series(rows, [INCOME])

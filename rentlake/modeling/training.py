@@ -67,6 +67,7 @@ def train_price_model(
 def predict_prices(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Predict the rent of every current city listing, priced or not, with the model that is saved in ``zones``.
 
+    Each stored prediction is replaced by the new one of its ``_id``, and those of listings that have gone are deleted.
     A one-off run, without zones, has no saved model to go by and first trains one.
     """
     zone, model_table = zones_or_new(spark, zones).exploitation, Inputs(spark, data_dir).model_table()
@@ -75,7 +76,7 @@ def predict_prices(spark: SparkSession, data_dir: str, zones: Zones | None = Non
         train_and_save(features, zone)
     else:
         features = with_features(model_table)
-    return zone.table(PREDICTIONS).upsert_most(predictions(features, zone), ["_id"]).read()
+    return zone.store(PREDICTIONS, predictions(features, zone))
 
 
 def tune_price_model(

@@ -9,16 +9,21 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rentlake.operators.joins import join_dimension, splittable
+from rentlake.operators.joins import MAX_BROADCAST_BYTES, join_dimension, salted_join, splittable
 from rentlake.operators.lineage import materialize
 from rentlake.operators.segments import close_pairs, cut_into_segments
 
 # A lookup is small if it has at most this many entries, and no name or id in it is longer than this.
 SMALL_ENTRIES = 256
 SMALL_TEXT = 100
-# The matches of at most this many spellings, none longer than SMALL_TEXT, are broadcast to the rows.
+# The matches of at most this many spellings are broadcast to the rows, if each takes no more than its share of the
+# bytes that a broadcast may have.
 COMMON_SPELLINGS = 50_000
 
+_ENTRIES_PER_SLICE = 4096
+_FIRST_GUESSES = 16
+_ROWS_PER_DETAIL = 4
+
 type Keep = Literal["best", "all"]
 
 
@@ -77,38 +82,60 @@ class NameLookup:
         repeated = short.groupBy("_spelling").count().where("count > 1")
         answers = repeated.withColumn("_name", name).withColumn("_answer", matches)
         commonest = answers.orderBy(F.desc("count")).limit(COMMON_SPELLINGS).select("_spelling", "_answer")
-        answered = spelled.join(F.broadcast(commonest), "_spelling", "left")
+        bounded = commonest.where(_row_bytes() <= MAX_BROADCAST_BYTES // COMMON_SPELLINGS)
+        answered = spelled.join(F.broadcast(bounded), "_spelling", "left")
         named = answered.withColumn("_name", F.when(F.isnull("_answer"), name))
         return _with_matches(named, F.coalesce("_answer", matches), prefix).drop("_spelling", "_answer")
 
     def nearest(self, rows: DataFrame, name: str, prefix: str) -> DataFrame:
         """``rows`` with the id and distance of the entry nearest to the normalised ``name``, however far that is.
 
-        With no bound on the distance no entry can be ruled out, so the work is names times entries. Apply it to
-        distinct names. A large lookup is gone through in slices of bounded size.
+        Apply it to distinct names. The best distance so far bounds each further comparison, and rules out the entries
+        whose length differs by more. For a large lookup a few entries give the first bound. Its names are then gathered
+        in slices by their length, and a name visits only the lengths within its bound.
         """
         named = _with_spelling(rows, name, prefix).withColumnRenamed("_spelling", "_name")
         if self.is_small:
             return _with_matches(named, F.array(_nearest_of(self._literal(max_distance=0))), prefix)
 
-        slices = max(1, ceil(self.entries.count() / SMALL_ENTRIES))
-        sliced = self.entries.groupBy(F.pmod(F.xxhash64("id"), F.lit(slices)).alias("slice")).agg(
-            F.collect_list(F.struct("id", "candidate")).alias("entries")
-        )
-        every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")
-        visits = named.select("_name").distinct().select("_name", every_slice).join(splittable(sliced), "slice")
-        nearest = visits.groupBy("_name").agg(F.min(_nearest_of(F.col("entries"))).alias("_nearest"))
+        named, entries = materialize(named), self.entries.withColumn("length", F.length("candidate"))
+        count, shortest, longest = entries.agg(F.count("*"), F.min("length"), F.max("length")).first()
+        entry, draw, slices = F.struct("id", "candidate", "length"), F.xxhash64("id"), ceil(count / _ENTRIES_PER_SLICE)
+        sliced = entries.groupBy("length", F.pmod(draw, F.lit(slices)).alias("slice"))
+        by_length = materialize(sliced.agg(F.collect_list(entry).alias("entries")))
+        first = entries.orderBy(F.col("length") > SMALL_TEXT, draw).limit(_FIRST_GUESSES).agg(F.collect_list(entry))
+        names = named.select("_name").dropna().distinct().withColumn("entries", first.scalar())
+        guessed = materialize(names.select("_name", _nearest_of(F.col("entries")).alias("guess")))
+
+        length, bound = F.length("_name"), F.col("guess.distance")
+        lengths = F.sequence(F.greatest(length - bound, F.lit(shortest)), F.least(length + bound, F.lit(longest)))
+        every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1)))
+        visits = guessed.withColumn("length", F.explode(lengths)).withColumn("slice", every_slice)
+        met = join_dimension(visits, by_length, ["length", "slice"], "inner", ["_name"])
+        nearest = met.groupBy("_name").agg(F.min(_nearest_of(F.col("entries"), F.col("guess"))).alias("_nearest"))
         found = named.join(splittable(nearest), "_name", "left")
         return _with_matches(found, F.array("_nearest"), prefix).drop("_nearest")
 
     def collisions(self, max_distance: int) -> DataFrame:
         """Each pair of different entries within ``max_distance``, once, as ``id``, ``other_id`` and ``distance``."""
-        pairs = self._match_names(self.entries.toDF("id", "_name"), max_distance, "other", "all")
-        return pairs.where("id < other_id").selectExpr("id", "other_id", "other_distance AS distance")
-
-    def attach(self, rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
-        """Left-join ``details``, which has at most one row per entry and so is small if the lookup is."""
-        return rows.join(F.broadcast(details) if self.is_small else splittable(details), on, "left")
+        if self.is_small:
+            pairs = self._match_names(self.entries.toDF("id", "_name"), max_distance, "other", "all")
+            return pairs.where("id < other_id").selectExpr("id", "other_id", "other_distance AS distance")
+        named = self.entries.toDF("other_id", "name")
+        close = materialize(close_pairs(named, self.entries, max_distance, once=True))
+        halves = materialize(join_dimension(self.entries, close, ["candidate"], "inner", ["id"]))
+        pairs = join_dimension(named, halves, ["name"], "inner", ["other_id"]).where("name != candidate OR id < other_id")
+        return pairs.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "distance")
+
+    def attach(self, rows: DataFrame, details: DataFrame, on: str, made_of: DataFrame | None = None) -> DataFrame:
+        """Left-join ``details``, which has at most one row per entry and so is small if the lookup and its rows are.
+
+        Rows with lists can have any size. For those, pass the table that they are ``made_of``, a few of its rows each,
+        which is measured.
+        """
+        limit = MAX_BROADCAST_BYTES // SMALL_ENTRIES // _ROWS_PER_DETAIL
+        is_small = self.is_small and (made_of is None or made_of.where(_row_bytes() > limit).coalesce(1).isEmpty())
+        return rows.join(F.broadcast(details) if is_small else splittable(details), on, "left")
 
     @cached_property
     def _inlined(self) -> list[Row] | None:
@@ -149,12 +176,11 @@ class NameLookup:
     def _matches_by_join(self, named: DataFrame, max_distance: int, keep: Keep) -> DataFrame:
         pairs = close_pairs(named.selectExpr("_name AS name"), self.entries, max_distance)
         if keep == "all":
-            matches = pairs.join(self.entries, "candidate").select("name", "distance", "id")
-        else:
-            lowest_ids = splittable(self.entries.groupBy("candidate").agg(F.min("id").alias("id")))
-            best = F.min(F.struct("distance", "id")).alias("best")
-            matches = pairs.join(lowest_ids, "candidate").groupBy("name").agg(best).select("name", "best.*")
-        return materialize(matches)
+            matches = join_dimension(self.entries, materialize(pairs), ["candidate"], "inner", ["id"])
+            return matches.select("name", "distance", "id")
+        lowest_ids = splittable(self.entries.groupBy("candidate").agg(F.min("id").alias("id")))
+        best = F.min(F.struct("distance", "id")).alias("best")
+        return materialize(pairs.join(lowest_ids, "candidate").groupBy("name").agg(best).select("name", "best.*"))
 
 
 def _with_spelling(rows: DataFrame, spelling: Column | str, prefix: str) -> DataFrame:
@@ -168,10 +194,22 @@ def _with_matches(named: DataFrame, matches: Column, prefix: str) -> DataFrame:
     return named.select("*", F.inline_outer(matches).alias(f"{prefix}_distance", f"{prefix}_id")).drop("_name")
 
 
-def _score(entry: Column, max_distance: int | None) -> Column:
-    distance = F.levenshtein("_name", entry["candidate"], max_distance)
+def _row_bytes() -> Column:
+    return F.octet_length(F.to_json(F.struct("*")))
+
+
+def _score(entry: Column, max_distance: Column | int) -> Column:
+    distance = F.call_function("levenshtein", F.col("_name"), entry["candidate"], F.lit(max_distance))
     return F.struct(distance.alias("distance"), entry["id"].alias("id"))
 
 
-def _nearest_of(entries: Column) -> Column:
-    return F.when(F.isnotnull("_name"), F.array_min(F.transform(entries, lambda entry: _score(entry, None))))
+def _nearest_of(entries: Column, guess: Column | None = None) -> Column:
+    """The lowest (distance, id) of ``_name`` among the ``entries`` and an earlier ``guess``."""
+    length, first = F.length("_name"), F.get(entries, 0)
+
+    def nearer(best: Column, entry: Column) -> Column:
+        within = F.filter(F.array(best, _score(entry, best["distance"])), lambda match: match["distance"] >= 0)
+        return F.when(F.abs(entry["length"] - length) > best["distance"], best).otherwise(F.array_min(within))
+
+    start = _score(first, F.greatest(length, first["length"])) if guess is None else guess
+    return F.when(F.isnotnull("_name") & first.isNotNull(), F.aggregate(entries, start, nearer))

@@ -7,7 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.operators.joins import hot_keys, salted_join, splittable
+from rentlake.operators.joins import hot_among, salted_join, splittable
+from rentlake.operators.lineage import materialize
 
 
 def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column], limit: int, rank_as: str) -> DataFrame:
@@ -39,8 +40,8 @@ def rows_at_max(
     Where Spark cannot prune ``rows`` to the ``key`` and ``column`` by itself, pass them so pruned as ``narrow``.
     """
     narrow = rows if narrow is None else narrow
-    highest = splittable(narrow.groupBy(*key).agg(F.max(column).alias("_highest")).dropna(subset="_highest"))
-    hot = hot_keys(narrow, key)
+    keys = materialize(narrow.groupBy(*key).agg(F.max(column).alias("_highest"), F.count("*").alias("count")))
+    highest, hot = keys.drop("count").dropna(subset="_highest"), hot_among(keys, key)
     # Copies compress so well that one task may read them all, and a broadcast join would leave them there.
     paired = salted_join(rows, highest.hint("merge") if hot else highest, key, "inner", row_key, hot)
     # For a plain equality Spark would add a null check below the join, and so compute a derived column twice.

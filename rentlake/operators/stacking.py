@@ -24,7 +24,8 @@ def stack_by_name(tables: Iterable[DataFrame]) -> DataFrame:
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a frame. Handed over as Arrow, they are read without starting any Python worker."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table(dict(zip(fields.names, zip(*rows)))), fields)
+    columns = {name: [row[position] for row in rows] for position, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
 
 
 def with_placeholders(rows: DataFrame, **columns: Sequence[str | int]) -> DataFrame:

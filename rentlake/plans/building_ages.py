@@ -11,6 +11,7 @@ from rentlake.inputs import Inputs
 from rentlake.operators.lineage import materialize
 from rentlake.session import side_by_side
 from rentlake.sources.building_csv import PLACE_COLUMNS, parse_building_lines, read_building_records
+from rentlake.sources.tables import JSON
 from rentlake.sources.zones import Zone, Zones, zones_or_new
 from rentlake.steps.building_ages import (
     NAMES_YEAR,
@@ -86,7 +87,7 @@ def extend_building_age_series(
     means = materialize(yearly_means(tally_records(parse_building_lines(lines, years))))
     names = place_names(parse_building_lines(lines, [names_year]))
 
-    table = zone.table(BUILDING_AGE.input_table, "json")
+    table = zone.table(BUILDING_AGE.input_table, JSON)
     stored = table.read() if table.exists() else inputs.read(BUILDING_AGE.input_table)
     entries = table.replace(extended_documents(stored, means, names)).read().select("_id", F.inline("info"))
     marked = entries.join(means.selectExpr("_id", "year", "'new' AS origin"), ["_id", "year"], "left")
@@ -103,7 +104,7 @@ def _prepare(
     # Both the means and the quarantine come from the tallies, so each line is parsed once.
     tallies = materialize(tally_records(records_of(years)))
     documents = age_documents(yearly_means(tallies), place_names(records_of([names_year])), years, fill)
-    table = zone.table(BUILDING_AGE.input_table, "json")
+    table = zone.table(BUILDING_AGE.input_table, JSON)
     side_by_side(zone.spark, [partial(table.replace, documents), partial(_quarantine, tallies, zone)])
     return table.read().select("_id", F.inline("info"), "neigh_name", "district_id", "district_name")
 

@@ -97,7 +97,8 @@ class ZoneBuild:
         return stages[action]
 
     def _merged_lookups(self) -> _Tables:
-        persistent = Inputs(self.zones.persistent.spark, self.zones.persistent.path)
+        zone = self.zones.persistent
+        persistent = Inputs(zone.spark, zone.path, zone.storage)
         return {
             "district_lookup": impose_schema(persistent.district_lookup(), schemas.DISTRICT_LOOKUP),
             "neighborhood_lookup": impose_schema(persistent.neighborhood_lookup(), schemas.NEIGHBORHOOD_LOOKUP),
@@ -133,9 +134,8 @@ class ZoneBuild:
         city = best.where((F.col("municipality") == places.CITY) & F.col("neighborhood_id").isNotNull())
 
         series = stack_by_name(statistic.series(read(statistic.reconciled_table), *match) for statistic in STATISTICS)
-        enriched = places.neighborhood_names(read("neighborhood_lookup")).attach(
-            city.withColumnRenamed("_id", "property_code"), nearest_series(series, STATISTICS), "neighborhood_id"
-        )
+        lookup, nearest = places.neighborhood_names(read("neighborhood_lookup")), nearest_series(series, STATISTICS)
+        enriched = lookup.attach(city.withColumnRenamed("_id", "property_code"), nearest, "neighborhood_id", series)
         return {KPI_TABLE: kpi_rows(enriched), MODEL_TABLE: model_rows(enriched)}
 
     def _dashboard_figures(self) -> _Tables:

@@ -79,9 +79,9 @@ def unmatched_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     names = rows.groupBy(normalize_name("neighborhood").alias("name")).agg(
         F.count("*").alias("sightings"), F.count_distinct("property_code").alias("properties")
     )
-    nearest = inputs.neighborhoods.nearest(names, "name", "nearest").withColumnRenamed("nearest_distance", "distance")
-    unmatched = nearest.where(F.col("distance").isNull() | (F.col("distance") > MAX_DISTANCE))
-    return unmatched.select("name", "sightings", "properties", "nearest_id", "distance")
+    unmatched = inputs.neighborhoods.match(names, "name", MAX_DISTANCE, "match").where("match_id IS NULL")
+    nearest = inputs.neighborhoods.nearest(unmatched, "name", "nearest")
+    return nearest.selectExpr("name", "sightings", "properties", "nearest_id", "nearest_distance AS distance")
 
 
 def lookup_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.inputs import Inputs
-from rentlake.operators.keys import newer_than_stored, with_keys
+from rentlake.operators.keys import newer_than_stored, without_keys
 from rentlake.operators.lineage import materialize
 from rentlake.sources.database import Database
 from rentlake.sources.zones import Zones, zones_or_new
 from rentlake.steps.places import with_match_names, with_neighborhood
 from rentlake.steps.series import kpi_rows
-from rentlake.steps.sightings import RECENCY, latest_sighting
-from rentlake.steps.snapshots import with_arrival
+from rentlake.steps.sightings import RECENCY, dated_sightings, latest_sighting
+from rentlake.steps.snapshots import rows_of_files, with_arrival
 
 KPI_TABLE = "kpi1_2"
 MODEL_TABLE = "model_table"
 
 _LATEST_SIGHTINGS = "latest_sightings"
+_APPLIED_FILES = "applied_files"
 _KPI_INPUTS = ["property_code", *RECENCY, "price", "municipality", "district", "neighborhood", "latitude", "longitude"]
 
 
@@ -49,26 +50,40 @@ def publish_kpi_table(
 
 
 def build_model_table(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
-    """Store each current city listing's attributes with its neighbourhood's yearly income and building age."""
-    table = zones_or_new(spark, zones).exploitation.table(MODEL_TABLE)
-    return table.upsert_most(Inputs(spark, data_dir).model_table(), ["_id"]).read()
+    """Store each current city listing's attributes with its neighbourhood's yearly income and building age.
+
+    Each stored row is replaced by the new one of its ``_id``, and those of properties that no longer qualify go.
+    """
+    return zones_or_new(spark, zones).exploitation.store(MODEL_TABLE, Inputs(spark, data_dir).model_table())
 
 
 def refresh_kpi_table(
     spark: SparkSession, data_dir: str, zones: Zones | None = None, since: date = date(2023, 3, 1)
 ) -> DataFrame:
-    """Merge the files that arrived ``since`` a day into the KPI table; return what happened to each property.
+    """Merge the files that the KPI table does not have yet into it; return what happened to each property.
 
-    If nothing is stored yet, the table is first built from the files that had arrived before that day. A file without
-    a known arrival time counts as new.
+    If nothing is stored yet, the table is first built from the files that had arrived before the day ``since``; a file
+    without a known arrival time counts as new. From then on the job goes by its record of the applied files, so none
+    is missed however late it comes, and one that has grown is applied again.
+
+    Of a landing table only the parts written since the last run are searched for new files. A delivered feed has no
+    such log, so three of its columns are. Listings are read from the new files alone.
     """
     inputs, zones = Inputs(spark, data_dir), zones_or_new(spark, zones)
-    sightings = with_arrival(inputs.sightings(), inputs.read("snapshot_files"), before=since)
-    if not zones.formatted.table(_LATEST_SIGHTINGS).exists():
-        merge_into_kpi_table(sightings.where("arrived"), inputs, zones)
-
+    applied, landing = zones.formatted.table(_APPLIED_FILES), inputs.landing_table
+    seen = {"landed_version": landing.version() if landing else 0}
+    recent = landing.appended_after(applied.progress().get("landed_version", 0)) if landing else inputs.feed
+    extent = F.count("*").alias("listings"), F.max("row_id").alias("last_row_id")
+    files = materialize(recent.groupBy("folder", "file_name").agg(*extent))
+    if not applied.exists():
+        earlier = with_arrival(files, inputs.read("snapshot_files"), before=since).where("arrived").drop("arrived")
+        merge_into_kpi_table(dated_sightings(rows_of_files(inputs.feed, earlier)), inputs, zones)
+        applied.append(earlier)
+
+    new = without_keys(files, applied.read(), files.columns)
     before = zones.exploitation.read(KPI_TABLE).select("_id", F.lit(True).alias("was_listed"))
-    winners = merge_into_kpi_table(sightings.where("NOT arrived"), inputs, zones)
+    winners = merge_into_kpi_table(dated_sightings(rows_of_files(inputs.feed, new)), inputs, zones)
+    applied.append(new, seen)
     after = zones.exploitation.read(KPI_TABLE)
     change = (
         F.when(F.col("was_listed").isNull(), "added")
@@ -94,7 +109,7 @@ def merge_into_kpi_table(batch: DataFrame, inputs: Inputs, zones: Zones) -> Data
     key, latest = ["property_code"], latest_sighting(batch.select(*_KPI_INPUTS))
     if state.exists():
         batch = materialize(latest)
-        latest = newer_than_stored(batch, with_keys(state.read(), batch, key), key, RECENCY).drop("displaced")
+        latest = newer_than_stored(batch, state.read_keys(batch, *key), key, RECENCY).drop("displaced")
     winners = materialize(with_neighborhood(latest, inputs.neighborhoods, seen_in=batch))
 
     in_city = F.col("neighborhood_id").isNotNull()

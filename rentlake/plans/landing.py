@@ -11,8 +11,8 @@ from rentlake.functions.text import has_non_ascii
 from rentlake.inputs import LANDED_LISTINGS, Inputs
 from rentlake.operators.keys import without_keys
 from rentlake.schemas import with_listing_fields
-from rentlake.sources.snapshot_tree import list_snapshot_files, read_snapshot_files
-from rentlake.sources.tables import Table
+from rentlake.sources.snapshot_tree import data_files, list_snapshot_files, read_snapshot_files
+from rentlake.sources.tables import JSON, Table
 from rentlake.sources.zones import Zone, Zones, zones_or_new
 from rentlake.steps.snapshots import (
     LISTINGS_PER_DOCUMENT,
@@ -46,23 +46,24 @@ def audit_snapshot_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_snapshot_tree(spark: SparkSession, root: str, zones: Zones | None = None) -> DataFrame:
     """Load the snapshot folders under ``root`` into the landing table, which is partitioned by date.
 
-    A folder is valid if it has exactly one Parquet file and a date in its name. The table remembers the folders that
-    it holds, so a second load looks only at new folders and at those skipped before, which may have been repaired.
-    The files are apart by day already, so no row is shuffled. When they arrived is kept in ``snapshot_files``.
+    A folder is valid if it has exactly one Parquet file and a date in its name. The table remembers the files that it
+    holds. So a second load looks only at new folders, at those skipped before, which may have been repaired, and at
+    those that come in parts, of which more may have arrived. The files are apart by day already, so no row is shuffled.
+    When they arrived is kept in ``snapshot_files``.
     """
     zone = zones_or_new(spark, zones).persistent
     table = landing_table(zone)
-    landed = table.progress().get("folders", [])
-    listing = list_snapshot_files(spark, root, except_folders=landed)
+    landed = table.progress().get("files", [])
+    complete = [path.partition("/")[0] for path in landed if path.count("/") == 1] + table.progress().get("folders", [])
+    listing = list_snapshot_files(spark, root, except_folders=complete)
     _record_arrivals(listing, zone)
-    # Spark reads a file whose name starts with a dot or an underscore as empty, which would lose its day unnoticed.
-    skip_reason = F.coalesce("skip_reason", F.when(F.col("file_name").rlike("^[._]"), "hidden_file"))
-    inventory = zone.store(FOLDER_REPORT, folder_inventory(listing).withColumn("skip_reason", skip_reason))
+    inventory = zone.store(FOLDER_REPORT, folder_inventory(listing))
     _warn_of_skipped(inventory, zone)
-    files = _valid_files(inventory)
-    if files or not table.exists():
-        rows = read_snapshot_files(spark, root, files.items()).withColumn("snapshot_date", folder_day())
-        table.append(rows, progress={"folders": sorted([*landed, *files])})
+    present = {path for file in _valid_files(inventory).items() for path in data_files(spark, root, *file)}
+    new = sorted(present - set(landed))
+    if new or not table.exists():
+        rows = read_snapshot_files(spark, root, new, len(landed)).withColumn("snapshot_date", folder_day())
+        table.append(rows, progress={"files": [*landed, *new]})
     return table.read()
 
 
@@ -85,7 +86,7 @@ def export_snapshot_documents(
     inventory = zone.store(FOLDER_REPORT, folder_inventory(inputs.read("snapshot_files"), inputs.feed))
     _warn_of_skipped(inventory.where("parquet_files != 1"), zone)
     documents = nest_snapshots(inputs.feed, inventory, per_document)
-    table = zone.table(SNAPSHOT_DOCUMENTS, "json").replace(documents)
+    table = zone.table(SNAPSHOT_DOCUMENTS, JSON).replace(documents)
 
     written = table.read(with_listing_fields(documents.schema, ["property_code", "neighborhood", "price"]))
     elements = written.select("_id", F.explode_outer("value").alias("listing"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.inputs import Inputs
 from rentlake.operators.stacking import stack_by_position
-from rentlake.sources.zones import Zones, zones_or_new
+from rentlake.sources.zones import Zone, Zones, zones_or_new
 
 
 def merge_district_lookup(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
@@ -20,6 +20,9 @@ def merge_neighborhood_lookup(spark: SparkSession, data_dir: str, zones: Zones |
 
 
 def stack_lookups_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of both neighbourhood lookups in one list, under the income side's column names."""
-    inputs = Inputs(spark, data_dir)
-    return stack_by_position(inputs.read("income_lookup_neighborhood"), inputs.read("rent_lookup_neighborhood"))
+    """The entries of both neighbourhood lookups in one list, under the income side's column names.
+
+    Lookups with different numbers of columns are refused.
+    """
+    read = Zone(spark, data_dir).read_as_stored
+    return stack_by_position(read("income_lookup_neighborhood"), read("rent_lookup_neighborhood"))

@@ -31,8 +31,8 @@ def reconcile_building_ages(spark: SparkSession, data_dir: str, zones: Zones | N
 def reconcile_listings(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store each property's latest sightings once for every pair of district and neighbourhood that they match."""
     inputs = Inputs(spark, data_dir)
-    listings = impose_schema(cleaned_listings(with_day(inputs.feed)), LISTING)
-    reconciled = reconciled_listings(listings, inputs.districts, inputs.neighborhoods, "all", inputs.feed)
+    listings = materialize(impose_schema(cleaned_listings(with_day(inputs.feed)), LISTING))
+    reconciled = reconciled_listings(listings, inputs.districts, inputs.neighborhoods, "all", seen_in=listings)
     stored = zones_or_new(spark, zones).formatted.store("listings_reconciled", reconciled)
     ids = ["district_id", "neighborhood_id"]
     return stored.select("row_id", *ids, "_id", "date", "district_name", "neighborhood_name")

@@ -3,8 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from math import ceil
 
@@ -16,6 +18,8 @@ from rentlake.sources.files import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_ROWS_PER_TASK = 1_000_000
 
+_SCRATCH_FOLDER: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -59,7 +63,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_shared_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet. What is put there goes when the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_SCRATCH_FOLDER.get() or _own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Within this block, new shared paths lie in a folder of its own, which goes as soon as the block ends."""
+    folder = Folder(spark, new_shared_path(spark, "scratch"))
+    outer = _SCRATCH_FOLDER.set(folder.path)
+    try:
+        with folder.created_for_a_while():
+            yield
+    finally:
+        _SCRATCH_FOLDER.reset(outer)
 
 
 def tasks_for(spark: SparkSession, row_count: int, min_rows: int) -> int:
@@ -74,7 +90,7 @@ def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_
     All of them have ended when this returns their results, or raises the error of the first that failed.
     """
     with ThreadPoolExecutor(at_once) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
 

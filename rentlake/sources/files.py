@@ -1,6 +1,8 @@
 """Folder listings and small text files, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -28,6 +30,13 @@ class Folder:
         """The names of the folder's sub-folders; none if it does not exist."""
         return [status.getPath().getName() for status in self._statuses("") if status.isDirectory()]
 
+    def is_folder(self, name: str) -> bool:
+        return self._file_system.getFileStatus(self._locate(name)).isDirectory()
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._file_system.getContentSummary(self._locate("")).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._locate(name))
         try:
@@ -57,6 +66,20 @@ class Folder:
         self._file_system.mkdirs(self._locate(""))
         self._file_system.deleteOnExit(self._locate(""))
 
+    @contextmanager
+    def created_for_a_while(self) -> Iterator[None]:
+        """Create the folder, which must be new, and remove it with all that was put there at the end of the block."""
+        self.create_until_exit()
+        try:
+            yield
+        finally:
+            self._file_system.delete(self._locate(""), True)
+            self._file_system.cancelDeleteOnExit(self._locate(""))
+
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._locate("")).toUri().toASCIIString().rstrip("/")
+
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

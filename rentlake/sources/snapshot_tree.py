@@ -4,15 +4,19 @@ A day that is too large for a single file can come as Spark writes it: as a fold
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, copy_files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions.dates import DAY_PATTERN
-from rentlake.operators.casting import in_camel_case
+from rentlake.operators.joins import join_dimension
+from rentlake.operators.stacking import small_table
 from rentlake.schemas import LISTING_ROWS, SNAPSHOT_FILE, SNAPSHOT_FILES
+from rentlake.session import new_shared_path
+from rentlake.sources.feed import in_declared_spelling, with_both_spellings
 from rentlake.sources.files import Folder
 
 
@@ -34,23 +38,33 @@ def list_snapshot_files(spark: SparkSession, root: str, except_folders: Iterable
     return spark.createDataFrame(pa.Table.from_pylist(files, schema), SNAPSHOT_FILES)
 
 
-def read_snapshot_files(spark: SparkSession, root: str, files: Iterable[tuple[str, str]]) -> DataFrame:
-    """The listing rows of the given (valid folder, file name) pairs, read with the declared schema.
+def data_files(spark: SparkSession, root: str, folder: str, file_name: str) -> list[str]:
+    """The paths below ``root`` that hold a snapshot's rows: its file, or the finished parts if that is a folder."""
+    tree, path = Folder(spark, root), f"{folder}/{file_name}"
+    if not tree.is_folder(path):
+        return [path]
+    return [f"{path}/{part}" for part in sorted(tree.modification_times(path)) if not _is_hidden(part)]
 
-    The files may all spell its names in camel case instead. Rows without a ``row_id`` are numbered in file order, from
-    a start that follows from the file's path.
+
+def read_snapshot_files(spark: SparkSession, root: str, paths: Sequence[str], loaded_before: int = 0) -> DataFrame:
+    """The listing rows of some :func:`data_files`, each of which may spell the declared fields in camel case.
+
+    Rows without a ``row_id`` are numbered in the order of the ``paths`` and within each file, above those of the
+    files that were ``loaded_before``.
     """
-    paths = [literal_path(f"{root}/{folder}/{file_name}") for folder, file_name in files]
+    hidden = {path: path.replace("/", "/copy") for path in paths if _is_hidden(path.rpartition("/")[2])}
+    copies = _copied(spark, root, hidden) if hidden else None
+    locations = [literal_path(f"{copies}/{hidden[path]}" if path in hidden else f"{root}/{path}") for path in paths]
     # Deliveries come with .crc files of their own, which a vectored read would mistake for Hadoop's checksums.
-    reader = spark.read.option("parquet.hadoop.vectored.io.enabled", False)
-    is_camel_case = bool(paths) and "propertyCode" in reader.parquet(paths[0]).columns
-    rows = reader.schema(in_camel_case(SNAPSHOT_FILE) if is_camel_case else SNAPSHOT_FILE).parquet(*paths)
+    reader = spark.read.option("parquet.hadoop.vectored.io.enabled", False).schema(with_both_spellings(SNAPSHOT_FILE))
+    origin = _path_in_tree(F.col("_metadata.file_path")).alias("path"), "_metadata.row_index"
+    rows = in_declared_spelling(reader.parquet(*locations).select("*", *origin))
 
-    path = F.col("_metadata.file_path")
-    folder, file_name = _folder_and_file(path)
-    position = F.shiftleft(F.shiftrightunsigned(F.xxhash64(path), 33), 32) + F.col("_metadata.row_index")
-    row_id, *fields = (F.col(name).cast(field.dataType) for name, field in zip(rows.columns, SNAPSHOT_FILE))
-    return rows.select(F.coalesce(row_id, position), folder, file_name, *fields).toDF(*LISTING_ROWS.fieldNames())
+    listed = [(hidden.get(path, path), *path.split("/")[:2], number) for number, path in enumerate(paths, 1)]
+    files = small_table(spark, listed, "path string, folder string, file_name string, file_no bigint")
+    position = F.shiftleft(F.col("file_no") + loaded_before, 32) + F.col("row_index")
+    placed = join_dimension(rows, files, ["path"], "left", ["row_index"])
+    return placed.withColumn("row_id", F.coalesce("row_id", position)).select(*LISTING_ROWS.fieldNames())
 
 
 def literal_path(path: str) -> str:
@@ -58,12 +72,35 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _folder_and_file(path: Column) -> tuple[Column, Column]:
-    """The last two names in a file's path, or for a part file the two before its own."""
-    third_last, second_last, last = (F.substring_index(F.substring_index(path, "/", -up), "/", 1) for up in (3, 2, 1))
-    is_part = second_last.endswith(".parquet") & third_last.rlike(f"^{DAY_PATTERN}")
-    folder, file_name = F.when(is_part, third_last).otherwise(second_last), F.when(is_part, second_last).otherwise(last)
-    return _decoded(folder), _decoded(file_name)
+def _is_hidden(name: str) -> bool:
+    """Spark reads a file of such a name as empty, even if it is asked for by that name."""
+    return name.startswith((".", "_")) or name.endswith("._COPYING_")
+
+
+def _copied(spark: SparkSession, root: str, names: Mapping[str, str]) -> str:
+    """A new shared folder, into which the executors have copied some files below ``root`` under other ``names``."""
+    target = new_shared_path(spark, "readable")
+    folders = [Folder(spark, path).uri() for path in (root, target)]
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (reading, source), (writing, destination) = map(FileSystem.from_uri, folders)
+        for batch in batches:
+            for old, new in zip(batch["old"].to_pylist(), batch["new"].to_pylist()):
+                writing.create_dir(f"{destination}/{new}".rpartition("/")[0])
+                ends = f"{source}/{old}", f"{destination}/{new}"
+                copy_files(*ends, source_filesystem=reading, destination_filesystem=writing)
+            yield batch
+
+    pairs = small_table(spark, list(names.items()), "old string, new string").repartition(len(names))
+    pairs.mapInArrow(copy, pairs.schema).write.format("noop").mode("append").save()
+    return target
+
+
+def _path_in_tree(path: Column) -> Column:
+    """The last two names in a file's path, or for a part file the last three."""
+    last_three = F.substring_index(path, "/", -3)
+    is_part = last_three.rlike(rf"^{DAY_PATTERN}[^/]*/[^/]*\.parquet/")
+    return _decoded(F.when(is_part, last_three).otherwise(F.substring_index(path, "/", -2)))
 
 
 def _decoded(name: Column) -> Column:

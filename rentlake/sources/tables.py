@@ -10,22 +10,38 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from itertools import groupby
-from typing import Self
+from types import MappingProxyType
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from rentlake.operators.keys import latest_row, without_keys
+from rentlake.operators.keys import latest_row, with_keys, without_keys
 from rentlake.sources.files import Folder
 
-# An upsert stores only its own rows, and readers merge them in. After this many the table is written out anew.
+# An upsert or an append stores only its own rows, as a part. When there are this many, the recent ones are merged.
 MAX_PENDING_UPSERTS = 16
+MAX_PARTS = 64
+# Rewriting a part of this size costs no more than opening it.
+SMALL_PART_BYTES = 2**16
+# Up to this many keys are looked up by a filter on the scan.
+MAX_PUSHED_KEYS = 1000
 
 _PART = "table_part"
 _DELETED = "row_is_deleted"
 
 
+class Format(NamedTuple):
+    """Any of Spark's file formats, with the options for reading and writing it."""
+
+    name: str = "parquet"
+    options: Mapping[str, str | bool] = MappingProxyType({})
+
+
+PARQUET, JSON = Format(), Format("json")
+
+
 class Manifests:
     """The numbered manifests of something stored under ``path``; the highest number is current."""
 
@@ -57,10 +73,10 @@ class Table:
     with the rows, which lets a restarted job tell exactly what it has stored already.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, storage: Format = PARQUET, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self._layout = {"format": file_format, "partition_by": list(partition_by)}
+        self._layout = {"format": storage.name, "options": dict(storage.options), "partition_by": list(partition_by)}
         self._manifests = Manifests(spark, path)
 
     def exists(self) -> bool:
@@ -69,6 +85,10 @@ class Table:
     def progress(self) -> dict:
         return self._manifests.current().get("progress", {})
 
+    def version(self) -> int:
+        """A number that rises with every write."""
+        return self._manifests.current().get("version", 0)
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
         return [self._folder(part["name"]) for part in self._stored()["parts"]]
@@ -91,11 +111,27 @@ class Table:
             rows = added if rows is None else rows.unionByName(added)
         return rows
 
+    def read_keys(self, other: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` occurs in ``other``.
+
+        Upserted rows are stored in key order. So if the keys are few, the scan skips all pages that hold none of them.
+        """
+        keys = [value for (value,) in other.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)]
+        if len(keys) > MAX_PUSHED_KEYS:
+            return with_keys(self.read(), other, [key])
+        return self.read().where(F.col(key).isin(keys))
+
+    def appended_after(self, version: int) -> DataFrame:
+        """The rows of the parts written after ``version``. A part that merges others brings their rows once more."""
+        manifest = self._stored()
+        parts = [part for part in manifest["parts"] if int(part["name"].partition("-")[0]) > version]
+        return self._read_parts(manifest, parts).drop(_PART, _DELETED)
+
     def last_written(self) -> DataFrame:
         """The rows that the most recent write brought, without reading any others."""
         manifest = self._stored()
         rows = self._read_parts(manifest, manifest["parts"][-1:])
-        return rows.where(f"{_DELETED} IS NOT TRUE").drop(_PART, _DELETED)
+        return (rows.where(f"NOT {_DELETED}") if _DELETED in rows.columns else rows).drop(_PART, _DELETED)
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> Self:
         """Make ``rows`` the whole table. They may derive from this very table."""
@@ -107,7 +143,7 @@ class Table:
         if not manifest:
             return self.replace(rows, progress)
         self._require_same_columns(rows, manifest)
-        return self._write(rows, manifest, None, progress)
+        return self._write(rows, self._with_room(manifest), None, progress)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None, progress: Mapping | None = None
@@ -118,14 +154,12 @@ class Table:
         """
         manifest = self._manifests.current()
         if not manifest:
-            return self.replace(rows, progress)
+            return self.replace(rows.sortWithinPartitions(*key), progress)
         self._require_same_columns(rows, manifest)
-        if sum(bool(part["key"]) for part in manifest["parts"]) >= MAX_PENDING_UPSERTS:
-            manifest = self.compact()._stored()
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted is not None:
             changes = changes.unionByName(deleted.select(*key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
-        return self._write(changes, manifest, list(key), progress)
+        return self._write(changes.sortWithinPartitions(*key), self._with_room(manifest), list(key), progress)
 
     def upsert_most(self, rows: DataFrame, key: Sequence[str]) -> Self:
         """Like :meth:`upsert`, for ``rows`` that replace most of the table. It is compacted for its readers' sake."""
@@ -134,8 +168,25 @@ class Table:
     def compact(self) -> Self:
         """Write the current rows out as a single part, in files of an even size."""
         manifest = self._stored()
-        rows = self.read().hint("rebalance", *map(F.col, manifest["partition_by"]))
-        return self._write(rows, {**manifest, "parts": []}, None, None)
+        return self._write(_arranged(self.read(), manifest), {**manifest, "parts": []}, None, None)
+
+    def _with_room(self, manifest: dict) -> dict:
+        """The manifest after merging the latest parts, if there are too many.
+
+        An earlier part is taken along only if it is no larger than the later ones together. So a large table is not
+        rewritten for small changes, and a row is rewritten about once for each doubling of the table.
+        """
+        parts, key = manifest["parts"], manifest["parts"][-1]["key"]
+        if len(parts) < MAX_PARTS and sum(bool(part["key"]) for part in parts) < MAX_PENDING_UPSERTS:
+            return manifest
+        sizes, first = [part.get("bytes", 0) for part in parts], len(parts) - 2
+        while first > 0 and sizes[first - 1] <= max(sum(sizes[first:]), SMALL_PART_BYTES):
+            first -= 1
+        if first == 0 or any(part["key"] != key for part in parts[first:]):
+            return self.compact()._stored()
+        rows = self._read_parts(manifest, parts[first:])
+        merged = latest_row(rows, key, [_PART]).drop(_PART) if key else rows.drop(_PART, _DELETED)
+        return self._write(_arranged(merged, manifest), {**manifest, "parts": parts[:first]}, key, None)._stored()
 
     def _folder(self, part_name: str) -> str:
         return f"{self.path}/{_PART}={part_name}"
@@ -148,9 +199,11 @@ class Table:
 
     def _read_parts(self, manifest: Mapping, parts: Sequence[Mapping], schema: StructType | None = None) -> DataFrame:
         fields = schema or StructType.fromJson(manifest["schema"])
-        marked = StructType(list(fields)).add(_DELETED, "boolean").add(_PART, "string")
+        deleted = [StructField(_DELETED, BooleanType())] if any(part["key"] for part in parts) else []
+        marked = StructType([*fields, *deleted]).add(_PART, "string")
         folders = [self._folder(part["name"]) for part in parts]
-        rows = self.spark.read.load(folders, manifest["format"], marked, basePath=self.path)
+        reader = self.spark.read.options(**manifest.get("options", {}))
+        rows = reader.load(folders, manifest["format"], marked, basePath=self.path)
         # Spark would put the columns that the table is partitioned by last.
         return rows.selectExpr(*(f"`{name}`" for name in marked.fieldNames()))
 
@@ -162,15 +215,21 @@ class Table:
     def _write(self, rows: DataFrame, manifest: Mapping, key: list[str] | None, progress: Mapping | None) -> Self:
         name = f"{_next_version(manifest):010d}-{uuid.uuid4().hex}"
         writer = rows.write.format(manifest["format"]).partitionBy(manifest["partition_by"])
-        writer.option("ignoreNullFields", False).save(self._folder(name))
+        writer.option("ignoreNullFields", False).options(**manifest.get("options", {})).save(self._folder(name))
         self._manifests.publish(
             manifest,
-            parts=[*manifest["parts"], {"name": name, "key": key}],
+            parts=[*manifest["parts"], {"name": name, "key": key, "bytes": Folder(self.spark, self._folder(name)).size()}],
             progress={**manifest["progress"], **(progress or {})},
         )
         return self
 
 
+def _arranged(rows: DataFrame, manifest: Mapping) -> DataFrame:
+    """``rows`` in tasks of an even size, and in the order of the key if the table was last written by one."""
+    partition_by, key = manifest["partition_by"], manifest["parts"][-1]["key"]
+    return rows.orderBy(*partition_by, *key) if key else rows.hint("rebalance", *map(F.col, partition_by))
+
+
 def _next_version(manifest: Mapping) -> int:
     return manifest.get("version", 0) + 1
 

@@ -8,50 +8,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rentlake.operators.casting import trim_column_names
-from rentlake.schemas import INPUT_TABLES
+from rentlake.schemas import INPUT_TABLES, LISTING_ROWS
 from rentlake.session import new_shared_path, side_by_side
+from rentlake.sources.feed import in_declared_spelling, with_both_spellings
 from rentlake.sources.files import Folder
-from rentlake.sources.tables import Table
+from rentlake.sources.tables import JSON, PARQUET, Format, Table
 
 # CSV columns are read by position, so a header that contradicts the declared order must be an error.
 _CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
-# Formats in which another system may deliver a table as <name>.<format>, with their read options.
-_DELIVERY_FORMATS = {"parquet": {}, "orc": {}, "json": {}, "csv": _CSV_OPTIONS}
+# Formats in which any zone finds a table that another system has delivered as <name>.<format>.
+_USUAL_FORMATS = (PARQUET, Format("orc"), JSON, Format("csv", _CSV_OPTIONS))
 
 
 @dataclass(frozen=True)
 class Zone:
+    """A folder of tables. They are written in the format of ``storage``, and may be delivered in it too."""
+
     spark: SparkSession
     path: str
+    storage: Format = PARQUET
 
-    def table(self, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", file_format, partition_by)
+    def table(self, name: str, storage: Format | None = None, partition_by: Sequence[str] = ()) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", storage or self.storage, partition_by)
 
     def has(self, name: str) -> bool:
         return self._delivery_format(name) is not None or self.table(name).exists()
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The table that a job stored under ``name``, or else one delivered as ``<name>.parquet`` or the like."""
+        """The table that a job stored under ``name``, or else one delivered as ``<name>.parquet`` or the like.
+
+        A delivered input table is read with its declared columns, and a feed in either spelling of its fields.
+        """
         table = self.table(name)
         if table.exists():
             return table.read(schema)
-        file_format = self._delivery_format(name)
-        if file_format is None:
-            raise FileNotFoundError(f"There is no table {name!r} in {self.path}.")
-        path, schema = f"{self.path}/{name}.{file_format}", schema or INPUT_TABLES.get(name)
-        return trim_column_names(self.spark.read.load(path, file_format, schema, **_DELIVERY_FORMATS[file_format]))
+        schema = schema or INPUT_TABLES.get(name)
+        return self._delivered_feed(name) if schema is LISTING_ROWS else self._delivered(name, schema)
 
-    def store(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def read_as_stored(self, name: str) -> DataFrame:
+        """Like :meth:`read`, but with whatever columns the table has."""
+        return self.table(name).read() if self.table(name).exists() else self._delivered(name, None)
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table ``name``, and return them as stored."""
-        return self.table(name, file_format).replace(rows).read()
+        return self.table(name).replace(rows).read()
 
     def store_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side. Each is replaced whole or not at all."""
         side_by_side(self.spark, (partial(self.table(name).replace, rows) for name, rows in tables.items()))
 
-    def _delivery_format(self, name: str) -> str | None:
+    def _delivered(self, name: str, schema: StructType | None) -> DataFrame:
+        delivery = self._delivery_format(name)
+        if delivery is None:
+            raise FileNotFoundError(f"There is no table {name!r} in {self.path}.")
+        reader = self.spark.read.options(**delivery.options)
+        return trim_column_names(reader.load(f"{self.path}/{name}.{delivery.name}", delivery.name, schema))
+
+    def _delivered_feed(self, name: str) -> DataFrame:
+        """A single file in the declared spelling is read as it is, so that filters on all its fields reach the scan."""
+        declared = self._delivered(name, LISTING_ROWS)
+        is_folder = Folder(self.spark, self.path).is_folder(f"{name}.{self._delivery_format(name).name}")
+        if self._delivery_format(name).name not in ("parquet", "orc"):
+            if "propertyCode" in self._delivered(name, None).columns:
+                raise ValueError("A feed with fields in camel case must be delivered as Parquet or ORC.")
+        elif is_folder or "property_code" not in self._delivered(name, None).columns:
+            return in_declared_spelling(self._delivered(name, with_both_spellings(LISTING_ROWS)))
+        return declared
+
+    def _delivery_format(self, name: str) -> Format | None:
         folder = Folder(self.spark, self.path)
-        return next((suffix for suffix in _DELIVERY_FORMATS if folder.exists(f"{name}.{suffix}")), None)
+        return next((each for each in (self.storage, *_USUAL_FORMATS) if folder.exists(f"{name}.{each.name}")), None)
 
 
 @dataclass(frozen=True)

@@ -72,6 +72,15 @@ def with_arrival(rows: DataFrame, files: DataFrame, before: date) -> DataFrame:
     return join_by_file(rows, early, "left").fillna(False, "arrived")
 
 
+def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The feed ``rows`` that lie in one of a few ``files``. Their folders and days become filters on the scan."""
+    # As text, since PySpark cannot make a literal of a date before the year 1000.
+    days = dict(files.select("folder", folder_day().cast("string")).distinct().collect())
+    if "snapshot_date" in rows.columns:
+        rows = rows.where(F.col("snapshot_date").isin([F.lit(day).cast("date") for day in set(days.values())]))
+    return join_by_file(rows.where(F.col("folder").isin(list(days))), files.select("folder", "file_name"), "left_semi")
+
+
 def nest_snapshots(rows: DataFrame, inventory: DataFrame, per_document: int = LISTINGS_PER_DOCUMENT) -> DataFrame:
     """Documents (``_id``, ``value``) with the listings of each folder that has exactly one Parquet file.
 

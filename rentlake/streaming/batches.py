@@ -6,18 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rentlake.schemas import LISTING_ROWS
+from rentlake.session import scratch_scope
+from rentlake.sources.feed import in_declared_spelling, with_both_spellings
 from rentlake.sources.tables import Table
 
 
 def listing_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The listing rows of the Parquet files that appear anywhere under ``inbox``, read with the declared schema."""
-    reader = spark.readStream.schema(LISTING_ROWS).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+    """The listing rows of the Parquet files that appear anywhere under ``inbox``, in either spelling."""
+    reader = spark.readStream.schema(with_both_spellings(LISTING_ROWS)).option("recursiveFileLookup", True)
+    paced = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return in_declared_spelling(paced.parquet(inbox))
 
 
 def for_each_batch(stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that keeps its progress inside the folder of ``table``, so that the two cannot get out of step."""
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{table.path}/_stream")
+    """A writer that keeps its progress inside the folder of ``table``, so that the two cannot get out of step.
+
+    The intermediate tables of a batch go when it ends.
+    """
+
+    def apply_and_release(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(table.spark):
+            apply(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(apply_and_release).option("checkpointLocation", f"{table.path}/_stream")
 
 
 def lacks_batch(table: Table, batch_id: int) -> bool:

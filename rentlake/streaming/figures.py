@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rentlake.functions.numbers import finite
 from rentlake.inputs import Inputs
 from rentlake.operators.fuzzy import NameLookup
-from rentlake.operators.keys import newer_than_stored, with_keys
+from rentlake.operators.keys import newer_than_stored
 from rentlake.operators.stacking import stack_by_name
 from rentlake.sources.zones import Zone
 from rentlake.steps.places import CITY, with_neighborhood
@@ -52,8 +52,8 @@ def keep_price_income_kpi(stream: DataFrame, inputs: Inputs, zone: Zone) -> Data
     def changed_shares(batch: DataFrame) -> DataFrame:
         latest = with_neighborhood(latest_sighting(batch), inputs.neighborhoods, seen_in=batch)
         offered = latest.drop("municipality", "neighborhood")
-        stored = shares.read().drop("displaced", "batch") if shares.exists() else offered.where(F.lit(False))
-        return newer_than_stored(offered, with_keys(stored, batch, ["property_code"]), ["property_code"], RECENCY)
+        stored = shares.read_keys(batch, "property_code") if shares.exists() else offered.where(F.lit(False))
+        return newer_than_stored(offered, stored.drop("displaced", "batch"), ["property_code"], RECENCY)
 
     def moved_figures(changes: DataFrame) -> DataFrame:
         tallies = [_tallies(changes, 1), _tallies(changes.select("displaced.*"), -1)]

@@ -1,5 +1,6 @@
 """Landing, deduplicating and cleaning listing rows as they arrive."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,22 +19,35 @@ from rentlake.steps.sightings import RECENCY, dated_sightings
 from rentlake.steps.snapshots import folder_inventory, gathered_by_date, join_by_file
 from rentlake.streaming.batches import batch_progress, for_each_batch, lacks_batch
 
+COLLECTED_FEED = "collected_feed"
 QUARANTINE = "quarantined_listings"
 DISTINCT_SIGHTINGS = "distinct_sightings"
 CURRENT_LISTINGS = "current_listings"
 
 
-def land_snapshots(stream: DataFrame, snapshot_files: DataFrame, zone: Zone) -> DataStreamWriter:
+def collect_feed(stream: DataFrame, zone: Zone) -> DataStreamWriter:
+    """Append every row as it comes, under the declared field names whichever spelling its file has."""
+    table = zone.table(COLLECTED_FEED)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if lacks_batch(table, batch_id):
+            table.append(batch, batch_progress(batch_id))
+
+    return for_each_batch(stream, table, apply)
+
+
+def land_snapshots(stream: DataFrame, snapshot_files: Callable[[], DataFrame], zone: Zone) -> DataStreamWriter:
     """Append each row to the dated landing table, or to the quarantine with the ``reason`` 'bad_file' or 'bad_date'.
 
-    A file is good if it is the only Parquet file that ``snapshot_files`` lists for its folder.
+    A file is good if it is the only Parquet file that ``snapshot_files`` lists for its folder. That list is read anew
+    for each batch, so a file must be listed before its rows arrive, but not before the stream starts.
     """
     landing, quarantine = landing_table(zone), zone.table(QUARANTINE)
-    only_files = folder_inventory(snapshot_files).where(F.col("parquet_files") == 1)
-    good_files = materialize(only_files.selectExpr("folder", "file_name", "true AS good_file"))
     reason = F.when(F.isnull("good_file"), "bad_file").when(F.isnull("snapshot_date"), "bad_date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        only_files = folder_inventory(snapshot_files()).where(F.col("parquet_files") == 1)
+        good_files = materialize(only_files.selectExpr("folder", "file_name", "true AS good_file"))
         dated = batch.withColumn("snapshot_date", folder_day())
         judged = join_by_file(dated, good_files, "left").withColumn("reason", reason).drop("good_file")
         outputs = {
@@ -50,10 +64,10 @@ def pass_first_sightings(stream: DataFrame, zone: Zone) -> DataStreamWriter:
     """Append one sighting per property and day, and drop its repeats however late they come.
 
     Stream state would have to keep every key forever, and would send all repeats of a key to one task. So repeats are
-    dropped within the batch first, and the rest is checked against the table itself, of which only the span of days
-    that the batch covers is read.
+    dropped within the batch first, and the rest is checked against the table itself. That is partitioned by day, and
+    only the batch's own days are read.
     """
-    table, key = zone.table(DISTINCT_SIGHTINGS), ["property_code", "date"]
+    table, key = zone.table(DISTINCT_SIGHTINGS, partition_by=["date"]), ["property_code", "date"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(table, batch_id):
@@ -61,10 +75,9 @@ def pass_first_sightings(stream: DataFrame, zone: Zone) -> DataStreamWriter:
         fresh = first_row(batch, key, ["row_id"])
         if table.exists():
             # As text, since PySpark cannot make a literal of a date before the year 1000.
-            first_day, last_day = batch.selectExpr("string(min(date))", "string(max(date))").first()
-            fresh = fresh.join(table.read().where(F.col("date").between(first_day, last_day)), key, "left_anti")
-        # In day order, the statistics of the files let later batches skip the days that they don't need.
-        table.append(fresh.sortWithinPartitions("date"), batch_progress(batch_id))
+            days = [F.lit(day).cast("date") for (day,) in batch.selectExpr("string(date)").distinct().collect()]
+            fresh = fresh.join(table.read().where(F.col("date").isin(days)), key, "left_anti")
+        table.append(fresh.hint("rebalance", F.col("date")), batch_progress(batch_id))
 
     return for_each_batch(dated_sightings(stream), table, apply)
 

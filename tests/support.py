@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
@@ -101,6 +102,30 @@ def stopping_at(table, published=False):
         yield
 
 
+@contextmanager
+def recording_plans(spark):
+    """Yields a list that, once the block has ended, holds the final plan of each query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().reverseIterator()
+
+    earlier = executions()
+    last_before = earlier.next().executionId() if earlier.hasNext() else -1
+    yield plans
+    recent = executions()
+    while recent.hasNext() and (execution := recent.next()).executionId() > last_before:
+        plans.insert(0, execution.physicalPlanDescription())
+
+
+def scans_with(plans, *columns):
+    """The descriptions of the file scans in ``plans`` that read all of the ``columns``."""
+    found = (re.findall(r"\(\d+\) (Scan parquet.*?ReadSchema: [^\n]*)", plan, re.S) for plan in plans)
+    scans = (scan for of_plan in found for scan in dict.fromkeys(of_plan))
+    return [scan for scan in scans if all(re.search(rf"\b{name}#", scan) for name in columns)]
+
+
 def files_under(folder):
     return sorted(path for path in Path(folder).rglob("*") if path.is_file())
 

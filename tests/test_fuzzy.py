@@ -2,13 +2,14 @@
 
 import random
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from rentlake.operators.fuzzy import SMALL_ENTRIES, SMALL_TEXT, NameLookup
 from rentlake.operators.one_edit import one_edit_patterns
-from rentlake.operators.segments import close_pairs
+from rentlake.operators.segments import blocked, close_pairs
 from rentlake.operators.stacking import small_table
 from tests.support import edit_distance, rows_of
 
@@ -69,6 +70,26 @@ def test_cutting_crowded_blocks_again_loses_no_pair(spark, max_distance, max_blo
     assert rows_of(pairs) == [pair for pair in every_pair if pair[2] <= max_distance]
 
 
+def test_a_long_shared_prefix_does_not_multiply_the_rows(spark):
+    pick = random.Random(8)
+    endings = sorted({"".join(pick.choices(ascii_lowercase, k=6)) for _ in range(2000)})
+    prefix = "passatge de la mare de deu del port i del coll "
+    names = small_table(spark, [(prefix + ending, ending) for ending in endings], "name string, ending string")
+    candidates = names.toDF("candidate", "other")
+    probes, entries = blocked(names, candidates, 2)
+    assert entries.count() <= 10 * len(endings) and probes.count() <= 40 * len(endings)
+
+    every_pair = names.crossJoin(candidates).selectExpr("name", "candidate", "levenshtein(ending, other) AS distance")
+    assert rows_of(close_pairs(names, candidates, 2)) == rows_of(every_pair.where("distance <= 2"))
+
+
+def test_collisions_in_a_large_lookup_are_those_of_all_pairs(spark):
+    named = [(key, name) for key, name in ENTRIES if name is not None]
+    every_pair = [(a, b, edit_distance(first, second)) for (a, first), (b, second) in combinations(named, 2)]
+    collisions = lookup_of(spark, ENTRIES, small_entries=3).collisions(2)
+    assert rows_of(collisions) == [pair for pair in every_pair if pair[2] <= 2]
+
+
 def test_collisions_compare_the_names_as_stored(spark):
     lookup = lookup_of(spark, [(1, "raval"), (2, "raval"), (3, "rabal"), (4, "RAVAL"), (5, None), (6, None)])
     assert rows_of(lookup.collisions(2)) == [(1, 2, 0), (1, 3, 1), (2, 3, 1)]

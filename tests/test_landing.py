@@ -1,5 +1,6 @@
 import json
 import os
+import re
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from rentlake.plans.landing import (
 )
 from rentlake.plans.quality import listing_schema_drift
 from rentlake.schemas import LISTING_FIELDS, SNAPSHOT_FILE
-from tests.support import rows_of, sighting, write_parquet, write_tables
+from tests.support import recording_plans, rows_of, scans_with, settings, sighting, write_parquet, write_tables
 
 
 @pytest.fixture
@@ -39,7 +40,6 @@ def test_only_folders_with_one_parquet_file_and_a_date_land(spark, tree, zones,
     deliver(tree, "2023_01_02_homesfeed/without_rows.parquet")
     deliver(tree, "2023_01_03_homesfeed/A.PARQUET", 6)
     deliver(tree, "2023_02_30_homesfeed/a.parquet", 7)
-    deliver(tree, "2023_01_05_homesfeed/_a.parquet", 8)
     (tree / "2023_01_04_homesfeed").mkdir()
     (tree / "2023_01_01_homesfeed/.a.parquet.crc").write_text("a checksum made up for the test")
 
@@ -54,7 +54,6 @@ def test_only_folders_with_one_parquet_file_and_a_date_land(spark, tree, zones,
         ("2023_01_02_homesfeed", "several_files"),
         ("2023_01_03_homesfeed", "no_file"),
         ("2023_01_04_homesfeed", "no_file"),
-        ("2023_01_05_homesfeed", "hidden_file"),
         ("2023_02_30_homesfeed", "bad_date"),
     ]
     assert "Skipped snapshot folders" in caplog.text
@@ -111,6 +110,54 @@ def test_files_in_camel_case_and_without_row_ids_land_under_the_declared_names_i
     assert set(rows_of(landed, "has_3d_tour", "has_360", "detailed_type.sub_typology")) == {(True, False, "attic")}
 
 
+def test_a_file_that_spark_takes_for_hidden_lands_once_under_its_own_name(spark, tree, zones):
+    paths = ["2023_01_01_homesfeed/_a.parquet", "2023_01_02_5%+ [é]*🏠/.b c.parquet", "2023_01_03_homesfeed/_c.parquet/0"]
+    for row_id, path in enumerate(paths):
+        deliver(tree, path, row_id)
+    for _ in range(2):
+        landed = land_snapshot_tree(spark, str(tree), zones)
+        assert rows_of(landed, "folder", "file_name") == [tuple(path.split("/")[:2]) for path in paths]
+
+
+def test_a_late_part_lands_once_and_made_up_row_ids_follow_the_load_order(spark, tree, zones):
+    parts = "2023_01_05_homesfeed/listings.parquet"
+    loads = [[f"{parts}/part-1", "2023_01_06_homesfeed/a.parquet"], ["2023_01_01_homesfeed/a.parquet", f"{parts}/part-0"]]
+    for paths in [*loads, []]:
+        for path in paths:
+            write_parquet(tree / path, [{"url": path}] * 2, SNAPSHOT_FILE)
+        (tree / parts / "_SUCCESS").touch()
+        landed = land_snapshot_tree(spark, str(tree), zones)
+    assert list(dict(rows_of(landed, "row_id", "url")).values()) == [path for path in sum(loads, []) for _ in range(2)]
+
+
+def test_days_in_different_spellings_land_with_all_their_fields(spark, tree, zones):
+    days = {"01": {"property_code": "a", "num_photos": 1}, "02": {"propertyCode": "b", "numPhotos": 2}}
+    for day, listing in days.items():
+        (tree / f"2023_01_{day}_homesfeed").mkdir(parents=True)
+        pq.write_table(pa.Table.from_pylist([listing]), tree / f"2023_01_{day}_homesfeed/a.parquet")
+    assert rows_of(land_snapshot_tree(spark, str(tree), zones), "property_code", "num_photos") == [("a", 1), ("b", 2)]
+
+
+def test_a_refresh_reads_only_what_was_landed_since_and_misses_no_file(spark, tree, zones, awkward_data):
+    def land_and_refresh(path, code):
+        write_parquet(tree / path, [sighting(None, code, "", neighborhood="Ribera")], SNAPSHOT_FILE)
+        land_snapshot_tree(spark, str(tree), zones)
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), recording_plans(spark) as plans:
+            refreshed = refresh_kpi_table(spark, zones.persistent.path, zones, since=date(2999, 1, 1))
+        return rows_of(refreshed.where("change = 'added'"), "_id"), scans_with(plans, "folder", "row_id")
+
+    inputs, lookup = Inputs(spark, awkward_data), spark.sql("SELECT 'N1' AS _id, 'ribera' AS neighborhood_name")
+    documents = {name: inputs.read(name) for name in ("income_docs", "building_age_docs")}
+    zones.persistent.store_all({**documents, "income_lookup_neighborhood": lookup})
+    land_and_refresh("2023_01_01_homesfeed/a.parquet", "old")
+    for part in ("new", "late"):
+        added, scans = land_and_refresh(f"2023_01_02_homesfeed/a.parquet/{part}", part)
+        searches, batches = ([scan for scan in scans if ("price#" in scan) == is_wide] for is_wide in (False, True))
+        assert added == [(part,)] and searches and batches
+        assert not any("table_part=0000000001" in scan for scan in searches)
+        assert all(re.search(r"PartitionFilters: .*snapshot_date#\d+ = 2023-01-02", scan) for scan in batches)
+
+
 def test_a_missing_landing_area_is_an_error(spark, tree, zones):
     with pytest.raises(FileNotFoundError):
         land_snapshot_tree(spark, str(tree), zones)

@@ -11,10 +11,10 @@ from rentlake.operators.fuzzy import NameLookup
 from rentlake.operators.joins import hot_keys, join_dimension, salted_join, splittable
 from rentlake.operators.keys import rows_at_max, unseen_rows
 from rentlake.operators.nesting import nest_in_pages
-from rentlake.plans import curation, documents, history, kpis, landing, listings, market
+from rentlake.plans import curation, documents, history, kpis, landing, listings, market, reconciliation
 from rentlake.steps.sightings import cleaned_documents
 from rentlake.steps.snapshots import gathered_by_date
-from tests.support import assert_same_table, rows_of, settings
+from tests.support import assert_same_table, recording_plans, rows_of, scans_with, settings, write_tables
 
 ROWS = 60_000
 
@@ -147,6 +147,23 @@ def test_the_current_listings_take_one_reduced_shuffle_and_read_only_their_colum
     assert "thumbnail" not in plan
 
 
+def test_reconciling_the_listings_reads_the_feed_twice_and_its_wide_rows_once(spark, sample_data):
+    with recording_plans(spark) as plans:
+        reconciliation.reconcile_listings(spark, sample_data)
+    scans = [scan for scan in scans_with(plans) if "listing_rows" in scan]
+    assert ["thumbnail" in scan for scan in scans] == [False, True]
+
+
+@pytest.mark.parametrize(("years", "is_broadcast"), [(10, True), (10_000, False)])
+def test_the_series_are_broadcast_only_if_they_are_short(spark, tmp_path, as_on_a_cluster, plan_of, years, is_broadcast):
+    income = [{"_id": 1, "neigh_name": "Ribera", "info": [{"year": year, "rfd": 90.0} for year in range(years)]}]
+    lookup = [{"_id": "N1", "neighborhood_name": "ribera"}]
+    inputs = Inputs(spark, write_tables(tmp_path, income_docs=income, income_lookup_neighborhood=lookup))
+    enriched = inputs.with_income(spark.range(3).selectExpr("concat('N', id) AS neighborhood_id"))
+    assert ("BroadcastExchange" in plan_of(enriched)) == is_broadcast
+    assert rows_of(enriched.dropna(subset="rfd"), "neighborhood_id", "rfd") == [("N1", 90.0)]
+
+
 def test_only_the_used_fields_of_the_nested_archive_are_read(spark, sample_data, plan_of):
     assert "thumbnail" not in plan_of(documents.flatten_listing_documents(spark, sample_data))
 

@@ -64,6 +64,20 @@ def test_many_upserts_are_folded_into_one_part(table, prices, monkeypatch):
     assert (len(table.folders()), len(table.unused_folders()), table.progress()) == (2, 3, {"batch": 2})
 
 
+@pytest.mark.parametrize("write", ["append", "upsert"])
+def test_small_writes_are_merged_with_each_other_and_leave_a_large_table_alone(spark, zones, prices, monkeypatch, write):
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    large = spark.range(20_000).selectExpr("string(id) AS code", "hash(id) AS price")
+    table = zones.formatted.table("prices").replace(large)
+    (base,) = table.folders()
+    for batch in range(7):
+        deleting = {"key": ["code"], "deleted": prices((str(batch), 0))} if write == "upsert" else {}
+        getattr(table, write)(prices(("new", batch)), **deleting)
+    assert len(table.folders()) <= 4 and table.folders()[0] == base
+    assert table.read().count() == (20_007 if write == "append" else 20_000 - 7 + 1)
+    assert rows_of(table.read_keys(prices(("new", 0)), "code"))[-1] == ("new", 6)
+
+
 def test_an_upsert_of_most_rows_keeps_the_others_and_leaves_readers_nothing_to_merge(table, prices):
     table.upsert_most(prices(("a", 4), (None, 5)), ["code"])
     assert rows_of(table.read()) == [(None, 5), ("a", 4), ("b", 2)]

@@ -3,6 +3,7 @@
 What it has stored in the end must be what a single pass over all rows gives.
 """
 
+import re
 from functools import partial
 
 import pytest
@@ -14,11 +15,24 @@ from rentlake.inputs_sql import CURRENT_LISTINGS, FEED, SIGHTINGS, in_city
 from rentlake.modeling.training import predict_prices, train_price_model
 from rentlake.plans.kpis_sql import KPI_PRICE_INCOME_BY_NEIGHBORHOOD
 from rentlake.plans.reconciliation_sql import BEST_NEIGHBORHOOD
-from rentlake.schemas import LISTING_ROWS
+from rentlake.schemas import LISTING_ROWS, SNAPSHOT_FILES
+from rentlake.session import shared_folder
+from rentlake.sources.zones import Zone
 from rentlake.streaming import figures, ingest, scoring
 from rentlake.streaming.batches import catch_up, listing_stream
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, rows_of, run_sql, sighting, stopping_at, write_parquet, write_tables
+from tests.support import (
+    assert_same_table,
+    files_under,
+    recording_plans,
+    rows_of,
+    run_sql,
+    scans_with,
+    sighting,
+    stopping_at,
+    write_parquet,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -53,7 +67,7 @@ def run_with_a_crash(deliver, job, table, published=True):
 
 
 def test_every_row_is_landed_or_quarantined_exactly_once(deliver, inputs, zone, awkward_data):
-    files = inputs.read("snapshot_files")
+    files = partial(inputs.read, "snapshot_files")
     run_with_a_crash(deliver, lambda stream: ingest.land_snapshots(stream, files, zone), ingest.QUARANTINE, False)
     judged = f"""(
         SELECT row_id, date AS snapshot_date,
@@ -71,6 +85,36 @@ def test_every_row_is_landed_or_quarantined_exactly_once(deliver, inputs, zone,
     assert_same_table(zone.read(ingest.QUARANTINE).select(*quarantined.column_names).toArrow(), quarantined)
 
 
+def test_a_running_stream_lands_a_day_that_is_listed_after_its_start_and_leaves_no_scratch(spark, tmp_path, zone):
+    inbox, listing = tmp_path / "inbox", partial(Zone(spark, str(tmp_path)).read, "snapshot_files")
+    inbox.mkdir()
+    scratch = files_under(shared_folder(spark))
+    running = ingest.land_snapshots(listing_stream(spark, str(inbox)), listing, zone).start()
+    try:
+        for row in (sighting(1, "a", "2023_01_01"), sighting(2, "a", "2023_01_02")):
+            write_parquet(tmp_path / "snapshot_files.parquet" / row["folder"], [row], SNAPSHOT_FILES)
+            write_parquet(tmp_path / "draft", [row], LISTING_ROWS)
+            (tmp_path / "draft").rename(inbox / row["folder"])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(zone.read(LANDED_LISTINGS), "row_id") == [(1,), (2,)]
+    assert files_under(shared_folder(spark)) == scratch
+
+
+def test_a_batch_reads_only_its_own_days_and_properties_of_what_is_stored(spark, deliver, inputs, zone):
+    def second_batch(job, *columns):
+        deliver(job, [sighting(1, "a", "2023_01_05")])
+        with recording_plans(spark) as plans:
+            deliver(job, [sighting(2, "b", "2023_01_01"), sighting(3, "c", "2023_01_09")])
+        return [scan for scan in scans_with(plans, *columns) if "inbox" not in scan]
+
+    (stored,) = set(second_batch(partial(ingest.pass_first_sightings, zone=zone), "property_code", "date"))
+    assert re.search(r"PartitionFilters: .*date#\d+ IN \((2023-01-0[19],?){2}\)", stored)
+    shares = second_batch(partial(figures.keep_price_income_kpi, inputs=inputs, zone=zone), "property_code", "row_id")
+    assert shares and all("In(property_code, [b,c])" in scan for scan in shares)
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_one_real_sighting_per_property_and_day_is_passed_on(deliver, zone, awkward_data, published):
     run_with_a_crash(deliver, partial(ingest.pass_first_sightings, zone=zone), ingest.DISTINCT_SIGHTINGS, published)
