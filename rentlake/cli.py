@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -27,10 +28,12 @@ from rentlake.plans import (
     market,
     quality,
     reconciliation,
+    withdrawal,
 )
+from rentlake.plans.imports import Delivery, import_tables
 from rentlake.session import build_session
 from rentlake.sources.database import Database
-from rentlake.sources.tables import Table
+from rentlake.sources.tables import Format, Table
 from rentlake.sources.zones import Zone, Zones
 from rentlake.streaming import figures, ingest, scoring
 from rentlake.streaming.batches import catch_up, listing_stream
@@ -43,6 +46,7 @@ _JOB_MODULES = [
     listings,
     reconciliation,
     exploitation,
+    withdrawal,
     builds,
     kpis,
     market,
@@ -54,9 +58,12 @@ _JOB_MODULES = [
     evaluation,
 ]
 
+_FORMAT_HELP = "a Spark format and its options, such as: csv header=true sep=';'"
+
 # Each streaming job, the zone that it writes to, and what it takes of the input tables beside its stream.
 STREAMS = {
-    "land_snapshots": (ingest.land_snapshots, "persistent", lambda inputs: inputs.read("snapshot_files")),
+    "collect_feed": (ingest.collect_feed, "persistent", None),
+    "land_snapshots": (ingest.land_snapshots, "persistent", lambda inputs: partial(inputs.zone.read, "snapshot_files")),
     "pass_first_sightings": (ingest.pass_first_sightings, "formatted", None),
     "keep_current_listings": (ingest.keep_current_listings, "formatted", None),
     "keep_daily_counts": (figures.keep_daily_counts, "exploitation", lambda inputs: inputs.neighborhoods),
@@ -104,6 +111,16 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--run-name", help="record completed actions under this name, and skip them when run again")
     build.set_defaults(command=_build_zones)
 
+    load = commands.add_parser("import", help="make delivered files a table of the persistent zone")
+    load.add_argument("name", help="the table's name, such as income_docs")
+    load.add_argument("path", help="the delivered file or folder")
+    load.add_argument("--zones", required=True, help="the folder of the three zones")
+    load.add_argument("--from", dest="delivered", nargs="+", default=["parquet"], metavar="FORMAT", help=_FORMAT_HELP)
+    load.set_defaults(command=_import_table)
+
+    for command in (build, load):
+        purpose = f"of the persistent zone; {_FORMAT_HELP}"
+        command.add_argument("--format", nargs="+", default=["parquet"], metavar="FORMAT", help=purpose)
     for command in (run, build):
         command.add_argument("--database", type=_database, help="a JSON file with a JDBC 'url' and its 'properties'")
 
@@ -153,8 +170,7 @@ def _run_job(options: argparse.Namespace) -> None:
 def _build_zones(options: argparse.Namespace) -> None:
     spark = build_session()
     zones = Zones.under(spark, options.zones)
-    if options.persistent:
-        zones = replace(zones, persistent=Zone(spark, options.persistent))
+    zones = replace(zones, persistent=Zone(spark, options.persistent or zones.persistent.path, _format(*options.format)))
     build = builds.ZoneBuild(zones, options.listings, options.database)
     if options.run_name:
         build.run_to_completion(options.run_name, *options.actions)
@@ -162,6 +178,11 @@ def _build_zones(options: argparse.Namespace) -> None:
         build.run(*options.actions)
 
 
+def _import_table(options: argparse.Namespace) -> None:
+    zone = replace(Zones.under(build_session(), options.zones).persistent, storage=_format(*options.format))
+    import_tables(zone, {options.name: Delivery(options.path, _format(*options.delivered))})
+
+
 def _run_stream(options: argparse.Namespace) -> None:
     job, zone_name, static_input = STREAMS[options.job]
     spark = build_session()
@@ -192,6 +213,10 @@ def _takes_session_and_folder(function: Callable) -> bool:
     return len(parameters) >= 2 and parameters[0].name == "spark" and parameters[1].annotation is str
 
 
+def _format(name: str, *options: str) -> Format:
+    return Format(name, dict(option.partition("=")[::2] for option in options))
+
+
 def _database(settings_file: str) -> Database:
     return Database(**json.loads(Path(settings_file).read_text()))
 

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.numbers import is_finite, is_finite_positive
 from rentlake.inputs import Inputs
+from rentlake.operators.joins import salted_join, splittable
 from rentlake.operators.keys import first_row
 from rentlake.operators.lineage import materialize
 from rentlake.operators.median import exact_median
+from rentlake.operators.nearby import POSITION, nearest_points
+from rentlake.steps.map_cells import CELL, with_map_cell
+from rentlake.steps.places import CITY
 from rentlake.steps.sightings import RECENCY, monthly_sightings, with_day
 
 # A distinct count is exact up to 2**14 values, and beyond that has a standard error of 0.8%.
@@ -75,6 +79,32 @@ def like_for_like_rent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def comparable_rents(spark: SparkSession, data_dir: str, count: int = 5, max_metres: int = 1000) -> DataFrame:
+    """Each current city listing's nearest priced homes with as many rooms, and the rent that they suggest for it.
+
+    The ``estimate`` is its size times the median rent per square metre of those ``comparables``. A listing needs rooms,
+    a size and a position on the map, but no price of its own.
+    """
+    city = Inputs(spark, data_dir).current_listings().where((F.col("municipality") == CITY) & is_finite_positive("size"))
+    place, mapped = ["rooms", *POSITION], with_map_cell(city).dropna(subset=["rooms", *CELL])
+    homes = materialize(mapped.selectExpr("property_code AS _id", "price", "size", *place))
+    priced = homes.where(is_finite_positive("price")).selectExpr("_id", "price / size AS rate", *place)
+
+    # Homes at one place share a search. It finds one more than is needed, as one may be the home itself.
+    found = nearest_points(homes, priced, ["rooms"], "_id", count + 1, max_metres).groupBy(*place)
+    around = found.agg(F.sort_array(F.collect_list(F.struct("metres", "point._id", "point.rate"))).alias("around"))
+    others = F.slice(F.filter(F.coalesce("around", F.array()), lambda home: home["_id"] != F.col("_id")), 1, count)
+    compared = salted_join(homes, splittable(around), place, "left", ["_id"]).withColumn("others", others)
+    lower, upper = (f"get(sort_array(others.rate), int((size(others) - {less}) DIV 2))" for less in (1, 0))
+    return compared.selectExpr(
+        "_id",
+        "price",
+        "others._id AS comparables",
+        "array_max(others.metres) AS farthest_m",
+        f"size * ({lower} + {upper}) / 2 AS estimate",
+    )
+
+
 def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different properties each neighbourhood had on offer, per month and in 'all' of the history.
 

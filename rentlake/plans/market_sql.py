@@ -1,6 +1,6 @@
 """The market reports restated in DuckDB SQL."""
 
-from rentlake.inputs_sql import FEED, SIGHTINGS, in_city, latest
+from rentlake.inputs_sql import CURRENT_LISTINGS, FEED, SIGHTINGS, in_city, latest
 
 FIRST_SEEN_LISTINGS_PER_DAY = f"""
 WITH earliest AS (FROM {SIGHTINGS} QUALIFY row_number() OVER (PARTITION BY property_code ORDER BY date, row_id) = 1)
@@ -36,3 +36,26 @@ FROM {in_city('monthly')} this
 JOIN monthly earlier ON earlier.property_code = this.property_code AND earlier.month + INTERVAL 1 MONTH = this.month
 GROUP BY ALL
 """
+
+COMPARABLE_RENTS = f"""
+WITH homes AS (
+    FROM {CURRENT_LISTINGS}
+    WHERE municipality = 'Barcelona' AND rooms IS NOT NULL AND isfinite(size) AND size > 0
+      AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND (latitude != 0 OR longitude != 0)
+), pairs AS (
+    SELECT a.property_code, b.property_code AS other, b.price / b.size AS rate,
+           round(2 * 6371000 * asin(least(1, sqrt(
+               sin(radians(b.latitude - a.latitude) / 2) ^ 2
+               + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ^ 2
+           ))))::INT AS metres
+    FROM homes a JOIN homes b USING (rooms)
+    WHERE a.property_code != b.property_code AND isfinite(b.price) AND b.price > 0
+), nearest AS (
+    FROM pairs WHERE metres <= 1000 QUALIFY row_number() OVER (PARTITION BY property_code ORDER BY metres, other) <= 5
+)
+SELECT property_code AS _id, price,
+       coalesce(list(other ORDER BY metres, other) FILTER (other IS NOT NULL), []) AS comparables,
+       max(metres) AS farthest_m, size * median(rate) AS estimate
+FROM homes LEFT JOIN nearest USING (property_code)
+GROUP BY property_code, price, size
+"""

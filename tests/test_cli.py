@@ -53,6 +53,7 @@ def test_a_named_build_skips_the_actions_that_it_has_completed(awkward_data, tmp
 @pytest.mark.parametrize(
     ("job", "table"),
     [
+        ("collect_feed", "persistent/collected_feed"),
         ("land_snapshots", "persistent/landed_listings"),
         ("pass_first_sightings", "formatted/distinct_sightings"),
         ("keep_current_listings", "formatted/current_listings"),

@@ -2,14 +2,17 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from rentlake.inputs import Inputs
+from rentlake.modeling.training import predict_prices, train_price_model
 from rentlake.plans import builds, documents, exploitation, kpis, landing, listings, lookups, reconciliation
 from rentlake.plans.builds_sql import RUN_FORMATTING_ACTIONS
 from rentlake.plans.exploitation import KPI_TABLE, MODEL_TABLE
 from rentlake.plans.exploitation_sql import BUILD_MODEL_TABLE, PUBLISH_KPI_TABLE
+from rentlake.plans.withdrawal import HISTORY, TAKEN_SIGHTINGS, WITHDRAWN, withdraw_snapshot_folders
 from rentlake.schemas import LISTING, LISTING_FIELDS
 from rentlake.sources.zones import Zone
 from tests.support import Stopped, assert_same_table, files_under, rows_of, run_sql, sighting, stopping_at, write_tables
@@ -45,6 +48,25 @@ def test_a_second_run_leaves_the_stored_table_as_it_is(spark, awkward_data, zone
     assert_same_table(run(), first)
 
 
+def test_a_property_that_has_left_the_city_leaves_the_model_table_and_the_predictions(spark, tmp_path, zones):
+    tables = partial(write_tables, income_lookup_neighborhood=[{"_id": "N1", "neighborhood_name": "ribera"}])
+    rows = [sighting(row_id, code, "2023_01_01", neighborhood="Ribera") for row_id, code in enumerate("ab")]
+    before = tables(tmp_path / "before", listing_rows=rows)
+    after = tables(tmp_path / "after", listing_rows=[*rows, sighting(2, "b", "2023_01_02", municipality="Girona")])
+    train_price_model(spark, before, zones)
+    for job in (exploitation.build_model_table, predict_prices):
+        assert [rows_of(job(spark, data, zones), "_id") for data in (before, after)] == [[("a",), ("b",)], [("a",)]]
+
+
+def test_lookups_of_different_widths_are_not_stacked(spark, tmp_path):
+    for name, columns in {"income": "abcd", "rent": "abcde"}.items():
+        spark.range(1).selectExpr(*(f"'x' AS {each}" for each in columns)).write.parquet(
+            f"{tmp_path}/{name}_lookup_neighborhood.parquet"
+        )
+    with pytest.raises(ValueError, match="5 columns under 4"):
+        lookups.stack_lookups_by_position(spark, str(tmp_path))
+
+
 def test_typed_listings_are_stored_with_every_declared_field(spark, awkward_data, zones):
     documents.fix_listing_types(spark, awkward_data, zones)
     documents.clean_listing_documents(spark, awkward_data, zones)
@@ -144,6 +166,28 @@ def test_a_refresh_names_what_happened_to_each_property(spark, tmp_path, zones):
     ]
 
 
+def test_withdrawn_folders_leave_the_tables_as_if_they_had_never_come(spark, tmp_path, zones, caplog):
+    history = [("back", 1), ("back", 2), ("back", 3), ("gone", 2), ("untouched", 2), ("untouched", 4)]
+    rows = [sighting(at, code, f"2023_01_0{day}", neighborhood="Ribera") for at, (code, day) in enumerate(history)]
+    lookup = [{"_id": "N1", "neighborhood_name": "ribera"}]
+    data = write_tables(tmp_path / "data", listing_rows=rows, income_lookup_neighborhood=lookup)
+
+    def withdraw(day):
+        affected = withdraw_snapshot_folders(spark, data, zones, [f"2023_01_0{day}_homesfeed"])
+        return rows_of(affected, "_id", "withdrawn_row_id", "row_id", "neighborhood_id")
+
+    with stopping_at(HISTORY, published=True), pytest.raises(Stopped):
+        withdraw(2)
+    assert withdraw(2) == [("gone", 3, None, None)] and "'2023_01_02_homesfeed': 3" in caplog.text
+    with stopping_at(TAKEN_SIGHTINGS), pytest.raises(Stopped):
+        withdraw(3)
+    assert [withdraw(3), withdraw(3)] == [[("back", 2, 0, "N1")], []]
+    assert rows_of(zones.persistent.read(HISTORY), "row_id") == [(0,), (5,)]
+    assert rows_of(zones.persistent.read(WITHDRAWN), "row_id") == [(1,), (2,), (3,), (4,)]
+    published = rows_of(zones.exploitation.read(KPI_TABLE), "_id", "date")
+    assert published == [("back", date(2023, 1, 1)), ("untouched", date(2023, 1, 4))]
+
+
 def test_batches_in_any_order_and_with_a_stop_between_the_two_writes_give_the_full_table(spark, awkward_data, zones):
     inputs = Inputs(spark, awkward_data)
     first, second, third = (inputs.sightings().where(f"pmod(hash(row_id), 3) = {part}") for part in range(3))
