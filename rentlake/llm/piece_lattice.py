@@ -18,6 +18,9 @@ from rentlake.llm.piece_model import KEY_PREFIX_BITS, PieceModel
 
 _NO_PIECE = -1
 _CHARACTERS_AT_ONCE = 2**17
+# Longer words are too rare to have company of their own length. They are padded, and traced back from their own ends.
+_LONG_WORD = 16
+_FEW_WORDS, _REMEMBERED_STEPS = 8, 4096
 
 
 def segment_words(model: PieceModel, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -25,12 +28,14 @@ def segment_words(model: PieceModel, words: pa.Array) -> tuple[np.ndarray, np.nd
     points, offsets = flat_code_points(words)
     lengths = np.diff(offsets)
     ending = np.empty(len(points), np.int32)
-    for equal in groups(lengths):
-        length = lengths[equal[0]]
-        step = max(1, _CHARACTERS_AT_ONCE // length)
-        for start in range(0, len(equal), step):
-            positions = offsets[equal[start : start + step]] + np.arange(length)[:, None]
-            ending[positions] = _best_paths(model, _lattice(model, points[positions]))
+    padded = np.where(lengths <= _LONG_WORD, lengths, 2 ** np.ceil(np.log2(lengths)).astype(np.int64))
+    for equal in groups(padded):
+        step = max(1, _CHARACTERS_AT_ONCE // padded[equal[0]])
+        for some in np.split(equal, range(step, len(equal), step)):
+            places = np.arange(lengths[some].max())[:, None]
+            positions, is_own = offsets[some] + places, places < lengths[some]
+            paths = _best_paths(model, _lattice(model, points.take(positions, mode="clip")), lengths[some])
+            ending[positions[is_own]] = paths[is_own]
 
     unknown = points[ending == model.unknown]
     counts = (ending != _NO_PIECE).astype(np.int64)
@@ -58,25 +63,27 @@ def _lattice(model: PieceModel, characters: np.ndarray) -> np.ndarray:
     return lattice
 
 
-def _best_paths(model: PieceModel, lattice: np.ndarray) -> np.ndarray:
-    """By position and word, the piece of the best path that ends with that character, if one does."""
-    length, longest, words = len(lattice) - 1, lattice.shape[1] - 2, np.arange(lattice.shape[2])
-    best = np.zeros((length + 1, len(words)))
-    backpointers = np.zeros(best.shape, np.int64)
-    for end in range(1, length + 1):
-        first = max(0, end - longest)
-        pieces = lattice[end, end - first : 0 : -1]
-        totals = best[first:end] + model.scores.take(pieces)
-        if model.merges is not None:
-            opens_word = int(first == 0)
-            step, word = np.nonzero(pieces[opens_word:] != _NO_PIECE)
-            step += opens_word
-            fused = _would_fuse(model, lattice, word, first + step, backpointers[first + step, word], pieces[step, word])
-            totals[step[fused], word[fused]] = -np.inf
-        winners = totals.argmax(axis=0)
-        best[end], backpointers[end] = totals[winners, words], pieces[winners, words]
-
-    path, ends = np.full(best.shape, _NO_PIECE, np.int32), np.full(len(words), length)
+def _best_paths(model: PieceModel, lattice: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """By position and word, the piece that ends with that character on the best path to the word's end, if one does.
+
+    A very long word is usually a run of one pattern, whose steps repeat. So the steps of a few lone words are remembered.
+    """
+    longest, words = lattice.shape[1] - 2, np.arange(len(ends))
+    best = np.zeros((len(lattice), len(words)))
+    backpointers, remembered = np.zeros(best.shape, np.int64), {}
+    for end in range(1, len(lattice)):
+        first, state = max(0, end - longest), None
+        leads, previous = best[first:end] - best[end - 1], backpointers[first:end]
+        if len(words) <= _FEW_WORDS and first:
+            state = lattice[end].tobytes(), leads.tobytes(), previous.tobytes()
+        if state is None or len(remembered) > _REMEMBERED_STEPS:
+            remembered.clear()
+        if state not in remembered:
+            remembered[state] = _advance(model, lattice, end, leads, previous)
+        gain, backpointers[end] = remembered[state]
+        best[end] = best[end - 1] + gain
+
+    path = np.full(best.shape, _NO_PIECE, np.int32)
     while len(words):
         path[ends, words] = pieces = backpointers[ends, words]
         ends = ends - model.lengths[pieces]
@@ -84,6 +91,23 @@ def _best_paths(model: PieceModel, lattice: np.ndarray) -> np.ndarray:
     return path[1:]
 
 
+def _advance(
+    model: PieceModel, lattice: np.ndarray, end: int, leads: np.ndarray, previous: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best score and last piece at ``end``, given the score and last piece at each place where a piece can start."""
+    first, words = end - len(leads), np.arange(leads.shape[1])
+    pieces = lattice[end, len(leads) : 0 : -1]
+    totals = leads + model.scores.take(pieces)
+    if model.merges is not None:
+        opens_word = int(first == 0)
+        start, word = np.nonzero(pieces[opens_word:] != _NO_PIECE)
+        start += opens_word
+        fused = _would_fuse(model, lattice, word, first + start, previous[start, word], pieces[start, word])
+        totals[start[fused], word[fused]] = -np.inf
+    winners = totals.argmax(axis=0)
+    return totals[winners, words], pieces[winners, words]
+
+
 def _would_fuse(
     model: PieceModel, lattice: np.ndarray, word: np.ndarray, border: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:

@@ -75,6 +75,8 @@ def test_glued_pieces_are_merged_as_the_library_merges_them(model, library, monk
         assert encode(texts) == library.encode(texts)
     runs = [character * length for character in " -a=" for length in range(70)]
     assert encode(runs) == library.encode(runs)
+    endless = ["a" * 100_001, " " * 20_003, "".join(pick.choices("acgt", k=3000))]
+    assert encode(endless) == library.encode(endless)
 
 
 def test_a_unigram_model_gives_a_path_as_good_as_the_librarys(tmp_path):
