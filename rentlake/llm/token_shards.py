@@ -63,7 +63,9 @@ def write_token_shards(
     ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     written = ordered.mapInArrow(partial(_write_shard, folder, definition, end_id, id_bytes), _SHARD)
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    written.withColumn("start", start).write.parquet(f"{folder}/manifest")
+    draft = f"draft-{uuid.uuid4().hex}"
+    written.withColumn("start", start).write.parquet(f"{folder}/{draft}")
+    Folder(spark, folder).publish(draft, "manifest")
 
 
 def read_token_shards(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
