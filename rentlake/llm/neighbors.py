@@ -18,6 +18,7 @@ from rentlake.llm.cross_polytope import HashTables
 from rentlake.llm.staging import Stored
 from rentlake.llm.tiles import chunked, compare_tiles
 from rentlake.llm.vectors import as_matrix, blocks, has_direction, unit_rows
+from rentlake.operators.keys import top_rows
 from rentlake.operators.lineage import materialize
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -49,7 +50,9 @@ def nearest_neighbors(
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive and the recall in (0, 1].")
-    asking, indexed = _usable(queries), _usable(embeddings)
+    asking = materialize(_usable(queries))
+    # Equal vectors tie, so only the first k + 1 of them can be among anyone's best, however many copies there are.
+    indexed = materialize(top_rows(_usable(embeddings), ["embedding"], [F.asc("key")], k + 1, "copy").drop("copy"))
     sizes = [rows.agg(F.count("*"), F.max(F.size("embedding"))).first() for rows in (asking, indexed)]
     (query_count, query_dimensions), (count, dimensions) = sizes
     if not (query_count and count):
@@ -77,7 +80,7 @@ def nearest_neighbors(
 
 def _usable(rows: DataFrame) -> DataFrame:
     named = rows.where(has_direction() & F.isnotnull("vec_id"))
-    return materialize(named.groupBy(F.col("vec_id").cast("long").alias("key")).agg(F.min("embedding").alias("embedding")))
+    return named.groupBy(F.col("vec_id").cast("long").alias("key")).agg(F.min("embedding").alias("embedding"))
 
 
 def _in_buckets(rows: DataFrame, index: HashTables, dimensions: int, probes: int) -> DataFrame:
