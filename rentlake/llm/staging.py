@@ -11,6 +11,8 @@ from rentlake.operators.joins import salted_join
 from rentlake.operators.lineage import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# What a row takes in the hash table of a join, beside its values.
+_ENTRY_BYTES = 32
 # monotonically_increasing_id() has the partition in its high bits, and the row within it in this many low bits.
 _ROW_BITS = 33
 
@@ -40,7 +42,7 @@ class Stored:
 
     @cached_property
     def _measures(self) -> Row:
-        row_bytes = sum(_bytes_in_memory(F.col(field.name), field.dataType) for field in self.rows.schema)
+        row_bytes = _ENTRY_BYTES + sum(_bytes_in_memory(F.col(each.name), each.dataType) for each in self.rows.schema)
         return self.rows.agg(F.count("*").alias("n_rows"), F.zeroifnull(F.sum(row_bytes)).alias("n_bytes")).first()
 
 
