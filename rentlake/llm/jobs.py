@@ -127,3 +127,17 @@ def _checksums(lists: pa.Array) -> list[pa.Array]:
     """The CRC-32 of each list of ids, written as little-endian unsigned 32-bit integers."""
     ids, offsets = lists.flatten().to_numpy().astype("<u4"), lists.offsets.to_numpy()
     return [pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets - offsets[0])], pa.int64())]
+
+
+JOBS = (
+    label_languages,
+    score_documents,
+    pseudonymize_documents,
+    deduplicate_lines,
+    group_documents,
+    group_embeddings,
+    search_embeddings,
+    mix_documents,
+    encode_documents,
+    export_tokens,
+)
