@@ -5,8 +5,8 @@ Vectors are compared within leaves. A pair meets in many leaves but counts only
 and spanning links rather than pairs, and a cluster of n vectors costs n rows.
 """
 
-from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -91,31 +91,55 @@ def _link_tile(forest: list[Tree], shuffled_depth: int, threshold: float, tile:
     number, subtree = divmod(tile["group"][0].as_py(), 2**shuffled_depth)
     keys, copies, chunk = (tile[name].to_numpy() for name in ("key", "copies", "chunk"))
     units = unit_rows(as_matrix(tile["embedding"], forest[0].directions.shape[1]))
-    tree, heights = forest[number], [each.heights(units) for each in forest[: number + 1]]
-    side = np.arange(len(keys)) if tile["low"][0] == tile["high"][0] else chunk
+    trees = [_Placed.of(units, tree) for tree in forest[: number + 1]]
+    low, high = (chunk == tile[end][0].as_py() for end in ("low", "high"))
 
     n_links, roots = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    vectors, leaves = tree.route(heights[number], range(shuffled_depth, len(tree.cuts)), subtree)
+    vectors, leaves = forest[number].route(trees[-1].heights, range(shuffled_depth, len(forest[0].cuts)), subtree)
     for leaf in groups(leaves):
-        for first, second in _similar_pairs(units, vectors[leaf], side, threshold):
-            for earlier in range(number + 1):
-                here = leaves[leaf[0]] if earlier == number else -1
-                counts_here = forest[earlier].first_shared_leaf(heights[earlier], first, second) == here
-                first, second = first[counts_here], second[counts_here]
-                if not len(first):
-                    break
-            np.add.at(n_links, np.append(first, second), copies[np.append(second, first)])
-            unite(roots, first, second)
+        members = vectors[leaf]
+        rows, columns = members[low[members]], members[high[members]]
+        others = units[columns].T
+        for block in (rows[part] for part in blocks(len(rows), len(columns))):
+            is_similar = units[block] @ others >= threshold
+            is_similar &= (block[:, None] < columns) | ~high[block, None]
+            if is_similar.any():
+                first, second = _meeting_first_in(leaves[leaf[0]], trees, block, columns, is_similar)
+                np.add.at(n_links, np.append(first, second), copies[np.append(second, first)])
+                unite(roots, first, second)
     linked = n_links > 0
     return pa.table({"key": keys[linked], "other": keys[roots[linked]], "n_links": n_links[linked]})
 
 
-def _similar_pairs(
-    units: np.ndarray, members: np.ndarray, side: np.ndarray, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The similar pairs among ``members`` that are on different sides, each once, a bounded number at a time."""
-    matrix, sides = units[members], side[members]
-    for block in blocks(len(members), len(members)):
-        rows, columns = np.nonzero((matrix[block] @ matrix.T >= threshold) & (sides[block, None] < sides))
-        if len(rows):
-            yield members[block][rows], members[columns]
+class _Placed(NamedTuple):
+    """The vectors of a tile in one tree: their heights, and the lowest of the leaves that each lies in."""
+
+    tree: Tree
+    heights: np.ndarray
+    lowest_leaf: np.ndarray
+
+    @classmethod
+    def of(cls, units: np.ndarray, tree: Tree) -> "_Placed":
+        heights, each = tree.heights(units), np.arange(len(units))
+        return cls(tree, heights, tree.first_shared_leaf(heights, each, each))
+
+
+def _meeting_first_in(
+    leaf: int, trees: list[_Placed], rows: np.ndarray, columns: np.ndarray, is_similar: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The similar pairs that share no leaf before this ``leaf`` of the last of the ``trees``.
+
+    Their lowest leaves settle that for nearly all pairs of a cluster. Only the others are traced through the trees.
+    """
+    *earlier, own = trees
+    for placed in earlier:
+        is_similar = is_similar & (placed.lowest_leaf[rows, None] != placed.lowest_leaf[columns])
+    row, column = np.divmod(np.flatnonzero(is_similar), len(columns))
+    first, second = rows[row], columns[column]
+    for tree, heights, _ in earlier:
+        if len(first):
+            apart = tree.first_shared_leaf(heights, first, second) < 0
+            first, second = first[apart], second[apart]
+    is_first = np.maximum(own.lowest_leaf[first], own.lowest_leaf[second]) == leaf
+    is_first[~is_first] = own.tree.first_shared_leaf(own.heights, first[~is_first], second[~is_first]) == leaf
+    return first[is_first], second[is_first]
