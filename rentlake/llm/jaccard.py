@@ -33,11 +33,11 @@ _MEMBER = "group", "key", "is_home", "load", "text"
 def near_duplicate_groups(
     documents: DataFrame, width: int = 5, threshold: float = 0.8, task_size: int = 1000
 ) -> DataFrame:
-    """``documents`` with ``n_shingles``, the size of their set, and the smallest ``doc_id`` they reach, ``component_id``.
+    """``documents`` with ``n_shingles``, the size of their set, and ``component_id``: the smallest id that they reach.
 
-    A document's set holds the distinct runs of ``width`` words in its whole ``text``, with A to Z lower-cased; a shorter
-    text is one shingle. Documents are linked if their sets' Jaccard similarity is at least ``threshold``. The groups
-    are exact, but for collisions of the 64-bit hashes that stand for texts and shingles. A task compares about
+    A document's set holds the distinct runs of ``width`` words in its whole ``text``, with A to Z lower-cased; a
+    shorter text is one shingle. Documents are linked if their sets' Jaccard similarity is at least ``threshold``. The
+    groups are exact, but for collisions of the 64-bit hashes that stand for texts and shingles. A task compares about
     ``task_size`` documents with as many others, or fewer long ones.
 
     A text that is null or has no words has an empty set and is linked with nothing. Every row is a document of its own

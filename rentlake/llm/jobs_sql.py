@@ -19,10 +19,10 @@ WITH RECURSIVE worded AS (
     QUALIFY place >= least(5, total)
 ), nodes AS (
     SELECT id, count(shingle) AS size FROM worded LEFT JOIN shingles USING (id) GROUP BY id
+), shared AS (
+    SELECT a.id, b.id AS other, count(*) AS common FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
-    SELECT shared.id, other
-    FROM (SELECT a.id, b.id AS other, count(*) AS common FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL) shared
-    JOIN nodes a ON a.id = shared.id JOIN nodes b ON b.id = other
+    SELECT shared.id, other FROM shared JOIN nodes a ON a.id = shared.id JOIN nodes b ON b.id = other
     WHERE 100 * common >= 80 * (a.size + b.size - common)
 ), {_REACHABLE}
 SELECT id AS doc_id, size AS n_shingles, min(other) AS component_id FROM nodes JOIN reachable USING (id) GROUP BY ALL

@@ -56,7 +56,8 @@ def _lines(documents: DataFrame, key: Column) -> DataFrame:
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     lines = F.filter(F.transform(trimmed, described), lambda line: line.chars > 0)
     listed = materialize(documents.select(key.alias("key"), "doc_id", lines.alias("lines")).dropDuplicates(["key"]))
-    return listed.select("key", "doc_id", F.posexplode("lines").alias("rank", "line")).select("*", "line.*").drop("line")
+    ranked = listed.select("key", "doc_id", F.posexplode("lines").alias("rank", "line"))
+    return ranked.select("key", "doc_id", "rank", "line.*")
 
 
 def _stretches(lines: DataFrame, min_lines: int) -> DataFrame:

@@ -149,7 +149,7 @@ def _top(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    """A neighbour that several tables found has one rank. Spark cuts each task's rows to ``k`` ranks before it shuffles."""
+    """A neighbour that several tables found has one rank. Each task sends on only its first ``k`` ranks."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score").distinct()

@@ -66,7 +66,7 @@ def _lattice(model: PieceModel, characters: np.ndarray) -> np.ndarray:
 def _best_paths(model: PieceModel, lattice: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """By position and word, the piece that ends with that character on the best path to the word's end, if one does.
 
-    A very long word is usually a run of one pattern, whose steps repeat. So the steps of a few lone words are remembered.
+    A very long word is usually a run of one pattern, whose steps repeat. So the steps of lone words are remembered.
     """
     longest, words = lattice.shape[1] - 2, np.arange(len(ends))
     best = np.zeros((len(lattice), len(words)))
@@ -94,7 +94,7 @@ def _best_paths(model: PieceModel, lattice: np.ndarray, ends: np.ndarray) -> np.
 def _advance(
     model: PieceModel, lattice: np.ndarray, end: int, leads: np.ndarray, previous: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The best score and last piece at ``end``, given the score and last piece at each place where a piece can start."""
+    """The best score and last piece at ``end``, given those at each place where that piece can start."""
     first, words = end - len(leads), np.arange(leads.shape[1])
     pieces = lattice[end, len(leads) : 0 : -1]
     totals = leads + model.scores.take(pieces)
@@ -129,5 +129,6 @@ def _would_fuse(
         pairs, origin, left, right = (each.take(undecided) for each in (pairs, origin, left, right))
         left_rank, right_rank = rank.take(left), rank.take(right)
         deadline, undo_left = np.maximum(left_rank, right_rank + 1), left_rank > right_rank
-        left, right = np.where(undo_left, right_part.take(left), left), np.where(undo_left, right, left_part.take(right))
+        left = np.where(undo_left, right_part.take(left), left)
+        right = np.where(undo_left, right, left_part.take(right))
     return fused

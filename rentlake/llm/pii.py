@@ -27,8 +27,8 @@ def replace_personal_data(documents: DataFrame, secret: str | None = None) -> Da
     The ``secret`` keys the surrogates, and whoever has it can test guesses at the originals. Pass one to get the same
     surrogates in other corpora, collisions aside. Without it, the key is a digest of all texts that have a mention.
 
-    A text without a mention, or a null one, is returned as it is. Only the text matters, so ids may be null or repeated.
-    An empty table gives an empty one.
+    A text without a mention, or a null one, is returned as it is. Only the text matters, so ids may be null or
+    repeated. An empty table gives an empty one.
     """
     key = row_key(documents, "text")
     found = materialize(_detect(documents.select(key.alias("key"), "text")).dropDuplicates(["key"]))
@@ -83,7 +83,8 @@ def _parts(found: DataFrame, given_names: list[str]) -> DataFrame:
         return F.struct(kind.alias("kind"), before.alias("before"), written.alias("written"), after.alias("after"))
 
     def name_part(word: Column, position: Column) -> Column:
-        kind = F.when(F.rtrim(word, F.lit(".")).isin(TITLES), "title").when(F.lower(word).isin(given_names), "given name")
+        is_title = F.rtrim(word, F.lit(".")).isin(TITLES)
+        kind = F.when(is_title, "title").when(F.lower(word).isin(given_names), "given name")
         stem = F.regexp_replace(word, f"(?<=..)(?:{'|'.join(SURNAME_ENDINGS)})$", "")
         written = F.when(kind.isNull(), stem).otherwise(word)
         space = F.when(position > 0, " ").otherwise("")

@@ -72,7 +72,9 @@ def _any_of(words: list[str]) -> str:
 
 
 _GIVEN = _any_of([name.capitalize() for names in GIVEN_NAMES.values() for name in names.split()])
-PERSON = rf"(?=[\p{{Lu}}г])(?:{_any_of(TITLES)}\.? (?:{_GIVEN} ){{0,2}}|(?=\p{{L}}++ \p{{Lu}})(?:{_GIVEN} ){{1,2}}){_NAME}"
+# The look-aheads spare ordinary words the long lists of alternatives.
+_TITLED, _UNTITLED = rf"{_any_of(TITLES)}\.? (?:{_GIVEN} ){{0,2}}", rf"(?=\p{{L}}++ \p{{Lu}})(?:{_GIVEN} ){{1,2}}"
+PERSON = rf"(?=[\p{{Lu}}г])(?:{_TITLED}|{_UNTITLED}){_NAME}"
 # A mention of any kind. It is left open, so that the names known in a document can be added as further alternatives.
 MENTION_OPENING = rf"(?<![{_ALNUM}])(?:" + "|".join([*(f"(?:{a})(?:{b})(?:{c})" for _, a, b, c in SHAPES), PERSON])
 MENTION_CLOSING = rf")(?![{_ALNUM}])"

@@ -18,10 +18,10 @@ _BLOCKS_PER_PARTITION = 16
 
 
 class SuffixArray:
-    """The suffixes of ``symbols``: a stored frame with a ``symbol``, not negative, for each ``sequence`` and ``position``.
+    """The suffixes of ``symbols``: a stored frame with a ``symbol`` for each ``sequence`` and ``position``.
 
-    Positions count from 0, and each row has the ``length`` of its sequence. ``entries`` has these rows with their
-    ``place`` in the suffix array and their ``lcp``: how many symbols they have in common with the suffix before.
+    No symbol or position is below 0, and each row has the ``length`` of its sequence. ``entries`` has these rows with
+    their ``place`` in the suffix array and their ``lcp``: how many symbols they have in common with the suffix before.
     """
 
     def __init__(self, symbols: DataFrame):
@@ -98,7 +98,8 @@ class SuffixArray:
         suffix = F.struct("names", F.expr("length - position AS remaining"))
         beside = shown.withColumn("before", F.lag(suffix).over(Window.partitionBy("block").orderBy("place")))
         differing = "nullif(array_position(zip_with(names, before.names, (own, other) -> own != other), true), 0) - 1"
-        levelled = beside.where(f"block = place DIV {size}").selectExpr("*", f"int(IF(place = 0, 0, {differing})) level")
+        level = F.expr(f"int(IF(place = 0, 0, {differing}))")
+        levelled = beside.where(f"block = place DIV {size}").withColumn("level", level)
         names = "get(names, level) AS own", "get(before.names, level) AS other"
         shorter = "least(length - position, before.remaining) AS shorter"
         return levelled.selectExpr("*", *names, shorter).drop("names", "before", "block")

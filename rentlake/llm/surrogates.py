@@ -17,8 +17,8 @@ MAX_ATTEMPTS = 40
 def assign_surrogates(values: DataFrame, secret: str) -> Stored:
     """The ``surrogate`` of each distinct ``kind`` and ``value``. It is no value of that kind, and no other's surrogate.
 
-    Each value draws a candidate from a hash of the ``secret`` and itself. If that is taken, or a smaller value has drawn
-    it too, it draws again in the next round.
+    Each value draws a candidate from a hash of the ``secret`` and itself. If that is taken, or a smaller value has
+    drawn it too, it draws again in the next round.
     """
     waiting = Stored(values.select("kind", "value").distinct())
     assigned = waiting.rows.withColumn("surrogate", F.col("value")).limit(0)
@@ -94,7 +94,8 @@ def _address(widening: int) -> Column:
     def replaced(octet: Column, position: Column) -> Column:
         if widening:
             return 1 + _draw(position, 254)
-        short = F.when(F.length(octet) == 1, 1 + _draw(position, 9)).when(F.length(octet) == 2, 10 + _draw(position, 90))
+        digits = F.length(octet)
+        short = F.when(digits == 1, 1 + _draw(position, 9)).when(digits == 2, 10 + _draw(position, 90))
         return short.otherwise(100 + _draw(position, 155))
 
     return F.array_join(F.transform(F.split("value", r"\."), replaced).cast("array<string>"), ".")
@@ -118,7 +119,7 @@ def _with_check_digits() -> Column:
         number = F.conv(character, 36, 10).cast("int")
         return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
 
-    luhn_sum = F.aggregate(F.transform(characters(F.reverse(body)), weighted), F.lit(0), lambda total, each: total + each)
+    luhn_sum = F.aggregate(F.transform(characters(F.reverse(body)), weighted), F.lit(0), lambda a, b: a + b)
     country, account = F.left(draft, F.lit(2)), F.substr(draft, F.lit(5))
     check = 98 - F.aggregate(characters(F.concat(account, country, F.lit("00"))), F.lit(0), carried)
     card = F.concat(body, F.pmod(-luhn_sum, F.lit(10)).cast("string"))

@@ -14,8 +14,9 @@ pivot. This distance obeys the triangle inequality, so if x has its home at P an
 at most, private shingles aside. That is its window: x is a guest in each region whose pivot is at most so much farther
 than its nearest. A negative window proves that x has no partner.
 
-**The outer region.** Guests go only to pivots that they overlap. That is enough if a set y cannot be similar to anything
-that lacks its part of its pivot. The other sets are far from every pivot. They have their home in an outer region.
+**The outer region.** Guests go only to pivots that they overlap. That is enough if a set y cannot be similar to
+anything that lacks its part of its pivot. The other sets are far from every pivot, and have their home in an outer
+region.
 
 All this holds for any disjoint pivots. So they may be made of just a share of the shingles, known by a short hash.
 """
@@ -118,10 +119,10 @@ def _post(
         of_postings, of_tallies = marks[by_mark] >> 32, tallies["key"] % 2**marking.bucket_bits
         buckets = np.union1d(of_postings[starts_run(of_postings)], of_tallies)
         parcels = [
-            cut_bytes(records, np.append(np.searchsorted(bucket, buckets), len(records)))
+            cut_bytes(records, np.append(np.searchsorted(bucket, buckets), len(records))).cast(pa.binary())
             for records, bucket in ((postings, of_postings), (tallies, of_tallies))
         ]
-        yield pa.record_batch([buckets, *(each.cast(pa.binary()) for each in parcels)], ["bucket", "postings", "tallies"])
+        yield pa.record_batch([buckets, *parcels], ["bucket", "postings", "tallies"])
 
 
 def _tally(bucket: pa.Table) -> pa.Table:

@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "x",
     "1234 !?",
     "  two  spaces   and\ttabs\n\nend ",
-    "naïve café  crème    voilà à la",
+    "naïve café\u00a0 crème  \u2003 voilà à la",
     "日本語のテキスト 😀 𒀀 Привет, мир",
     "nul\x00byte it's we'll <|endoftext|> <s> x<|endoftext|>y",
     "ab" * 700,

@@ -34,7 +34,10 @@ def data():
 
 
 def run_all(spark, data, chosen):
-    return dict(zip(chosen, side_by_side(spark, (partial(lambda job: job(spark, data).toArrow(), each) for each in chosen))))
+    def run(job):
+        return job, job(spark, data).toArrow()
+
+    return dict(side_by_side(spark, (partial(run, job) for job in chosen)))
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +55,7 @@ def results(spark, data, native_run):
 @pytest.fixture(scope="module")
 def with_documents(data, results):
     documents = pd.read_parquet(f"{data}/documents.parquet")
-    return lambda job: documents.merge(results[job].to_pandas(), "outer", "doc_id", validate="1:1").sort_values("doc_id")
+    return lambda job: documents.merge(results[job].to_pandas(), "outer", "doc_id", sort=True, validate="1:1")
 
 
 @pytest.mark.parametrize("job", [jobs.group_documents, jobs.group_embeddings, jobs.deduplicate_lines])
@@ -77,7 +80,7 @@ def test_quality_and_language_are_right_on_the_held_out_quarter(data, with_docum
 
 
 def test_nothing_is_learned_from_the_held_out_quarter(spark, data, results, tmp_path):
-    spoiled = {"documents": "IF(held_out, 'xx', lang) AS lang", "labels": "IF(held_out, 1 - quality, quality) AS quality"}
+    spoiled = {"documents": "IF(held_out, 'xx', lang) AS lang", "labels": "quality ^ int(held_out) AS quality"}
     for name, label in spoiled.items():
         rows = jobs.read_table(spark, data, name).withColumn("held_out", jobs.is_held_out())
         rows.selectExpr(f"* EXCEPT ({label.split()[-1]}, held_out)", label).write.parquet(f"{tmp_path}/{name}.parquet")

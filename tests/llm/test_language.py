@@ -49,7 +49,7 @@ def test_spans_follow_the_changes_of_language_but_not_a_single_loan(spark, model
 def test_every_odd_row_gets_a_defined_label(spark, model):
     pick = random.Random(3)
     long = f"{speak(pick, 'north', 5000)} {speak(pick, 'south', 40_000)}"
-    rows = [(None, text) for text in [*ODD_TEXTS, "́", "ελληνικά", long]] * 2
+    rows = [(None, text) for text in [*ODD_TEXTS, "\u0301", "ελληνικά", long]] * 2
     labelled = identify_languages(with_clashing_columns(table(spark, rows)), model).collect()
     assert len(labelled) == len(rows)
     for row in labelled:

@@ -18,7 +18,7 @@ def documents(spark):
     pick, counts = random.Random(1), {"hot": 900, "small": 10, "": 200, None: 300, "unwanted": 20, "unlisted": 20}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(number, prose(pick, pick.choice([1, 5, 5, 30, 90])), source) for number, source in enumerate(sources)]
-    odd = [(None, "a b", "hot"), (1, "same\x0bid too", "hot"), (-1, None, "wordless"), (-2, " \n", "wordless")]
+    odd = [(None, "a b", "hot"), (1, "same\x0bid\u00a0too", "hot"), (-1, None, "wordless"), (-2, " \n", "wordless")]
     return table(spark, [*rows, *odd, rows[0], (-3, None, None)], SCHEMA)
 
 
@@ -74,7 +74,7 @@ def test_a_budget_beyond_all_limits_takes_every_weighted_source_to_its_limit(doc
 
 
 def test_cyclic_weights_follow_the_code_points_with_null_last(spark):
-    sources = ["B", "a", "src10", "src2", "￮", "😀", None]
+    sources = ["B", "a", "src10", "src2", "\uffee", "😀", None]
     documents = table(spark, [(0, "", source) for source in sources * 2], SCHEMA)
     assert dict(cyclic_weights(documents).collect()) == dict(zip(sources, [3, 1, 2, 3, 1, 2, 3]))
 

@@ -99,14 +99,12 @@ def test_a_model_that_would_lose_characters_is_refused(tmp_path):
 def test_the_space_mark_and_broken_bytes_survive_encoding(spark, model):
     documents = spark.sql("SELECT explode(array('a▁b ▁', string(X'61FF'))) AS text")
     decoded = decode_pieces(encode_pieces(documents, model), model)
-    assert rows_of(decoded, "text", "round_trip") == [("a▁b ▁", True), ("a�", True)]
+    assert rows_of(decoded, "text", "round_trip") == [("a▁b ▁", True), ("a\ufffd", True)]
 
 
 def test_odd_ids_decode_to_something(spark, model, library):
     (word,), stray_byte = library.encode("word"), library.piece_to_id("<0xFF>")
-    lists = table(spark, enumerate([None, [], [1, word, 2], [word, None, -5, 10**6], [stray_byte]]), "n int, ids array<int>")
-    assert [text for _, text in rows_of(decode_pieces(lists, model), "n", "text")] == [
-        *["", "", "word"],
-        *["word ⁇  ⁇  ⁇ ", "�"],
-    ]
+    lists = [None, [], [1, word, 2], [word, None, -5, 10**6], [stray_byte]]
+    decoded = decode_pieces(table(spark, enumerate(lists), "n int, ids array<int>"), model)
+    assert [text for _, text in rows_of(decoded, "n", "text")] == ["", "", "word", "word ⁇  ⁇  ⁇ ", "\ufffd"]
     assert encode_pieces(table(spark, []), model).collect() == []

@@ -78,7 +78,7 @@ def test_a_shard_that_is_cut_short_is_refused(folder, part):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_changes_no_id(name):
     pick = random.Random(2)
-    parts = [*"ast'1 . \n\t\x1c\x85  　àЖ😀", "'ll", "  ", "<|endoftext|>"]
+    parts = [*"ast'1 . \n\t\x1c\x85\u00a0\u2009\u3000àЖ😀", "'ll", "  ", "<|endoftext|>"]
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(4000)]
     with open(tokenizer_file(name), encoding="utf-8") as file:
         assert text_encoder(file.read())(pa.array(texts)).to_pylist() == ids_of(texts, name)
