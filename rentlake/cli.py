@@ -170,8 +170,8 @@ def _run_job(options: argparse.Namespace) -> None:
 def _build_zones(options: argparse.Namespace) -> None:
     spark = build_session()
     zones = Zones.under(spark, options.zones)
-    zones = replace(zones, persistent=Zone(spark, options.persistent or zones.persistent.path, _format(*options.format)))
-    build = builds.ZoneBuild(zones, options.listings, options.database)
+    persistent = Zone(spark, options.persistent or zones.persistent.path, _format(*options.format))
+    build = builds.ZoneBuild(replace(zones, persistent=persistent), options.listings, options.database)
     if options.run_name:
         build.run_to_completion(options.run_name, *options.actions)
     else:

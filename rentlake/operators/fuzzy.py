@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rentlake.operators.joins import MAX_BROADCAST_BYTES, join_dimension, salted_join, splittable
+from rentlake.operators.joins import MAX_BROADCAST_BYTES, join_dimension, splittable
 from rentlake.operators.lineage import materialize
 from rentlake.operators.segments import close_pairs, cut_into_segments
 
@@ -124,8 +124,9 @@ class NameLookup:
         named = self.entries.toDF("other_id", "name")
         close = materialize(close_pairs(named, self.entries, max_distance, once=True))
         halves = materialize(join_dimension(self.entries, close, ["candidate"], "inner", ["id"]))
-        pairs = join_dimension(named, halves, ["name"], "inner", ["other_id"]).where("name != candidate OR id < other_id")
-        return pairs.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "distance")
+        pairs = join_dimension(named, halves, ["name"], "inner", ["other_id"])
+        distinct = pairs.where("name != candidate OR id < other_id")
+        return distinct.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "distance")
 
     def attach(self, rows: DataFrame, details: DataFrame, on: str, made_of: DataFrame | None = None) -> DataFrame:
         """Left-join ``details``, which has at most one row per entry and so is small if the lookup and its rows are.

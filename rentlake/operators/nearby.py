@@ -21,7 +21,7 @@ _WIDENING = 5
 def nearest_points(
     places: DataFrame, points: DataFrame, alike: Sequence[str], point_id: str, count: int, max_metres: int
 ) -> DataFrame:
-    """For each distinct place, up to ``count`` rows with a ``point``, its distance in whole ``metres`` and its ``rank``.
+    """For each distinct place, up to ``count`` rows: a ``point``, its distance in whole ``metres`` and its ``rank``.
 
     A place is a POSITION and the columns in which its points must be ``alike``. Ties go to the lowest ``point_id``.
 
@@ -48,7 +48,7 @@ def _radii(max_metres: int) -> list[int]:
 
 
 def _within(places: DataFrame, targets: DataFrame, alike: Sequence[str], radius: int) -> DataFrame:
-    """The cells are cubes in space, which know no poles and no date line. A place reaches two along each axis at most."""
+    """The cells are cubes in space, which know no poles and no date line. A place reaches at most eight."""
     reach = radius + 1
     for name, own, theirs in zip(_CELL, _in_space(*POSITION), _in_space("point.latitude", "point.longitude")):
         touched = F.sequence(*(F.floor((own + side * reach) / (2 * reach)) for side in (-1, 1)))

@@ -6,7 +6,7 @@ compared within *blocks* that share a segment.
 
 Names often share whole words, and a block such as that of 'carrer de' would again compare nearly everything with
 everything. But once the shared segment is taken out of two close names, what remains is just as close. So a crowded
-block is cut again, on the remainders. Any k + 1 segments will do, and these are chosen so that each holds a share of the
+block is cut again, on the remainders. Any k + 1 segments will do, and these are chosen so that each has some of the
 places where the block's names differ; a segment within what they all share would multiply rows and separate nothing.
 In the end a name meets only a few candidates in any block. Most of those are then ruled out by the letters that they
 hold, before any distance is computed.

@@ -85,8 +85,8 @@ def comparable_rents(spark: SparkSession, data_dir: str, count: int = 5, max_met
     The ``estimate`` is its size times the median rent per square metre of those ``comparables``. A listing needs rooms,
     a size and a position on the map, but no price of its own.
     """
-    city = Inputs(spark, data_dir).current_listings().where((F.col("municipality") == CITY) & is_finite_positive("size"))
-    place, mapped = ["rooms", *POSITION], with_map_cell(city).dropna(subset=["rooms", *CELL])
+    city, place = Inputs(spark, data_dir).current_listings().where(F.col("municipality") == CITY), ["rooms", *POSITION]
+    mapped = with_map_cell(city).dropna(subset=["rooms", *CELL]).where(is_finite_positive("size"))
     homes = materialize(mapped.selectExpr("property_code AS _id", "price", "size", *place))
     priced = homes.where(is_finite_positive("price")).selectExpr("_id", "price / size AS rate", *place)
 

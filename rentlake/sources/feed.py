@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from rentlake.operators.casting import in_camel_case
-from rentlake.schemas import FEED_LISTING
+from rentlake.schemas import FEED_LISTING, LISTING_FIELDS
 
 # The listing fields that the source names differently, by their declared names.
-_RESPELLED = {own.name: other for own, other in zip(FEED_LISTING, in_camel_case(FEED_LISTING)) if own.name != other.name}
+_RESPELLED = {name: other for name, other in zip(LISTING_FIELDS, in_camel_case(FEED_LISTING)) if name != other.name}
 # Spark fills in a column's default where a file lacks the column, which tells a missing code from a null one.
 _ABSENT = "'(no such column)'"
 _CODE = f"""

@@ -216,9 +216,10 @@ class Table:
         name = f"{_next_version(manifest):010d}-{uuid.uuid4().hex}"
         writer = rows.write.format(manifest["format"]).partitionBy(manifest["partition_by"])
         writer.option("ignoreNullFields", False).options(**manifest.get("options", {})).save(self._folder(name))
+        part = {"name": name, "key": key, "bytes": Folder(self.spark, self._folder(name)).size()}
         self._manifests.publish(
             manifest,
-            parts=[*manifest["parts"], {"name": name, "key": key, "bytes": Folder(self.spark, self._folder(name)).size()}],
+            parts=[*manifest["parts"], part],
             progress={**manifest["progress"], **(progress or {})},
         )
         return self

@@ -39,9 +39,8 @@ def sighting(row_id, code, day, **fields):
 def run_sql(query, data_dir):
     """The result of a DuckDB query over the input tables in ``data_dir``, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(query).to_arrow_table()
 
 

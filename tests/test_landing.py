@@ -111,7 +111,7 @@ def test_files_in_camel_case_and_without_row_ids_land_under_the_declared_names_i
 
 
 def test_a_file_that_spark_takes_for_hidden_lands_once_under_its_own_name(spark, tree, zones):
-    paths = ["2023_01_01_homesfeed/_a.parquet", "2023_01_02_5%+ [é]*🏠/.b c.parquet", "2023_01_03_homesfeed/_c.parquet/0"]
+    paths = ["2023_01_01_homesfeed/_a.parquet", "2023_01_02_5%+ [é]*🏠/.b.parquet", "2023_01_03_homesfeed/_c.parquet/0"]
     for row_id, path in enumerate(paths):
         deliver(tree, path, row_id)
     for _ in range(2):
@@ -121,7 +121,7 @@ def test_a_file_that_spark_takes_for_hidden_lands_once_under_its_own_name(spark,
 
 def test_a_late_part_lands_once_and_made_up_row_ids_follow_the_load_order(spark, tree, zones):
     parts = "2023_01_05_homesfeed/listings.parquet"
-    loads = [[f"{parts}/part-1", "2023_01_06_homesfeed/a.parquet"], ["2023_01_01_homesfeed/a.parquet", f"{parts}/part-0"]]
+    loads = [[f"{parts}/1", "2023_01_06_homesfeed/a.parquet"], ["2023_01_01_homesfeed/a.parquet", f"{parts}/0"]]
     for paths in [*loads, []]:
         for path in paths:
             write_parquet(tree / path, [{"url": path}] * 2, SNAPSHOT_FILE)

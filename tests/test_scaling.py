@@ -155,7 +155,7 @@ def test_reconciling_the_listings_reads_the_feed_twice_and_its_wide_rows_once(sp
 
 
 @pytest.mark.parametrize(("years", "is_broadcast"), [(10, True), (10_000, False)])
-def test_the_series_are_broadcast_only_if_they_are_short(spark, tmp_path, as_on_a_cluster, plan_of, years, is_broadcast):
+def test_only_short_series_are_broadcast(spark, tmp_path, as_on_a_cluster, plan_of, years, is_broadcast):
     income = [{"_id": 1, "neigh_name": "Ribera", "info": [{"year": year, "rfd": 90.0} for year in range(years)]}]
     lookup = [{"_id": "N1", "neighborhood_name": "ribera"}]
     inputs = Inputs(spark, write_tables(tmp_path, income_docs=income, income_lookup_neighborhood=lookup))

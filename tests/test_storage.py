@@ -65,7 +65,7 @@ def test_many_upserts_are_folded_into_one_part(table, prices, monkeypatch):
 
 
 @pytest.mark.parametrize("write", ["append", "upsert"])
-def test_small_writes_are_merged_with_each_other_and_leave_a_large_table_alone(spark, zones, prices, monkeypatch, write):
+def test_small_writes_are_merged_and_leave_a_large_table_alone(spark, zones, prices, monkeypatch, write):
     monkeypatch.setattr(tables, "MAX_PARTS", 4)
     large = spark.range(20_000).selectExpr("string(id) AS code", "hash(id) AS price")
     table = zones.formatted.table("prices").replace(large)

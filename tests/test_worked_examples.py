@@ -147,10 +147,10 @@ def test_the_archive_publishes_each_propertys_last_sighting_if_that_is_in_the_ci
     def listing(code, price, municipality="Barcelona"):
         return {"property_code": code, "price": price, "municipality": municipality, "neighborhood": "Ribera"}
 
-    documents = [
-        {"doc_no": 1, "_id": "2023_01_02", "value": [listing("a", "1"), listing("a", "950"), listing("b", "5", "Girona")]},
-        {"doc_no": 2, "_id": "2023_01_01", "value": [listing("a", "2"), listing("b", "3"), listing("c", "on request")]},
-    ]
+    later = [listing("a", "1"), listing("a", "950"), listing("b", "5", "Girona")]
+    earlier = [listing("a", "2"), listing("b", "3"), listing("c", "on request")]
+    days = {"2023_01_02": later, "2023_01_01": earlier}
+    documents = [{"doc_no": doc_no, "_id": day, "value": days[day]} for doc_no, day in enumerate(days)]
     published = builds.publish_from_archive(spark, write_tables(tmp_path, listing_docs=documents, **PLACES))
     assert rows_of(published, "_id", "date", "neighborhood_id", "price", "rfd", "mean_age") == [
         ("a", january(2), "N1", 950.0, 90.0, 70.0),
