@@ -43,9 +43,9 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
     return [value for value, count in counts.items() if count > max(total / MAX_HOT_KEYS, MIN_HOT_ROWS)]
 
 
-def hot_among(counts: DataFrame, key: Sequence[str]) -> list[int]:
+def hot_among(counts: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> list[int]:
     """Like :func:`hot_keys`, from a stored table that has the ``count`` of each key already."""
-    large = counts.where(F.col("count") > MIN_HOT_ROWS).orderBy(F.desc("count"))
+    large = counts.where(F.col("count") > min_rows).orderBy(F.desc("count"))
     largest = large.select(F.xxhash64(*key), "count").take(MAX_HOT_KEYS)
     (total,) = counts.agg(F.sum("count")).first() if largest else (0,)
     return [value for value, count in largest if count > total / MAX_HOT_KEYS]
