@@ -14,9 +14,10 @@ def seniority(row_id: str) -> Column:
 def smallest_reachable(links: DataFrame) -> Stored:
     """For each ``key`` that ``links`` of (``key``, ``other``) connect with a smaller one, the smallest: its ``root``.
 
-    A link points from the larger key to the smaller, its parent. In each round a key's other parents are linked to its
-    smallest, and every link moves on to the parent's own smallest parent. Chains halve in that way, and the rounds end
-    when only stars are left. Nothing is ever grouped by parent, so a hub with any number of links is no burden.
+    A link points from the larger key to the smaller, its parent. In each round its parent end moves on to that parent's
+    own smallest parent, so chains halve. A key keeps just the link to its smallest parent, and hands the others to it.
+    The links never grow in number, and the rounds end when only stars are left. Nothing is ever grouped by parent, so a
+    hub with any number of links is no burden.
     """
     pointing = links.where("key != other").selectExpr("greatest(key, other) AS key", "least(key, other) AS parent")
     edges = Stored(pointing.distinct())
@@ -26,10 +27,9 @@ def smallest_reachable(links: DataFrame) -> Stored:
         seen = lowest.join_to(own, ["parent"], "left", ["key"], ["key AS parent", "root AS grandparent"])
         if lowest.count == edges.count and seen.where("grandparent IS NOT NULL").count() == 0:
             return lowest
-        above = "coalesce(grandparent, parent)"
-        moved = f"struct(key, least(root, {above}) AS parent)"
-        joined = f"struct(greatest(root, {above}) AS key, least(root, {above}) AS parent)"
-        edges = Stored(seen.selectExpr(f"inline(array({moved}, {joined}))").where("key != parent").distinct())
+        ends = "IF(parent = root, key, root), coalesce(grandparent, parent)"
+        moved = seen.selectExpr(f"greatest({ends}) AS key", f"least({ends}) AS parent")
+        edges = Stored(moved.where("key != parent").distinct())
 
 
 def seniors_of_groups(contents: DataFrame, links: DataFrame) -> DataFrame:
