@@ -71,7 +71,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     the probability of its label. Letters of a script that no learned language uses count against it.
 
     A text that is null or has no letter is 'und' with score 0 and no spans, and a model that has learned nothing says
-    'und' throughout. Ties go to the commoner language. Each row is judged on its own, without a shuffle.
+    'und' throughout. Ties go to the commoner language. Each row is judged on its own and without a shuffle, so ids may
+    be null or repeated. An empty table gives an empty one.
     """
     return with_computed(documents, valid_text(), partial(_label_texts, model, switch_penalty), _RESULTS)
 

@@ -19,7 +19,11 @@ def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
     """``documents`` with the ``ids`` of their whole ``text``, and ``round_trip``: whether these decode to that text.
 
     The ids are those of the sentencepiece library, with one exception. The library reads the character U+2581 as a
-    space, which cannot be undone; here it is spelled in bytes. A null text has no ids, like an empty one.
+    space, which cannot be undone; here it is spelled in bytes. Of two equally good paths through a unigram model, the
+    one with the longer last piece wins.
+
+    A null text has no ids, like an empty one. Only the text matters, so ids may be null and rows repeated. An empty
+    table gives an empty one.
     """
     cache = WordCache(partial(segment_words, model))
 

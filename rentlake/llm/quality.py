@@ -21,6 +21,7 @@ def train_quality_model(
     by TRAINING_CHUNKS_PER_TEXT chunks from all over it, so the sample takes at most 8 KB an example.
 
     Null ids and labels are ignored, labels that contradict each other are averaged, and a repeated row counts once.
+    Without any example, the network scores every text 0.5.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("label"))
@@ -38,7 +39,8 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: ByteNetwork) -> DataFrame:
     """``documents`` with a ``score`` from 0 to 1: the probability of label 1, judged from every byte of the ``text``.
 
-    Each row is scored on its own, without a shuffle. A null text is scored as an empty one.
+    Each row is scored on its own and without a shuffle, so ids may be null or repeated. A null text is scored as an
+    empty one, and an empty table gives an empty one.
     """
     return with_computed(documents, F.col("text"), lambda texts: [pa.array(model.probabilities(texts))], "score double")
 
