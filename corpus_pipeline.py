@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before has kept, and the folder of the corpus tables. All but
-the last return the columns that they were given.
+the last return the columns that they were given, further ones included. Any column may be null, and an empty table
+gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,19 @@ from rentlake.operators.lineage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or less than half of them in any one language of the corpus."""
+    """Drop the documents that have no letters, or less than half of them in any one language of the corpus.
+
+    The languages are learned from the ``documents`` table in ``sf_dir``, which must name some. Null texts go.
+    """
     model = train_language_model(read_table(spark, sf_dir, "documents").where(~is_held_out()))
     return keep_identified(docs, model, min_score=0.5)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the later copies of runs of lines, and the documents that lose all their words in that way."""
+    """Delete the later copies of runs of lines, and the documents that lose all their words in that way.
+
+    ``n_chars`` is counted anew. A text that was null or empty stays, and repeated rows share one result.
+    """
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     left = cleaned.where((F.col("lines_removed") == 0) | F.col("text").rlike(WORD))
@@ -32,17 +39,23 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, repeated rows included. Wordless texts stay."""
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents, so that each source has its share of the words. A repeat keeps its ``doc_id``."""
+    """Repeat or leave out documents, so that each source has its share of the words.
+
+    A repeat keeps its ``doc_id``. Null is a source like any other, and a source without any word is left out.
+    """
     return mix_sources(docs, cyclic_weights(docs), MIX_BUDGET, MAX_REPEATS)
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document of the mix as SentencePiece ids, and tell whether they decode to its text."""
+    """Give each document of the mix as SentencePiece ids, and tell whether they decode to its text.
+
+    A null or empty text has no ids.
+    """
     encoded = encode_pieces(docs, piece_model())
     return encoded.selectExpr("doc_id", "lang", "source", "ids", "bigint(size(ids)) AS n_tokens", "round_trip")
 
