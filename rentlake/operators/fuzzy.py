@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rentlake.operators.joins import MAX_BROADCAST_BYTES, join_dimension, splittable
+from rentlake.operators.joins import MAX_BROADCAST_BYTES, join_dimension, salted_join, splittable
 from rentlake.operators.lineage import materialize
 from rentlake.operators.segments import close_pairs, cut_into_segments
 
@@ -177,8 +177,8 @@ class NameLookup:
     def _matches_by_join(self, named: DataFrame, max_distance: int, keep: Keep) -> DataFrame:
         pairs = close_pairs(named.selectExpr("_name AS name"), self.entries, max_distance)
         if keep == "all":
-            matches = join_dimension(self.entries, materialize(pairs), ["candidate"], "inner", ["id"])
-            return matches.select("name", "distance", "id")
+            matches = salted_join(self.entries, pairs, ["candidate"], "inner", ["id"])
+            return materialize(matches.select("name", "distance", "id"))
         lowest_ids = splittable(self.entries.groupBy("candidate").agg(F.min("id").alias("id")))
         best = F.min(F.struct("distance", "id")).alias("best")
         return materialize(pairs.join(lowest_ids, "candidate").groupBy("name").agg(best).select("name", "best.*"))

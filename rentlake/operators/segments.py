@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions.fingerprints import letter_parities
-from rentlake.operators.joins import join_dimension, salted_join
+from rentlake.operators.joins import hot_keys, join_dimension, salted_join
 from rentlake.operators.lineage import materialize
 from rentlake.operators.stacking import stack_by_name
 from rentlake.session import side_by_side
@@ -39,20 +39,23 @@ def close_pairs(
     no bearing on the result. Where both hold the same names, ``once`` compares each pair in one direction only: with
     the longer as the name, or of equally long ones the later.
     """
-    probes, entries = blocked(names, candidates, max_distance, max_block_size, once)
+    probes, entries, hot = blocked(names, candidates, max_distance, max_block_size, once)
     may_be_close = F.expr("bit_count(name_letters ^ candidate_letters)") <= 2 * max_distance
     if once:
         may_be_close &= F.expr("surplus > 0 OR name >= candidate")
     distance = F.when(may_be_close, F.levenshtein("name", "candidate", max_distance)).alias("distance")
     # Spark's size estimate does not see how cutting multiplies rows, so it must not pick a broadcast here.
-    compared = salted_join(probes, entries.hint("merge"), ["block"], "inner", ["name"])
+    compared = salted_join(probes, entries.hint("merge"), ["block"], "inner", ["name"], hot)
     return compared.select("name", "candidate", distance).where(F.col("distance") >= 0).distinct()
 
 
 def blocked(
     names: DataFrame, candidates: DataFrame, max_distance: int, max_block_size: int = MAX_BLOCK_SIZE, once: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """The names and the candidates, each once for every ``block`` in which they have to be compared."""
+) -> tuple[DataFrame, DataFrame, list[int]]:
+    """The names and the candidates, each once for every ``block`` in which they have to be compared.
+
+    The third result names the blocks that hold a large share of the names.
+    """
     sides = partial(_in_one_block, names, "name"), partial(_in_one_block, candidates, "candidate")
     probes, entries = side_by_side(names.sparkSession, sides)
     surplus = F.explode(F.sequence(F.lit(0 if once else -max_distance), F.lit(max_distance)))
@@ -61,13 +64,16 @@ def blocked(
     entries = _cut_entries(entries.withColumn("cuts", _even_cuts("length(rest)", max_distance)), max_distance)
 
     finished = []
-    while not (cuts := materialize(_further_cuts(entries, max_distance, max_block_size))).isEmpty():
-        with_cuts = partial(join_dimension, dimension=cuts, on=["block"], how="left", spread_by=["rest"])
-        sides = partial(with_cuts, probes), lambda: materialize(with_cuts(entries))
-        probes, entries = side_by_side(names.sparkSession, sides)
+    while True:
+        cuts = _further_cuts(entries, max_distance, max_block_size)
+        steps = partial(materialize, entries), partial(materialize, cuts), partial(hot_keys, probes, ["block"])
+        entries, cuts, hot = side_by_side(names.sparkSession, steps)
+        if cuts.coalesce(1).isEmpty():
+            return probes, stack_by_name([*finished, entries]).select("block", "candidate", "candidate_letters"), hot
+        probes = _cut_probes(salted_join(probes, cuts, ["block"], "left", ["name"], hot), max_distance)
+        entries = join_dimension(entries, cuts, ["block"], "left", ["candidate"])
         finished.append(entries.where("cuts IS NULL"))
-        probes, entries = _cut_probes(probes, max_distance), _cut_entries(entries.dropna(subset="cuts"), max_distance)
-    return probes, stack_by_name([*finished, entries]).select("block", "candidate", "candidate_letters")
+        entries = _cut_entries(entries.dropna(subset="cuts"), max_distance)
 
 
 def cut_into_segments(name: str, max_distance: int) -> list[str]:

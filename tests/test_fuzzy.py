@@ -76,7 +76,7 @@ def test_a_long_shared_prefix_does_not_multiply_the_rows(spark):
     prefix = "passatge de la mare de deu del port i del coll "
     names = small_table(spark, [(prefix + ending, ending) for ending in endings], "name string, ending string")
     candidates = names.toDF("candidate", "other")
-    probes, entries = blocked(names, candidates, 2)
+    probes, entries, _ = blocked(names, candidates, 2)
     assert entries.count() <= 10 * len(endings) and probes.count() <= 40 * len(endings)
 
     every_pair = names.crossJoin(candidates).selectExpr("name", "candidate", "levenshtein(ending, other) AS distance")
