@@ -12,6 +12,7 @@ from rentlake.llm.columns import packed, row_key, unpacked
 from rentlake.llm.duplicates import seniority
 from rentlake.llm.staging import Stored
 from rentlake.llm.suffix_array import SuffixArray
+from rentlake.operators.joins import hot_among, salted_join
 from rentlake.operators.lineage import materialize
 
 _PADDING = " \t\r\v\f"
@@ -34,7 +35,7 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int = 2, min_line_chars
         raise ValueError("A run has at least one line.")
     key = row_key(documents, "doc_id", "text")
     stretches = materialize(_stretches(_lines(documents, key), min_lines))
-    entries = SuffixArray(stretches).intervals(min_lines)
+    entries = stretches.join(SuffixArray(stretches).intervals(min_lines), ["sequence", "position"])
     copies = _later_copies(entries, min_lines, min_line_chars)
     doomed = F.array_distinct(F.flatten(F.collect_list(F.sequence("line_no", "last_line_no"))))
     edits = Stored(copies.groupBy("key").agg(doomed.alias("doomed")))
@@ -62,8 +63,7 @@ def _lines(documents: DataFrame, key: Column) -> DataFrame:
 
 def _stretches(lines: DataFrame, min_lines: int) -> DataFrame:
     """The repeated lines as sequences of neighbours, each with the line at which a shortest run from it would end."""
-    repeated = Stored(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
-    candidates = repeated.join_to(lines, ["symbol"], "left_semi", ["key", "rank"])
+    candidates = _sharing(lines, "symbol", ["key", "rank"])
     gaps = F.col("rank") - F.row_number().over(Window.partitionBy("key").orderBy("rank"))
     stretch = Window.partitionBy("key", "gaps")
     in_order = stretch.orderBy("rank")
@@ -86,6 +86,10 @@ def _later_copies(entries: DataFrame, min_lines: int, min_line_chars: int | None
         alone = {"interval": F.bitwise_not("symbol"), "last_line_no": F.col("line_no")}
         runs = runs.unionByName(entries.where(F.col("chars") >= min_line_chars).withColumns(alone))
     start = F.struct(seniority("doc_id").alias("document"), "line_no")
-    earliest = runs.groupBy("interval").agg(F.min(start).alias("earliest"), F.count("*").alias("count"))
-    originals = Stored(earliest.where("count > 1").drop("count"))
-    return originals.join_to(runs, ["interval"], "inner", ["place"]).where(start != F.col("earliest"))
+    return _sharing(runs, "interval", ["key", "line_no"], F.min(start).alias("first")).where(start != F.col("first"))
+
+
+def _sharing(rows: DataFrame, column: str, spread_by: list[str], *summaries: Column) -> DataFrame:
+    """The ``rows`` that share their value in ``column`` with another, each with the ``summaries`` of all that do."""
+    shared = materialize(rows.groupBy(column).agg(F.count("*").alias("count"), *summaries).where("count > 1"))
+    return salted_join(rows, shared.drop("count"), [column], "inner", spread_by, hot_among(shared, [column]))

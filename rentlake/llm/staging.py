@@ -46,9 +46,9 @@ class Stored:
         return self.rows.agg(F.count("*").alias("n_rows"), F.zeroifnull(F.sum(row_bytes)).alias("n_bytes")).first()
 
 
-def ascending_ids(rows: DataFrame, name: str, *order: str) -> Stored:
+def ascending_ids(rows: DataFrame, name: str, *order: str) -> DataFrame:
     """``rows`` with a number ``name`` that rises in the given ``order``, with gaps. Storing them fixes the numbers."""
-    return Stored(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
 def numbered(rows: DataFrame, *order: str) -> DataFrame:
@@ -57,7 +57,7 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
     This is a prefix sum in two levels: over the rows of each range of a distributed sort, and over one count per
     range. The ranges are even however many rows share the leading columns of the order.
     """
-    ranged = ascending_ids(rows, "place", *order).rows.withColumn("range", F.shiftright("place", _ROW_BITS))
+    ranged = ascending_ids(rows, "place", *order).withColumn("range", F.shiftright("place", _ROW_BITS))
     before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
     starts = Stored(ranged.groupBy("range").count().select("range", before.alias("before")))
     place = F.col("before") + F.col("place") % 2**_ROW_BITS

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.llm.staging import Stored, ascending_ids, numbered
+from rentlake.operators.joins import hot_among, salted_join
 from rentlake.operators.lineage import materialize
 
 # The name of what follows the end of a sequence. It sorts before all others.
@@ -20,73 +21,72 @@ _BLOCKS_PER_PARTITION = 16
 class SuffixArray:
     """The suffixes of ``symbols``: a stored frame with a ``symbol`` for each ``sequence`` and ``position``.
 
-    No symbol or position is below 0, and each row has the ``length`` of its sequence. ``entries`` has these rows with
-    their ``place`` in the suffix array and their ``lcp``: how many symbols they have in common with the suffix before.
+    No symbol or position is below 0, and each row has the ``length`` of its sequence.
     """
 
     def __init__(self, symbols: DataFrame):
         count, longest = symbols.agg(F.count("*"), F.zeroifnull(F.max("length"))).first()
         partitions = int(symbols.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._block_size = 1 + count // (partitions * _BLOCKS_PER_PARTITION)
-        self._pairs: list[Stored] = []
+        # For each level from 1 on, what its names stand for, and which of them are hot.
+        self._levels: list[tuple[DataFrame, list[int]]] = []
         ordered = numbered(self._named(symbols, longest), "names", "sequence", "position")
-        self.entries = self._with_lcp(ordered).select(*symbols.columns, "place", "lcp")
+        self._neighbors = materialize(self._beside_predecessor(ordered))
+
+    def entries(self, max_lcp: int) -> DataFrame:
+        """Each suffix with its ``place`` and its ``lcp``: the symbols, up to ``max_lcp``, that the one before shares.
+
+        Neighbours whose names first differ at level k share at least 2^(k-1) symbols, and fewer than 2^k. The rest is
+        found by taking these two names apart, level by level: if their heads are equal, the heads count and the search
+        goes on in the tails, else it goes on in the heads.
+        """
+        deepest = min(len(self._levels), (max_lcp - 1).bit_length())
+        is_open = F.coalesce(F.col("level").between(2, deepest), F.lit(False))
+        at_least = F.coalesce(F.expr("int(shiftleft(1L, level) DIV 2)"), "shorter")
+        settled = self._neighbors.where(~is_open).withColumn("lcp", at_least)
+        waiting, searching = self._neighbors.where(is_open).withColumn("lcp", F.lit(0)), settled.limit(0)
+        for level in range(deepest if deepest > 1 else 0, 0, -1):
+            pairs, hot = self._levels[level - 1]
+            searching = searching.unionByName(waiting.where(F.col("level") == level))
+            for side in ("own", "other"):
+                parts = [f"name AS {side}", f"head AS {side}_head", f"tail AS {side}_tail"]
+                searching = salted_join(searching, pairs.selectExpr(*parts), [side], "left", ["place"], hot)
+            onward = {side: F.expr(f"IF(own_head = other_head, {side}_tail, {side}_head)") for side in ("own", "other")}
+            onward["lcp"] = F.expr(f"lcp + IF(own_head = other_head, {2 ** (level - 1)}, 0)")
+            searching = searching.withColumns(onward).select(*waiting.columns)
+        lcp = F.least("lcp", F.lit(max_lcp)).alias("lcp")
+        return settled.unionByName(searching).select("sequence", "position", "place", lcp)
 
     def intervals(self, depth: int) -> DataFrame:
-        """The entries with their LCP ``interval``, named by its first place: all that share ``depth`` symbols.
+        """Each suffix with its LCP ``interval``, named by its first place: all suffixes that share ``depth`` symbols.
 
         An interval may reach over many blocks, so each block hands its last opening on to those that follow.
         """
         block = F.expr(f"place DIV {self._block_size}")
         opening = F.max(F.when(F.col("lcp") < depth, F.col("place"))).over(Window.partitionBy("block").orderBy("place"))
-        local = materialize(self.entries.withColumn("block", block).withColumn("interval", opening))
+        local = materialize(self.entries(depth).withColumn("block", block).withColumn("interval", opening))
         last = local.groupBy("block").agg(F.max("interval").alias("last"))
         earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         handed = Stored(last.select("block", F.max("last").over(earlier).alias("handed")))
         joined = handed.join_to(local, ["block"], "inner", ["place"])
-        return joined.withColumn("interval", F.coalesce("interval", "handed")).drop("block", "handed")
+        return joined.selectExpr("sequence", "position", "coalesce(`interval`, handed) AS `interval`")
 
     def _named(self, symbols: DataFrame, longest: int) -> DataFrame:
         """Each suffix with its ``names`` at all levels. These lists sort as the suffixes do."""
-        active = symbols.withColumn("names", F.array("symbol"))
+        active = symbols.select("sequence", "position", "length", F.array("symbol").alias("names"))
         finished = active.limit(0)
         for level in range(max(0, longest - 1).bit_length()):
             finished = finished.unionByName(active.where(F.col("length") <= 2**level))
             name = F.col("names")[level]
             onward = F.lead(name, 2**level, _END).over(Window.partitionBy("sequence").orderBy("position"))
             paired = materialize(active.where(F.col("length") > 2**level).withColumns({"head": name, "tail": onward}))
-            pairs = ascending_ids(paired.select("head", "tail").distinct(), "name", "head", "tail")
-            renamed = pairs.join_to(paired, ["head", "tail"], "inner", ["sequence", "position"])
+            counted = ascending_ids(paired.groupBy("head", "tail").count(), "name", "head", "tail")
+            pairs, hot = counted.drop("count"), hot_among(counted, ["head", "tail"])
+            renamed = salted_join(paired, pairs, ["head", "tail"], "inner", ["sequence", "position"], hot)
             active = renamed.withColumn("names", F.array_append("names", F.col("name"))).drop("head", "tail", "name")
-            self._pairs.append(pairs)
+            self._levels.append((pairs, hot and hot_among(counted, ["name"])))
         return materialize(finished.unionByName(active))
 
-    def _with_lcp(self, ordered: DataFrame) -> DataFrame:
-        """Neighbours whose names first differ at level k share at least 2^(k-1) symbols, and fewer than 2^k.
-
-        The rest is found by taking these two names apart, level by level: if their heads are equal, the heads count
-        and the search goes on in the tails, else it goes on in the heads.
-        """
-        compared = materialize(self._beside_predecessor(ordered))
-        waiting = compared.where("level > 1").select("place", "level", "own", "other", F.lit(0).alias("found"))
-        searching = waiting.limit(0)
-        (deepest,) = waiting.agg(F.zeroifnull(F.max("level"))).first()
-        for level in range(deepest, 0, -1):
-            pairs = self._pairs[level - 1]
-            searching = searching.unionByName(waiting.where(F.col("level") == level))
-            if not pairs.is_small:
-                searching = materialize(searching)
-            for side in ("own", "other"):
-                parts = [f"name AS {side}", f"head AS {side}_head", f"tail AS {side}_tail"]
-                searching = pairs.join_to(searching, [side], "left", ["place"], parts)
-            onward = (f"IF(own_head = other_head, {side}_tail, {side}_head) AS {side}" for side in ("own", "other"))
-            found = f"found + IF(own_head = other_head, {2 ** (level - 1)}, 0) AS found"
-            searching = searching.selectExpr("place", "level", *onward, found)
-
-        results = Stored(searching.select("place", "found"))
-        lcp = F.coalesce("found", "level", "shorter")
-        return results.join_to(compared, ["place"], "left", ["place"]).withColumn("lcp", lcp)
-
     def _beside_predecessor(self, ordered: DataFrame) -> DataFrame:
         """Each suffix with the first ``level`` at which its ``own`` name and the ``other`` before it differ.
 
@@ -102,4 +102,4 @@ class SuffixArray:
         levelled = beside.where(f"block = place DIV {size}").withColumn("level", level)
         names = "get(names, level) AS own", "get(before.names, level) AS other"
         shorter = "least(length - position, before.remaining) AS shorter"
-        return levelled.selectExpr("*", *names, shorter).drop("names", "before", "block")
+        return levelled.selectExpr("sequence", "position", "place", "level", *names, shorter)

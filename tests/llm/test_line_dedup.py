@@ -38,12 +38,13 @@ def test_suffixes_are_sorted_and_have_their_common_prefixes(spark):
     rows = [(number, at, len(each), symbol) for number, each in enumerate(sequences) for at, symbol in enumerate(each)]
     array = SuffixArray(table(spark, rows, "sequence long, position int, length int, symbol long"))
 
-    entries = sorted(array.intervals(3).collect(), key=lambda entry: entry.place)
+    entries = sorted(array.entries(max_lcp=100).collect(), key=lambda entry: entry.place)
     suffixes = [sequences[entry.sequence][entry.position :] for entry in entries]
     assert [entry.place for entry in entries] == list(range(len(rows))) and suffixes == sorted(suffixes)
     assert [entry.lcp for entry in entries] == [0, *(len(commonprefix(pair)) for pair in pairwise(suffixes))]
     openings = [suffix[:3] if len(suffix) >= 3 else place for place, suffix in enumerate(suffixes)]
-    assert [entry.interval for entry in entries] == [openings.index(each) for each in openings]
+    intervals = {(sequence, position): interval for sequence, position, interval in array.intervals(3).collect()}
+    assert [intervals[entry.sequence, entry.position] for entry in entries] == [openings.index(each) for each in openings]
 
 
 @pytest.mark.parametrize(("min_lines", "min_line_chars", "broadcast_bytes"), [(2, 50, 2**20), (3, None, 0)])
