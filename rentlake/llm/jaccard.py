@@ -19,7 +19,7 @@ from rentlake.llm.shingles import shingle_sets, similar_roots
 from rentlake.llm.staging import Stored
 from rentlake.llm.tiles import chunked, compare_tiles
 from rentlake.llm.voronoi import Marking, placements
-from rentlake.operators.joins import hot_keys, salted_join
+from rentlake.operators.joins import hot_among, salted_join
 from rentlake.operators.lineage import materialize
 
 # A region is crowded if its own sets fill more tasks than this.
@@ -44,8 +44,8 @@ def near_duplicate_groups(
     and is returned, even if it repeats an id or a whole row. A group without any id has a null component id. An empty
     table gives an empty one.
     """
-    contents, index = _RegionJoin(width, Fraction(str(threshold)), task_size).contents(documents)
-    hot = hot_keys(index, ["key"])
+    contents, counts = _RegionJoin(width, Fraction(str(threshold)), task_size).contents(documents)
+    hot = hot_among(counts, ["key"], min_rows=task_size)
     rows = salted_join(packed(documents, _text_key()), contents, ["key"], "inner", ["row.doc_id"], hot)
     component_id = F.when(F.col("size") > 0, F.col("senior.id")).otherwise(F.col("row.doc_id"))
     return unpacked(rows, {"n_shingles": F.col("size"), "component_id": component_id})
@@ -73,15 +73,15 @@ class _RegionJoin:
             raise ValueError("The width must be positive, and the threshold in (0, 1] with at most six decimals.")
 
     def contents(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """For each distinct text its ``key``, ``size`` and group's ``senior`` row; and the key of every row."""
+        """For each distinct text its ``key``, ``size`` and group's ``senior`` row; and the ``count`` of its rows."""
         texts = documents.select(_text_key().alias("key"), "text", "doc_id")
         index = materialize(_index(texts))
         placed = self._place(texts, index, skip_bits=1)
-        distinct = index.groupBy("key").agg(F.min(seniority("doc_id")).alias("senior"), F.count("*").alias("copies"))
+        distinct = index.groupBy("key").agg(F.min(seniority("doc_id")).alias("senior"), F.count("*").alias("count"))
         distinct = materialize(distinct.join(placed.select("key", "size"), "key"))
         grouped = distinct.join(seniors_of_groups(distinct, self._links(texts, placed, None)), "key", "left")
-        senior, has_company = "coalesce(group_senior, senior)", "copies > 1 OR group_senior IS NOT NULL"
-        return grouped.selectExpr("key", "size", f"{senior} AS senior", f"{has_company} AS has_company"), index
+        senior, has_company = "coalesce(group_senior, senior)", "count > 1 OR group_senior IS NOT NULL"
+        return grouped.selectExpr("key", "size", f"{senior} AS senior", f"{has_company} AS has_company"), distinct
 
     def _place(self, texts: DataFrame, index: DataFrame, skip_bits: int) -> DataFrame:
         """Leaders are drawn by row, so that a large group of copies is sure to have one."""
