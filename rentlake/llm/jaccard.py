@@ -18,7 +18,7 @@ from rentlake.llm.duplicates import seniority, seniors_of_groups, smallest_reach
 from rentlake.llm.shingles import shingle_sets, similar_roots
 from rentlake.llm.staging import Stored
 from rentlake.llm.tiles import chunked, compare_tiles
-from rentlake.llm.voronoi import Marking, placements
+from rentlake.llm.voronoi import Marking, admitted, placements
 from rentlake.operators.joins import hot_among, salted_join
 from rentlake.operators.lineage import materialize
 
@@ -27,6 +27,8 @@ MAX_HOME_CHUNKS = 8
 # Bounds on the texts that found the first pivots, which are collected and sent to every task.
 MAX_LEADERS, MAX_LEADER_BYTES = 1000, 2**20
 _SHINGLES_PER_DOCUMENT = 500
+# Dividing crowded regions again has stalled when it leaves more than this share of their members crowded.
+_STALLED = 0.8
 _MEMBER = "group", "key", "is_home", "load", "text"
 
 
@@ -97,7 +99,7 @@ class _RegionJoin:
     def _links(self, texts: DataFrame, placed: DataFrame, crowd_before: int | None) -> DataFrame:
         """Links (``key``, ``other``) that connect exactly the texts that chains of similar pairs connect."""
         load = F.greatest(F.lit(1), F.col("size") / _SHINGLES_PER_DOCUMENT) / self.task_size
-        chunks = Stored(chunked(placed.select("key", load.alias("load"), F.inline("regions"))))
+        chunks = Stored(chunked(admitted(placed).withColumn("load", load).drop("size")))
         members = chunks.join_to(texts, ["key"], "inner", ["doc_id"]).drop("doc_id").distinct()
         is_crowded = F.col("home_chunks") > MAX_HOME_CHUNKS
         crowd = chunks.rows.where(is_crowded).count()
@@ -106,7 +108,7 @@ class _RegionJoin:
 
         members = materialize(members)
         settled, crowded = self._compare(members.where(~is_crowded)), members.where(is_crowded)
-        if crowd_before is not None and 2 * crowd > crowd_before:
+        if crowd_before is not None and crowd > _STALLED * crowd_before:
             return settled.union(self._links_in_dense_regions(crowded.select(*_MEMBER)))
         inner = materialize(crowded.selectExpr("key", "text", "key AS doc_id").distinct())
         return settled.union(self._links(inner, self._place(inner, _index(inner), skip_bits=0), crowd))

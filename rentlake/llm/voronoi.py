@@ -14,9 +14,11 @@ pivot. This distance obeys the triangle inequality, so if x has its home at P an
 at most, private shingles aside. That is its window: x is a guest in each region whose pivot is at most so much farther
 than its nearest. A negative window proves that x has no partner.
 
-**The outer region.** Guests go only to pivots that they overlap. That is enough if a set y cannot be similar to
-anything that lacks its part of its pivot. The other sets are far from every pivot, and have their home in an outer
-region.
+**Radii.** Likewise a partner of y can lack only so much of y's part of its pivot. What remains is the overlap that y
+demands, and a region admits no guest that falls short of all its own sets' demands.
+
+**The outer region.** A set that demands nothing is far from every pivot, and may have a partner that does not overlap
+its nearest at all. Such sets have their home in an outer region instead.
 
 All this holds for any disjoint pivots. So they may be made of just a share of the shingles, known by a short hash.
 """
@@ -28,11 +30,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.llm.arrays import cut_bytes, flat_bytes, owners, slices, starts_run
 from rentlake.llm.shingles import shingle_sets
+from rentlake.llm.staging import Stored
 
 OUTER_REGION = 0
 # A bucket of the shingle shuffle takes the shingles of about this much text.
@@ -68,7 +71,7 @@ class Marking(NamedTuple):
 
 
 def placements(texts: DataFrame, leaders: pa.Table, marking: Marking, threshold: Fraction) -> DataFrame:
-    """For each ``key`` of ``texts`` its set's ``size`` and its ``regions``: a list of (``group``, ``is_home``).
+    """For each ``key`` of ``texts`` its set's ``size`` and the ``regions`` within its window, for :func:`admitted`.
 
     The ``leaders`` are a small sample of the texts. They found the first pivots, which every task is given. So the
     commonest shingles are looked up in place, and no task receives all sets that share one.
@@ -87,15 +90,27 @@ def placements(texts: DataFrame, leaders: pa.Table, marking: Marking, threshold:
     shared, needed = F.col("size") - F.col("marks") + F.col("overlap"), F.col("size") * threshold.numerator
     sets = sets.withColumns({"nearest": F.array_max("pivots"), "window": shared * threshold.denominator - needed})
     nearest, window = F.col("nearest"), F.col("window")
-    is_far = F.zeroifnull(nearest.overlap) * threshold.denominator <= window
+    demand = F.zeroifnull(nearest.overlap) * threshold.denominator - window
+
+    def visit(group: Column, overlap: Column, is_home: Column) -> Column:
+        offer = overlap * threshold.denominator
+        return F.struct(group.alias("group"), offer.alias("offer"), F.when(is_home, demand).alias("demand"))
+
     visited = F.filter("pivots", lambda each: (nearest.overlap - each.overlap) * threshold.numerator <= window)
-    inner = F.transform(visited, lambda each: F.struct(each.pivot, (each.pivot == nearest.pivot) & ~is_far))
-    inner = inner.cast("array<struct<group: long, is_home: boolean>>")
-    outer = F.struct(F.lit(OUTER_REGION).cast("long").alias("group"), F.lit(True).alias("is_home"))
-    regions = F.when(is_far & (F.col("size") > 0), F.array_append(inner, outer)).otherwise(inner)
+    inner = F.transform(visited, lambda each: visit(each.pivot, each.overlap, (each == nearest) & (demand > 0)))
+    outer = visit(F.lit(OUTER_REGION).cast("long"), F.col("size"), F.lit(True))
+    regions = F.when((demand <= 0) & (F.col("size") > 0), F.array_append(inner, outer)).otherwise(inner)
     return sets.select("key", "size", regions.alias("regions"))
 
 
+def admitted(placed: DataFrame) -> DataFrame:
+    """The stored :func:`placements` as one row for each region, or ``group``, where a set ``is_home`` or a guest."""
+    visits = placed.select("key", "size", F.inline("regions"))
+    radii = Stored(visits.where("demand IS NOT NULL").groupBy("group").agg(F.min("demand").alias("least")))
+    members = radii.join_to(visits, ["group"], "inner", ["key"]).where("offer >= least")
+    return members.selectExpr("key", "size", "group", "demand IS NOT NULL AS is_home")
+
+
 def _post(
     marking: Marking, known: np.ndarray, known_pivots: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

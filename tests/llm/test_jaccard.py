@@ -6,12 +6,12 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from rentlake.llm import jaccard
 from rentlake.llm.duplicates import smallest_reachable
 from rentlake.llm.jaccard import drop_near_duplicates, near_duplicate_groups
-from rentlake.llm.voronoi import Marking, placements
+from rentlake.llm.voronoi import Marking, admitted, placements
+from rentlake.operators.lineage import materialize
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -85,7 +85,9 @@ def test_every_similar_pair_meets_in_the_home_of_one_of_them(spark, width, thres
     keyed = table(spark, enumerate(texts, 1), "key long, text string")
     marking = Marking(width, skip_bits, bucket_bits=3)
     placed = placements(keyed.union(keyed), keyed.limit(leaders).toArrow(), marking, Fraction(threshold))
-    regions = {row.key - 1: dict(row.regions) for row in placed.collect()}
+    regions = {number: {} for number in range(len(texts))}
+    for row in admitted(materialize(placed)).collect():
+        regions[row.key - 1][row.group] = row.is_home
 
     def meet(a, b):
         return any(regions[a][region] or regions[b][region] for region in regions[a].keys() & regions[b].keys())
@@ -116,9 +118,9 @@ def test_no_documents_give_no_groups(spark):
 
 def test_chains_hubs_and_tangles_are_connected(spark):
     pick = random.Random(5)
-    keys = pick.sample(range(-500, 500), 600)
+    keys = [*range(-600, -570), *pick.sample(range(-500, 500), 570)]
     links = [(number, number + 1) for number in range(60)] + [(100, number) for number in range(100, 300)]
     links += [(pick.randrange(300, 600), pick.randrange(300, 600)) for _ in range(170)]
     edges = table(spark, [(keys[a], keys[b]) for a, b in links], "key long, other long")
     expected = {key: root for key, root in zip(keys, smallest_in_group(keys, links)) if key != root}
-    assert dict(smallest_reachable(edges).rows.where(F.col("key") != F.col("root")).collect()) == expected
+    assert dict(smallest_reachable(edges).rows.collect()) == expected
