@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlake.llm.arrays import unite
 from rentlake.llm.columns import packed, unpacked
 from rentlake.llm.duplicates import seniority, seniors_of_groups, smallest_reachable
-from rentlake.llm.shingles import shingle_sets, similar_roots
+from rentlake.llm.shingles import shingle_sets, similar_sets
 from rentlake.llm.staging import Stored
 from rentlake.llm.tiles import chunked, compare_tiles
 from rentlake.llm.voronoi import Marking, admitted, placements
@@ -64,11 +65,21 @@ def drop_near_duplicates(
     return unpacked(rows.where("senior IS NULL").unionByName(seniors), {})
 
 
+def similar_texts(documents: DataFrame, width: int = 5, threshold: float = 0.8, task_size: int = 1000) -> DataFrame:
+    """Every link of :func:`near_duplicate_groups` between two different texts: ``doc_id``, ``other_id``, ``jaccard``.
+
+    A text is named by its smallest id, and each pair comes once, the smaller first. Exact copies are not spelled out,
+    but n near copies do give up to n² / 2 rows, which the groups avoid.
+    """
+    return _RegionJoin(width, Fraction(str(threshold)), task_size, every_pair=True).pairs(documents)
+
+
 @dataclass(frozen=True)
 class _RegionJoin:
     width: int
     threshold: Fraction
     task_size: int
+    every_pair: bool = False
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.threshold <= 1 or self.threshold.denominator > 10**6:
@@ -76,14 +87,23 @@ class _RegionJoin:
 
     def contents(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """For each distinct text its ``key``, ``size`` and group's ``senior`` row; and the ``count`` of its rows."""
+        distinct, links = self._texts_and_links(documents)
+        grouped = distinct.join(seniors_of_groups(distinct, links), "key", "left")
+        senior, has_company = "coalesce(group_senior, senior)", "count > 1 OR group_senior IS NOT NULL"
+        return grouped.selectExpr("key", "size", f"{senior} AS senior", f"{has_company} AS has_company"), distinct
+
+    def pairs(self, documents: DataFrame) -> DataFrame:
+        distinct, links = self._texts_and_links(documents)
+        named = links.distinct().join(distinct.selectExpr("key", "senior AS own"), "key")
+        both = named.join(distinct.selectExpr("key AS other", "senior"), "other")
+        return both.selectExpr("least(own, senior).id AS doc_id", "greatest(own, senior).id AS other_id", "jaccard")
+
+    def _texts_and_links(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         texts = documents.select(_text_key().alias("key"), "text", "doc_id")
         index = materialize(_index(texts))
         placed = self._place(texts, index, skip_bits=1)
         distinct = index.groupBy("key").agg(F.min(seniority("doc_id")).alias("senior"), F.count("*").alias("count"))
-        distinct = materialize(distinct.join(placed.select("key", "size"), "key"))
-        grouped = distinct.join(seniors_of_groups(distinct, self._links(texts, placed, None)), "key", "left")
-        senior, has_company = "coalesce(group_senior, senior)", "count > 1 OR group_senior IS NOT NULL"
-        return grouped.selectExpr("key", "size", f"{senior} AS senior", f"{has_company} AS has_company"), distinct
+        return materialize(distinct.join(placed.select("key", "size"), "key")), self._links(texts, placed, None)
 
     def _place(self, texts: DataFrame, index: DataFrame, skip_bits: int) -> DataFrame:
         """Leaders are drawn by row, so that a large group of copies is sure to have one."""
@@ -109,7 +129,7 @@ class _RegionJoin:
         members = materialize(members)
         settled, crowded = self._compare(members.where(~is_crowded)), members.where(is_crowded)
         if crowd_before is not None and crowd > _STALLED * crowd_before:
-            return settled.union(self._links_in_dense_regions(crowded.select(*_MEMBER)))
+            return settled.union(self._compare(crowded) if self.every_pair else self._links_in_dense_regions(crowded))
         inner = materialize(crowded.selectExpr("key", "text", "key AS doc_id").distinct())
         return settled.union(self._links(inner, self._place(inner, _index(inner), skip_bits=0), crowd))
 
@@ -119,6 +139,7 @@ class _RegionJoin:
         All its sets first meet a sample of them. The largest group that this connects is the region's core, and only
         the pairs with a set outside the core remain to be compared.
         """
+        members = members.select(*_MEMBER)
         loads = Stored(members.groupBy("group").agg(F.ceil(F.sum("load")).alias("tasks")))
         drawn = loads.join_to(members, ["group"], "inner", ["key"])
         drawn = drawn.withColumn("is_home", F.pmod(F.hash("key"), "tasks") == 0).drop("tasks")
@@ -132,7 +153,8 @@ class _RegionJoin:
         return first_links.union(self._compare(chunked(rest.select(*_MEMBER))))
 
     def _compare(self, chunks: DataFrame) -> DataFrame:
-        return compare_tiles(chunks, partial(_link_tile, self.width, self.threshold), "key long, other long")
+        compare = partial(_pair_tile if self.every_pair else _link_tile, self.width, self.threshold)
+        return compare_tiles(chunks, compare, "key long, other long" + ", jaccard double" * self.every_pair)
 
 
 def _text_key() -> Column:
@@ -144,8 +166,20 @@ def _index(texts: DataFrame) -> DataFrame:
 
 
 def _link_tile(width: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
-    tile = tile.sort_by("key")
-    keys = tile["key"].to_numpy()
-    roots = similar_roots(*shingle_sets(tile["text"].combine_chunks(), width), tile["is_home"].to_numpy(), threshold)
-    is_linked = roots != np.arange(len(keys))
+    """A link from each text to the lowest key that it is connected with in this tile."""
+    keys, first, second, _ = _similar_in_tile(width, threshold, tile)
+    roots = np.arange(len(keys))
+    unite(roots, first, second)
+    is_linked = keys != keys[roots]
     return pa.table({"key": keys[is_linked], "other": keys[roots[is_linked]]})
+
+
+def _pair_tile(width: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
+    keys, *ends, similarity = _similar_in_tile(width, threshold, tile)
+    return pa.table({"key": keys[np.maximum(*ends)], "other": keys[np.minimum(*ends)], "jaccard": similarity})
+
+
+def _similar_in_tile(width: int, threshold: Fraction, tile: pa.Table) -> tuple[np.ndarray, ...]:
+    tile = tile.sort_by("key")
+    sets = shingle_sets(tile["text"].combine_chunks(), width)
+    return tile["key"].to_numpy(), *similar_sets(*sets, tile["is_home"].to_numpy(), threshold)

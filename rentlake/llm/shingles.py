@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from rentlake.llm.arrays import MIXER, offsets_of, owners, ranges, runs, starts_run, unite
+from rentlake.llm.arrays import MIXER, offsets_of, owners, ranges, runs, starts_run
 
 _COLUMNS_AT_ONCE = 1024
 
@@ -41,14 +41,16 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new], np.bincount(text[is_new], minlength=len(texts))
 
 
-def similar_roots(shingles: np.ndarray, sizes: np.ndarray, is_home: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Compare each home set with all sets. Returns for each set the first that it is connected with."""
-    homes, roots = np.flatnonzero(is_home), np.arange(len(sizes))
+def similar_sets(
+    shingles: np.ndarray, sizes: np.ndarray, is_home: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compare each home set with all others. Returns the two numbers of each similar pair, and its similarity."""
+    homes = np.flatnonzero(is_home)
     common = _intersections(shingles, sizes, homes)
-    is_similar = common * threshold.denominator >= (sizes[homes, None] + sizes - common) * threshold.numerator
-    first, second = np.nonzero(is_similar & (common > 0))
-    unite(roots, homes[first], second)
-    return roots
+    common[np.arange(len(homes)), homes] = 0
+    union = sizes[homes, None] + sizes - common
+    first, second = np.nonzero((common * threshold.denominator >= union * threshold.numerator) & (common > 0))
+    return homes[first], second, common[first, second] / union[first, second]
 
 
 def _intersections(shingles: np.ndarray, sizes: np.ndarray, homes: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ import pytest
 
 from rentlake.llm import jaccard
 from rentlake.llm.duplicates import smallest_reachable
-from rentlake.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from rentlake.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_texts
 from rentlake.llm.voronoi import Marking, admitted, placements
 from rentlake.operators.lineage import materialize
 from tests.llm.corpus import (
@@ -105,6 +105,14 @@ def test_crowded_regions_are_divided_again_and_lose_no_link(spark, monkeypatch):
     assert Counter(rows_of(found, "doc_id", "n_shingles", "component_id")) == expected_groups(rows)
 
 
+def test_the_join_gives_each_pair_of_different_texts_once_with_its_similarity(spark):
+    texts = sorted(set(awkward_texts()))
+    sets = [shingles(text, 3) for text in texts]
+    pairs = similar_pairs(texts, 3, Fraction(7, 10))
+    found = similar_texts(table(spark, enumerate(texts * 2)), width=3, threshold=0.7, task_size=40)
+    assert rows_of(found) == [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(random.Random(4), 100)
     kept = [(None, "no id"), (1, None), (2, None), (3, text), (6, "twice"), (7, "alone"), (7, "same id")]
