@@ -1,13 +1,14 @@
 """The input tables, and the views of them that most jobs start from."""
 
 from collections.abc import Iterable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators.fuzzy import NameLookup
 from rentlake.operators.stacking import stack_by_name
 from rentlake.schemas import with_listing_fields
+from rentlake.session import side_by_side
 from rentlake.sources.tables import PARQUET, Format, Table
 from rentlake.sources.zones import Zone
 from rentlake.steps import places
@@ -85,7 +86,8 @@ class Inputs:
 
     def with_series(self, rows: DataFrame, statistics: Sequence[Statistic] = STATISTICS) -> DataFrame:
         """``rows`` with the income and building-age series of their ``neighborhood_id``; nulls where there is none."""
-        series = stack_by_name(statistic.series(self.typed(statistic), "neigh_name") for statistic in statistics)
+        typed = side_by_side(self.zone.spark, (partial(self.typed, statistic) for statistic in statistics))
+        series = stack_by_name(statistic.series(each, "neigh_name") for statistic, each in zip(statistics, typed))
         nearest = nearest_series(places.documents_by_neighborhood(series, self.neighborhoods), statistics)
         return self.neighborhoods.attach(rows, nearest, "neighborhood_id", made_of=series)
 

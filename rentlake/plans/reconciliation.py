@@ -11,6 +11,7 @@ from rentlake.operators.fuzzy import NameLookup
 from rentlake.operators.joins import salted_join, splittable
 from rentlake.operators.lineage import materialize
 from rentlake.schemas import LISTING
+from rentlake.session import side_by_side
 from rentlake.sources.zones import Zones, zones_or_new
 from rentlake.steps.map_cells import CELL, CELLS_PER_DEGREE, with_map_cell
 from rentlake.steps.places import CITY, MAX_DISTANCE, reconciled_documents, reconciled_listings, with_neighborhood
@@ -31,7 +32,13 @@ def reconcile_building_ages(spark: SparkSession, data_dir: str, zones: Zones | N
 def reconcile_listings(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Store each property's latest sightings once for every pair of district and neighbourhood that they match."""
     inputs = Inputs(spark, data_dir)
-    listings = materialize(impose_schema(cleaned_listings(with_day(inputs.feed)), LISTING))
+
+    def store_latest() -> DataFrame:
+        return materialize(impose_schema(cleaned_listings(with_day(inputs.feed)), LISTING))
+
+    # The lookups are measured meanwhile.
+    sizes = (lambda: inputs.districts.is_small, lambda: inputs.neighborhoods.is_small)
+    listings, *_ = side_by_side(spark, [store_latest, *sizes])
     reconciled = reconciled_listings(listings, inputs.districts, inputs.neighborhoods, "all", seen_in=listings)
     stored = zones_or_new(spark, zones).formatted.store("listings_reconciled", reconciled)
     ids = ["district_id", "neighborhood_id"]

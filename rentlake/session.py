@@ -35,6 +35,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A build generates several hundred classes. Kept, they stay compiled from one action or batch to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The plan of every stage would be rendered in full for the web page, which is off. ``explain`` is not affected.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression doubles the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -52,7 +52,7 @@ def parse_building_lines(lines: DataFrame, years: Iterable[int]) -> DataFrame:
 def _records(body: DataFrame) -> DataFrame:
     # The parser fails on a line with very many fields, so one with surplus commas must show that they are quoted.
     line = F.col("line")
-    has_surplus = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) >= len(BUILDING_RECORD)
+    has_surplus = F.substring_index(line, ",", len(BUILDING_RECORD)) != line
     parsable = F.when(has_surplus & ~line.rlike(_WELL_FORMED), "too many fields").otherwise(line)
     # As a generator the parser runs once per line, rather than once for each use of a field.
     parsed = F.inline(F.array(F.from_csv(parsable, _SCHEMA.simpleString(), _OPTIONS)))

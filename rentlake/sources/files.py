@@ -13,6 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -33,6 +34,12 @@ class Folder:
     def is_folder(self, name: str) -> bool:
         return self._file_system.getFileStatus(self._locate(name)).isDirectory()
 
+    def has_parquet_column(self, name: str, column: str) -> bool:
+        """Whether the footer of one Parquet file names a ``column``. Spark would run a job to tell."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._file_system.getConf(), self._locate(name))
+        return footer.getFileMetaData().getSchema().containsField(column)
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._file_system.getContentSummary(self._locate("")).getLength()

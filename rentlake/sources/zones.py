@@ -66,14 +66,12 @@ class Zone:
 
     def _delivered_feed(self, name: str) -> DataFrame:
         """A single file in the declared spelling is read as it is, so that filters on all its fields reach the scan."""
-        delivery = self._delivery_format(name)
-        is_columnar = delivery is not None and delivery.name in ("parquet", "orc")
-        may_be_mixed = is_columnar and Folder(self.spark, self.path).is_folder(f"{name}.{delivery.name}")
-        columns = [] if may_be_mixed else self._delivered(name, None).columns
-        if is_columnar and "property_code" not in columns:
+        delivery, folder, file = self._delivery_format(name), Folder(self.spark, self.path), f"{name}.parquet"
+        if delivery is None or delivery.name not in ("parquet", "orc"):
+            if "propertyCode" in self._delivered(name, None).columns:
+                raise ValueError("A feed with fields in camel case must be delivered as Parquet or ORC.")
+        elif delivery != PARQUET or folder.is_folder(file) or not folder.has_parquet_column(file, "property_code"):
             return in_declared_spelling(self._delivered(name, with_both_spellings(LISTING_ROWS)))
-        if "propertyCode" in columns:
-            raise ValueError("A feed with fields in camel case must be delivered as Parquet or ORC.")
         return self._delivered(name, LISTING_ROWS)
 
     def _delivery_format(self, name: str) -> Format | None:

@@ -112,7 +112,8 @@ def recording_plans(spark):
 
     earlier = executions()
     last_before = earlier.next().executionId() if earlier.hasNext() else -1
-    yield plans
+    with settings(spark, {"spark.sql.ui.explainMode": "formatted"}):
+        yield plans
     recent = executions()
     while recent.hasNext() and (execution := recent.next()).executionId() > last_before:
         plans.insert(0, execution.physicalPlanDescription())
