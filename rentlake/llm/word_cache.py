@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rentlake.llm.arrays import cut_bytes, cut_lists, offsets_of, ranges
 
@@ -26,18 +27,29 @@ class WordCache:
             self._clear()
         is_edge = np.append(starts_word, True)
         is_edge[text_offsets] = True
-        edges, known = np.flatnonzero(is_edge), len(self._words)
-        encoded = pa.concat_arrays([self._words, cut_bytes(data, edges)]).dictionary_encode()
-        if len(encoded.dictionary) > known:
-            ids, counts = self._encode_words(encoded.dictionary[known:].cast(pa.large_string()))
-            self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(counts))
-            self._words, self._ids = encoded.dictionary, np.append(self._ids, ids.astype(np.int32))
-
-        entries = encoded.indices.to_numpy()[known:]
+        edges = np.flatnonzero(is_edge)
+        words = cut_bytes(data, edges).dictionary_encode()
+        entries = self._entries(words.dictionary).take(words.indices.to_numpy())
         starts = self._offsets.take(entries)
         counts = self._offsets[1:].take(entries) - starts
         return cut_lists(self._ids[ranges(starts, counts)], offsets_of(counts)[np.searchsorted(edges, text_offsets)])
 
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word in the cache, to which the new ones are added.
+
+        The many known words are looked up among the few at hand, so that only a small hash table is ever built.
+        """
+        matches = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        if len(new := distinct.filter(entries < 0)):
+            entries[entries < 0] = len(self._words) + np.arange(len(new))
+            ids, counts = self._encode_words(new.cast(pa.large_string()))
+            self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(counts))
+            self._words = pa.chunked_array([*self._words.chunks, new])
+            self._ids = np.append(self._ids, ids.astype(np.int32))
+        return entries
+
     def _clear(self) -> None:
-        self._words = pa.array([], pa.large_binary())
+        self._words = pa.chunked_array([], pa.large_binary())
         self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
