@@ -44,7 +44,7 @@ def test_suffixes_are_sorted_and_have_their_common_prefixes(spark):
     assert [entry.lcp for entry in entries] == [0, *(len(commonprefix(pair)) for pair in pairwise(suffixes))]
     openings = [suffix[:3] if len(suffix) >= 3 else place for place, suffix in enumerate(suffixes)]
     intervals = {(sequence, position): interval for sequence, position, interval in array.intervals(3).collect()}
-    assert [intervals[entry.sequence, entry.position] for entry in entries] == [openings.index(each) for each in openings]
+    assert [intervals[entry.sequence, entry.position] for entry in entries] == list(map(openings.index, openings))
 
 
 @pytest.mark.parametrize(("min_lines", "min_line_chars", "broadcast_bytes"), [(2, 50, 2**20), (3, None, 0)])
