@@ -53,6 +53,14 @@ def packed(rows: DataFrame, key: Column) -> DataFrame:
     return rows.select(key.alias("key"), F.struct("*").alias("row"))
 
 
+def spread_rows(row_id: str) -> list[Column]:
+    """What deals out the :func:`packed` rows of a hot key: their id and, as that may be null or repeated, their split.
+
+    A task that is run again reads the same split, so each row gets the same salt in every attempt.
+    """
+    return [F.col("row")[row_id], F.spark_partition_id()]
+
+
 def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns that were :func:`packed`, in their order, with the ``results``."""
     original = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}

@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.llm.columns import WORD, packed, row_key, unpacked
+from rentlake.llm.columns import WORD, packed, row_key, spread_rows, unpacked
 from rentlake.llm.staging import Stored, numbered
 from rentlake.operators.lineage import materialize
 
@@ -27,8 +27,8 @@ def plan_mix(
     rounded down or up. The sum runs in order of size, which keeps a source within its largest document of the target.
 
     A null text has size 0, and null is a source like any other. A source without a positive weight, or without words,
-    gets no copies. Rows that agree in ``doc_id``, ``source`` and ``text`` are drawn together, as one larger document.
-    The result depends on the rows and the ``seed`` only. An empty table gives an empty one.
+    gets no copies. A repeated row is drawn anew each time, so a source meets its target however many it holds. The
+    result depends on the rows and the ``seed`` only. An empty table gives an empty one.
     """
     planned = _planned(documents, weights, budget, max_repeats, seed)
     return unpacked(planned, {name: F.col(name) for name in _RESULTS})
@@ -47,14 +47,34 @@ def _planned(documents: DataFrame, weights: DataFrame, budget: float, max_repeat
         raise ValueError("The budget and the repeats of a mix cannot be negative.")
     key = row_key(documents, "doc_id", "source", "text")
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    sized = documents.select(key.alias("key"), _source_label(), size.alias("size"))
-    units = materialize(sized.groupBy("key", "source", "size").agg(F.sum("size").alias("words")))
-    queue = numbered(units, "source", "words", "key")
+    queue = _lined_up(documents.select(key.alias("key"), _source_label(), size.alias("size")), "source", "size", "key")
 
-    sources = queue.groupBy("source").agg(F.sum("words").alias("source_size"), F.min("place").alias("first_place"))
+    sources = queue.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("place").alias("first_place"))
     targets = Stored(_with_targets(sources, weights, budget, max_repeats))
     drawn = targets.join_to(queue, ["source"], "inner", ["place"]).withColumn("copies", _copies(max_repeats, seed))
-    return packed(documents, key).join(drawn.select("key", *_RESULTS), "key")
+    repeated = Stored(queue.groupBy("key").count().where("count > 1").select("key"))
+    return _paired(packed(documents, key), drawn.selectExpr("key", "place AS turn", *_RESULTS), repeated)
+
+
+def _lined_up(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with their ``place`` in this ``order``. Ties get a number first, or they would be sorted by one task."""
+    return numbered(materialize(rows.withColumn("tie", F.monotonically_increasing_id())), *order, "tie").drop("tie")
+
+
+def _paired(rows: DataFrame, draws: DataFrame, repeated: Stored) -> DataFrame:
+    """Each of the ``rows`` with one of the ``draws`` of its ``key``, of which there are just as many.
+
+    The rows and the draws of the ``repeated`` keys are each lined up by key, and then meet by their place in that line.
+    """
+    if not repeated.count:
+        return rows.join(draws, "key")
+    sides = "left_anti", "left_semi"
+    single, several = (repeated.join_to(rows, ["key"], how, spread_rows("doc_id")) for how in sides)
+    own, shared = (repeated.join_to(draws, ["key"], how, ["turn"]) for how in sides)
+    # Rows of one key may differ in further columns. Their digest keeps the order from depending on the files.
+    lined_up = _lined_up(several.withColumn("digest", F.xxhash64(F.to_json("row"))), "key", "digest").drop("digest")
+    met = lined_up.join(numbered(shared, "key", "turn").drop("key"), "place").drop("place")
+    return single.join(own, "key").unionByName(met)
 
 
 def _source_label() -> Column:

@@ -32,7 +32,12 @@ class Stored:
         return self._measures.n_bytes <= MAX_BROADCAST_BYTES
 
     def join_to(
-        self, rows: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str], columns: Sequence[str] = ("*",)
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str,
+        spread_by: Sequence[Column | str],
+        columns: Sequence[str] = ("*",),
     ) -> DataFrame:
         """Join ``rows`` with these ``columns`` of the table: by broadcast if it measures small, else salted."""
         table = self.rows.selectExpr(*columns)

@@ -4,6 +4,7 @@ from math import ceil, floor
 
 import pytest
 
+from rentlake.llm import staging
 from rentlake.llm.jobs import cyclic_weights
 from rentlake.llm.mixing import mix_sources, plan_mix
 from tests.llm.corpus import assert_clashing_columns_survive, prose, table, with_clashing_columns
@@ -54,7 +55,7 @@ def test_targets_are_capped_and_reshared_and_each_source_comes_within_a_document
     for row in plan:
         expected = row.target / max(1, row.source_size)
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
-        assert floor(expected) <= row.copies <= ceil(expected) and abs(taken[row.source] - row.target) <= 180
+        assert floor(expected) <= row.copies <= ceil(expected) and abs(taken[row.source] - row.target) <= 90
     assert_clashing_columns_survive(plan)
 
 
@@ -65,6 +66,16 @@ def test_the_mix_has_the_planned_copies_whatever_the_order_of_rows(documents, we
     assert rows_of(mix_sources(documents, weights, seed=1)) != rows_of(mixed)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_a_source_of_one_much_repeated_row_meets_its_target(spark, monkeypatch, weights, broadcast_bytes):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = [(1, "a b c", "hot")] * 6000 + [(None, "d e", None)] * 8 + [(number, "f", None) for number in range(2, 86)]
+    planned = plan_mix(table(spark, rows, SCHEMA).selectExpr("*", "map(1, 2) AS tags"), weights, budget=0.5).collect()
+    assert Counter(tuple(row[:3]) for row in planned) == Counter(rows)
+    for source, target in {"hot": 8850, None: 200}.items():
+        assert abs(sum(row.size * row.copies for row in planned if row.source == source) - target) <= 3
+
+
 def test_a_budget_beyond_all_limits_takes_every_weighted_source_to_its_limit(documents, weights):
     full = plan_mix(documents, weights, budget=10, max_repeats=3).where("size > 0")
     assert set(rows_of(full, "source", "copies")) == {
