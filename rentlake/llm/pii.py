@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.llm.columns import packed, row_key, unpacked
-from rentlake.llm.pii_patterns import MENTION_CLOSING, MENTION_OPENING, PERSON, SHAPES, SURNAME_ENDINGS, TITLES
+from rentlake.llm.pii_patterns import KEPT_WORD, MENTION_CLOSING, MENTION_OPENING, PERSON, SHAPES, SURNAME_ENDINGS
 from rentlake.llm.staging import Stored
 from rentlake.llm.surrogates import assign_surrogates, characters, given_name_surrogates
 from rentlake.operators.lineage import materialize
@@ -17,8 +17,9 @@ _PUNCTUATION = "[^A-Za-z0-9]"
 def replace_personal_data(documents: DataFrame, secret: str | None = None) -> DataFrame:
     """``documents`` with surrogates in their ``text``, the number ``n_replaced`` of mentions, and their ``kinds``.
 
-    It finds e-mail and IP addresses, phone, card, account and social security numbers, passwords and access keys, and
-    people who are named with a title or a common given name. Their names are then found alone in that document too.
+    It finds e-mail, IP, MAC and street addresses, phone, card, account and social security numbers, passwords, access
+    keys and tokens, and people who are named with a title or a common given name. Each word of such a name is replaced,
+    but for initials and particles, and is then found alone in that document too.
 
     A surrogate keeps the format, script and case of what it replaces, a name also its gender, and check digits are
     valid. Throughout the corpus one value has one surrogate, however it is punctuated or capitalised, and two values
@@ -37,7 +38,7 @@ def replace_personal_data(documents: DataFrame, secret: str | None = None) -> Da
     given_names = given_name_surrogates(secret)
     parts = materialize(_parts(found, list(given_names)))
 
-    surrogates = assign_surrogates(parts.where(~F.col("kind").isin("title", "given name")), secret)
+    surrogates = assign_surrogates(parts.where(~F.col("kind").isin("kept word", "given name")), secret)
     matched = surrogates.join_to(parts, ["kind", "value"], "left", ["key", "mention_no"])
     of_given_name = F.str_to_map(F.lit(",".join(f"{name}:{other}" for name, other in given_names.items())))
     matched = matched.withColumn("surrogate", F.coalesce("surrogate", of_given_name[F.col("value")], "value"))
@@ -64,8 +65,8 @@ def _detect(texts: DataFrame) -> DataFrame:
     # A generator keeps Spark from running the search once more for each expression that uses its result.
     searched = texts.withColumn("mentions", F.explode(F.array(first_pass))).where("size(mentions) > 0")
     people = F.filter("mentions", lambda mention: mention.rlike(f"^{PERSON}$"))
-    words = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, r"\.? "))))
-    longest_first = F.sort_array(F.array_except(words, F.lit(TITLES)), asc=False)
+    words = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
+    longest_first = F.sort_array(F.filter(words, lambda word: ~word.rlike(KEPT_WORD)), asc=False)
     named = searched.withColumn("names", F.array_join(F.array_prepend(longest_first, ""), "|"))
     second_pass = F.regexp_extract_all("text", _pattern(F.col("names")), 0)
     mentions = F.when(F.col("names") == "", F.col("mentions")).otherwise(second_pass)
@@ -83,8 +84,7 @@ def _parts(found: DataFrame, given_names: list[str]) -> DataFrame:
         return F.struct(kind.alias("kind"), before.alias("before"), written.alias("written"), after.alias("after"))
 
     def name_part(word: Column, position: Column) -> Column:
-        is_title = F.rtrim(word, F.lit(".")).isin(TITLES)
-        kind = F.when(is_title, "title").when(F.lower(word).isin(given_names), "given name")
+        kind = F.when(word.rlike(KEPT_WORD), "kept word").when(F.lower(word).isin(given_names), "given name")
         stem = F.regexp_replace(word, f"(?<=..)(?:{'|'.join(SURNAME_ENDINGS)})$", "")
         written = F.when(kind.isNull(), stem).otherwise(word)
         space = F.when(position > 0, " ").otherwise("")
@@ -126,7 +126,7 @@ def _edits(parts: DataFrame) -> DataFrame:
     """For each text the ``replacements`` of its mentions in order. No mention holds a line feed, so one parts them."""
     opening = F.when(F.col("part_no") == 0, "\n").otherwise("")
     piece = F.struct("mention_no", "part_no", F.concat(opening, "before", _as_written(), "after").alias("text"))
-    kind = F.when(F.col("kind").isin("title", "given name", "surname"), "person").otherwise(F.col("kind"))
+    kind = F.when(F.col("kind").isin("kept word", "given name", "surname"), "person").otherwise(F.col("kind"))
     joined = F.array_join(F.sort_array(F.collect_list(piece)).text, "")
     replacements = F.split(F.substr(joined, F.lit(2)), "\n").alias("replacements")
     return parts.groupBy("key", "names").agg(replacements, F.sort_array(F.collect_set(kind)).alias("kinds"))

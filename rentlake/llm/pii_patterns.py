@@ -17,6 +17,8 @@ GIVEN_NAMES = {
 }
 # Forms of address. They announce a name and are kept.
 TITLES = "Dr Frau Herr Miss Mme Mr Mrs Ms Prof Sr Sra г-жа г-н".split()
+# Small words that lead up to a surname. They are kept, like initials.
+PARTICLES = "al bin da de del della den der di dos du la le van von".split()
 # Endings that show the gender of a surname. They are kept, and the stem before them is replaced.
 SURNAME_ENDINGS = "ova eva ov ev ska ski ова ева ина ов ев ин ская ский ου ος ης".split()
 
@@ -28,6 +30,10 @@ ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрстфхш",
     "[αεηιουωάέήίόύώ]": "αεηιοω",
     r"\p{IsGreek}": "βγδζθκλμνπρτφχ",
+    "[աեէըիոօ]": "աեիո",
+    r"\p{IsArmenian}": "բգդզթլկհմնպսվտր",
+    "[აეიოუ]": "აეიოუ",
+    r"\p{IsGeorgian}": "ბგდვზთკლმნპრსტ",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
 
@@ -37,6 +43,11 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"\p{Lu}(?:\p{Ll}{0,3}['’]?\p{Lu})?\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 _SECRET_LABEL = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']? ?"""
 _SECRET = r"[\w+/.@#$%&*!-]{5,255}[A-Za-z0-9]"
+_HEXTET = r"\p{XDigit}{1,4}"
+_STREET = rf"{_NAME}(?: {_NAME}){{0,2}}"
+_OF = "(?:(?:de la|de|del|des|du) )?"
+# The first digits of a longer number, such as a phone's, are no house number.
+_HOUSE_NUMBER = r"\d{1,3}+(?![.-]\d| \d{3}\b)"
 
 
 class Shape(NamedTuple):
@@ -56,14 +67,24 @@ SHAPES = (
         r"\.\p{LC}{2,24}",
     ),
     Shape("secret", rf"""{_SECRET_LABEL}(?:= ?|: ?(?=\S{{0,40}}\d))["']?""", _SECRET),
-    Shape("secret", "AKIA|ASIA|gh[pousr]_|sk-", "[A-Za-z0-9]{16,255}"),
+    Shape("secret", "AKIA|ASIA|gh[pousr]_|hf_|sk-|[rs]k_(?:live|test)_", "[A-Za-z0-9]{16,255}"),
+    Shape("secret", "AIza|github_pat_|glpat-|xox[abprs]-", r"[\w-]{15,255}[A-Za-z0-9]"),
+    Shape("secret", r"Bearer (?=\S{0,255}\d)(?:eyJ)?", r"[\w+/.~-]{15,4096}[A-Za-z0-9]"),
+    Shape("secret", "eyJ", r"(?:[\w-]{8,2048}+\.){2}[\w-]{7,1024}[A-Za-z0-9]"),
     Shape("iban", "", r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d[A-Z0-9]{3}){2,6}(?: ?\d{1,3})?"),
     Shape("card", r"(?<!\d\.)", r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
     Shape("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     Shape("ipv4", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}", r"(?!\.\d)"),
-    Shape("ipv6", "", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}"),
+    Shape("ipv6", "", rf"{_HEXTET}+(?::{_HEXTET}){{7}}"),
+    # A shortened address must start like a global or a local one, or names in program code would pass for it.
+    Shape("ipv6", "(?=[23]|(?i:fd|fe80))", rf"\p{{XDigit}}{{4}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"),
+    Shape("mac", "", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"),
     Shape("phone", r"(?:\+\d{1,3}[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Shape("phone", r"\+(?:[17]|\d{2,3}(?=[ .(-])|\d\d)[ .-]?", r"\(?\d(?:[ .()-]{0,2}\d){6,11}"),
+    Shape("street", "", rf"\d{{1,5}} {_STREET}", " (?:Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St)"),
+    Shape("street", f"(?:Avenida|Avinguda|Calle|Carrer|Paseo|Passeig) {_OF}", f"{_STREET},? {_HOUSE_NUMBER}"),
+    Shape("street", rf"\d{{1,4}},? (?:avenue|boulevard|rue) {_OF}", _STREET),
+    Shape("street", "", r"\p{Lu}\p{Ll}{2,30}", f"(?:allee|gasse|platz|strasse|straße|weg) {_HOUSE_NUMBER}"),
 )
 
 
@@ -72,9 +93,16 @@ def _any_of(words: list[str]) -> str:
 
 
 _GIVEN = _any_of([name.capitalize() for names in GIVEN_NAMES.values() for name in names.split()])
+_SHAPED = _any_of([f"(?:{before})(?:{value})(?:{after})" for _, before, value, after in SHAPES])
+_TITLE = rf"{_any_of(TITLES)}\.?"
+_LINK = _any_of([r"\p{Lu}\.", *PARTICLES])
 # The look-aheads spare ordinary words the long lists of alternatives.
-_TITLED, _UNTITLED = rf"{_any_of(TITLES)}\.? (?:{_GIVEN} ){{0,2}}", rf"(?=\p{{L}}++ \p{{Lu}})(?:{_GIVEN} ){{1,2}}"
-PERSON = rf"(?=[\p{{Lu}}г])(?:{_TITLED}|{_UNTITLED}){_NAME}"
+_TITLED, _UNTITLED = rf"(?:{_TITLE} ){{1,3}}", rf"(?=\p{{L}}++ (?:\p{{Lu}}|{_LINK} )){_GIVEN} "
+# A name ends where another person, or a mention of another kind, begins.
+_FURTHER_NAME = rf" (?:{_LINK} ){{0,2}}(?=\p{{Lu}})(?!{_TITLE} |{_SHAPED}){_NAME}"
+PERSON = rf"(?=[\p{{Lu}}г])(?:{_TITLED}|{_UNTITLED})(?:{_LINK} ){{0,3}}{_NAME}(?:{_FURTHER_NAME}){{0,4}}"
+# The words of a person's mention that are not replaced.
+KEPT_WORD = rf"^(?:{_TITLE}|{_LINK})$"
 # A mention of any kind. It is left open, so that the names known in a document can be added as further alternatives.
-MENTION_OPENING = rf"(?<![{_ALNUM}])(?:" + "|".join([*(f"(?:{a})(?:{b})(?:{c})" for _, a, b, c in SHAPES), PERSON])
+MENTION_OPENING = rf"(?<![{_ALNUM}])(?:{_SHAPED}|{PERSON}"
 MENTION_CLOSING = rf")(?![{_ALNUM}])"

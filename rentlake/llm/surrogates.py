@@ -66,13 +66,14 @@ def _draw(position: Column, choices: Column | int) -> Column:
 def _draft(widening: int) -> Column:
     """Each letter or digit is replaced by one of its class, case and script. Everything else stays in its place."""
     kind, value = F.col("kind"), F.col("value")
-    is_hexadecimal = kind.isin("secret", "ipv6") & value.rlike(r"^[\p{XDigit}:]+$")
+    is_hexadecimal = kind.isin("secret", "ipv6", "mac") & value.rlike(r"^[\p{XDigit}:]+$")
     # A card's first digit names its network, and an account's first two letters its country.
     fixed = F.when(kind == "card", 1).when(kind == "iban", 2).otherwise(0)
 
     def replaced(character: Column, position: Column) -> Column:
         lower = F.lower(character)
-        pool = F.when(position < fixed, lower).when((kind == "phone") & (position == 0), "23456789")
+        leads_number = kind.isin("phone", "street") & (position == 0) & lower.between("0", "9")
+        pool = F.when(position < fixed, lower).when(leads_number, "23456789")
         pool = pool.when(is_hexadecimal & lower.between("a", "f"), "abcdef")
         for members, stand_ins in ALPHABETS.items():
             pool = pool.when(lower.rlike(members), stand_ins)
