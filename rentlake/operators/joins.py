@@ -56,7 +56,7 @@ def salted_join(
     other: DataFrame,
     on: Sequence[str],
     how: str,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """An inner, left, left semi or left anti join in which the ``rows`` of a hot key are shared among many tasks.
@@ -88,5 +88,5 @@ def join_dimension(
     return salted_join(rows, dimension, on, how, spread_by)
 
 
-def _salt(columns: Sequence[str]) -> Column:
+def _salt(columns: Sequence[Column | str]) -> Column:
     return F.pmod(F.hash(*columns), F.lit(SALTS))
