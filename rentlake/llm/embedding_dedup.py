@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.llm.arrays import cut_lists, groups, offsets_of, unite
-from rentlake.llm.columns import packed, unpacked, with_computed
+from rentlake.llm.columns import packed, spread_rows, unpacked, with_computed
 from rentlake.llm.duplicates import seniority, seniors_of_groups
 from rentlake.llm.projection_forest import Tree, grow_forest
 from rentlake.llm.tiles import chunked, compare_tiles
@@ -64,7 +64,7 @@ def embedding_groups(
     partners = links.groupBy("key").agg(F.sum("n_links").alias("partners"))
     facts = distinct.drop("embedding").join(partners, "key", "left")
     facts = facts.join(seniors_of_groups(distinct, links), "key", "left")
-    rows = salted_join(packed(embeddings, key), facts, ["key"], "left", ["row.vec_id"])
+    rows = salted_join(packed(embeddings, key), facts, ["key"], "left", spread_rows("vec_id"))
     component_id = F.coalesce("group_senior.id", "senior.id", "row.vec_id")
     n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")
     kept = F.coalesce(F.col("row.vec_id") == component_id, F.lit(False))

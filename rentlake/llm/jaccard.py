@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.llm.arrays import unite
-from rentlake.llm.columns import packed, unpacked
+from rentlake.llm.columns import packed, spread_rows, unpacked
 from rentlake.llm.duplicates import seniority, seniors_of_groups, smallest_reachable
 from rentlake.llm.shingles import shingle_sets, similar_sets
 from rentlake.llm.staging import Stored
@@ -49,7 +49,7 @@ def near_duplicate_groups(
     """
     contents, counts = _RegionJoin(width, Fraction(str(threshold)), task_size).contents(documents)
     hot = hot_among(counts, ["key"], min_rows=task_size)
-    rows = salted_join(packed(documents, _text_key()), contents, ["key"], "inner", ["row.doc_id"], hot)
+    rows = salted_join(packed(documents, _text_key()), contents, ["key"], "inner", spread_rows("doc_id"), hot)
     component_id = F.when(F.col("size") > 0, F.col("senior.id")).otherwise(F.col("row.doc_id"))
     return unpacked(rows, {"n_shingles": F.col("size"), "component_id": component_id})
 
@@ -60,7 +60,7 @@ def drop_near_duplicates(
     """Exactly one row of each group of :func:`near_duplicate_groups`, unchanged: one with the smallest ``doc_id``."""
     contents, _ = _RegionJoin(width, Fraction(str(threshold)), task_size).contents(documents)
     contested = Stored(contents.where("size > 0 AND has_company").select("key", "senior"))
-    rows = contested.join_to(packed(documents, _text_key()), ["key"], "left", ["row.doc_id"])
+    rows = contested.join_to(packed(documents, _text_key()), ["key"], "left", spread_rows("doc_id"))
     seniors = rows.where("key = senior.key AND row.doc_id <=> senior.id").dropDuplicates(["key"])
     return unpacked(rows.where("senior IS NULL").unionByName(seniors), {})
 

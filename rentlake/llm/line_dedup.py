@@ -8,7 +8,7 @@ the others, which overlap along a longer repeat, merge into maximal runs that ar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.llm.columns import packed, row_key, unpacked
+from rentlake.llm.columns import packed, row_key, spread_rows, unpacked
 from rentlake.llm.duplicates import seniority
 from rentlake.llm.staging import Stored
 from rentlake.llm.suffix_array import SuffixArray
@@ -40,7 +40,7 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int = 2, min_line_chars
     doomed = F.array_distinct(F.flatten(F.collect_list(F.sequence("line_no", "last_line_no"))))
     edits = Stored(copies.groupBy("key").agg(doomed.alias("doomed")))
 
-    rows = edits.join_to(packed(documents, key), ["key"], "left", ["row.doc_id"])
+    rows = edits.join_to(packed(documents, key), ["key"], "left", spread_rows("doc_id"))
     rows = rows.withColumn("lines", F.when(F.isnotnull("doomed"), F.split("row.text", "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "doomed")
     text = F.coalesce(F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n"), "row.text")

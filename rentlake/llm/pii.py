@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlake.llm.columns import packed, row_key, unpacked
+from rentlake.llm.columns import packed, row_key, spread_rows, unpacked
 from rentlake.llm.pii_patterns import KEPT_WORD, MENTION_CLOSING, MENTION_OPENING, PERSON, SHAPES, SURNAME_ENDINGS
 from rentlake.llm.staging import Stored
 from rentlake.llm.surrogates import assign_surrogates, characters, given_name_surrogates
@@ -44,7 +44,7 @@ def replace_personal_data(documents: DataFrame, secret: str | None = None) -> Da
     matched = matched.withColumn("surrogate", F.coalesce("surrogate", of_given_name[F.col("value")], "value"))
     edits = Stored(_edits(matched))
 
-    rows = edits.join_to(packed(documents, key), ["key"], "left", ["row.doc_id"])
+    rows = edits.join_to(packed(documents, key), ["key"], "left", spread_rows("doc_id"))
     between = F.split("row.text", _pattern(F.col("names")))
     spliced = F.array_join(F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new)), "")
     results = {

@@ -1,13 +1,14 @@
 """The Jaccard join, held against comparing every pair of made-up texts."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
-from rentlake.llm import jaccard
+from rentlake.llm import jaccard, staging
 from rentlake.llm.duplicates import smallest_reachable
 from rentlake.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_texts
 from rentlake.llm.voronoi import Marking, admitted, placements
@@ -21,7 +22,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import rows_of
+from tests.support import recording_plans, rows_of, settings
 
 
 def shingles(text, width):
@@ -113,7 +114,21 @@ def test_the_join_gives_each_pair_of_different_texts_once_with_its_similarity(sp
     assert rows_of(found) == [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_a_much_repeated_row_is_shared_among_tasks_and_no_text_is_shuffled_back(spark):
+    documents = table(spark, [(None, "the same again")] * 900 + [(7, "The same again"), (8, "another")])
+    found = near_duplicate_groups(documents, task_size=100).select("doc_id", "component_id")
+    as_on_a_cluster = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, as_on_a_cluster | {"spark.sql.shuffle.partitions": "32"}), recording_plans(spark) as plans:
+        placed = found.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter(row[:2] for row in placed) == {(None, 7): 900, (7, 7): 1, (8, 8): 1}
+    assert len({row.task for row in placed if row.doc_id is None}) > 1
+    shuffled = re.findall(r"\) Exchange\nInput[^\n]*", "".join(plans))
+    assert shuffled and not re.search(r"\b(text|row)#", "".join(shuffled))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", broadcast_bytes)
     text = prose(random.Random(4), 100)
     kept = [(None, "no id"), (1, None), (2, None), (3, text), (6, "twice"), (7, "alone"), (7, "same id")]
     gone = [(None, text), (None, "no id"), (4, text), (5, f"{text} more"), (6, "twice"), (3, text)]
