@@ -6,6 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators.fuzzy import NameLookup
+from rentlake.operators.lineage import materialize
 from rentlake.operators.stacking import stack_by_name
 from rentlake.schemas import with_listing_fields
 from rentlake.session import side_by_side
@@ -76,6 +77,10 @@ class Inputs:
         """Each property's most recent sighting."""
         return latest_sighting(self.sightings())
 
+    def stored_current_listings(self, *columns: str) -> DataFrame:
+        """These ``columns`` of the current listings, computed once for a job that reads them several times."""
+        return materialize(self.current_listings().select(*columns))
+
     def in_city(self, feed_rows: DataFrame) -> DataFrame:
         """Those ``feed_rows`` that lie in a known neighbourhood of the city, with its ``neighborhood_id``."""
         return places.in_city(feed_rows, self.neighborhoods, seen_in=self.feed)

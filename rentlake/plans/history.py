@@ -13,6 +13,7 @@ from rentlake.functions.numbers import finite, is_finite
 from rentlake.inputs import Inputs
 from rentlake.operators.components import connected_components, links_by_shared_value
 from rentlake.operators.lineage import materialize
+from rentlake.steps.places import in_city
 from rentlake.steps.sightings import RECENCY, daily_prices, with_day
 from rentlake.steps.snapshots import with_arrival
 
@@ -97,24 +98,9 @@ def snapshot_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_on_market(spark: SparkSession, data_dir: str, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """Each property's spells on the market. A spell ends when it goes unseen for more than ``max_gap_days``."""
-    inputs, by_day = Inputs(spark, data_dir), Window.partitionBy("_id").orderBy("date")
-    days = inputs.sightings().selectExpr("property_code AS _id", "date").distinct()
-    gaps = days.withColumn("gap", F.datediff("date", F.lag("date").over(by_day)))
-    spells = (
-        gaps.withColumn("spell", F.count_if(F.col("gap") > max_gap_days).over(by_day))
-        .groupBy("_id", "spell")
-        .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count("*").alias("days_seen"))
-    )
+    inputs = Inputs(spark, data_dir)
     folders = inputs.feed.dropna(subset="property_code").select("folder").distinct()
-    final_day = with_day(folders).agg(F.max("date")).scalar()
-    return spells.select(
-        "_id",
-        "first_day",
-        "last_day",
-        (F.datediff("last_day", "first_day") + 1).alias("days_listed"),
-        "days_seen",
-        (F.datediff(final_day, "last_day") <= max_gap_days).alias("still_open"),
-    )
+    return _spells(inputs.sightings(), with_day(folders), max_gap_days)
 
 
 def listing_survival(spark: SparkSession, data_dir: str, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
@@ -124,8 +110,11 @@ def listing_survival(spark: SparkSession, data_dir: str, max_gap_days: int = MAX
     Kaplan-Meier estimate, in which an open spell is ``at_risk`` for as long as it has lasted but never ``ended``.
     A spell belongs to its property's current neighbourhood.
     """
-    homes = Inputs(spark, data_dir).city_listings().selectExpr("property_code AS _id", "neighborhood_id")
-    spells = time_on_market(spark, data_dir, max_gap_days).join(homes, "_id")
+    inputs = Inputs(spark, data_dir)
+    current = inputs.stored_current_listings("property_code", "date", "municipality", "neighborhood")
+    placed = in_city(current, inputs.neighborhoods, seen_in=current)
+    homes = placed.selectExpr("property_code AS _id", "neighborhood_id")
+    spells = _spells(inputs.sightings(), current, max_gap_days).join(homes, "_id")
     lengths = spells.groupBy("neighborhood_id", "days_listed").agg(
         F.count("*").alias("spells"), F.count_if(~F.col("still_open")).alias("ended")
     )
@@ -149,3 +138,24 @@ def link_relisted_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     group = F.min("node").alias("group_code"), F.count("*").alias("group_size")
     members = connected_components(adverts.select("node").distinct(), links, *group)
     return members.selectExpr("node AS property_code", "group_code", "group_size")
+
+
+def _spells(sightings: DataFrame, calendar: DataFrame, max_gap_days: int) -> DataFrame:
+    """The spells of the ``sightings``. Whether one is still open is judged on the last ``date`` in ``calendar``."""
+    by_day = Window.partitionBy("_id").orderBy("date")
+    days = sightings.selectExpr("property_code AS _id", "date").distinct()
+    gaps = days.withColumn("gap", F.datediff("date", F.lag("date").over(by_day)))
+    spells = (
+        gaps.withColumn("spell", F.count_if(F.col("gap") > max_gap_days).over(by_day))
+        .groupBy("_id", "spell")
+        .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count("*").alias("days_seen"))
+    )
+    final_day = calendar.agg(F.max("date")).scalar()
+    return spells.select(
+        "_id",
+        "first_day",
+        "last_day",
+        (F.datediff("last_day", "first_day") + 1).alias("days_listed"),
+        "days_seen",
+        (F.datediff(final_day, "last_day") <= max_gap_days).alias("still_open"),
+    )

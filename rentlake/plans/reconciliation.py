@@ -48,8 +48,8 @@ def reconcile_listings(spark: SparkSession, data_dir: str, zones: Zones | None =
 def reconcile_listings_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property with the one district and the one neighbourhood whose names are closest to the advertised ones."""
     inputs = Inputs(spark, data_dir)
-    listings = inputs.current_listings()
-    return reconciled_listings(listings, inputs.districts, inputs.neighborhoods, "best", inputs.feed).selectExpr(
+    listings = inputs.stored_current_listings("property_code", "row_id", "district", "neighborhood")
+    return reconciled_listings(listings, inputs.districts, inputs.neighborhoods, "best", listings).selectExpr(
         "property_code AS _id", "row_id", "district_id", "district_distance", "neighborhood_id", "neighborhood_distance"
     )
 
@@ -61,9 +61,9 @@ def reconcile_listings_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     folded = NameLookup(inputs.read("income_lookup_neighborhood"), "_id", fold_name("neighborhood_name"), fold_name)
-    listings = inputs.current_listings()
+    listings = current = inputs.stored_current_listings("property_code", "neighborhood")
     for prefix, lookup in {"neighborhood": folded, "default": inputs.neighborhoods}.items():
-        listings = lookup.match(listings, "neighborhood", MAX_DISTANCE, prefix, seen_in=inputs.feed)
+        listings = lookup.match(listings, "neighborhood", MAX_DISTANCE, prefix, seen_in=current)
     return listings.selectExpr(
         "property_code AS _id", "neighborhood_id", "neighborhood_distance AS distance", "default_id"
     )
@@ -91,8 +91,9 @@ def locate_unmatched_listings(
     far to trust the suggestion. All three are null for a listing that is not on the map or has no matched neighbour.
     """
     inputs = Inputs(spark, data_dir)
-    city = inputs.current_listings().where(F.col("municipality") == CITY)
-    placed = with_map_cell(with_neighborhood(city, inputs.neighborhoods, inputs.feed), cells_per_degree)
+    current = inputs.stored_current_listings("property_code", "municipality", "neighborhood", "latitude", "longitude")
+    city = current.where(F.col("municipality") == CITY)
+    placed = with_map_cell(with_neighborhood(city, inputs.neighborhoods, seen_in=city), cells_per_degree)
     listings = materialize(placed.selectExpr("property_code AS _id", "neighborhood", "neighborhood_id", *CELL))
 
     ballot = [*CELL, "neighborhood_id"]

@@ -154,6 +154,21 @@ def test_reconciling_the_listings_reads_the_feed_twice_and_its_wide_rows_once(sp
     assert ["thumbnail" in scan for scan in scans] == [False, True]
 
 
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [
+        (reconciliation.reconcile_listings_best, 1),
+        (reconciliation.reconcile_listings_folded, 1),
+        (reconciliation.locate_unmatched_listings, 1),
+        (history.listing_survival, 2),
+    ],
+)
+def test_spellings_are_counted_in_the_current_listings_not_in_all_history(spark, sample_data, job, passes):
+    with recording_plans(spark) as plans:
+        job(spark, sample_data).collect()
+    assert sum("listing_rows" in scan for scan in scans_with(plans)) == passes
+
+
 @pytest.mark.parametrize(("years", "is_broadcast"), [(10, True), (10_000, False)])
 def test_only_short_series_are_broadcast(spark, tmp_path, as_on_a_cluster, plan_of, years, is_broadcast):
     income = [{"_id": 1, "neigh_name": "Ribera", "info": [{"year": year, "rfd": 90.0} for year in range(years)]}]
