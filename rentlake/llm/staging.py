@@ -1,14 +1,17 @@
 """Intermediate tables in the shared folder: joining them by their measured size, and numbering their rows."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from rentlake.operators.joins import salted_join
 from rentlake.operators.lineage import materialize
+from rentlake.session import scratch_scope
+from rentlake.sources.tables import Manifests
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 # What a row takes in the hash table of a join, beside its values.
@@ -51,6 +54,24 @@ class Stored:
         return self.rows.agg(F.count("*").alias("n_rows"), F.zeroifnull(F.sum(row_bytes)).alias("n_bytes")).first()
 
 
+def stored_once(spark: SparkSession, folder: str, source: str, compute: Callable[[], DataFrame]) -> str:
+    """The path of a Parquet table in ``folder`` with what ``compute`` makes of the table at ``source``.
+
+    If an earlier run has completed it, nothing is computed; if that run read another source, this one is refused. Each
+    attempt writes a sub-folder of its own, and its intermediate tables go as soon as it ends.
+    """
+    manifests = Manifests(spark, folder)
+    if not manifests.current():
+        attempt = f"rows-{uuid.uuid4().hex}"
+        with scratch_scope(spark):
+            compute().write.parquet(f"{folder}/{attempt}")
+        manifests.publish({}, rows=attempt, source=source)
+    manifest = manifests.current()
+    if manifest["source"] != source:
+        raise ValueError(f"{folder} holds the result for {manifest['source']}, not for {source}.")
+    return f"{folder}/{manifest['rows']}"
+
+
 def ascending_ids(rows: DataFrame, name: str, *order: str) -> DataFrame:
     """``rows`` with a number ``name`` that rises in the given ``order``, with gaps. Storing them fixes the numbers."""
     return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
