@@ -5,6 +5,10 @@ the last return the columns that they were given, further ones included. Any col
 gives an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,8 @@ from rentlake.llm.language import keep_identified, train_language_model
 from rentlake.llm.line_dedup import drop_repeated_lines
 from rentlake.llm.mixing import mix_sources
 from rentlake.llm.pieces import encode_pieces
-from rentlake.operators.lineage import materialize
+from rentlake.llm.staging import stored_once
+from rentlake.session import build_session, new_shared_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +74,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written as Parquet and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table. Each result is written as Parquet and read again by the next.
+
+    The results stay in ``folder``, and a run that is started again with it goes on after the last completed stage. So
+    take a new one when the documents have changed. Without a folder, they last as long as the application.
+    """
+    return spark.read.parquet(write_stages(spark, sf_dir, folder or new_shared_path(spark, "pipeline")))
+
+
+def write_stages(spark: SparkSession, sf_dir: str, folder: str) -> str:
+    """Complete the stages in ``folder``, and return the path of the last one's result."""
+    path = f"{sf_dir.rstrip('/')}/documents.parquet"
+    for name, stage in STAGES:
+        compute = partial(stage, spark, spark.read.parquet(path), sf_dir)
+        path = stored_once(spark, f"{folder.rstrip('/')}/{name}", path, compute)
+    return path
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids, and print where these lie.")
+    parser.add_argument("source", help="the folder of the corpus tables")
+    parser.add_argument("folder", help="where the stages' results are kept; name it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    print(write_stages(build_session(), options.source, options.folder))
+
+
+if __name__ == "__main__":
+    main()
