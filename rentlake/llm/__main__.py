@@ -3,21 +3,48 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from pathlib import Path
 
 from rentlake.llm.jobs import JOBS
 from rentlake.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    settings = vars(_parser().parse_args(arguments))
+    job, source, output = (settings.pop(name) for name in ("job", "source", "output"))
+    job(build_session(), source, **settings).write.parquet(output)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m rentlake.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
-        command = commands.add_parser(job.__name__, help=inspect.getdoc(job).splitlines()[0])
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(job.__name__, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("source", help="the folder of the corpus tables")
         command.add_argument("output", help="a new folder for the result")
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.default is not parameter.empty:
+                _add_option(command, parameter.name, parameter.default)
         command.set_defaults(job=job)
-    options = parser.parse_args(arguments)
-    options.job(build_session(), options.source).write.parquet(options.output)
+    return parser
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    """A secret is read from a file, since other users of a machine can see a command's arguments."""
+    flag = f"--{name.replace('_', '-')}"
+    if name == "secret":
+        command.add_argument("--secret-file", dest=name, metavar="FILE", type=_read_secret, help="holds the secret")
+    elif default is None:
+        command.add_argument(flag)
+    else:
+        command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+
+
+def _read_secret(path: str) -> str:
+    if not Path(path).is_file() or not (secret := Path(path).read_text("utf-8").strip()):
+        raise argparse.ArgumentTypeError(f"{path} is missing or empty.")
+    return secret
 
 
 if __name__ == "__main__":

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -18,6 +19,7 @@ import corpus_pipeline
 from rentlake.llm import jobs, jobs_sql
 from rentlake.llm.__main__ import main
 from rentlake.llm.pieces import decode_pieces
+from rentlake.llm.token_shards import read_token_shards
 from rentlake.operators.lineage import materialize
 from rentlake.session import side_by_side
 from tests.llm.corpus import prose, table, tokenizer_file, with_clashing_columns
@@ -128,6 +130,47 @@ def test_the_command_line_writes_the_result_of_a_job(spark, data, results, tmp_p
     assert_same_table(spark.read.parquet(f"{tmp_path}/ids").toArrow(), results[jobs.encode_documents])
 
 
+def test_the_command_line_passes_its_options_to_the_job(spark, data, tmp_path):
+    main(["export_tokens", data, f"{tmp_path}/report", "--folder", f"{tmp_path}/tokens", "--end-id", "7"])
+    assert {row.ids[-1] for row in read_token_shards(spark, f"{tmp_path}/tokens", [1, 2]).collect()} == {7}
+
+
+def test_the_command_line_takes_the_secret_from_a_file_and_refuses_an_empty_one(spark, data, tmp_path):
+    command = ["pseudonymize_documents", data, f"{tmp_path}/private", "--secret-file", f"{tmp_path}/secret"]
+    (tmp_path / "secret").write_text("\n")
+    with pytest.raises(SystemExit):
+        main(command)
+    (tmp_path / "secret").write_text("a made-up key\n")
+    main(command)
+    expected = jobs.pseudonymize_documents(spark, data, "a made-up key")
+    assert_same_table(spark.read.parquet(f"{tmp_path}/private").toArrow(), expected.toArrow())
+
+
+def test_a_stopped_pipeline_resumes_and_keeps_no_intermediate_table(spark, data, tmp_path, monkeypatch):
+    intermediates, failures = [], [OSError("A failure made up for the test.")]
+
+    def first(spark, docs, sf_dir):
+        kept = materialize(docs.where("doc_id = 3"))
+        intermediates.append(Path(urlparse(kept.inputFiles()[0]).path))
+        assert intermediates[-1].exists()
+        return kept
+
+    def second(spark, docs, sf_dir):
+        if failures:
+            raise failures.pop()
+        return docs.select("doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(OSError, match="made up"):
+        corpus_pipeline.main([data, f"{tmp_path}/run"])
+    assert rows_of(corpus_pipeline.run(spark, data, f"{tmp_path}/run/")) == [(3,)]
+    assert [path.exists() for path in intermediates] == [False]
+
+    table(spark, [], DOCUMENT).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="holds the result for"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/run")
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     pick = random.Random(1)
     first, second, third, footer = (prose(pick, count) for count in (200, 30, 30, 20))
