@@ -56,7 +56,7 @@ WITH lines AS (
     SELECT doc_id, unnest(generate_series(line_no, next_line_no)) AS line_no, true AS goes
     FROM (FROM filled QUALIFY row_number() OVER (PARTITION BY trimmed, next_line ORDER BY doc_id, line_no) > 1)
     UNION
-    SELECT doc_id, line_no, true FROM filled WHERE length(trimmed) >= 50
+    SELECT doc_id, line_no, true FROM filled
     QUALIFY row_number() OVER (PARTITION BY trimmed ORDER BY doc_id, line_no) > 1
 )
 SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (goes IS NULL), left(min(line), 0)) AS text,

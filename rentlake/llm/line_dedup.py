@@ -18,12 +18,13 @@ from rentlake.operators.lineage import materialize
 _PADDING = " \t\r\v\f"
 
 
-def drop_repeated_lines(documents: DataFrame, min_lines: int = 2, min_line_chars: int | None = 50) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_lines: int = 1, min_line_chars: int | None = 50) -> DataFrame:
     """``documents`` without the later copies in their ``text``, and with the number of ``lines_removed``.
 
     A run of at least ``min_lines`` lines goes if the same run starts earlier: in a document with a smaller ``doc_id``,
-    or further up in its own. A line of at least ``min_line_chars`` characters counts as such a run by itself. So short
-    lines that recur by chance stay, and the first occurrence of every line does.
+    or further up in its own. So by default every later copy of a line goes, however short or rare the line is, and its
+    first occurrence stays. A higher ``min_lines`` spares shorter runs, but for their lines of at least
+    ``min_line_chars`` characters.
 
     Lines end at a line feed. They are compared without the white space around them, by a 63-bit hash. Blank lines are
     passed over, and go only from within a deleted run. What stays is not altered; a text may become empty.
@@ -34,9 +35,11 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int = 2, min_line_chars
     if min_lines < 1:
         raise ValueError("A run has at least one line.")
     key = row_key(documents, "doc_id", "text")
-    stretches = materialize(_stretches(_lines(documents, key), min_lines))
-    entries = stretches.join(SuffixArray(stretches).intervals(min_lines), ["sequence", "position"])
-    copies = _later_copies(entries, min_lines, min_line_chars)
+    # Even where each line goes by itself, it takes runs of two to tell which blank lines lie within a repeat.
+    depth = max(min_lines, 2)
+    stretches = materialize(_stretches(_lines(documents, key), depth))
+    entries = stretches.join(SuffixArray(stretches).intervals(depth), ["sequence", "position"])
+    copies = _later_copies(entries, 1 if min_lines == 1 else min_line_chars)
     doomed = F.array_distinct(F.flatten(F.collect_list(F.sequence("line_no", "last_line_no"))))
     edits = Stored(copies.groupBy("key").agg(doomed.alias("doomed")))
 
@@ -76,13 +79,13 @@ def _stretches(lines: DataFrame, min_lines: int) -> DataFrame:
     return candidates.withColumn("gaps", gaps).withColumns(described).drop("gaps", "rank")
 
 
-def _later_copies(entries: DataFrame, min_lines: int, min_line_chars: int | None) -> DataFrame:
+def _later_copies(entries: DataFrame, min_line_chars: int | None) -> DataFrame:
     """The runs, from ``line_no`` to ``last_line_no``, that are not the earliest of their interval.
 
     At depth 1 an interval is all suffixes that start with the same line, so it is named after that line's id.
     """
     runs = entries.where("last_line_no IS NOT NULL")
-    if min_line_chars is not None and min_lines > 1:
+    if min_line_chars is not None:
         alone = {"interval": F.bitwise_not("symbol"), "last_line_no": F.col("line_no")}
         runs = runs.unionByName(entries.where(F.col("chars") >= min_line_chars).withColumns(alone))
     start = F.struct(seniority("doc_id").alias("document"), "line_no")

@@ -47,7 +47,9 @@ def test_suffixes_are_sorted_and_have_their_common_prefixes(spark):
     assert [intervals[entry.sequence, entry.position] for entry in entries] == list(map(openings.index, openings))
 
 
-@pytest.mark.parametrize(("min_lines", "min_line_chars", "broadcast_bytes"), [(2, 50, 2**20), (3, None, 0)])
+@pytest.mark.parametrize(
+    ("min_lines", "min_line_chars", "broadcast_bytes"), [(1, 50, 2**20), (2, 50, 2**20), (3, None, 0)]
+)
 def test_later_copies_of_maximal_runs_go(spark, monkeypatch, min_lines, min_line_chars, broadcast_bytes):
     monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", broadcast_bytes)
     pick = random.Random(2)
@@ -61,6 +63,14 @@ def test_later_copies_of_maximal_runs_go(spark, monkeypatch, min_lines, min_line
     assert_clashing_columns_survive(cleaned)
 
 
+def test_a_short_line_stays_only_once_whether_many_documents_share_it_or_two(spark):
+    rows = [(number, f"story {number}\nAll rights reserved.\nend {number}") for number in range(30)]
+    expected = [(*rows[0], 0), *((number, f"story {number}\nend {number}", 1) for number in range(1, 30))]
+    rows += [(30, "x\nfirst"), (31, "second\nx")]
+    expected += [(30, "x\nfirst", 0), (31, "second", 1)]
+    assert Counter(rows_of(drop_repeated_lines(table(spark, rows)))) == Counter(expected)
+
+
 def test_repeated_rows_are_one_document_and_rows_without_an_id_come_last(spark):
     long = "\n".join(f"line {number}" for number in range(50_000))
     rows = [(None, "a\nb\nc"), (5, "a\nb"), (5, "a\nb"), (6, "x\na\n\nb"), (6, "x\na\n\nb"), (7, f"{long}\na\nb")]
