@@ -119,7 +119,8 @@ def _as_written() -> Column:
     added = F.substr(surrogate, F.length("value") + 1)
     number = F.concat(F.array_join(F.transform(characters(written), punctuated), ""), added)
     word = F.array_join(F.transform(characters(surrogate), capitalised), "")
-    return F.when(kind.isin(*_NUMBERS), number).otherwise(word)
+    # A secret's surrogate has its capitals already, and looking each one up would take the square of its length.
+    return F.when(kind.isin(*_NUMBERS), number).when(kind == "secret", surrogate).otherwise(word)
 
 
 def _edits(parts: DataFrame) -> DataFrame:

@@ -42,7 +42,10 @@ _ALNUM = r"\p{LC}0-9"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"\p{Lu}(?:\p{Ll}{0,3}['’]?\p{Lu})?\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 _SECRET_LABEL = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']? ?"""
-_SECRET = r"[\w+/.@#$%&*!-]{5,255}[A-Za-z0-9]"
+_SECRET_CHARACTER = r"[\w+/.@#$%&*!-]"
+_SECRET = rf"{_SECRET_CHARACTER}{{5,}}[A-Za-z0-9]"
+# Prose has colons too, so after one a secret needs a digit: close by, or anywhere within it.
+_WITH_DIGIT = rf"""(?=\S{{0,40}}\d|["']?{_SECRET_CHARACTER}*\d)"""
 _HEXTET = r"\p{XDigit}{1,4}"
 _STREET = rf"{_NAME}(?: {_NAME}){{0,2}}"
 _OF = "(?:(?:de la|de|del|des|du) )?"
@@ -66,11 +69,11 @@ SHAPES = (
         rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,63}}+@(?:[{_ALNUM}-]{{1,63}}\.){{0,8}}[{_ALNUM}-]{{1,63}}",
         r"\.\p{LC}{2,24}",
     ),
-    Shape("secret", rf"""{_SECRET_LABEL}(?:= ?|: ?(?=\S{{0,40}}\d))["']?""", _SECRET),
-    Shape("secret", "AKIA|ASIA|gh[pousr]_|hf_|sk-|[rs]k_(?:live|test)_", "[A-Za-z0-9]{16,255}"),
-    Shape("secret", "AIza|github_pat_|glpat-|xox[abprs]-", r"[\w-]{15,255}[A-Za-z0-9]"),
-    Shape("secret", r"Bearer (?=\S{0,255}\d)(?:eyJ)?", r"[\w+/.~-]{15,4096}[A-Za-z0-9]"),
-    Shape("secret", "eyJ", r"(?:[\w-]{8,2048}+\.){2}[\w-]{7,1024}[A-Za-z0-9]"),
+    Shape("secret", rf"""{_SECRET_LABEL}(?:= ?|: ?{_WITH_DIGIT})["']?""", _SECRET),
+    Shape("secret", "AKIA|ASIA|gh[pousr]_|hf_|sk-|[rs]k_(?:live|test)_", "[A-Za-z0-9]{16,}"),
+    Shape("secret", "AIza|github_pat_|glpat-|xox[abprs]-", r"[\w-]{15,}[A-Za-z0-9]"),
+    Shape("secret", r"Bearer (?=\S*\d)(?:eyJ)?", r"[\w+/.~-]{15,}[A-Za-z0-9]"),
+    Shape("secret", "eyJ", r"(?:[\w-]{8,}+\.){2}[\w-]{7,}[A-Za-z0-9]"),
     Shape("iban", "", r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d[A-Z0-9]{3}){2,6}(?: ?\d{1,3})?"),
     Shape("card", r"(?<!\d\.)", r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
     Shape("ssn", "", r"\d{3}-\d{2}-\d{4}"),

@@ -70,11 +70,11 @@ def _draft(widening: int) -> Column:
     # A card's first digit names its network, and an account's first two letters its country.
     fixed = F.when(kind == "card", 1).when(kind == "iban", 2).otherwise(0)
 
-    def replaced(character: Column, position: Column) -> Column:
+    def replaced(character: Column, position: Column, hexadecimal: Column) -> Column:
         lower = F.lower(character)
         leads_number = kind.isin("phone", "street") & (position == 0) & lower.between("0", "9")
         pool = F.when(position < fixed, lower).when(leads_number, "23456789")
-        pool = pool.when(is_hexadecimal & lower.between("a", "f"), "abcdef")
+        pool = pool.when(hexadecimal & lower.between("a", "f"), "abcdef")
         for members, stand_ins in ALPHABETS.items():
             pool = pool.when(lower.rlike(members), stand_ins)
 
@@ -85,7 +85,12 @@ def _draft(widening: int) -> Column:
         return F.transform(F.array(pool.otherwise(character)), chosen)[0]
 
     template = F.concat(value, F.repeat(F.right(value, F.lit(1)), widening))
-    lettered = F.array_join(F.transform(characters(template), replaced), "")
+
+    def spelled(hexadecimal: Column) -> Column:
+        return F.transform(characters(template), lambda character, position: replaced(character, position, hexadecimal))
+
+    # As an argument, the test of the whole value runs once instead of once for each character.
+    lettered = F.array_join(F.transform(F.array(is_hexadecimal), spelled)[0], "")
     return F.when(kind == "ipv4", _address(widening)).otherwise(lettered)
 
 
