@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentlake.llm.columns import with_computed
 from rentlake.llm.embedding_dedup import embedding_groups
 from rentlake.llm.jaccard import near_duplicate_groups
 from rentlake.llm.language import identify_languages, train_language_model
@@ -85,7 +84,7 @@ def export_tokens(
     """
     folder, tokenizer = folder or new_shared_path(spark, "tokens"), _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json")
     write_token_shards(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id)
-    return with_computed(read_token_shards(spark, folder), F.col("ids"), _checksums, "ids_crc32 long").drop("ids")
+    return read_token_shards(spark, folder, compute=_checksums, schema="ids_crc32 long")
 
 
 def label_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ manifest. So a lost executor leaves at most a file that no reader opens.
 
 import os
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import chain, pairwise
 from math import ceil
@@ -22,6 +23,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from rentlake.llm.arrays import SLICE_SIZE, cut_lists, offsets_of, runs, slices
@@ -34,10 +36,12 @@ SHARD_BYTES = 64 * 2**20
 _MIN_SHARD_BYTES = 2**20
 
 _SHARD = "file string, n_documents long, n_tokens long, id_bytes long, min_doc_id long, max_doc_id long"
-_DOCUMENT = "doc_id long, start long, n_tokens long, ids array<int>"
+_PLACE = "doc_id long, start long, n_tokens long"
 # The note of a shard has one such record for each frame.
 _CONTENTS = np.dtype([("doc_id", "<i8"), ("has_no_id", "?"), ("n_tokens", "<u4")])
 
+type _Compute = Callable[[pa.Array], Sequence[pa.Array]]
+
 
 def write_token_shards(
     documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = SHARD_BYTES
@@ -64,20 +68,46 @@ def write_token_shards(
     written = ordered.mapInArrow(partial(_write_shard, folder, definition, end_id, id_bytes), _SHARD)
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     draft = f"draft-{uuid.uuid4().hex}"
-    written.withColumn("start", start).write.parquet(f"{folder}/{draft}")
+    with _arrow_batches_of(spark, 2 * SLICE_SIZE):
+        written.withColumn("start", start).write.parquet(f"{folder}/{draft}")
     Folder(spark, folder).publish(draft, "manifest")
 
 
-def read_token_shards(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
+def read_token_shards(
+    spark: SparkSession,
+    folder: str,
+    doc_ids: Sequence[int] | None = None,
+    compute: _Compute = lambda ids: [ids],
+    schema: str = "ids array<int>",
+) -> DataFrame:
     """Each document's ``doc_id``, ``ids`` and ``n_tokens``, and its ``start``: the number of all ids before it.
 
     Given ``doc_ids``, only the shards that can hold them are opened, and only their frames are decompressed. A frame
     that does not match its checksum fails the read.
+
+    Given ``compute``, the columns of ``schema`` that it derives from a slice of id lists take the place of ``ids``. It
+    runs in the process that reads them, where a UDF on the result would need a second Python worker in every task.
     """
     manifest = spark.read.parquet(f"{folder}/manifest")
     wanted = None if doc_ids is None else np.unique(np.array(doc_ids, np.int64))
     spread = manifest.repartitionByRange(max(1, manifest.count()), "file")
-    return spread.mapInArrow(partial(_read_shards, folder, wanted), _DOCUMENT)
+    result = StructType.fromDDL(f"{_PLACE}, {schema}")
+    return spread.mapInArrow(partial(_read_shards, folder, wanted, compute, result.names), result)
+
+
+@contextmanager
+def _arrow_batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Within this block, rows go to Python about ``size`` bytes at a time. Either side holds a batch several times."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def _shard_folder(folder: str) -> tuple[FileSystem, str]:
@@ -116,16 +146,19 @@ def _write_shard(
     yield pa.record_batch({"file": [name]} | {field: pa.array([value], pa.int64()) for field, value in numbers.items()})
 
 
-def _read_shards(folder: str, wanted: np.ndarray | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_shards(
+    folder: str, wanted: np.ndarray | None, compute: _Compute, names: list[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     file_system, path = _shard_folder(folder)
     for shard in (row for batch in batches for row in batch.to_pylist()):
         lowest, highest = shard["min_doc_id"], shard["max_doc_id"]
         if wanted is None or (lowest is not None and ((lowest <= wanted) & (wanted <= highest)).any()):
             with file_system.open_input_file(f"{path}/{shard['file']}") as source:
-                yield from _read_documents(SeekableReader(source, shard["file"]), shard, wanted)
+                for *place, ids in _read_documents(SeekableReader(source, shard["file"]), shard, wanted):
+                    yield pa.record_batch([*place, *compute(ids)], names)
 
 
-def _read_documents(reader: SeekableReader, shard: dict, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _read_documents(reader: SeekableReader, shard: dict, wanted: np.ndarray | None) -> Iterator[tuple]:
     listed = np.frombuffer(reader.note(), _CONTENTS)
     counts = listed["n_tokens"].astype(np.int64)
     starts, frames = shard["start"] + offsets_of(counts), np.arange(len(listed))
@@ -135,5 +168,4 @@ def _read_documents(reader: SeekableReader, shard: dict, wanted: np.ndarray | No
         chosen = frames[part]
         ids = np.frombuffer(b"".join(map(reader.frame, chosen.tolist())), f"<u{shard['id_bytes']}").astype(np.int32)
         doc_ids = pa.array(listed["doc_id"][chosen], mask=listed["has_no_id"][chosen])
-        columns = [doc_ids, starts[chosen], counts[chosen], cut_lists(ids, offsets_of(counts[chosen]))]
-        yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
+        yield doc_ids, starts[chosen], counts[chosen], cut_lists(ids, offsets_of(counts[chosen]))

@@ -1,7 +1,9 @@
 """Token shards, held against the tokenizers library on made-up texts."""
 
 import random
+import re
 import shutil
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +12,13 @@ import zstandard
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from rentlake.llm import token_shards
 from rentlake.llm.bpe import text_encoder
+from rentlake.llm.jobs import export_tokens
 from rentlake.llm.seekable import SeekableReader
 from rentlake.llm.token_shards import read_token_shards, write_token_shards
 from tests.llm.corpus import ODD_TEXTS, prose, table, tokenizer_file, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 END = 2
 
@@ -91,3 +95,30 @@ def test_wide_ids_and_empty_tables_are_written_and_a_corpus_is_never_overwritten
         assert rows_of(read_token_shards(spark, f"{tmp_path}/{name}")) == [(1, 0, 1, [70_000])] * len(rows)
     with pytest.raises(FileExistsError):
         write_token_shards(table(spark, []), f"{tmp_path}/wide", tokenizer, END)
+
+
+def test_texts_reach_the_encoder_in_small_batches_and_the_session_keeps_its_setting(spark, tmp_path, monkeypatch):
+    write_shard, setting = token_shards._write_shard, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def small(batch):
+        if batch.nbytes > 5 * 2**20:
+            raise MemoryError(f"A batch has {batch.nbytes} bytes.")
+        return batch
+
+    monkeypatch.setattr(token_shards, "_write_shard", lambda *given: write_shard(*given[:-1], map(small, given[-1])))
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 1)
+    documents = spark.range(120).selectExpr("id AS doc_id", "repeat('word ', 20000) AS text")
+    with settings(spark, {setting: "64m"}):
+        write_token_shards(documents, str(tmp_path), tokenizer_file("byte_bpe_50k.json"), END)
+        assert spark.conf.get(setting) == "64m"
+    assert read_token_shards(spark, str(tmp_path)).count() == 120
+
+
+def test_checksums_are_computed_by_the_python_worker_that_reads_the_ids(spark, tmp_path, capsys):
+    texts = ["one text", None, "and another"]
+    table(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    report = export_tokens(spark, str(tmp_path))
+    report.explain()
+    assert re.findall(r"MapIn\w+|\w+EvalPython", capsys.readouterr().out) == ["MapInArrow"]
+    expected = [zlib.crc32(np.array([*ids, END], "<u4")) for ids in ids_of(texts)]
+    assert rows_of(report, "doc_id", "ids_crc32") == list(enumerate(expected))
