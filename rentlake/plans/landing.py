@@ -12,7 +12,7 @@ from rentlake.inputs import LANDED_LISTINGS, Inputs
 from rentlake.operators.keys import without_keys
 from rentlake.schemas import with_listing_fields
 from rentlake.sources.snapshot_tree import data_files, list_snapshot_files, read_snapshot_files
-from rentlake.sources.tables import JSON, Table
+from rentlake.sources.tables import Format, Table
 from rentlake.sources.zones import Zone, Zones, zones_or_new
 from rentlake.steps.snapshots import (
     LISTINGS_PER_DOCUMENT,
@@ -76,17 +76,23 @@ def land_snapshot_rows(rows: DataFrame, files: DataFrame, zone: Zone) -> None:
 
 
 def export_snapshot_documents(
-    spark: SparkSession, data_dir: str, zones: Zones | None = None, per_document: int = LISTINGS_PER_DOCUMENT
+    spark: SparkSession,
+    data_dir: str,
+    zones: Zones | None = None,
+    per_document: int = LISTINGS_PER_DOCUMENT,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Export the snapshots as nested JSON documents, and return control totals per day from what was written.
 
-    A folder is exported if it has exactly one Parquet file, whether or not its name holds a date.
+    A folder is exported if it has exactly one Parquet file, whether or not its name holds a date. Every listing
+    repeats the names of all its fields, so the files are compressed; ``compression="none"`` gives plain text.
     """
     inputs, zone = Inputs(spark, data_dir), zones_or_new(spark, zones).persistent
     inventory = zone.store(FOLDER_REPORT, folder_inventory(inputs.read("snapshot_files"), inputs.feed))
     _warn_of_skipped(inventory.where("parquet_files != 1"), zone)
     documents = nest_snapshots(inputs.feed, inventory, per_document)
-    table = zone.table(SNAPSHOT_DOCUMENTS, JSON).replace(documents)
+    storage = Format("json", {"compression": compression, "zlib.compress.level": "BEST_SPEED"})
+    table = zone.table(SNAPSHOT_DOCUMENTS, storage).replace(documents)
 
     written = table.read(with_listing_fields(documents.schema, ["property_code", "neighborhood", "price"]))
     elements = written.select("_id", F.explode_outer("value").alias("listing"))

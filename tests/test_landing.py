@@ -1,3 +1,4 @@
+import gzip
 import json
 import os
 import re
@@ -171,7 +172,7 @@ def test_the_export_is_readable_json_in_bounded_documents_and_replaces_the_last_
         export_snapshot_documents(spark, data, zones, per_document=2)
 
     (folder,) = zones.persistent.table(SNAPSHOT_DOCUMENTS).folders()
-    text = "".join(file.read_text("utf-8") for file in Path(folder).glob("*.json"))
+    text = "".join(gzip.decompress(file.read_bytes()).decode("utf-8") for file in Path(folder).glob("*.json.gz"))
     documents = [json.loads(line) for line in text.splitlines()]
     assert text.count("Gràcia 🏠") == 7
     assert {"_id": "2023_01_02", "value": []} in documents
@@ -179,6 +180,21 @@ def test_the_export_is_readable_json_in_bounded_documents_and_replaces_the_last_
     assert all(list(listing) == LISTING_FIELDS for document in documents for listing in document["value"])
 
 
+def test_the_export_takes_a_fraction_of_the_bytes_of_the_same_plain_text(spark, tmp_path, zones):
+    rows = [sighting(row_id, f"code {row_id}", "2023_01_01", price=500.0 + row_id) for row_id in range(300)]
+    data = write_tables(tmp_path / "data", listing_rows=rows)
+
+    def exported(**options):
+        totals = export_snapshot_documents(spark, data, zones, per_document=1, **options)
+        assert totals.collect() == [("2023_01_01", 300, 300, 0, 194_850.0)]
+        (folder,) = zones.persistent.table(SNAPSHOT_DOCUMENTS).folders()
+        return b"".join(file.read_bytes() for file in Path(folder).glob("part-*"))
+
+    packed, plain = exported(), exported(compression="none")
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
+    assert len(packed) < len(plain) / 5
+
+
 def test_schema_drift_tells_harmless_differences_from_those_that_lose_data(spark, tmp_path):
     listings = [
         {"price": "900", "rooms": 2, "url": "u", "parking_space": {"covered": True}},
