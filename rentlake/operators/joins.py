@@ -19,6 +19,11 @@ SKETCHES_PER_MERGE = 1000
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+# A block of a Bloom filter is a row of 64-bit words. Each of its keys sets one bit in every word.
+_WORDS_PER_BLOCK = 4
+_KEYS_PER_BLOCK = 16
+_BLOCK_BYTES = 16 + 8 * _WORDS_PER_BLOCK
+
 
 def splittable(summary: DataFrame) -> DataFrame:
     """A ``summary`` that was just aggregated by the join key, without that partitioning.
@@ -66,8 +71,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted.")
-    if rows.select(*on).dtypes != other.select(*on).dtypes:
-        raise ValueError(f"Both sides must have the same types in {list(on)}, or equal keys would hash differently.")
+    _require_same_types(rows, other, on)
     hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(other, list(on), how)
@@ -88,5 +92,28 @@ def join_dimension(
     return salted_join(rows, dimension, on, how, spread_by)
 
 
+def possible_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], key_count: int) -> DataFrame:
+    """All ``rows`` whose key is among the about ``key_count`` keys of ``other``, and a few more. None is shuffled.
+
+    The keys are broadcast as a Bloom filter of at most MAX_BROADCAST_BYTES. Up to five million keys, less than one in
+    a hundred of the other rows gets through it. Beyond that their share rises, but a match is never lost.
+    """
+    _require_same_types(rows, other, on)
+    blocks = max(1, min(key_count // _KEYS_PER_BLOCK, MAX_BROADCAST_BYTES // _BLOCK_BYTES))
+    digest, block = F.xxhash64(*on).alias("_hash"), F.shiftright(F.shiftrightunsigned("_hash", 32) * blocks, 32)
+    bits = {f"_word_{n}": F.expr(f"shiftleft(1L, int((_hash >> {6 * n}) & 63))") for n in range(_WORDS_PER_BLOCK)}
+    words = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
+    bloom = other.select(digest).groupBy(block.alias("_block")).agg(*words)
+    is_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()]
+    # A semi join would be pushed below the columns of the key, and compute a derived one again for every word.
+    passed = rows.select("*", digest).join(F.broadcast(bloom), [block == F.col("_block"), *is_set])
+    return passed.drop("_hash", *bloom.columns)
+
+
+def _require_same_types(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> None:
+    if rows.select(*on).dtypes != other.select(*on).dtypes:
+        raise ValueError(f"Both sides must have the same types in {list(on)}, or equal keys would hash differently.")
+
+
 def _salt(columns: Sequence[Column | str]) -> Column:
     return F.pmod(F.hash(*columns), F.lit(SALTS))

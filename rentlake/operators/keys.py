@@ -7,9 +7,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.operators.joins import hot_among, salted_join, splittable
+from rentlake.operators.joins import hot_among, possible_matches, salted_join, splittable
 from rentlake.operators.lineage import materialize
 
+# Spark judges a broadcast by the size of the compressed files, and the hash table of the keys takes many times that.
+MAX_BROADCAST_KEYS = 100_000
+
 
 def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column], limit: int, rank_as: str) -> DataFrame:
     """The first ``limit`` rows of each key in ``order``, numbered from 1.
@@ -37,13 +40,18 @@ def rows_at_max(
     """All rows that hold their key's highest ``column``; rows where either is null are dropped.
 
     Ties are unbounded, so this is not a window but an aggregate and a join, which deals them out by ``row_key``.
+    If the keys are too many to broadcast, the rows that cannot be at the maximum are dropped ahead of the shuffle.
     Where Spark cannot prune ``rows`` to the ``key`` and ``column`` by itself, pass them so pruned as ``narrow``.
     """
     narrow = rows if narrow is None else narrow
     keys = materialize(narrow.groupBy(*key).agg(F.max(column).alias("_highest"), F.count("*").alias("count")))
     highest, hot = keys.drop("count").dropna(subset="_highest"), hot_among(keys, key)
+    key_count = keys.count()
     # Copies compress so well that one task may read them all, and a broadcast join would leave them there.
-    paired = salted_join(rows, highest.hint("merge") if hot else highest, key, "inner", row_key, hot)
+    if hot or key_count > MAX_BROADCAST_KEYS:
+        rows = possible_matches(rows, highest.withColumnRenamed("_highest", column), [*key, column], key_count)
+        highest = highest.hint("merge")
+    paired = salted_join(rows, highest, key, "inner", row_key, hot)
     # For a plain equality Spark would add a null check below the join, and so compute a derived column twice.
     return paired.where(F.col(column).eqNullSafe(F.col("_highest"))).select(*rows.columns)
 

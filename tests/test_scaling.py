@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentlake.inputs import Inputs
 from rentlake.operators.components import connected_components, links_by_shared_value
 from rentlake.operators.fuzzy import NameLookup
-from rentlake.operators.joins import hot_keys, join_dimension, salted_join, splittable
+from rentlake.operators.joins import hot_keys, join_dimension, possible_matches, salted_join, splittable
 from rentlake.operators.keys import rows_at_max, unseen_rows
 from rentlake.operators.nesting import nest_in_pages
 from rentlake.plans import curation, documents, history, kpis, landing, listings, market, reconciliation
@@ -58,6 +58,17 @@ def shuffled_columns(plan):
     return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
 
 
+def rows_shuffled_with(node, column):
+    """The number of rows that carried a ``column`` through the shuffles of an executed plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled_with(node.executedPlan(), column)
+    if node.nodeName().endswith("QueryStage"):
+        return rows_shuffled_with(node.plan(), column)
+    carries = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+    own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+    return own + sum(rows_shuffled_with(node.children().apply(n), column) for n in range(node.children().size()))
+
+
 def test_only_keys_with_a_large_share_are_hot(lopsided):
     assert len(hot_keys(lopsided, ["code"])) == 2
     assert hot_keys(lopsided, ["id"]) == hot_keys(lopsided.where("id < 0"), ["code"]) == []
@@ -106,6 +117,23 @@ def test_hot_ties_that_one_task_reads_are_shared_even_where_spark_would_broadcas
         assert largest_task_share(rows_at_max(lopsided.repartition(2, "day"), ["code"], "day", ["id"])) < 0.1
 
 
+def test_outdated_rows_of_many_keys_are_dropped_before_the_shuffle(spark, as_on_a_cluster):
+    codes = 120_000
+    rows = spark.range(5 * codes).selectExpr("id", "string(id div 5) AS code", "least(id % 5, 3) AS day")
+    latest = rows_at_max(rows, ["code"], "day", ["id"]).groupBy(F.col("id") % 5).count()
+    assert rows_of(latest) == [(3, codes), (4, codes)]
+    assert 2 * codes <= rows_shuffled_with(latest._jdf.queryExecution().executedPlan(), "id") < 2.03 * codes
+
+
+@pytest.mark.parametrize(("limit", "most"), [(2**20, 0.11), (2**12, 0.3), (0, 1)])
+def test_a_bloom_filter_of_any_size_loses_no_match(spark, monkeypatch, limit, most):
+    monkeypatch.setattr("rentlake.operators.joins.MAX_BROADCAST_BYTES", limit)
+    rows = spark.range(ROWS).selectExpr("id", "string(id div 2) AS code")
+    passed = possible_matches(rows, rows.where("id % 20 = 0"), ["code"], ROWS // 20)
+    assert rows_of(passed.where("id % 20 < 2")) == rows_of(rows.where("id % 20 < 2"))
+    assert passed.count() <= most * ROWS
+
+
 def test_the_rows_of_a_hot_name_are_shared_among_tasks_for_a_large_lookup(spark, lopsided, monkeypatch):
     monkeypatch.setattr("rentlake.operators.joins.MAX_BROADCAST_BYTES", 0)
     lookup = NameLookup(spark.sql("SELECT 1 AS key, 'hut' AS name"), "key", "name", small_entries=0)
