@@ -30,6 +30,8 @@ MAX_PUSHED_KEYS = 1000
 
 _PART = "table_part"
 _DELETED = "row_is_deleted"
+# How tables are written, unless the options of their format say otherwise.
+_WRITE_OPTIONS = {"ignoreNullFields": False, "parquet.compression": "zstd"}
 
 
 class Format(NamedTuple):
@@ -215,7 +217,7 @@ class Table:
     def _write(self, rows: DataFrame, manifest: Mapping, key: list[str] | None, progress: Mapping | None) -> Self:
         name = f"{_next_version(manifest):010d}-{uuid.uuid4().hex}"
         writer = rows.write.format(manifest["format"]).partitionBy(manifest["partition_by"])
-        writer.option("ignoreNullFields", False).options(**manifest.get("options", {})).save(self._folder(name))
+        writer.options(**_WRITE_OPTIONS).options(**manifest.get("options", {})).save(self._folder(name))
         part = {"name": name, "key": key, "bytes": Folder(self.spark, self._folder(name)).size()}
         self._manifests.publish(
             manifest,

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -10,7 +11,7 @@ from rentlake.operators.lineage import materialize
 from rentlake.operators.stacking import small_table
 from rentlake.session import shared_folder, side_by_side
 from rentlake.sources import tables
-from rentlake.sources.tables import Manifests
+from rentlake.sources.tables import Format, Manifests, Table
 from rentlake.sources.zones import Zone
 from tests.support import Stopped, files_under, rows_of, stopping_at
 
@@ -147,3 +148,11 @@ def test_a_failure_is_raised_only_once_its_sibling_actions_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, [lambda: 1 / 0, lambda: counts.append(spark.range(3).count())])
     assert counts == [3]
+
+
+@pytest.mark.parametrize(("options", "codec"), [({}, "ZSTD"), ({"compression": "snappy"}, "SNAPPY")])
+def test_parquet_tables_are_compressed_with_zstandard_unless_told_otherwise(spark, tmp_path, options, codec):
+    table = Table(spark, str(tmp_path), Format("parquet", options)).replace(spark.range(0, 3, 1, 1))
+    (file,) = tmp_path.rglob("part-*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == codec
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
