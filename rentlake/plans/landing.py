@@ -19,6 +19,7 @@ from rentlake.steps.snapshots import (
     accepted_rows,
     folder_inventory,
     gathered_by_date,
+    landing_sizes,
     nest_snapshots,
 )
 
@@ -71,7 +72,8 @@ def land_snapshot_rows(rows: DataFrame, files: DataFrame, zone: Zone) -> None:
     """Replace the landing table by those ``rows`` that lie in a valid folder, given the listing of all ``files``."""
     inventory = zone.store(FOLDER_REPORT, folder_inventory(files, rows))
     _warn_of_skipped(inventory, zone)
-    accepted = gathered_by_date(accepted_rows(rows, inventory), rows.count())
+    row_count, day_sizes = landing_sizes(inventory)
+    accepted = gathered_by_date(accepted_rows(rows, inventory), row_count, day_sizes)
     landing_table(zone).replace(accepted, progress={"folders": sorted(_valid_files(inventory))})
 
 

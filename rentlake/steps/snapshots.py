@@ -1,8 +1,11 @@
 """Which snapshot folders are valid, and their listings as nested documents."""
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions.dates import folder_day, folder_label
@@ -17,6 +20,9 @@ LISTINGS_PER_DOCUMENT = 1000
 
 _MIN_LANDED_ROWS_PER_TASK = 500
 
+# Days in ascending order, each with its number of rows. As text, since PySpark has no literal for a date before 1000.
+type DaySizes = Sequence[tuple[str, int]]
+
 
 def folder_inventory(files: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """One row per folder that the listing of ``files`` or the listing ``rows`` name.
@@ -45,6 +51,13 @@ def folder_inventory(files: DataFrame, rows: DataFrame | None = None) -> DataFra
     return per_folder.withColumn("snapshot_date", folder_day()).withColumn("skip_reason", skip_reason)
 
 
+def landing_sizes(inventory: DataFrame) -> tuple[int, DaySizes]:
+    """How many rows an ``inventory`` has counted in all, and how many of them are accepted for each day."""
+    valid_day = F.when(F.isnull("skip_reason"), F.col("snapshot_date").cast("string")).alias("day")
+    days = inventory.groupBy(valid_day).agg(F.sum("listings"), F.sum("file_listings")).collect()
+    return sum(listings for _, listings, _ in days), sorted((day, accepted) for day, _, accepted in days if day)
+
+
 def join_by_file(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
     """Join feed rows to a table with at most one row per ``folder`` and ``file_name``."""
     return join_dimension(rows, files, ["folder", "file_name"], how, spread_by=["row_id"])
@@ -56,14 +69,38 @@ def accepted_rows(rows: DataFrame, inventory: DataFrame) -> DataFrame:
     return join_by_file(rows, valid.select("folder", "file_name", "snapshot_date"), "inner")
 
 
-def gathered_by_date(rows: DataFrame, row_count: int) -> DataFrame:
+def gathered_by_date(rows: DataFrame, row_count: int, day_sizes: DaySizes | None = None) -> DataFrame:
     """``rows`` arranged for the landing table: a small day goes to one file or two, while many tasks share a large one.
 
     The tasks follow from the approximate ``row_count``. Left to itself Spark would go by shuffled bytes, and copies of
     one listing compress so well that it would give them all to one task.
+
+    The days are lined up in order, and each task takes an equal stretch of that line. To find such bounds, a range
+    partitioning would read all rows once more, with all their fields. Here they follow from ``day_sizes``, which are
+    counted if not given. Wrong sizes or missing days make the tasks uneven, but lose no row.
     """
+    day, day_type = F.col("snapshot_date"), rows.schema["snapshot_date"].dataType
+    if day_sizes is None:
+        day_sizes = rows.groupBy(day).count().dropna().orderBy(day).select(day.cast("string"), "count").collect()
+    days = [(name, size) for name, size in day_sizes if size]
+    if not days:
+        return rows
     tasks = tasks_for(rows.sparkSession, row_count, _MIN_LANDED_ROWS_PER_TASK)
-    return rows.repartitionByRange(tasks, "snapshot_date", "row_id")
+    starts = list(accumulate((size for _, size in days), initial=0))
+    per_task = ceil(starts[-1] / tasks)
+
+    def task_among(first: int, end: int) -> Column:
+        """The task of a row whose day is one of ``days[first:end]``."""
+        if starts[first] // per_task == (starts[end] - 1) // per_task:
+            return F.lit(starts[first] // per_task)
+        if end - first == 1:
+            position = starts[first] + F.pmod(F.xxhash64("row_id"), F.lit(starts[end] - starts[first]))
+            return (position / per_task).cast("int")
+        middle = (first + end) // 2
+        is_earlier = day < F.lit(days[middle][0]).cast(day_type)
+        return F.when(is_earlier, task_among(first, middle)).otherwise(task_among(middle, end))
+
+    return rows.repartitionById(tasks, task_among(0, len(days)))
 
 
 def with_arrival(rows: DataFrame, files: DataFrame, before: date) -> DataFrame:

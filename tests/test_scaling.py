@@ -14,7 +14,7 @@ from rentlake.operators.nesting import nest_in_pages
 from rentlake.plans import curation, documents, history, kpis, landing, listings, market, reconciliation
 from rentlake.steps.sightings import cleaned_documents
 from rentlake.steps.snapshots import gathered_by_date
-from tests.support import assert_same_table, recording_plans, rows_of, scans_with, settings, write_tables
+from tests.support import assert_same_table, recording_plans, rows_of, scans_with, settings, sighting, write_tables
 
 ROWS = 60_000
 
@@ -231,6 +231,36 @@ def test_a_large_day_is_landed_by_many_tasks_and_a_small_one_by_few(spark, monke
     assert tasks.pop(-1) > 4 and max(tasks.values()) <= 2
 
 
+@pytest.mark.parametrize("day_sizes", [None, [], [("0001-01-01", 3), ("1970-01-01", 0), ("2023-01-01", 1000)]])
+def test_gathering_keeps_odd_rows_whatever_sizes_their_days_are_given(spark, day_sizes):
+    day = "date_from_unix_date(array(0, 1, -719162, NULL)[id % 4]) AS snapshot_date"
+    rows = spark.range(2000).selectExpr("nullif(id % 7, 0) AS row_id", day, "id")
+    assert_same_table(gathered_by_date(rows, 2000, day_sizes).toArrow(), rows.toArrow())
+    assert gathered_by_date(rows.where("id < 0"), 0, day_sizes).isEmpty()
+
+
+def test_ten_years_of_days_are_dealt_evenly_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 300)
+    rows = spark.range(0, 182_500, 1, 4).selectExpr("id AS row_id", "date_from_unix_date(id % 3650) AS snapshot_date")
+    assert largest_task_share(gathered_by_date(rows, 182_500)) < 1.1 / 300
+
+
+def test_landing_reads_the_feed_twice_and_shares_out_a_large_day_without_sampling(spark, tmp_path, zones, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 4)
+    days = ["2023_01_01"] * 3000 + ["2023_01_02"] * 600 + ["2023_01_03"] * 400 + ["not_a_date"] * 500
+    rows = [sighting(row_id, "a", day) for row_id, day in enumerate(days)]
+    inputs = Inputs(spark, write_tables(tmp_path / "data", listing_rows=rows))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), recording_plans(spark) as plans:
+        landing.land_snapshot_rows(inputs.feed, inputs.read("snapshot_files"), zones.persistent)
+    assert ["thumbnail" in scan for scan in scans_with(plans) if "listing_rows" in scan] == [False, True]
+    assert not any("rangepartitioning" in plan for plan in plans)
+
+    landed = landing.landing_table(zones.persistent).read()
+    assert rows_of(landed, "row_id") == [(row_id,) for row_id in range(4000)]
+    by_task = landed.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).groupBy(1).count()
+    assert [900 < size < 1100 for _, size in by_task.collect()] == [True] * 4
+
+
 def test_copies_are_found_without_shuffling_whole_listings(spark, sample_data, plan_of):
     plan = plan_of(listings.distinct_listing_rows(spark, sample_data))
     (shuffled,) = shuffled_columns(plan)
