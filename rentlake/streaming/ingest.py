stream_land_snapshots: read each batch twice instead of four times

Symptom: Each batch was read four times with all its fields: to count it, to sample range bounds, to quarantine and to land it.
Evidence: On 1 million listings those passes read 4,000,000 of the run's 9,002,916 rows; Spark prunes no columns inside a batch function, so even the count was a full read.
Fix: Count the batch and its days while the quarantine is written, then land it from those sizes. Only a batch resumed between the two writes is counted separately.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1079 -> 1030 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 4.13 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 3900 -> 3539 s, shuffle 16.59 -> 16.59 GB, spill 0.30 -> 0.00 GB, read 38.65 -> 25.09 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 968 -> 1035 s, shuffle 2.75 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 4.12 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -1,9 +1,8 @@
 """Landing, deduplicating and cleaning listing rows as they arrive."""
 
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,10 +12,9 @@ from rentlake.operators.keys import first_row
 from rentlake.operators.lineage import materialize
 from rentlake.plans.landing import landing_table
 from rentlake.schemas import LISTING, LISTING_FIELDS
-from rentlake.session import side_by_side
 from rentlake.sources.zones import Zone
 from rentlake.steps.sightings import RECENCY, dated_sightings
-from rentlake.steps.snapshots import folder_inventory, gathered_by_date, join_by_file
+from rentlake.steps.snapshots import DaySizes, folder_inventory, gathered_by_date, join_by_file
 from rentlake.streaming.batches import batch_progress, for_each_batch, lacks_batch
 
 COLLECTED_FEED = "collected_feed"
@@ -24,6 +22,9 @@ QUARANTINE = "quarantined_listings"
 DISTINCT_SIGHTINGS = "distinct_sightings"
 CURRENT_LISTINGS = "current_listings"
 
+# The sizes of up to this many days in a batch are exact. Beyond that they are estimates, and its tasks less even.
+_COUNTED_DAYS = 10_000
+
 
 def collect_feed(stream: DataFrame, zone: Zone) -> DataStreamWriter:
     """Append every row as it comes, under the declared field names whichever spelling its file has."""
@@ -41,21 +42,30 @@ def land_snapshots(stream: DataFrame, snapshot_files: Callable[[], DataFrame], z
 
     A file is good if it is the only Parquet file that ``snapshot_files`` lists for its folder. That list is read anew
     for each batch, so a file must be listed before its rows arrive, but not before the stream starts.
+
+    Any action on a batch reads all its files and fields anew. So it is counted while the quarantine is written.
     """
     landing, quarantine = landing_table(zone), zone.table(QUARANTINE)
     reason = F.when(F.isnull("good_file"), "bad_file").when(F.isnull("snapshot_date"), "bad_date")
+    sketch = F.expr(f"approx_top_k(IF(reason IS NULL, snapshot_date, NULL), {_COUNTED_DAYS}, {_COUNTED_DAYS})")
+    landed_days = sketch.cast("array<struct<day: string, size: bigint>>")
+
+    def quarantine_and_count(judged: DataFrame, batch_id: int) -> tuple[int, DaySizes]:
+        counts = Observation()
+        counted = judged.observe(counts, F.count("*").alias("rows"), landed_days.alias("days"))
+        quarantine.append(counted.where("reason IS NOT NULL"), batch_progress(batch_id))
+        return counts.get["rows"], sorted((day, size) for day, size in counts.get["days"] if day)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         only_files = folder_inventory(snapshot_files()).where(F.col("parquet_files") == 1)
         good_files = materialize(only_files.selectExpr("folder", "file_name", "true AS good_file"))
         dated = batch.withColumn("snapshot_date", folder_day())
         judged = join_by_file(dated, good_files, "left").withColumn("reason", reason).drop("good_file")
-        outputs = {
-            landing: gathered_by_date(judged.where("reason IS NULL").drop("reason"), batch.count()),
-            quarantine: judged.where("reason IS NOT NULL"),
-        }
-        pending = [table for table in outputs if lacks_batch(table, batch_id)]
-        side_by_side(zone.spark, (partial(table.append, outputs[table], batch_progress(batch_id)) for table in pending))
+        sizes = quarantine_and_count(judged, batch_id) if lacks_batch(quarantine, batch_id) else None
+        if lacks_batch(landing, batch_id):
+            row_count, day_sizes = sizes or (batch.count(), None)
+            accepted = gathered_by_date(judged.where("reason IS NULL").drop("reason"), row_count, day_sizes)
+            landing.append(accepted, batch_progress(batch_id))
 
     return for_each_batch(stream, landing, apply)
 

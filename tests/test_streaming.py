@@ -8,6 +8,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rentlake.functions.expressions_sql import finite
 from rentlake.inputs import LANDED_LISTINGS, Inputs
@@ -102,6 +103,39 @@ def test_a_running_stream_lands_a_day_that_is_listed_after_its_start_and_leaves_
     assert files_under(shared_folder(spark)) == scratch
 
 
+def test_landing_reads_a_batch_twice_and_shares_out_its_large_day(spark, tmp_path, zone, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 4)
+    days = ["2023_01_01"] * 600 + ["2023_01_02"] * 3000 + ["2023_01_03"] * 400 + ["not_a_date"] * 500
+    rows = [sighting(row_id, "a", day) for row_id, day in enumerate(days)]
+    write_parquet(tmp_path / "inbox" / "rows.parquet", rows, LISTING_ROWS)
+    write_parquet(tmp_path / "snapshot_files.parquet", rows[::100], SNAPSHOT_FILES)
+    files = partial(Zone(spark, str(tmp_path)).read, "snapshot_files")
+    writer = ingest.land_snapshots(listing_stream(spark, str(tmp_path / "inbox")), files, zone)
+    running = writer.trigger(availableNow=True).start()
+    running.awaitTermination()
+
+    assert sum(progress.numInputRows for progress in running.recentProgress) == 2 * len(rows)
+    by_task = zone.read(LANDED_LISTINGS).select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).groupBy(1)
+    assert [900 < size < 1100 for _, size in by_task.count().collect()] == [True] * 4
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_odd_and_empty_batches_land_once_after_a_stop_at_the_landing_table(spark, tmp_path, deliver, zone, published):
+    old, unnumbered = sighting(1, "a", "0001_01_01"), sighting(None, None, "2023_01_01")
+    undated, unfiled = sighting(2, "b", "not_a_date"), sighting(3, "c", "2023_01_01", folder=None, file_name=None)
+    write_parquet(tmp_path / "snapshot_files.parquet", [old, unnumbered, undated], SNAPSHOT_FILES)
+    files = partial(Zone(spark, str(tmp_path)).read, "snapshot_files")
+    job = partial(ingest.land_snapshots, snapshot_files=files, zone=zone)
+    deliver(job, [])
+    with stopping_at(LANDED_LISTINGS, published), pytest.raises(StreamingQueryException, match="Stopped"):
+        deliver(job, [old, old, unnumbered, undated])
+    deliver(job, [unfiled])
+
+    landed = zone.read(LANDED_LISTINGS).selectExpr("row_id", "string(snapshot_date)")
+    assert rows_of(landed) == [(None, "2023-01-01"), (1, "0001-01-01"), (1, "0001-01-01")]
+    assert rows_of(zone.read(ingest.QUARANTINE), "row_id", "reason") == [(2, "bad_date"), (3, "bad_file")]
+
+
 def test_a_batch_reads_only_its_own_days_and_properties_of_what_is_stored(spark, deliver, inputs, zone):
     def second_batch(job, *columns):
         deliver(job, [sighting(1, "a", "2023_01_05")])
